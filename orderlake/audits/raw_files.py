@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions import fingerprint
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.components import connected_components
@@ -26,10 +27,12 @@ def overlapping_files(
     paired off once and weighted by its rows, so a file sent a hundred times costs no more than
     the pairs that the result has to list.
     """
-    holdings = materialize(cleaning.clean(raw.select(*SALES_COLUMNS, "source_file"), rules))
+    valid = cleaning.drop_invalid(raw.select(*SALES_COLUMNS, "source_file"), rules)
+    row = fingerprint(SALES_COLUMNS)
+    holdings = materialize(valid.withColumns(row).select(*row, "source_file").distinct())
     sizes = materialize(holdings.groupBy("source_file").count())
     return (
-        _file_pairs(materialize(_circle_members(holdings)), tile_files)
+        _file_pairs(materialize(_circle_members(holdings, list(row))), tile_files)
         .groupBy("file_a", "file_b")
         .agg(F.sum("rows").alias("shared_rows"))
         .join(sizes.toDF("file_a", "rows_a"), "file_a")
@@ -39,23 +42,22 @@ def overlapping_files(
     )
 
 
-def _circle_members(holdings: DataFrame) -> DataFrame:
+def _circle_members(holdings: DataFrame, row: list[str]) -> DataFrame:
     """Each ``source_file`` of each ``circle``, with the circle's ``files`` and ``rows``.
 
-    A circle is named by the XOR of its files' digests, 120 bits that can be aggregated in any
-    order without gathering the files. Any one of its rows then leads back to them.
+    A circle is named by the XOR of its files' fingerprints, which can be aggregated in any order
+    without gathering the files. Any one of its rows then leads back to them.
     """
-    digest = F.sha2("source_file", 256)
-    halves = (F.conv(F.substring(digest, start, 15), 16, 10).cast("long") for start in (1, 16))
+    name = F.struct(*map(F.bit_xor, fingerprint(["source_file"]).values()))
     circles = materialize(
-        holdings.groupBy(*SALES_COLUMNS)
-        .agg(F.count("*").alias("files"), F.struct(*map(F.bit_xor, halves)).alias("circle"))
+        holdings.groupBy(*row)
+        .agg(F.count("*").alias("files"), name.alias("circle"))
         .filter("files > 1")
         .groupBy("circle", "files")
-        .agg(F.count("*").alias("rows"), F.min(F.struct(*SALES_COLUMNS)).alias("example"))
+        .agg(F.count("*").alias("rows"), F.min(F.struct(*row)).alias("example"))
         .select("circle", "files", "rows", "example.*")
     )
-    return holdings.join(circles, list(SALES_COLUMNS)).drop(*SALES_COLUMNS)
+    return holdings.join(circles, row).drop(*row)
 
 
 def _file_pairs(members: DataFrame, tile_files: int) -> DataFrame:

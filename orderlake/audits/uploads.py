@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from orderlake.functions import csv_text, quoted
 from orderlake.functions.dates import ISO_FORMAT, strict_date
+from orderlake.functions.labels import fold_label
 from orderlake.operators import csv_rows, validation
 from orderlake.operators.notices import fetch_uploads, first_deliveries
 from orderlake.operators.validation import DEFAULT_POLICY, LandingPolicy
@@ -58,26 +59,23 @@ def _narrowest_type(cell: Column) -> Column:
 def malformed_lines(admitted: DataFrame, schema: StructType = SALES) -> DataFrame:
     """The lines with more or fewer cells than their header, or with a number that can't be read."""
     numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
-    names = [field.name for field in numbers]
-    cells = [F.col(quoted(name)) for name in names]
-    unreadable = (
-        F.when(cell.isNotNull() & csv_text.typed(cell, field.dataType).isNull(), field.name)
-        for cell, field in zip(cells, numbers, strict=True)
-    )
+    unreadable = {field.name: _is_unreadable(field) for field in numbers}
+    names = list(unreadable)
+    bad_columns = F.array_compact(F.array(*(F.when(F.col(quoted(name)), name) for name in names)))
     return (
         csv_rows.named_cells(csv_rows.upload_lines(admitted, names), names)
-        .select(
-            "upload_id",
-            "line_number",
-            "line_text",
-            F.size("cells").alias("cell_count"),
-            F.size("header").alias("header_count"),
-            F.array_compact(F.array(*unreadable)).alias("bad_columns"),
-        )
-        .filter("cell_count != header_count OR size(bad_columns) > 0")
+        .withColumns({"cell_count": F.size("cells"), "header_count": F.size("header"), **unreadable})
+        .filter(" OR ".join(["cell_count != header_count", *map(quoted, names)]))
+        .withColumn("bad_columns", bad_columns)
+        .select("upload_id", "line_number", "line_text", "cell_count", "header_count", "bad_columns")
     )
 
 
+def _is_unreadable(field: StructField) -> Column:
+    cell = F.col(quoted(field.name))
+    return cell.isNotNull() & csv_text.typed(cell, field.dataType).isNull()
+
+
 def header_layouts(uploads: DataFrame, policy: LandingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each header that readable uploads use, how it departs from the schema, and when it was seen."""
     required = F.lit(list(policy.required_columns))
@@ -106,6 +104,39 @@ def header_layouts(uploads: DataFrame, policy: LandingPolicy = DEFAULT_POLICY) -
     )
 
 
+def rejection_causes(uploads: DataFrame, policy: LandingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The uploads that were rejected for their encoding or header, each with the likely ``cause``.
+
+    A verdict such as "all twelve columns are missing" doesn't tell the sender that their export
+    merely used semicolons. Each cause here is a repair that would make the header complete.
+    """
+    text = F.col("content").cast("string")
+    line = csv_text.first_line(text)
+    first_filled_line = csv_text.first_line(F.regexp_replace(text, r"\A(?:\r?\n)++", ""))
+
+    def is_complete(names: Column) -> Column:
+        return F.size(validation.missing_columns(names, policy)) == 0
+
+    repairs = {
+        "byte_order_mark": csv_text.cells(F.ltrim(line, F.lit("\ufeff"))),
+        "blank_lines_before_header": csv_text.cells(first_filled_line),
+        "other_delimiter": csv_text.cells(F.translate(line, ";\t|", ",,,")),
+        "case_or_spaces_in_names": F.transform(csv_text.cells(line), fold_label),
+    }
+    is_utf16 = F.hex(F.substring("content", 1, 2)).isin("FFFE", "FEFF")
+    knows_a_name = F.arrays_overlap(csv_text.cells(line), F.lit(list(policy.required_columns)))
+    fault = F.col("fault")
+    cause = F.when(fault == "unreadable", F.when(is_utf16, "utf16").otherwise("other_encoding"))
+    for name, repaired in repairs.items():
+        cause = cause.when(is_complete(repaired), name)
+    cause = cause.when(knows_a_name, "absent_columns").otherwise("no_header")
+    return (
+        uploads.withColumn("fault", validation.file_fault(policy))
+        .filter((fault == "unreadable") | (fault.isNull() & ~is_complete(csv_text.cells(line))))
+        .select("upload_id", "object_key", cause.alias("cause"))
+    )
+
+
 def resent_uploads(uploads: DataFrame) -> DataFrame:
     """The non-empty uploads whose bytes had been uploaded before, each with its original.
 

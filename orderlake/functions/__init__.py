@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column
@@ -29,3 +29,15 @@ def lookup(table: Mapping[str, object], key: Column) -> Column:
     if not table:
         return F.lit(None)
     return F.create_map(*map(F.lit, chain.from_iterable(table.items())))[key]
+
+
+def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
+    """Two 64-bit hashes that stand in for the values of ``columns``, by column name.
+
+    Equal rows get equal hashes, with null equal to null, NaN to NaN and -0.0 to 0.0. Among ten
+    trillion different rows, the chance that any two agree in both is below one in a trillion.
+    """
+    names = list(map(quoted, columns))
+    # The hash passes over nulls, so it has to be told where they are.
+    parts = [*names, *map(F.isnull, names)]
+    return {f"_hash{seed}": F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)}

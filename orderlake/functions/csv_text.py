@@ -65,17 +65,23 @@ def typed(cell: Column, data_type: DataType) -> Column:
 
 
 def _whole_number(cell: Column) -> Column:
-    """A 64-bit integer in any decimal spelling: '7', '7.0' and '0.7e1', but not '2.5'.
+    """A 64-bit integer in any decimal spelling: '7', '7.0' and '0.7e1', but not '2.5'."""
+    # Spark generates no code for a lambda. Inlined for every column, this rare case would make
+    # the method that types a line too large for the JVM to compile, and three times as slow.
+    spelt_otherwise = F.get(F.transform(F.array(cell), _whole_decimal), 0)
+    return F.when(cell.rlike(WHOLE_NUMBER), cell.try_cast("long")).otherwise(spelt_otherwise)
 
-    A number is whole if rounding it loses none of its non-zero digits. Comparing the digits is
-    exact for any length of text, where comparing doubles or decimals would not be.
+
+def _whole_decimal(cell: Column) -> Column:
+    """A number is whole if rounding it loses none of its non-zero digits.
+
+    Comparing digits is exact for any length of text, where doubles or decimals would not be.
     """
     nearest = cell.try_cast("decimal(20,0)").try_cast("long")
     digits = _nonzero_digits(cell)
     in_range = F.abs(cell.try_cast("double")).between(1, 1e19)
     return (
-        F.when(cell.rlike(WHOLE_NUMBER), cell.try_cast("long"))
-        .when(~cell.rlike(DECIMAL_NUMBER), None)
+        F.when(~cell.rlike(DECIMAL_NUMBER), None)
         .when(digits == "", 0)
         .when(in_range & (digits == _nonzero_digits(nearest.cast("string"))), nearest)
     )

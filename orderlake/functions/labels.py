@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 def fold_label(label: Column | str) -> Column:
     """The label in lower case, trimmed, with each run of spaces reduced to one."""
-    return F.regexp_replace(F.trim(F.lower(label)), " {2,}", " ")
+    folded = F.trim(F.lower(label))
+    return F.when(folded.contains("  "), F.regexp_replace(folded, " +", " ")).otherwise(folded)
 
 
 def normal_label(label: Column | str) -> Column:

@@ -21,7 +21,8 @@ _DECIMAL = "decimal(37,19)"
 # Cents of amounts below this fit a 64-bit sum for nine trillion rows in one group.
 _SMALL_AMOUNT = 1e4
 
-# A double this large is far too coarse to show cents.
+# Up to the first of these a double holds every cent; at the second it is far too coarse for them.
+_LARGEST_PLAIN_TOTAL = 1e13
 _LARGEST_EXACT_TOTAL = 1e17
 
 
@@ -36,55 +37,77 @@ def as_decimal(amount: Column | str) -> Column:
 
 
 class Total(NamedTuple):
-    """An unrounded sum, kept both as an exact decimal and as a double.
+    """An unrounded sum, in three parts that each add up on their own.
 
-    The double takes over only where the decimal has no answer, so an infinite or absurd amount
-    shows in its total rather than vanishing from it or failing the job.
+    Nearly all amounts are small and in whole cents. They go into ``cents``, an integer, which is
+    three times as fast to add as a decimal. Only the others are converted and go into ``rest``.
+
+    ``rough`` is the whole sum as a double. It takes over only where decimals have no answer, so
+    an infinite or absurd amount shows in its total rather than vanishing or failing the job.
     """
 
-    exact: Column
+    cents: Column
+    rest: Column
     rough: Column
 
     @classmethod
-    def of(cls, amount: Column | str) -> Total:
-        """Aggregate ``amount`` over a group.
-
-        Nearly all amounts are small and in whole cents. They are added as integers, which is
-        three times as fast as converting each to a decimal; only the others are converted.
-        """
-        amount = as_column(amount)
-        cents = F.rint(amount * 100.0)
+    def single(cls, amount: Column | str) -> Total:
+        """One row's ``amount``."""
+        amount = as_column(amount).cast("double")
+        cents = F.rint(amount * 100)
         is_plain = (F.abs(amount) < _SMALL_AMOUNT) & (cents / 100 == amount)
-        plain = F.sum(F.when(is_plain, cents.cast("long")).otherwise(0)) * Decimal("0.01")
-        others = F.try_sum(F.when(~is_plain, as_decimal(amount))).try_cast(_DECIMAL)
-        exact = plain.cast("decimal(19,2)") + F.coalesce(others, F.lit(0))
-        return cls(exact, F.sum(amount))
+        plain = F.when(is_plain, cents.cast("long")).otherwise(0)
+        return cls(plain, F.when(~is_plain, as_decimal(amount)), amount)
+
+    @classmethod
+    def of(cls, amount: Column | str) -> Total:
+        """Aggregate: ``amount`` added up over a group."""
+        return cls.single(amount)._summed()
 
     @classmethod
     def merge(cls, packed: str, window: WindowSpec | None = None) -> Total:
-        """Add up a column of packed totals, over a group or over ``window``."""
-        sums = F.try_sum(f"{packed}.exact"), F.sum(f"{packed}.rough")
-        return cls(*(part.over(window) if window else part for part in sums))
+        """Aggregate: a column of packed totals added up, over a group or over ``window``."""
+        sums = cls(*(F.col(f"{packed}.{part}") for part in cls._fields))._summed()
+        return cls(*(part.over(window) for part in sums)) if window else sums
+
+    @classmethod
+    def from_decimal(cls, exact: Column, rough: Column) -> Total:
+        """A figure that was calculated from other totals, both ways."""
+        return cls(F.lit(0), exact, rough)
 
     def pack(self) -> Column:
         """The total as one column, to be merged later without rounding twice."""
-        return F.struct(self.exact.alias("exact"), self.rough.alias("rough"))
+        return F.struct(*(part.alias(name) for name, part in self._asdict().items()))
+
+    def exact(self) -> Column:
+        """The total as a decimal, which leaves out amounts that no decimal holds."""
+        plain = (self.cents * Decimal("0.01")).cast("decimal(19,2)")
+        return plain + F.coalesce(as_decimal(self.rest), F.lit(0))
 
     def rounded(self) -> Column:
         """The total as a double in cents, halves away from zero; null over no rows."""
-        return self._if_in_range(F.round(self.exact, 2).cast("double"), self.rough)
+        size = F.abs(self.rough)
+        return (
+            F.when(F.isnull(self.rest) & (size < _LARGEST_PLAIN_TOTAL), self.cents / 100)
+            .when(size < _LARGEST_EXACT_TOTAL, F.round(self.exact(), 2).cast("double"))
+            .otherwise(self.rough)
+        )
 
     def unrounded(self) -> Column:
         """The double nearest to the total."""
-        return self._if_in_range(self.exact.cast("double"), self.rough)
+        return self._either(self.exact(), self.rough)
+
+    def mean(self, count: Column, places: int = 2) -> Column:
+        """The total divided by ``count`` and rounded, halves away from zero; null over no rows."""
+        exact, rough = (F.try_divide(total, count) for total in (self.exact(), self.rough))
+        return self._either(F.round(exact, places), F.round(rough, places))
 
-    def per(self, count: Column) -> Total:
-        """The total divided by ``count``."""
-        rough = F.try_divide(self.rough, count)
-        return Total(self._if_in_range(F.try_divide(self.exact, count), as_decimal(rough)), rough)
+    def _summed(self) -> Total:
+        return Total(F.sum(self.cents), F.try_sum(self.rest), F.sum(self.rough))
 
-    def _if_in_range(self, exact: Column, otherwise: Column) -> Column:
-        return F.when(F.abs(self.rough) < _LARGEST_EXACT_TOTAL, exact).otherwise(otherwise)
+    def _either(self, exact: Column, rough: Column) -> Column:
+        in_range = F.abs(self.rough) < _LARGEST_EXACT_TOTAL
+        return F.when(in_range, exact.cast("double")).otherwise(rough)
 
 
 def money_sum(amount: Column | str) -> Column:
@@ -94,4 +117,4 @@ def money_sum(amount: Column | str) -> Column:
 
 def rounded_mean(value: Column | str) -> Column:
     """Aggregate: the exact mean rounded to two places; null over no rows."""
-    return Total.of(value).per(F.count(value)).rounded()
+    return Total.of(value).mean(F.count(value))

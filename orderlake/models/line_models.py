@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -35,12 +35,16 @@ def predict_ratings(processed: DataFrame, cutoff: date, terms: Terms = DEFAULT_T
     day, days = parse_date("order_date", terms.date_formats), F.col("delivery_days")
     plausible = days.between(*_PLAUSIBLE_DAYS)
     model = _LineModel(
-        target=F.col("customer_rating"),
+        target=_in_steps(F.col("customer_rating"), 0.1),
         labels={
             "category": fold_label("product_category"),
             "days": F.when(plausible, days.cast("string")).otherwise("implausible"),
         },
-        numbers={"days": F.when(plausible, days).otherwise(0), **_price_features()},
+        numbers={
+            "days": F.when(plausible, days).otherwise(0),
+            "discount": _in_steps(clamp("discount", 0.0, 0.6) * 10, 0.5),
+            "price": _log_price(step=0.5),
+        },
         # A label's effect is shrunk as if about ten more of its rows had shown none.
         estimator=lambda rows: LinearRegression(regParam=10 / rows, standardization=False),
         response=lambda score: clamp(score, 0.0, 5.0),
@@ -63,7 +67,7 @@ def predict_slow_deliveries(
         target=is_slow,
         labels={"month": F.month(day).cast("string")}
         | {name: fold_label(name) for name in LABEL_COLUMNS},
-        numbers=_price_features(),
+        numbers={"price": _log_price(step=1.0)},
         estimator=lambda rows: LogisticRegression(
             regParam=1 / rows, standardization=False, maxIter=30, tol=1e-4
         ),
@@ -80,26 +84,30 @@ class _LineModel:
     target: Column
     labels: Mapping[str, Column]
     numbers: Mapping[str, Column]
-    estimator: Callable[[int], Estimator]
+    estimator: Callable[[int], LinearRegression | LogisticRegression]
     response: Callable[[Column], Column]
 
     def learn(self, lines: DataFrame, default: float) -> Column:
-        """Fit the model to ``lines`` and return its prediction as a plain column expression."""
-        tokens = (F.concat(F.lit(f"{name}="), value) for name, value in self.labels.items())
-        examples = lines.select(
+        """Fit the model to ``lines`` and return its prediction as a plain column expression.
+
+        Every feature takes few values, so the lines are first counted by their combination. That
+        is the only pass over them; the estimator iterates over the weighted combinations.
+        """
+        tokens = (F.concat(F.lit(f"{name}="), f"label_{name}") for name in self.labels)
+        combinations = lines.groupBy(
             self.target.cast("double").alias("label"),
-            F.array(*tokens).alias("tokens"),
+            *(value.alias(f"label_{name}") for name, value in self.labels.items()),
             *(value.alias(name) for name, value in self.numbers.items()),
-        )
+        ).count()
         with materialize_scope(lines.sparkSession):
-            examples = materialize(examples)
-            rows, least, most = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+            examples = materialize(combinations.withColumn("tokens", F.array(*tokens)))
+            rows, least, most = examples.agg(F.sum("count"), F.min("label"), F.max("label")).first()
             if least == most:
                 return F.lit(least if rows else default)
             steps = [
                 CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=_COEFFICIENTS),
                 VectorAssembler(inputCols=["indicators", *self.numbers], outputCol="features"),
-                self.estimator(rows),
+                self.estimator(rows).setWeightCol("count"),
             ]
             encoder, _, fitted = Pipeline(stages=steps).fit(examples).stages
         features = [*encoder.vocabulary, *self.numbers]
@@ -118,9 +126,10 @@ class _LineModel:
         return sum(terms)
 
 
-def _price_features() -> dict[str, Column]:
+def _log_price(step: float) -> Column:
     """Limited in range, so that a misplaced decimal point can't tilt the fit."""
-    return {
-        "discount": clamp("discount", 0.0, 0.6) * 10,
-        "price": F.log(clamp("unit_price", 1.0, 10_000.0)),
-    }
+    return _in_steps(F.log(clamp("unit_price", 1.0, 10_000.0)), step)
+
+
+def _in_steps(value: Column, step: float) -> Column:
+    return F.rint(value / step) * step

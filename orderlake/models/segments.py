@@ -25,7 +25,7 @@ def customer_features(orders: DataFrame) -> DataFrame:
     return orders.groupBy("customer_id").agg(
         F.log1p(F.count_distinct("order_id")).alias("log_orders"),
         F.log1p(Total.of("revenue").unrounded()).alias("log_revenue"),
-        discount.per(F.count("*")).unrounded().alias("mean_discount"),
+        discount.mean(F.count("*"), places=18).alias("mean_discount"),
     )
 
 

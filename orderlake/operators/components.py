@@ -1,36 +1,46 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by randomized contraction (after Bögeholz, Brand and Todor, 2020)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.sources.workspace import materialize
 
+# With Spark's default Arrow batch of 10,000 rows, a task holds half a million links at a time.
+BATCHES_PER_CHUNK = 50
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Give each ``node`` of the links from ``a`` to ``b`` its ``component``, one of its members.
 
-    In each step, every node merges into its neighbour of least random priority. The graph
-    shrinks by a constant share per step whatever its shape, so long chains take a logarithmic
-    number of steps and the total work is linear. Nodes linked only to themselves are left out.
+    In each step the links are dealt out in chunks of bounded size, and whatever is connected
+    within a chunk merges into its node of least random priority. As a node's links are dealt out
+    together, the graph shrinks by a constant share per step even if it is one long chain, and
+    the total work is linear. Nodes that are linked only to themselves are left out.
     """
     links = _simplified(links)
     merges: list[DataFrame] = []
     while not merges or not links.isEmpty():
-        merged = materialize(_merge_targets(links, seed=len(merges)))
+        roots = materialize(_roots_by_chunk(links, len(merges), batches_per_chunk))
+        merged = materialize(roots.groupBy("node").agg(F.min("root").alias("component")))
         merges.append(merged)
-        links = _simplified(
-            links.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-        )
+        # A node that got different roots in different chunks is what links those roots.
+        links = _simplified(roots.join(merged, "node").select("root", "component").toDF("a", "b"))
 
     # Later steps are smaller, so the merges are followed from the last back to the first.
     components = merges.pop()
     for merged in reversed(merges):
-        components = merged.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
+        later = components.toDF("component", "final")
+        components = materialize(
+            merged.join(later, "component", "left").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
         )
     return components
 
@@ -41,10 +51,26 @@ def _simplified(links: DataFrame) -> DataFrame:
     return materialize(ordered.filter("a != b").distinct())
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("priority"), F.col(node).alias("node"))
+def _roots_by_chunk(links: DataFrame, step: int, batches_per_chunk: int) -> DataFrame:
+    """Each ``node`` with the ``root`` that it merges into, once for every chunk that it is in."""
+
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in map(pd.concat, batched(batches, batches_per_chunk)):
+            ends = pd.concat([chunk["a"], chunk["b"]])
+            priorities = pd.concat([chunk["priority_a"], chunk["priority_b"]])
+            nodes = pd.Index(ends.iloc[np.argsort(priorities.to_numpy())].unique())
+            a, b = nodes.get_indexer(ends).reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": nodes, "root": nodes[root]})
 
-    both_ways = links.select("a", "b").union(links.select("b", "a")).toDF("node", "neighbour")
-    best = F.min(F.least(ranked("node"), ranked("neighbour")))
-    return both_ways.groupBy("node").agg(best["node"].alias("component"))
+    return (
+        links.union(links.select("b", "a"))
+        .hint("rebalance", "a")
+        .sortWithinPartitions("a")
+        .withColumns({f"priority_{end}": F.xxhash64(F.lit(step), end) for end in "ab"})
+        .mapInPandas(contract, links.toDF("node", "root").schema)
+    )

@@ -92,5 +92,6 @@ def _extras() -> Column:
         value = csv_text.filled(F.get("cells", position))
         return F.concat(F.get("header", position), F.lit("="), value)
 
-    everything = F.sequence(F.lit(0), F.size("header") - 1)
-    return F.transform(F.array_except(everything, "positions"), entry)
+    others = F.array_except(F.sequence(F.lit(0), F.size("header") - 1), "positions")
+    has_none = (F.size("header") == F.size("positions")) & ~F.array_contains("positions", -1)
+    return F.when(has_none, F.array()).otherwise(F.transform(others, entry))

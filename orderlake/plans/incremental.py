@@ -15,11 +15,11 @@ from orderlake.functions.dates import KNOWN_FORMATS, month_number, parse_date
 from orderlake.functions.money import money_sum
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
-from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, enrich
-from orderlake.operators.summary import side_by_side, summarize
+from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, with_amounts, with_dates
+from orderlake.operators.summary import side_by_side, stacked, summarize
 from orderlake.plans import stages
 from orderlake.schema import LINEAGE_COLUMNS, LOAD_COLUMNS, MONTH_COLUMNS, SALES_COLUMNS
-from orderlake.sources.lake import CURATED_TABLE, SUMMARY_TABLE, IncrementalLake, Lake
+from orderlake.sources.lake import IncrementalLake, Lake
 from orderlake.sources.workspace import materialize, materialize_scope
 from orderlake.sources.zone import Zone
 
@@ -35,12 +35,19 @@ def append_new_orders(
     """Add the clean rows that the processed zone doesn't hold yet, and return their number."""
     zone = lake.processed
     zone.recover()
-    arrived = cleaning.clean(raw.select(*SALES_COLUMNS), rules)
+    arrived = cleaning.drop_invalid(raw.select(*SALES_COLUMNS), rules)
+    lineage = F.lit(load_id).alias("load_id"), F.lit(INSERTED).alias("load_action")
     with materialize_scope(lake.spark):
-        # Only stored rows of the same orders can be equal, so only those are compared in full.
-        new = arrived.join(zone.lookup(raw), list(SALES_COLUMNS), "left_anti")
-        lineage = {"load_id": F.lit(load_id), "load_action": F.lit(INSERTED)}
-        return zone.append(new.withColumns(lineage))
+        # Only stored rows of the same orders can be equal, so only those are compared in full,
+        # in the same shuffle that removes the copies within the load.
+        stored = zone.lookup(raw).select(*SALES_COLUMNS, F.lit(True).alias("is_stored"))
+        new = (
+            stacked(arrived, stored)
+            .groupBy(*SALES_COLUMNS)
+            .agg(F.count("is_stored").alias("stored_copies"))
+            .filter("stored_copies = 0")
+        )
+        return zone.append(new.select(*SALES_COLUMNS, *lineage))
 
 
 def merge_corrected_orders(
@@ -86,11 +93,10 @@ def refresh_summary(
     Distinct counts and means can't be patched, so those months are summarized again in full.
     """
     append_new_orders(lake, raw, load_id, rules)
-    processed = lake.processed.read_with_extras()
-    expected = enrich(processed.withColumn("_added", F.col("load_id").eqNullSafe(load_id)), terms)
-    months = _add_to_months(lake.curated, expected)
+    expected = _expected_rows(lake, F.col("load_id").eqNullSafe(load_id), terms)
+    months = _add_to_months(lake.curated, expected, terms)
     lake.aggregated.replace_partitions(summarize(lake.curated.read().filter(in_months(months))))
-    _register_again(lake)
+    stages.register_tables(lake)
     return months
 
 
@@ -104,15 +110,15 @@ def backfill_undated(lake: Lake, terms: Terms = Terms(date_formats=KNOWN_FORMATS
     zone = lake.curated
     before = materialize(zone.read().groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("rows_before")))
     was_undated = parse_date("order_date", terms.date_formats[:1]).isNull()
-    expected = enrich(lake.processed.read_with_extras().withColumn("_added", was_undated), terms)
+    expected = _expected_rows(lake, was_undated, terms)
 
     # Rows reach their months before they leave the null partition, so a stop loses none.
-    _add_to_months(zone, expected.filter(F.isnotnull("year")))
-    unreadable = _storable(expected.filter(F.isnull("year"))).hint("rebalance")
+    _add_to_months(zone, expected.filter(F.isnotnull("year")), terms)
+    unreadable = _curated_for(zone, expected.filter(F.isnull("year")), terms)
     zone.replace_partition(unreadable, year=None, month=None)
     if lake.aggregated.completed_at():
         stages.aggregate(lake, zone.read())
-    _register_again(lake)
+    stages.register_tables(lake)
 
     after = (
         zone.read()
@@ -129,7 +135,13 @@ def in_months(months: Collection[Month]) -> Column:
     return F.when(F.isnull("year"), None in months).otherwise(month_number().isin(dated))
 
 
-def _add_to_months(zone: Zone, expected: DataFrame) -> list[Month]:
+def _expected_rows(lake: Lake, is_added: Column, terms: Terms) -> DataFrame:
+    """The processed rows with their dates, marked ``_added`` if this job is to store them."""
+    processed = lake.processed.read_with_extras().withColumn("_added", is_added)
+    return with_dates(processed.drop(*LINEAGE_COLUMNS), terms)
+
+
+def _add_to_months(zone: Zone, expected: DataFrame, terms: Terms) -> list[Month]:
     """Store the ``_added`` rows of ``expected`` exactly once, and return the months concerned.
 
     A month's row count tells how far an earlier attempt got. A month that lacks just the added
@@ -147,19 +159,13 @@ def _add_to_months(zone: Zone, expected: DataFrame) -> list[Month]:
         if lacking or added:
             concerned.append(month)
     if untouched:
-        zone.append(_storable(expected.filter(F.col("_added") & in_months(untouched))))
+        additions = expected.filter(F.col("_added") & in_months(untouched))
+        zone.append(_curated_for(zone, additions, terms), arranged=True)
     if half_done:
-        zone.replace_partitions(_storable(expected.filter(in_months(half_done))))
+        whole_months = expected.filter(in_months(half_done))
+        zone.replace_partitions(_curated_for(zone, whole_months, terms), arranged=True)
     return concerned
 
 
-def _storable(expected: DataFrame) -> DataFrame:
-    return expected.drop("_added", *LINEAGE_COLUMNS)
-
-
-def _register_again(lake: Lake) -> None:
-    """Let the tables that are registered see new partitions and files."""
-    if lake.is_registered(CURATED_TABLE):
-        stages.register_curated(lake)
-    if lake.is_registered(SUMMARY_TABLE):
-        stages.register_summary(lake)
+def _curated_for(zone: Zone, expected: DataFrame, terms: Terms) -> DataFrame:
+    return with_amounts(zone.arrange(expected.drop("_added")), terms)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +19,16 @@ from orderlake.sources.lake import CURATED_TABLE, SUMMARY_TABLE, Lake
 
 
 def rebuild_stages(
-    lake: Lake, raw: DataFrame, rules: Sequence[Rule] = RULES, terms: Terms = DEFAULT_TERMS
+    lake: Lake,
+    read_raw: Callable[[], DataFrame],
+    rules: Sequence[Rule] = RULES,
+    terms: Terms = DEFAULT_TERMS,
 ) -> list[Stage]:
     """The stages that lead from raw rows to the registered tables."""
     return [
         Stage(
             "clean",
-            lambda: stages.clean(lake, raw, rules),
+            lambda: stages.clean(lake, read_raw(), rules),
             lake.processed.completed_at,
         ),
         Stage(
@@ -65,7 +67,7 @@ def rebuild(
     Calling it again with the same ``run_id``, such as the day of a daily run, resumes that run
     and keeps its finished stages. Without one, everything is done afresh.
     """
-    RunLog(lake, run_id or uuid.uuid4().hex).run(rebuild_stages(lake, raw, rules, terms))
+    RunLog(lake, run_id).run(rebuild_stages(lake, lambda: raw, rules, terms))
     return lake.aggregated.read()
 
 
@@ -73,13 +75,16 @@ def rebuild_from_uploads(
     lake: Lake,
     uploads: DataFrame,
     *,
+    run_id: str | None = None,
     policy: LandingPolicy = DEFAULT_POLICY,
     rules: Sequence[Rule] = RULES,
     terms: Terms = DEFAULT_TERMS,
 ) -> DataFrame:
     """Validate uploaded files, then rebuild the lake from the pooled rows of the accepted ones."""
-    intake.admit_uploads(lake, uploads, policy)
-    return rebuild(lake, parse_uploads(lake.raw.read()), rules=rules, terms=terms)
+    admit = Stage("admit", lambda: intake.admit_uploads(lake, uploads, policy), lake.raw.completed_at)
+    later = rebuild_stages(lake, lambda: parse_uploads(lake.raw.read()), rules, terms)
+    RunLog(lake, run_id).run([admit, *later])
+    return lake.aggregated.read()
 
 
 def reconcile(lake: Lake) -> DataFrame:

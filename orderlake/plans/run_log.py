@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -26,8 +27,8 @@ class Stage:
 class RunLog:
     """The history of one run, kept in the lake as ``runs/<run_id>.json``, one event per line."""
 
-    def __init__(self, lake: Lake, run_id: str) -> None:
-        self._file = Location(lake.spark, lake.path("runs", f"{run_id}.json"))
+    def __init__(self, lake: Lake, run_id: str | None = None) -> None:
+        self._file = Location(lake.spark, lake.path("runs", f"{run_id or uuid.uuid4().hex}.json"))
         # What follows the last line end was cut off by a stop, and its stage simply runs again.
         self.events = [json.loads(line) for line in self._file.read_text().split("\n")[:-1]]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import cleaning, summary
 from orderlake.operators.cleaning import RULES, Rule
-from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, enrich
+from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, with_amounts, with_dates
 from orderlake.operators.quarantine import with_removal_reason
 from orderlake.schema import LINEAGE_COLUMNS, require_columns
 from orderlake.sources.lake import CURATED_TABLE, SUMMARY_TABLE, Lake
@@ -59,7 +59,9 @@ def stored_report(lake: Lake, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 def curate(lake: Lake, processed: DataFrame, terms: Terms = DEFAULT_TERMS) -> int:
     """Replace the curated zone, log a preview of it and return its number of rows."""
-    count = lake.curated.replace(enrich(_order_lines(processed), terms))
+    # The amounts are added after the shuffle by month, which makes it a third smaller.
+    by_month = lake.curated.arrange(with_dates(_order_lines(processed), terms))
+    count = lake.curated.replace(with_amounts(by_month, terms), arranged=True)
     if log.isEnabledFor(logging.INFO):
         sample = "\n".join(map(str, curated_preview(lake).collect()))
         log.info("Curated %d rows into %s, such as:\n%s", count, lake.curated.path, sample)
@@ -88,6 +90,14 @@ def register_summary(lake: Lake) -> None:
     lake.register(lake.aggregated, SUMMARY_TABLE)
 
 
+def register_tables(lake: Lake) -> None:
+    """Bring the tables up to date with the partitions and files of the zones that exist."""
+    if lake.curated.completed_at():
+        register_curated(lake)
+    if lake.aggregated.completed_at():
+        register_summary(lake)
+
+
 def _order_lines(rows: DataFrame) -> DataFrame:
     require_columns(rows)
     return rows.drop(*LINEAGE_COLUMNS)

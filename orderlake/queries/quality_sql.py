@@ -13,10 +13,10 @@ from orderlake.queries.shared_sql import (
     TOTAL_REVENUE,
     VALID_RAW,
     cents,
-    curated,
     is_missing,
     quality_report,
     utc,
+    with_amounts,
 )
 from orderlake.schema import SALES, SALES_COLUMNS, STRING
 
@@ -140,11 +140,8 @@ SELECT source_file, group_file, group_size, group_orders FROM members JOIN sizes
 """
 
 REVENUE_MISMATCHES = f"""
-SELECT * EXCLUDE (date_text) REPLACE (date_text AS order_date)
-FROM (
-    SELECT {SALES_LIST}, net_amount, {cents("revenue - net_amount")} AS difference, date_text
-    FROM {curated("(SELECT *, order_date AS date_text FROM processed_orders)")}
-)
+SELECT {SALES_LIST}, net_amount, {cents("revenue - net_amount")} AS difference
+FROM {with_amounts("processed_orders")}
 WHERE abs(difference) > 0.01::DOUBLE
 """
 

@@ -67,8 +67,7 @@ def delivery_category(days: str) -> str:
     return f"CASE WHEN {days} <= 2 THEN 'Fast' WHEN {days} <= 5 THEN 'Medium' ELSE 'Slow' END"
 
 
-def curated(processed: str = "processed_orders") -> str:
-    """A subquery of the rows of ``processed`` with their dates and amounts."""
+def with_amounts(rows: str) -> str:
     steps = {
         "gross_amount": cents("quantity * unit_price"),
         "discount_amount": cents("gross_amount * discount"),
@@ -77,16 +76,20 @@ def curated(processed: str = "processed_orders") -> str:
         "final_amount": cents("net_amount + gst"),
         "profit_margin": f"if(gross_amount = 0, 0, {cents('revenue / gross_amount * 100')})",
         "delivery_category": delivery_category("delivery_days"),
-        "year": "CAST(year(order_date) AS INTEGER)",
-        "month": "CAST(month(order_date) AS INTEGER)",
     }
-    rows = f"(SELECT * REPLACE ({SLASHED_DATE} AS order_date) FROM {processed})"
     for name, value in steps.items():
         rows = f"(SELECT *, {value} AS {name} FROM {rows})"
     return rows
 
 
-CURATED = curated()
+def curated(processed: str) -> str:
+    return f"""(
+    SELECT *, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month
+    FROM (SELECT * REPLACE ({SLASHED_DATE} AS order_date) FROM {with_amounts(processed)})
+)"""
+
+
+CURATED = curated("processed_orders")
 DATED = f"(SELECT * FROM {CURATED} WHERE order_date IS NOT NULL)"
 
 TOTAL_ORDERS = "count(DISTINCT order_id) AS total_orders"

@@ -21,6 +21,16 @@ def validate_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.drop("bucket", "uploaded_at")
 
 
+def upload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message for the sender of each rejected upload."""
+    return validation.alerts(validation.validate(LANDING_FILES.read(spark, data_dir)))
+
+
+def rejection_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What most likely went wrong with each upload whose encoding or header was rejected."""
+    return audits.rejection_causes(LANDING_FILES.read(spark, data_dir))
+
+
 def promote_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw zone holds once later uploads have replaced earlier ones of the same name."""
     lake = Lake.scratch(spark, "promote")

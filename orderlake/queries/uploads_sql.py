@@ -11,6 +11,7 @@ from orderlake.queries.shared_sql import (
     VERDICTS,
     cell_text,
     cell_value,
+    cells,
     is_number,
     utc,
 )
@@ -25,6 +26,41 @@ SELECT upload_id, object_key, octet_length(content) AS length, {STATUS_CODE} AS
 FROM {VERDICTS}
 """
 
+UPLOAD_ALERTS = f"""
+SELECT upload_id, bucket, object_key, {utc("uploaded_at")} AS uploaded_at,
+       {STATUS_CODE} AS status_code, reason,
+       object_key || ': ' || CASE reason
+           WHEN 'invalid_type' THEN 'The file name has the wrong extension'
+           WHEN 'empty' THEN 'The file has no bytes'
+           WHEN 'unreadable' THEN 'The file is not valid UTF-8'
+           ELSE 'The header lacks required columns: ' || array_to_string(absent, ', ')
+       END AS message
+FROM {VERDICTS}
+WHERE reason NOT IN ('ignored', 'accepted')
+"""
+
+
+def _names_all_columns(names: str) -> str:
+    return f"list_has_all({names}, {list(SALES_COLUMNS)})"
+
+
+REJECTION_CAUSES = f"""
+SELECT upload_id, object_key, CASE
+    WHEN reason = 'unreadable' AND hex(content)[:4] IN ('FFFE', 'FEFF') THEN 'utf16'
+    WHEN reason = 'unreadable' THEN 'other_encoding'
+    WHEN {_names_all_columns(cells("ltrim(lines[1], chr(65279))"))} THEN 'byte_order_mark'
+    WHEN {_names_all_columns(cells("list_filter(lines, lambda line: line <> '')[1]"))}
+        THEN 'blank_lines_before_header'
+    WHEN {_names_all_columns(cells("translate(lines[1], ';|' || chr(9), ',,,')"))}
+        THEN 'other_delimiter'
+    WHEN {_names_all_columns("list_transform(header, lambda name: lower(trim(name, ' ')))")}
+        THEN 'case_or_spaces_in_names'
+    WHEN len(absent) < {len(SALES_COLUMNS)} THEN 'absent_columns'
+    ELSE 'no_header' END AS cause
+FROM {VERDICTS}
+WHERE reason IN ('unreadable', 'missing_columns')
+"""
+
 PROMOTE_TO_RAW_ZONE = f"""
 SELECT raw_key, upload_id, object_key,
        len(list_filter(lines[2:], lambda line: line <> '')) AS data_rows,

@@ -109,12 +109,11 @@ def order_timeline(curated: DataFrame) -> DataFrame:
         .groupBy("customer_id", "order_id")
         .agg(F.min("order_date").alias("order_date"), money_sum("revenue").alias("order_revenue"))
     )
-    revenue = F.col("order_revenue")
     timeline = with_running(
         orders,
         ["customer_id"],
         ["order_date", "order_id"],
-        sums={"order_number": F.lit(1), "exact": as_decimal(revenue), "rough": revenue},
+        sums={"order_number": F.lit(1), **Total.single("order_revenue")._asdict()},
         previous={"previous_date": F.col("order_date")},
     )
     return timeline.select(
@@ -123,8 +122,8 @@ def order_timeline(curated: DataFrame) -> DataFrame:
         "order_date",
         "order_number",
         F.datediff("order_date", "previous_date").alias("days_since_previous"),
-        revenue,
-        Total(F.col("exact"), F.col("rough")).rounded().alias("running_revenue"),
+        "order_revenue",
+        Total(*map(F.col, Total._fields)).rounded().alias("running_revenue"),
     )
 
 

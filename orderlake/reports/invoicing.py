@@ -39,8 +39,9 @@ def tax_statement(curated: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame
     quarter's net sales as a whole, and ``rounding_difference`` is the first less the second.
     """
     net, charged = Total.of("net_amount"), Total.of("gst")
-    due = Total(F.round(net.exact * Decimal(str(terms.tax_rate)), 2), net.rough * terms.tax_rate)
-    difference = Total(charged.exact - due.exact, charged.rough - due.rough)
+    exactly_due = F.round(net.exact() * Decimal(str(terms.tax_rate)), 2)
+    due = Total.from_decimal(exactly_due, net.rough * terms.tax_rate)
+    difference = Total.from_decimal(charged.exact() - exactly_due, charged.rough - due.rough)
     return curated.groupBy("year", F.quarter("order_date").alias("quarter"), "region").agg(
         net.rounded().alias("net_sales"),
         charged.rounded().alias("total_gst"),

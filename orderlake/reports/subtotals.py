@@ -57,8 +57,8 @@ def _line_measures(curated: DataFrame) -> DataFrame:
         .agg(
             F.sum("quantity").alias("total_quantity_sold"),
             Total.merge("revenue").rounded().alias("total_revenue"),
-            Total.merge("customer_rating").per(rows).rounded().alias("average_customer_rating"),
-            Total.merge("delivery_days").per(rows).rounded().alias("average_delivery_days"),
+            Total.merge("customer_rating").mean(rows).alias("average_customer_rating"),
+            Total.merge("delivery_days").mean(rows).alias("average_delivery_days"),
         )
     )
 

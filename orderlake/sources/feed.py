@@ -10,9 +10,8 @@ from pyspark.sql.types import StructType
 from orderlake import schema
 from orderlake.sources.files import join
 
-# A backlog is worked off in micro-batches of about this much input, so that no batch is too
-# large to retry, nor can the copies of one row in it swamp a task.
-DEFAULT_BATCH_BYTES = 8 * 1024**3
+# A backlog is worked off in micro-batches of about this much input, so that a retry stays cheap.
+DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 
 @dataclass(frozen=True)

@@ -46,7 +46,7 @@ class KeyedZone(Zone):
             changes = materialize(changes)
             kept = self._join_stored(changes, "left_anti")
             merged = kept.unionByName(changes, allowMissingColumns=True)
-            staged_rows = write_parquet(self._arrange(merged), staging.path, self._folder_columns)
+            staged_rows = write_parquet(self.arrange(merged), staging.path, self._folder_columns)
         if staged_rows:
             self._file(_PENDING_MARKER).write_text(staging.path)
             self.recover()
@@ -63,6 +63,9 @@ class KeyedZone(Zone):
             write_parquet(staged, self.path, self._folder_columns, dynamic=True)
             self._file(_PENDING_MARKER).write_text("")
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return super().arrange(rows.withColumn(self._bucket_column, self._bucket()))
+
     def _join_stored(self, keys: DataFrame, how: str) -> DataFrame:
         keys = materialize(keys.select(*self.key).distinct())
         touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
@@ -80,9 +83,6 @@ class KeyedZone(Zone):
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return super()._arrange(rows.withColumn(self._bucket_column, self._bucket()))
-
     @property
     def _bucket_column(self) -> str:
         """The name carries the count, so a zone opened with another count is refused."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -63,19 +64,19 @@ class Zone:
         known = {*self.schema.names, *self._folder_columns}
         return StructType([*self.schema, *(field for field in found if field.name not in known)])
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, *, arranged: bool = False) -> int:
         """Replace the whole zone."""
-        return write_parquet(self._arrange(rows), self.path, self._folder_columns)
+        return self._write(rows, arranged)
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> int:
         """Add files and leave the stored ones in place."""
-        return write_parquet(self._arrange(rows), self.path, self._folder_columns, mode="append")
+        return self._write(rows, arranged, mode="append")
 
-    def replace_partitions(self, rows: DataFrame) -> int:
+    def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> int:
         """Replace just the partitions that ``rows`` fall in."""
         if not self._folder_columns:
             raise ValueError(f"{self.path} is not partitioned")
-        return write_parquet(self._arrange(rows), self.path, self._folder_columns, dynamic=True)
+        return self._write(rows, arranged, dynamic=True)
 
     def replace_partition(self, rows: DataFrame, **values: int | None) -> int:
         """Replace the one partition named by ``values``, even with no rows at all."""
@@ -85,17 +86,24 @@ class Zone:
         )
         return write_parquet(rows.drop(*self.partition_by), join(self.path, *folders))
 
-    @property
-    def _folder_columns(self) -> tuple[str, ...]:
-        return self.partition_by
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together, or every task would write a file to every folder.
 
-        Unlike ``repartition``, rebalancing splits an oversized partition over many tasks.
+        Unlike ``repartition``, rebalancing splits an oversized partition over many tasks. Writes
+        do this themselves, unless they are told that their rows are already ``arranged``.
         """
         return rows.hint("rebalance", *self._folder_columns) if self._folder_columns else rows
 
+    @property
+    def _folder_columns(self) -> tuple[str, ...]:
+        return self.partition_by
+
+    def _write(
+        self, rows: DataFrame, arranged: bool, mode: str = "overwrite", dynamic: bool = False
+    ) -> int:
+        rows = rows if arranged else self.arrange(rows)
+        return write_parquet(rows, self.path, self._folder_columns, mode=mode, dynamic=dynamic)
+
     def _scan(self, schema: StructType) -> DataFrame:
         self._require_complete()
         return self.spark.read.schema(schema).parquet(self.path)
@@ -117,11 +125,14 @@ def write_parquet(
     dynamic: bool = False,
 ) -> int:
     """Write Snappy Parquet and count the rows on the way, whatever the session's own defaults."""
+    options = {
+        **WRITE_SUCCESS_MARKER,
+        "partitionOverwriteMode": "dynamic" if dynamic else "static",
+        # Jobs that share this number share a work folder, and this one would commit the files
+        # that a killed job left there along with its own.
+        "mapreduce.job.application.attempt.id": secrets.randbits(31),
+    }
     written = Observation()
-    (
-        rows.observe(written, F.count("*").alias("rows"))
-        .write.options(partitionOverwriteMode="dynamic" if dynamic else "static")
-        .options(**WRITE_SUCCESS_MARKER)
-        .parquet(path, mode=mode, partitionBy=list(partition_by), compression="snappy")
-    )
+    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**options)
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by), compression="snappy")
     return written.get.get("rows", 0)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderlake.functions import quoted
-from orderlake.schema import DOUBLE
+from orderlake.functions import fingerprint
 from orderlake.session import scoped_settings
 from orderlake.sources.lake import Lake
 from orderlake.sources.workspace import materialize_scope
@@ -74,12 +74,19 @@ def for_each_batch(
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of the stream once, when it first arrives.
 
-    State compares bytes, so doubles that are equal are first given equal bytes: adding zero turns
-    -0.0 into 0.0, and all NaNs become the same NaN.
+    The state keeps a row's fingerprint, a seventh of its size. Unlike its batch counterpart,
+    streaming deduplication shuffles every copy, so each task first drops the copies that it can
+    see for itself: an endlessly repeated row would otherwise swamp one state partition.
     """
-    uniform = {
-        field.name: F.nanvl(F.col(quoted(field.name)) + 0.0, F.lit(float("nan")))
-        for field in stream.schema
-        if field.dataType == DOUBLE
-    }
-    return stream.withColumns(uniform).dropDuplicates()
+
+    @F.pandas_udf("boolean")
+    def is_first_in_chunk(hashes: pd.DataFrame) -> pd.Series:
+        return ~hashes.duplicated()
+
+    hashes = fingerprint(stream.columns)
+    return (
+        stream.withColumns(hashes)
+        .filter(is_first_in_chunk.asNondeterministic()(F.struct(*hashes)))
+        .dropDuplicates(list(hashes))
+        .drop(*hashes)
+    )

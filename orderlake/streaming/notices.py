@@ -39,8 +39,10 @@ def upload_notices(
     outcomes = lake.keyed_zone("notice_outcomes", OUTCOMES, ["event_id"], buckets)
     outcomes.create()
 
-    def store(notices: DataFrame, _: int) -> None:
-        outcomes.upsert(notice_outcomes(materialize(notices), verdicts, policy))
+    def store(batch: DataFrame, _: int) -> None:
+        notices = materialize(batch)
+        named = verdicts.join(notices, ["bucket", "object_key"], "left_semi")
+        outcomes.upsert(notice_outcomes(notices, named, policy))
 
     changed = first_deliveries(events).drop("records")
     return StreamJob(lake, "upload_notices", for_each_batch(changed, store), outcomes.read)

@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions import fingerprint
 from orderlake.functions.dates import utc_date
-from orderlake.functions.money import money_sum
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, enrich, with_dates
 from orderlake.operators.summary import HEADLINE_MEASURES, measures, stacked
 from orderlake.schema import LOAD_COLUMNS, SALES, SALES_COLUMNS, SUMMARY_KEYS
 from orderlake.sources.lake import DEFAULT_BUCKETS, Lake
-from orderlake.sources.workspace import materialize
 from orderlake.streaming.job import StreamJob, first_sightings, for_each_batch
 
 
@@ -111,37 +110,37 @@ def latest_orders(
 ) -> StreamJob:
     """Keep each order's current version, the one loaded last, in ``latest_orders``.
 
-    The stream totals every version, and each new total is added to ``order_versions``. The orders
-    that a batch touches are then derived from that history, so it doesn't matter in which order
-    or how often their versions arrive.
+    Each batch adds its lines, cut down to a fingerprint and the revenue, to ``order_history``.
+    The orders that it touches are then derived afresh from the distinct lines there, so it doesn't
+    matter in which order or how often lines arrive, and the stream itself needs no state.
     """
-    totals = (
-        first_sightings(_valid(raw, rules, *LOAD_COLUMNS))
-        .groupBy("order_id", *LOAD_COLUMNS)
-        .agg(F.count("*").alias("line_count"), money_sum("revenue").alias("total_revenue"))
+    line = fingerprint(SALES_COLUMNS)
+    lines = (
+        _valid(raw, rules, *LOAD_COLUMNS)
+        .withColumns(line)
+        .select("order_id", *LOAD_COLUMNS, *line, "revenue")
     )
-    history = lake.keyed_zone("order_versions", totals.schema, ["order_id"], buckets)
+    history = lake.keyed_zone("order_history", lines.schema, ["order_id"], buckets)
     history.create()
     columns = _current_versions(history.read()).schema
     latest = lake.keyed_zone("latest_orders", columns, ["order_id"], buckets)
     latest.create()
 
     def store(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
-        history.append(changed)
-        latest.upsert(_current_versions(history.lookup(changed)))
+        history.append(batch)
+        latest.upsert(_current_versions(history.lookup(batch)))
 
-    return StreamJob(lake, "latest_orders", for_each_batch(totals, store), latest.read)
+    return StreamJob(lake, "latest_orders", for_each_batch(lines, store), latest.read)
 
 
-def _current_versions(history: DataFrame) -> DataFrame:
-    """A version only ever gains lines, so its last total is the one with the most lines."""
+def _current_versions(lines: DataFrame) -> DataFrame:
+    version = F.struct(*LOAD_COLUMNS, "line_count", "total_revenue")
     return (
-        history.groupBy("order_id")
-        .agg(
-            F.max(F.struct(*LOAD_COLUMNS, "line_count", "total_revenue")).alias("current"),
-            F.count_distinct(*LOAD_COLUMNS).alias("versions"),
-        )
+        lines.distinct()
+        .groupBy("order_id", *LOAD_COLUMNS)
+        .agg(F.count("*").alias("line_count"), *measures("total_revenue"))
+        .groupBy("order_id")
+        .agg(F.max(version).alias("current"), F.count("*").alias("versions"))
         .select("order_id", "current.*", "versions")
         .select("order_id", *LOAD_COLUMNS, "versions", "line_count", "total_revenue")
     )
