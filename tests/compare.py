@@ -4,18 +4,28 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderlake.cli import QUERIES
+
 TABLES = ("raw_orders", "processed_orders", "landing_files", "upload_events")
 
 # Ratios and fitted figures may differ in their last digits. All other numbers must be identical.
 _INEXACT_ENDINGS = ("share", "growth", "slope", "intercept", "correlation", "lift")
 
 
+def sql_for(name: str) -> str | None:
+    """The SQL that stands beside the query ``name``, if it has any."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the feed's tables loaded."""
     connection = duckdb.connect()
