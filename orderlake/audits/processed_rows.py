@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import parse_date
 from orderlake.functions.money import to_cents
 from orderlake.operators.enrichment import with_amounts
+from orderlake.operators.joins import join_per_key
 from orderlake.operators.quantiles import exact_percentiles
 from orderlake.operators.summary import measures, side_by_side
-from orderlake.sources.workspace import materialize
 
 
 def revenue_mismatches(processed: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -27,7 +27,7 @@ def revenue_mismatches(processed: DataFrame, tolerance: float = 0.01) -> DataFra
 
 
 def unchecked_values(processed: DataFrame) -> DataFrame:
-    """The rows, orders and revenue under each kind of doubtful value. A row may count in several."""
+    """Rows, orders and revenue under each kind of doubtful value. A row may count in several."""
     checks = {
         "undated": parse_date("order_date").isNull(),
         "discount_out_of_range": ~F.col("discount").between(0, 1),
@@ -58,7 +58,7 @@ def price_outliers(processed: DataFrame, factor: float = 20.0) -> DataFrame:
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (
-        processed.join(materialize(medians), "product_category")
-        .select(*processed.columns, median, direction.alias("direction"))
+        join_per_key(processed, medians, ["product_category"])
+        .withColumn("direction", direction)
         .dropna(subset="direction")
     )

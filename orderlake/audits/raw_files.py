@@ -11,6 +11,7 @@ from orderlake.functions import fingerprint
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.components import connected_components
+from orderlake.operators.joins import join_per_key
 from orderlake.schema import SALES_COLUMNS
 from orderlake.sources.workspace import materialize
 
@@ -49,7 +50,7 @@ def _circle_members(holdings: DataFrame, row: list[str]) -> DataFrame:
     without gathering the files. Any one of its rows then leads back to them.
     """
     name = F.struct(*map(F.bit_xor, fingerprint(["source_file"]).values()))
-    circles = materialize(
+    circles = (
         holdings.groupBy(*row)
         .agg(F.count("*").alias("files"), name.alias("circle"))
         .filter("files > 1")
@@ -57,7 +58,7 @@ def _circle_members(holdings: DataFrame, row: list[str]) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.min(F.struct(*row)).alias("example"))
         .select("circle", "files", "rows", "example.*")
     )
-    return holdings.join(circles, row).drop(*row)
+    return join_per_key(holdings, circles, row).drop(*row)
 
 
 def _file_pairs(members: DataFrame, tile_files: int) -> DataFrame:
@@ -92,7 +93,7 @@ def linked_file_groups(raw: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min("source_file").alias("first_file"), F.count("*").alias("files"))
     )
-    links = mentions.join(orders.filter("files > 1"), "order_id").select(
+    links = join_per_key(mentions, orders.filter("files > 1"), ["order_id"]).select(
         F.col("source_file").alias("a"), F.col("first_file").alias("b")
     )
     components = connected_components(links).toDF("source_file", "component")
@@ -104,11 +105,9 @@ def linked_file_groups(raw: DataFrame) -> DataFrame:
         .join(components, "source_file", "left")
         .withColumn("component", F.coalesce("component", "source_file"))
     )
-    groups = materialize(
-        files.groupBy("component").agg(
-            F.min("source_file").alias("group_file"),
-            F.count("*").alias("group_size"),
-            F.sum("orders").alias("group_orders"),
-        )
+    groups = files.groupBy("component").agg(
+        F.min("source_file").alias("group_file"),
+        F.count("*").alias("group_size"),
+        F.sum("orders").alias("group_orders"),
     )
-    return files.join(groups, "component").drop("component", "orders")
+    return join_per_key(files, groups, ["component"]).drop("component", "orders")

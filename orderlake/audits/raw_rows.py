@@ -15,6 +15,7 @@ from orderlake.functions.dates import KNOWN_FORMATS, matching_format, parse_date
 from orderlake.functions.labels import normal_label
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
+from orderlake.operators.joins import join_per_key
 from orderlake.operators.quantiles import day_histogram, percentile
 from orderlake.operators.summary import side_by_side, stacked
 from orderlake.schema import DOUBLE, LABEL_COLUMNS, SALES, SALES_COLUMNS
@@ -29,7 +30,7 @@ def quality_per_load(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
 
 
 def rule_overlap(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Rows per combination of failed checks. A missing value sets ``has_null`` and no other flag."""
+    """Rows per combination of failed checks. A missing value sets only ``has_null``."""
     without_nan = {
         field.name: F.nanvl(field.name, F.lit(None)) for field in SALES if field.dataType == DOUBLE
     }
@@ -109,11 +110,9 @@ def conflicting_order_ids(raw: DataFrame) -> DataFrame:
     }
     lines = raw.filter(F.isnotnull("order_id")).withColumn("day", parse_date("order_date"))
     disagrees = reduce(or_, (F.min(name) != F.max(name) for name in attributes.values()))
-    conflicting = materialize(
-        lines.groupBy("order_id").agg(disagrees.alias("disagrees")).filter("disagrees")
-    )
+    conflicting = lines.groupBy("order_id").agg(disagrees.alias("disagrees")).filter("disagrees")
     return (
-        lines.join(conflicting, "order_id", "left_semi")
+        join_per_key(lines, conflicting, ["order_id"], "left_semi")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -152,7 +151,8 @@ def label_variants(raw: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> Da
         F.min_by("label", F.struct(-F.col("row_count"), "label")).alias("canonical_label"),
         F.max("row_count").alias("canonical_rows"),
     )
-    return spellings.join(canonical, family).filter("label != canonical_label").drop("normal_form")
+    proposals = join_per_key(spellings, canonical, family)
+    return proposals.filter("label != canonical_label").drop("normal_form")
 
 
 def arrival_lag(raw: DataFrame, late_after_days: int = 7) -> DataFrame:
@@ -183,6 +183,9 @@ def arrival_lag(raw: DataFrame, late_after_days: int = 7) -> DataFrame:
     lags = (
         day_histogram(days.dropna(), ["load_month"], "lag", weight=F.col("rows"))
         .groupBy("load_month")
-        .agg(percentile("lag", 50).alias("median_lag_days"), percentile("lag", 99).alias("p99_lag_days"))
+        .agg(
+            percentile("lag", 50).alias("median_lag_days"),
+            percentile("lag", 99).alias("p99_lag_days"),
+        )
     )
     return side_by_side(["load_month"], counts, lags)

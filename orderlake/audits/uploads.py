@@ -10,6 +10,7 @@ from orderlake.functions import csv_text, quoted
 from orderlake.functions.dates import ISO_FORMAT, strict_date
 from orderlake.functions.labels import fold_label
 from orderlake.operators import csv_rows, validation
+from orderlake.operators.joins import join_per_key
 from orderlake.operators.notices import fetch_uploads, first_deliveries
 from orderlake.operators.validation import DEFAULT_POLICY, LandingPolicy
 from orderlake.schema import SALES
@@ -21,7 +22,7 @@ _INT, _BIGINT, _DOUBLE, _DATE, _STRING = range(len(_TYPES))
 
 
 def inferred_schemas(admitted: DataFrame) -> DataFrame:
-    """For each column of each accepted upload, the narrowest type that fits all its filled cells."""
+    """For each column of each accepted upload, the narrowest type that fits its filled cells."""
     # The header line comes along without cells, so that a file with no data still has its columns.
     lines = csv_rows.upload_lines(admitted, with_header=True)
     is_data = F.col("line_number") > 1
@@ -61,13 +62,14 @@ def malformed_lines(admitted: DataFrame, schema: StructType = SALES) -> DataFram
     numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
     unreadable = {field.name: _is_unreadable(field) for field in numbers}
     names = list(unreadable)
+    sizes = {"cell_count": F.size("cells"), "header_count": F.size("header")}
     bad_columns = F.array_compact(F.array(*(F.when(F.col(quoted(name)), name) for name in names)))
     return (
         csv_rows.named_cells(csv_rows.upload_lines(admitted, names), names)
-        .withColumns({"cell_count": F.size("cells"), "header_count": F.size("header"), **unreadable})
+        .withColumns(sizes | unreadable)
         .filter(" OR ".join(["cell_count != header_count", *map(quoted, names)]))
         .withColumn("bad_columns", bad_columns)
-        .select("upload_id", "line_number", "line_text", "cell_count", "header_count", "bad_columns")
+        .select("upload_id", "line_number", "line_text", *sizes, "bad_columns")
     )
 
 
@@ -77,7 +79,7 @@ def _is_unreadable(field: StructField) -> Column:
 
 
 def header_layouts(uploads: DataFrame, policy: LandingPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Each header that readable uploads use, how it departs from the schema, and when it was seen."""
+    """Each header of a readable upload, how it departs from the schema, and when it was seen."""
     required = F.lit(list(policy.required_columns))
     line, names = F.col("header_line"), F.col("names")
     return (
@@ -150,21 +152,21 @@ def resent_uploads(uploads: DataFrame) -> DataFrame:
             upload.alias("upload"),
         ).filter("length > 0")
     )
-    originals = materialize(
+    originals = (
         digests.groupBy("digest")
         .agg(F.min("upload").alias("original"), F.count("*").alias("copies"))
         .filter("copies > 1")
     )
-    delay = F.expr("(unix_micros(upload.uploaded_at) - unix_micros(original.uploaded_at)) DIV 1000000")
+    micros = F.unix_micros("upload.uploaded_at") - F.unix_micros("original.uploaded_at")
     return (
-        digests.join(originals, "digest")
+        join_per_key(digests, originals, ["digest"])
         .filter("upload.upload_id != original.upload_id")
         .select(
             "upload.upload_id",
             F.col("original.upload_id").alias("original_upload_id"),
             "length",
             (F.col("upload.place") == F.col("original.place")).alias("same_place"),
-            delay.alias("delay_seconds"),
+            F.floor(micros / 1_000_000).alias("delay_seconds"),
         )
     )
 
@@ -173,7 +175,7 @@ def unhandled_uploads(uploads: DataFrame, events: DataFrame) -> DataFrame:
     """The uploads that no notice brought to validation, with the ``cause``.
 
     An upload is ``superseded`` if its notice found another version of the object,
-    ``not_first_record`` if it was named only further down a notice, and otherwise had ``no_notice``.
+    ``not_first_record`` if it was named only further down a notice, and else had ``no_notice``.
     """
     identity = ["bucket", "object_key", "uploaded_at"]
     uploads = uploads.select("upload_id", *identity)
@@ -181,7 +183,8 @@ def unhandled_uploads(uploads: DataFrame, events: DataFrame) -> DataFrame:
     handled = fetch_uploads(notices, uploads).select("upload.upload_id").distinct()
     mentions = (
         notices.select(F.posexplode("records").alias("index", "record"))
-        .groupBy("record.bucket", "record.object_key", F.col("record.event_time").alias("uploaded_at"))
+        .select("index", "record.*", F.col("record.event_time").alias("uploaded_at"))
+        .groupBy(*identity)
         .agg(F.min("index").alias("index"))
     )
     cause = (
@@ -190,7 +193,7 @@ def unhandled_uploads(uploads: DataFrame, events: DataFrame) -> DataFrame:
         .otherwise("no_notice")
     )
     return (
-        uploads.join(handled, "upload_id", "left_anti")
-        .join(materialize(mentions), identity, "left")
+        join_per_key(uploads, mentions.dropna(), identity, "left")
+        .join(handled, "upload_id", "left_anti")
         .select("upload_id", *identity, cause.alias("cause"))
     )

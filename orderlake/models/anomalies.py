@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import clamp
 from orderlake.functions.labels import fold_label
+from orderlake.operators.joins import join_per_key
 from orderlake.sources.workspace import materialize
 
 # A category or region with fewer lines is judged by the norms of all lines.
@@ -50,7 +51,7 @@ def unusual_order_scores(processed: DataFrame) -> DataFrame:
 
     deviations = {name: F.col(f"_{name}") for name in by_category | by_region}
     largest = F.greatest(
-        *(F.struct(F.abs(z).alias("size"), F.lit(name).alias("name")) for name, z in deviations.items())
+        *(F.struct(F.abs(value), F.lit(name).alias("name")) for name, value in deviations.items())
     )
     return lines.select(
         *processed.columns,
@@ -90,7 +91,7 @@ def _with_deviations(
         return (value - middle) / F.greatest((high - low) / _DECILE_RANGE, F.lit(_MIN_SPREAD))
 
     return (
-        lines.join(norms, fold_label(peers) == F.col("_peers"), "left")
+        join_per_key(lines.withColumn("_peers", fold_label(peers)), norms, ["_peers"], "left")
         .withColumn("_norms", F.coalesce("_norms", overall))
         .withColumns({f"_{name}": deviation(name, value) for name, value in signals.items()})
         .drop("_peers", "_norms")

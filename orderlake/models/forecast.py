@@ -32,7 +32,7 @@ _MAX_REVENUE = 1e15
 
 
 def forecast_revenue(curated: DataFrame, first_month: date, months: int = 3) -> DataFrame:
-    """Forecast and actual revenue of each known region for ``months`` months from ``first_month``."""
+    """Forecast and actual revenue of each known region, for ``months`` from ``first_month``."""
     if first_month.day != 1 or not 1 <= months <= _YEAR:
         raise ValueError("A forecast starts on the first of a month and covers 1 to 12 months")
     start = first_month.year * _YEAR + first_month.month - 1
@@ -70,7 +70,7 @@ def _forecast(volume: Mapping[int, int], ahead: int) -> Column:
     recent = {offset: lines for offset, lines in volume.items() if offset >= -_YEAR}
     if not recent:
         return F.lit(0.0)
-    ratios = [recent[offset] / volume[offset - _YEAR] for offset in recent if offset - _YEAR in volume]
+    ratios = [recent[month] / volume[month - _YEAR] for month in recent if month - _YEAR in volume]
     growth = min(max(median(ratios or [1.0]), 1 / _MAX_GROWTH), _MAX_GROWTH)
 
     last_year = ahead - _YEAR

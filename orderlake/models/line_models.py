@@ -74,7 +74,8 @@ def predict_slow_deliveries(
         response=lambda score: 1 / (1 + F.exp(-score)),
     )
     risk = model.learn(processed.filter(day < cutoff), default=0.5)
-    return processed.filter(day >= cutoff).withColumns({"is_slow": is_slow, "slow_probability": risk})
+    later = processed.filter(day >= cutoff)
+    return later.withColumns({"is_slow": is_slow, "slow_probability": risk})
 
 
 @dataclass(frozen=True)

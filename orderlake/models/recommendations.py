@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import join_per_key
 from orderlake.operators.running import with_running
 from orderlake.sources.workspace import materialize
 
@@ -24,22 +25,22 @@ def recommend_categories(curated: DataFrame, cutoff: date, suggestions: int = 3)
     """For each customer seen before ``cutoff``, the best categories that they haven't bought."""
     purchase = ["customer_id", "product_category"]
     bought = materialize(curated.filter(F.col("order_date") < cutoff).groupBy(*purchase).count())
-    popularity = materialize(bought.groupBy("product_category").agg(F.count("*").alias("buyers")))
+    popularity = bought.groupBy("product_category").agg(F.count("*").alias("buyers"))
 
     # Between categories bought equally often, the rarer one says more about the customer.
     preference = F.struct(-F.col("count"), "buyers", "product_category")
     customers = materialize(
-        bought.join(popularity, "product_category")
+        join_per_key(bought, popularity, ["product_category"])
         .groupBy("customer_id")
         .agg(F.min_by("product_category", preference).alias("taste"), F.count("*").alias("owned"))
     )
 
     # Whatever a customer owns, this far down a chart there are enough other categories.
     ranks = F.sequence(F.lit(1), F.col("owned") + suggestions)
+    charts = F.array(F.array("taste"), F.array())
+    wanted = customers.withColumn("rank", F.explode(ranks)).withColumn("chart", F.explode(charts))
     candidates = (
-        customers.withColumn("rank", F.explode(ranks))
-        .withColumn("chart", F.explode(F.array(F.array("taste"), F.array())))
-        .join(_charts(bought, popularity, customers), ["chart", "rank"])
+        join_per_key(wanted, _charts(bought, popularity, customers), ["chart", "rank"])
         .groupBy(*purchase)
         .agg(F.max("score").alias("score"))
         .join(bought, purchase, "left_anti")
@@ -71,4 +72,4 @@ def _charts(bought: DataFrame, popularity: DataFrame, customers: DataFrame) -> D
     )
     scores = by_taste.union(priors.select(F.array(), "product_category", "prior"))
     order = [F.desc("score"), "product_category"]
-    return materialize(with_running(scores, ["chart"], order, sums={"rank": F.lit(1)}))
+    return with_running(scores, ["chart"], order, sums={"rank": F.lit(1)})

@@ -46,7 +46,7 @@ RULES = (
 
 
 def is_missing(field: StructField) -> Column:
-    """Whether the column is null or NaN, or is an array with a null in it. Blank text is a value."""
+    """Whether the column is null, NaN or an array with a null in it. Blank text is a value."""
     name = quoted(field.name)
     if isinstance(field.dataType, DoubleType | FloatType):
         return F.isnull(name) | F.isnan(name)

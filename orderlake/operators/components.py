@@ -54,7 +54,7 @@ def _simplified(links: DataFrame) -> DataFrame:
 def _roots_by_chunk(links: DataFrame, step: int, batches_per_chunk: int) -> DataFrame:
     """Each ``node`` with the ``root`` that it merges into, once for every chunk that it is in."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in map(pd.concat, batched(batches, batches_per_chunk)):
             ends = pd.concat([chunk["a"], chunk["b"]])
             priorities = pd.concat([chunk["priority_a"], chunk["priority_b"]])
@@ -72,5 +72,5 @@ def _roots_by_chunk(links: DataFrame, step: int, batches_per_chunk: int) -> Data
         .hint("rebalance", "a")
         .sortWithinPartitions("a")
         .withColumns({f"priority_{end}": F.xxhash64(F.lit(step), end) for end in "ab"})
-        .mapInPandas(contract, links.toDF("node", "root").schema)
+        .mapInPandas(find_roots, links.toDF("node", "root").schema)
     )

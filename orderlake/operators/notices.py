@@ -9,7 +9,7 @@ from orderlake.operators import validation
 from orderlake.operators.running import with_running
 from orderlake.operators.validation import DEFAULT_POLICY, LandingPolicy
 
-_PLACE = ("bucket", "object_key")
+PLACE = ("bucket", "object_key")
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def first_deliveries(events: DataFrame) -> DataFrame:
             F.min_by("records", "received_at").alias("records"),
             F.min("received_at").alias("received_at"),
         )
-        .withColumns({name: record[name] for name in _PLACE})
+        .withColumns({name: record[name] for name in PLACE})
     )
 
 
@@ -36,28 +36,28 @@ def fetch_uploads(notices: DataFrame, uploads: DataFrame) -> DataFrame:
     Joining on the place would pair every notice for a much-used key with every version of it.
     Instead both go on one timeline per place, where a notice takes the upload just before it.
     """
-    details = F.struct(*(name for name in uploads.columns if name not in _PLACE))
+    details = F.struct(*(name for name in uploads.columns if name not in PLACE))
     versions = uploads.select(
-        *_PLACE,
+        *PLACE,
         F.col("uploaded_at").alias("moment"),
         F.lit(False).alias("is_notice"),
         F.col("upload_id").alias("id"),
         details.alias("version"),
     )
     requests = notices.select(
-        *_PLACE,
+        *PLACE,
         F.col("received_at").alias("moment"),
         F.lit(True).alias("is_notice"),
         F.col("event_id").alias("id"),
     )
     timeline = with_running(
         versions.unionByName(requests, allowMissingColumns=True),
-        _PLACE,
+        PLACE,
         ["moment", "is_notice", "id"],
         previous={"upload": F.col("version")},
     )
     return timeline.filter("is_notice").select(
-        F.col("id").alias("event_id"), F.col("moment").alias("received_at"), *_PLACE, "upload"
+        F.col("id").alias("event_id"), F.col("moment").alias("received_at"), *PLACE, "upload"
     )
 
 
@@ -68,7 +68,7 @@ def notice_outcomes(
 
     A failure carries its ``alert``, the message for whoever has to act.
     """
-    known = verdicts.select(*_PLACE, "uploaded_at", "upload_id", "reason", "missing_columns")
+    known = verdicts.select(*PLACE, "uploaded_at", "upload_id", "reason", "missing_columns")
     notice_fault = F.when(F.isnull("bucket") | F.isnull("object_key"), "bad_event").otherwise(
         validation.key_fault(F.col("object_key"), policy)
     )
@@ -78,7 +78,7 @@ def notice_outcomes(
         .select(
             "event_id",
             "received_at",
-            *_PLACE,
+            *PLACE,
             upload["upload_id"].alias("upload_id"),
             F.coalesce(notice_fault, upload["reason"], F.lit("not_found")).alias("reason"),
             upload["missing_columns"].alias("missing_columns"),

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import join_per_key
 from orderlake.operators.running import with_running
 from orderlake.sources.workspace import materialize
 
@@ -44,10 +45,10 @@ def exact_percentiles(
     different values.
     """
     counts = materialize(rows.dropna(subset=[key, value]).groupBy(key, value).count())
-    sizes = materialize(counts.groupBy(key).agg(F.sum("count").alias("rows_in_group")))
+    sizes = counts.groupBy(key).agg(F.sum("count").alias("rows_in_group"))
+    histogram = with_running(counts, [key], [value], sums={"rows_so_far": F.col("count")})
     return (
-        with_running(counts, [key], [value], sums={"rows_so_far": F.col("count")})
-        .join(sizes, key)
+        join_per_key(histogram, sizes, [key])
         .groupBy(key)
         .agg(*(percentile(value, percent).alias(name) for name, percent in percents.items()))
     )

@@ -35,7 +35,8 @@ def with_running(
     # The cuts come from a sample and differ from run to run, so they are fixed by storing them.
     sliced = materialize(
         rows.repartitionByRange(*partition_by, *order_by)
-        .withColumns({"_group": F.struct(*partition_by, F.lit(0)), "_slice": F.spark_partition_id()})
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_group", F.struct(*partition_by, F.lit(0)))
         .select(
             "*",
             *(F.try_sum(value).over(so_far).alias(name) for name, value in sums.items()),

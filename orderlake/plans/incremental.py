@@ -16,6 +16,7 @@ from orderlake.functions.money import money_sum
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, with_amounts, with_dates
+from orderlake.operators.joins import join_per_key
 from orderlake.operators.summary import side_by_side, stacked, summarize
 from orderlake.plans import stages
 from orderlake.schema import LINEAGE_COLUMNS, LOAD_COLUMNS, MONTH_COLUMNS, SALES_COLUMNS
@@ -72,13 +73,13 @@ def merge_corrected_orders(
             .select("order_id", F.lit(REPLACED).alias("load_action"))
             .distinct()
         )
-        winners = materialize(
-            newest.select("order_id", "load.*")
-            .join(known, "order_id", "left")
+        winners = newest.select("order_id", "load.*").join(known, "order_id", "left")
+        lines = (
+            join_per_key(valid, winners, ["order_id", *LOAD_COLUMNS])
             .fillna({"load_action": INSERTED})
+            .withColumn("load_id", F.lit(load_id))
         )
-        lines = valid.join(winners, ["order_id", *LOAD_COLUMNS])
-        zone.upsert(lines.withColumn("load_id", F.lit(load_id)).select(zone.schema.names).distinct())
+        zone.upsert(lines.select(*zone.schema.names).distinct())
 
 
 def refresh_summary(

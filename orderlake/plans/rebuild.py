@@ -81,7 +81,9 @@ def rebuild_from_uploads(
     terms: Terms = DEFAULT_TERMS,
 ) -> DataFrame:
     """Validate uploaded files, then rebuild the lake from the pooled rows of the accepted ones."""
-    admit = Stage("admit", lambda: intake.admit_uploads(lake, uploads, policy), lake.raw.completed_at)
+    admit = Stage(
+        "admit", lambda: intake.admit_uploads(lake, uploads, policy), lake.raw.completed_at
+    )
     later = rebuild_stages(lake, lambda: parse_uploads(lake.raw.read()), rules, terms)
     RunLog(lake, run_id).run([admit, *later])
     return lake.aggregated.read()

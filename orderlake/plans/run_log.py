@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stage:
-    """One step of a run. ``version`` identifies its output as stored now; None if it is unusable."""
+    """One step of a run. ``version`` identifies its stored output; None if that is unusable."""
 
     name: str
     run: Callable[[], object]

@@ -29,8 +29,9 @@ def clean(lake: Lake, raw: DataFrame, rules: Sequence[Rule] = RULES) -> dict[str
     input is read once, and a report never describes rows that weren't stored.
     """
     observation = Observation()
-    judged = cleaning.judge(_order_lines(raw), rules).observe(observation, *cleaning.counters(rules))
-    lake.processed.replace(cleaning.survivors(judged))
+    judged = cleaning.judge(_order_lines(raw), rules)
+    observed = judged.observe(observation, *cleaning.counters(rules))
+    lake.processed.replace(cleaning.survivors(observed))
     counters = dict.fromkeys(cleaning.counter_names(rules), 0) | observation.get
     values = (F.lit(count).alias(name) for name, count in counters.items())
     write_report(lake.spark.range(1).select(*values), lake.report_path)

@@ -18,7 +18,7 @@ FORECAST_START = date(2022, 10, 1)
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct orders and customers per region, category, month and overall, from stored sketches."""
+    """Distinct orders and customers by region, category, month and in all, from stored sketches."""
     sketches = estimates.distinct_sketches(curated_rows(spark, data_dir))
     return estimates.distinct_rollup(Lake.scratch(spark, "sketches").store("sketches", sketches))
 
@@ -49,7 +49,7 @@ def predict_customer_rating(
 def predict_slow_delivery(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """The risk of slow delivery for each line from ``cutoff`` on, learned from the lines before it."""
+    """The risk of slow delivery for each line from ``cutoff`` on, learned from earlier lines."""
     return line_models.predict_slow_deliveries(PROCESSED_ORDERS.read(spark, data_dir), cutoff)
 
 

@@ -57,7 +57,7 @@ def recover_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stray spellings that split the summary's groups, each with the spelling to use instead."""
+    """The stray spellings that split the summary's groups, each with the one to use instead."""
     return raw_rows.label_variants(RAW_ORDERS.read(spark, data_dir))
 
 

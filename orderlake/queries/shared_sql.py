@@ -21,7 +21,7 @@ def money_sum(value: str, window: str = "") -> str:
 
 
 def rounded_mean(value: str) -> str:
-    """The exact mean to two places, in integer arithmetic, as DuckDB divides decimals in doubles."""
+    """The exact mean to two places, in integers, as DuckDB divides decimals in doubles."""
     total = f"sum({exact(value)})"
     half_cents = f"CAST(floor(abs({total}) * 200) AS HUGEINT)"
     return f"CAST(sign({total}) * (({half_cents} + count(*)) // (2 * count(*))) AS DOUBLE) / 100"

@@ -19,7 +19,7 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upload_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One outcome per upload notice: the verdict on the object that it found, or why it found none."""
+    """One outcome per upload notice: the verdict on the object it found, or why it found none."""
     lake = Lake.scratch(spark, "notices")
     verdicts = lake.store("verdicts", validate(LANDING_FILES.read(spark, data_dir)))
     outcomes = upload_notices(lake, UPLOAD_EVENTS.stream(spark, data_dir), verdicts).catch_up()
@@ -33,7 +33,7 @@ def stream_curated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live summary: orders, units, revenue, rating and delivery per region, category and month."""
+    """The live summary: the headline figures per region, category and month."""
     lake = Lake.scratch(spark, "stream-summary")
     return orders.sales_summary(lake, RAW_ORDERS.stream(spark, data_dir)).catch_up()
 

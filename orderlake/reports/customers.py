@@ -139,7 +139,8 @@ def revenue_concentration(curated: DataFrame) -> DataFrame:
     ).withColumn("grand_total", customers.agg(F.try_sum(own)).scalar())
     so_far, grand_total = F.col("so_far"), F.col("grand_total")
     tiers = (
-        F.when((so_far - own) * 100 < grand_total * percent, tier) for tier, percent in TIERS.items()
+        F.when((so_far - own) * 100 < grand_total * percent, tier)
+        for tier, percent in TIERS.items()
     )
     return ranked.select(
         "customer_id",

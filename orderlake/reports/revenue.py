@@ -67,7 +67,7 @@ def daily_trend(curated: DataFrame) -> DataFrame:
 def payment_mix(curated: DataFrame) -> DataFrame:
     """Each payment method's orders, revenue, mean order value and share of the month's orders.
 
-    An order paid in two ways counts under both but once in the month, so shares may exceed 1 in sum.
+    An order paid in two ways counts under both but once in the month, so shares may sum to over 1.
     """
     by_method = [*MONTH_COLUMNS, "payment_method"]
     whole_month = F.col("whole_month") == 1

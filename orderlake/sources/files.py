@@ -29,6 +29,10 @@ class Location:
     def has_subfolders(self) -> bool:
         return any(child.isDirectory() for child in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in this file or below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def modified_at(self) -> int | None:
         """Milliseconds since 1970, or None if nothing is there."""
         if not self.exists():

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import join_per_key
 from orderlake.sources.files import Location, TemporaryFolder
 from orderlake.sources.workspace import materialize, materialize_scope
 from orderlake.sources.zone import Zone, write_parquet
@@ -67,10 +68,9 @@ class KeyedZone(Zone):
         return super().arrange(rows.withColumn(self._bucket_column, self._bucket()))
 
     def _join_stored(self, keys: DataFrame, how: str) -> DataFrame:
-        keys = materialize(keys.select(*self.key).distinct())
         touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
-        stored = self._read_buckets(touched)
-        return stored.join(keys, [stored[name].eqNullSafe(keys[name]) for name in self.key], how)
+        wanted = keys.select(*self.key).distinct()
+        return join_per_key(self._read_buckets(touched), wanted, self.key, how)
 
     def _read_buckets(self, buckets: Sequence[int]) -> DataFrame:
         stored = self._scan(self.stored_schema())
@@ -81,7 +81,9 @@ class KeyedZone(Zone):
         raise ValueError(f"{self.path} was not written with {self.buckets} buckets")
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets))
+        """The hash depends on the type, so a key is always hashed as it is declared."""
+        declared = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*declared), F.lit(self.buckets))
 
     @property
     def _bucket_column(self) -> str:

@@ -11,7 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.files import TemporaryFolder, join
+from orderlake.sources.files import Location, TemporaryFolder, join
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("intermediates", default=None)
 
@@ -39,15 +39,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a table that lasts until the application or the scope ends.
 
-    The table cuts the lineage and survives the loss of any executor. It also matters when a
-    per-group result is joined back to its skewed rows: Spark then knows its real size and
-    broadcasts it only below the session's threshold, and above that both sides are plain
-    shuffles, whose hot partitions adaptive execution can split.
+    The table cuts the lineage and survives the loss of any executor. Unlike a checkpoint, it can
+    be read column by column, and Spark plans joins with its real size.
     """
-    spark = rows.sparkSession
-    path = join((_scope.get() or _application_folder(spark)).path, uuid.uuid4().hex)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(_store(rows))
+
+
+def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The materialized rows and the bytes that they take on disk."""
+    spark, path = rows.sparkSession, _store(rows)
+    return spark.read.schema(rows.schema).parquet(path), Location(spark, path).size()
 
 
 @contextmanager
@@ -62,6 +63,13 @@ def materialize_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _store(rows: DataFrame) -> str:
+    folder = _scope.get() or _application_folder(rows.sparkSession)
+    path = join(folder.path, uuid.uuid4().hex)
+    rows.write.parquet(path)
+    return path
+
+
 @cache
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     folder = _new_intermediates_folder(spark)

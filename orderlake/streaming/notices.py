@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderlake import schema
-from orderlake.operators.notices import first_deliveries, notice_outcomes
+from orderlake.operators.joins import join_per_key
+from orderlake.operators.notices import PLACE, first_deliveries, notice_outcomes
 from orderlake.operators.validation import DEFAULT_POLICY, LandingPolicy
 from orderlake.sources.lake import DEFAULT_BUCKETS, Lake
 from orderlake.sources.workspace import materialize
@@ -41,7 +42,7 @@ def upload_notices(
 
     def store(batch: DataFrame, _: int) -> None:
         notices = materialize(batch)
-        named = verdicts.join(notices, ["bucket", "object_key"], "left_semi")
+        named = join_per_key(verdicts, notices.select(*PLACE).distinct(), PLACE, "left_semi")
         outcomes.upsert(notice_outcomes(notices, named, policy))
 
     changed = first_deliveries(events).drop("records")

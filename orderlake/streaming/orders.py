@@ -15,6 +15,7 @@ from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, enrich, with_da
 from orderlake.operators.summary import HEADLINE_MEASURES, measures, stacked
 from orderlake.schema import LOAD_COLUMNS, SALES, SALES_COLUMNS, SUMMARY_KEYS
 from orderlake.sources.lake import DEFAULT_BUCKETS, Lake
+from orderlake.sources.workspace import materialize
 from orderlake.streaming.job import StreamJob, first_sightings, for_each_batch
 
 
@@ -127,8 +128,9 @@ def latest_orders(
     latest.create()
 
     def store(batch: DataFrame, _: int) -> None:
-        history.append(batch)
-        latest.upsert(_current_versions(history.lookup(batch)))
+        arrived = materialize(batch.distinct())
+        history.append(arrived)
+        latest.upsert(_current_versions(history.lookup(arrived)))
 
     return StreamJob(lake, "latest_orders", for_each_batch(lines, store), latest.read)
 

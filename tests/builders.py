@@ -46,7 +46,9 @@ def line(order_id: int | None = 1, **changes: object) -> dict:
     } | changes
 
 
-def csv_bytes(*lines: dict, columns: Sequence[str] = schema.SALES_COLUMNS, **dialect: object) -> bytes:
+def csv_bytes(
+    *lines: dict, columns: Sequence[str] = schema.SALES_COLUMNS, **dialect: object
+) -> bytes:
     text = io.StringIO()
     writer = csv.writer(text, **{"lineterminator": "\n", **dialect})
     writer.writerows([columns, *([row.get(name) for name in columns] for row in lines)])
@@ -64,7 +66,7 @@ def upload(upload_id: int, content: bytes | str, key: str | None = None, at: flo
 
 
 def notice(event_id: int, at: float, *uploads: dict) -> dict:
-    records = [{"event_name": "put", "event_time": named["uploaded_at"], **named} for named in uploads]
+    records = [{"event_name": "put", "event_time": row["uploaded_at"], **row} for row in uploads]
     return {"event_id": event_id, "received_at": moment(seconds=at), "records": records}
 
 
@@ -72,7 +74,9 @@ def arrow_table(rows: Iterable[dict], columns: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(columns))
 
 
-def frame(spark: SparkSession, rows: Iterable[dict], columns: StructType = schema.SALES) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[dict], columns: StructType = schema.SALES
+) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, columns), columns)
 
 
@@ -93,7 +97,7 @@ def table_rows(data_dir: Path, table: FeedTable) -> list[dict]:
 def evaluate(
     spark: SparkSession, expression: Column, values: Sequence, value_type: DataType = schema.STRING
 ) -> list:
-    """The result of ``expression`` for each of ``values``, which it sees as the column ``value``."""
+    """The result of ``expression`` for each of ``values``, given as the column ``value``."""
     rows = frame(spark, ({"value": value} for value in values), schema.struct(value=value_type))
     return [result for (result,) in rows.select(expression).collect()]
 

@@ -27,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
     # Tiny inputs never repay the optimizing compiler.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_start)
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

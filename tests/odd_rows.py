@@ -13,7 +13,10 @@ DATE_TEXTS = [
     *(" 1/2/2022", "1/2/2022 ", "1/2/2022\n", "1/2/2022 0:00", "١/٢/٢٠٢٢", "", " ", "44927"),
     *("01-02-2022", "1-2-2022", "02-30-2022", "2019-07-04", "2022-1-2", "0000-01-01"),
 ]
-LABELS = ["north", " North", "", " ", "null", "N/A", "Ｎorth", "￿", "😀", "x" * 2000, 'a,"b"']
+LABELS = [
+    *("north", " North", "Ｎorth", "", " ", "null", "N/A"),
+    *("\uffff", "😀", "x" * 2000, 'a,"b"'),
+]
 
 PROCESSED = [
     *(line(100, order_date=text) for text in DATE_TEXTS),
@@ -45,7 +48,7 @@ RAW = [
     *(line(205, customer_rating=rating) for rating in (-0.1, 0.0, 5.0, 5.1, INF, NAN)),
     *(line(206, revenue=revenue) for revenue in (-INF, -0.01, -0.0)),
     *(line(207, quantity=0, revenue=-1.0, unit_price=0.0), line(207, unit_price=-1.0, revenue=NAN)),
-    *(line(208, source_file=f"raw/{name}.csv") for name in ("a", "a", "B", "￿", "😀")),
+    *(line(208, source_file=f"raw/{name}.csv") for name in ("a", "a", "B", "\uffff", "😀")),
     *(line(209, loaded_at=moment(seconds=at), revenue=20.0 + at) for at in (-0.000001, 0, 1, 1)),
     *(line(210, loaded_at=moment(days=day)) for day in (-40, 0, 0, 0.99, 7)),
     line(210, loaded_at=moment(days=9), quantity=0),
@@ -60,7 +63,9 @@ NUMBER_TEXTS = [
     *("9223372036854775807", "9223372036854775808", " ", "\t7", "n/a", "NaN", "Infinity", "7d"),
     *("0x7", "7 7", "1,000", "٧", ".", "e1", "1e"),
 ]
+_REORDERED = sorted(SALES_COLUMNS)
 _EXTRAS = ["note", *SALES_COLUMNS, "region", ""]
+_NOTED = [line(6, note=note) | {"": 1} for note in "aab"]
 
 UPLOADS = [
     upload(-1, GOOD, "Landing/a.csv"),
@@ -83,10 +88,10 @@ UPLOADS = [
     upload(-18, b"", "landing/x/A+%20é.CSV", at=20.5),
     upload(-19, GOOD, "landing/x/A+%20é.CSV", at=10),
     upload(-20, csv_bytes(line(3, region='a,"b"'), quoting=csv.QUOTE_ALL, lineterminator="\r\n")),
-    upload(-21, csv_bytes(*(line(4, region=label) for label in LABELS), columns=sorted(SALES_COLUMNS))),
+    upload(-21, csv_bytes(*(line(4, region=label) for label in LABELS), columns=_REORDERED)),
     upload(-22, csv_bytes(*(line(5, quantity=text) for text in NUMBER_TEXTS))),
     upload(-23, csv_bytes(*(line(text, customer_rating=text) for text in NUMBER_TEXTS))),
-    upload(-24, csv_bytes(*(line(6, note=note) | {"": 1} for note in "aab"), line(7), columns=_EXTRAS)),
+    upload(-24, csv_bytes(*_NOTED, line(7), columns=_EXTRAS)),
     upload(-25, GOOD + b"\n \n1,2\n" + GOOD.replace(b"18.0", b"18.0,,x").rstrip()),
     upload(-26, csv_bytes(line(8, order_date="2022-02-28", region="2022-02-30", discount=None))),
     upload(-27, csv_bytes(line(9, order_date="2022-02-28"), line(9, order_date="5")), at=99),

@@ -57,7 +57,8 @@ def test_cleaning_keeps_boundary_values_and_is_idempotent(lake, raw):
 
 def test_extra_columns_are_kept_and_count_like_any_other(spark, lake):
     rows = [line() | {"ship.to": place} for place in ("home", "home", "work", None)]
-    stages.clean(lake, frame(spark, rows, schema.struct(schema.SALES, **{"ship.to": schema.STRING})))
+    columns = schema.struct(schema.SALES, **{"ship.to": schema.STRING})
+    stages.clean(lake, frame(spark, rows, columns))
     stages.curate(lake, lake.processed.read_with_extras())
     assert bag(lake.curated.read_with_extras(), "`ship.to`") == {"home": 1, "work": 1}
 
@@ -82,11 +83,12 @@ def test_quarantined_and_clean_rows_make_up_the_input(lake, raw):
     reasons = bag(quarantined, "reason")
     in_order = ["duplicate", "null_value", *(rule.reason for rule in RULES)]
     assert [reasons[reason] for reason in in_order] == list(REPORT.values())[1:-1]
-    assert bag(quarantined, "order_id") + bag(lake.processed.read(), "order_id") == bag(raw, "order_id")
+    kept = bag(lake.processed.read(), "order_id")
+    assert bag(quarantined, "order_id") + kept == bag(raw, "order_id")
 
 
 def test_only_the_first_loaded_of_many_scattered_copies_is_kept(spark, lake, many_partitions):
-    copies = [line(loaded_at=moment(seconds=n % 50), source_file=f"raw/{n % 3}") for n in range(600)]
+    copies = [line(loaded_at=moment(n % 50), source_file=f"raw/{n % 3}") for n in range(600)]
     raw = frame(spark, copies, schema.RAW_ORDERS).repartition(9)
     quarantined = stages.clean_with_quarantine(lake, raw)
     first = raw.filter("source_file = 'raw/0'").orderBy("loaded_at").limit(1)

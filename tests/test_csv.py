@@ -20,8 +20,8 @@ from tests.builders import HEADER, INF, bag, csv_bytes, evaluate, frame, line, u
 def test_cells_undo_what_a_csv_writer_does(spark):
     chance = random.Random(2)
     records = [
-        ["".join(chance.choices('a,"é \\', k=chance.randrange(5))) for _ in range(chance.randint(2, 6))]
-        for _ in range(500)
+        ["".join(chance.choices('a,"é \\', k=chance.randrange(5))) for _ in range(width)]
+        for width in chance.choices(range(2, 7), k=500)
     ] + [['"' * 50_000, "," * 50_000]]
     lines = []
     for record in records:
@@ -82,7 +82,7 @@ def test_column_order_quoting_and_line_ends_do_not_matter(spark):
         csv_bytes(*rows, columns=["note", *reversed(schema.SALES_COLUMNS)]).rstrip(),
         csv_bytes(*rows, quoting=csv.QUOTE_ALL, lineterminator="\r\n"),
     ]
-    uploads = frame(spark, [upload(n, content) for n, content in enumerate(layouts)], schema.UPLOADS)
+    uploads = frame(spark, [upload(*numbered) for numbered in enumerate(layouts)], schema.UPLOADS)
     assert bag(parse_uploads(uploads).drop("upload_id")) == bag(frame(spark, rows * 3))
 
 

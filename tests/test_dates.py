@@ -16,7 +16,8 @@ def test_the_expected_format_takes_one_or_two_digits(spark):
 
 
 def test_nothing_is_trimmed_or_guessed(spark):
-    texts = [" 1/2/2022", "1/2/2022\n", "001/2/2022", "1/2/22", "13/1/2022", "2/30/2022", "1/1/0000"]
+    texts = [" 1/2/2022", "1/2/2022\n", "001/2/2022", "1/2/22"]
+    texts += ["13/1/2022", "2/30/2022", "1/1/0000"]
     assert set(evaluate(spark, parse_date("value", KNOWN_FORMATS), [*texts, "", None])) == {None}
 
 
@@ -28,7 +29,8 @@ def test_fallback_formats_are_opt_in(spark):
 
 
 def test_the_first_format_that_fits_wins(spark):
-    parsed = evaluate(spark, parse_date("value", ["M.d.yyyy", "d.M.yyyy"]), ["1.2.2022", "13.2.2022"])
+    either = parse_date("value", ["M.d.yyyy", "d.M.yyyy"])
+    parsed = evaluate(spark, either, ["1.2.2022", "13.2.2022"])
     assert parsed == [date(2022, 1, 2), date(2022, 2, 13)]
 
 

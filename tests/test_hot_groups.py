@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlake import schema
 from orderlake.audits.raw_files import overlapping_files
 from orderlake.cli import QUERIES
+from orderlake.operators import joins
 from orderlake.operators.components import connected_components
 from orderlake.operators.quantiles import exact_percentiles
 from orderlake.operators.running import with_running
@@ -53,6 +54,33 @@ def test_running_totals_equal_a_window(spark, keys):
     assert bag(running) == bag(expected)
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Treat every table as too large to broadcast, and find the hot keys among few rows."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
+    monkeypatch.setattr(joins, "HOT_KEYS", 2)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, how):
+    rows = frame(spark, skewed_values(300), VALUES).repartition(7, "step")
+    sizes = rows.filter("key IS DISTINCT FROM 'b'").groupBy("key").count()
+    plain = rows.join(sizes.toDF("other", "count"), F.expr("key <=> other"), how).drop("other")
+    salted = joins.join_per_key(rows, sizes, ["key"], how)
+    assert salted.columns == plain.columns
+    assert bag(salted) == bag(plain)
+
+
+def test_a_salted_join_spreads_the_hot_key(spark, no_broadcasts):
+    rows = frame(spark, skewed_values(300), VALUES).repartition(7, "step")
+    joined = joins.join_per_key(rows, rows.groupBy("key").count(), ["key"])
+    tasks = Counter(key for key, _ in bag(joined.select("key", F.spark_partition_id())))
+    assert tasks["hot"] > 2 and tasks["a"] == 1
+
+
 def test_percentiles_are_exact(spark):
     rows = skewed_values(5000)
     percents = {"least": 0, "third": 33, "median": 50, "most": 100}
@@ -94,8 +122,16 @@ def test_overlaps_are_whole_when_circles_are_cut_into_tiles(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["customer_order_timeline", "revenue_concentration", "customer_rfm", "unhandled_uploads"],
+    [
+        "conflicting_order_ids",
+        "customer_order_timeline",
+        "customer_rfm",
+        "resent_uploads",
+        "revenue_concentration",
+        "unhandled_uploads",
+        "upsert_corrected_orders",
+    ],
 )
-def test_queries_that_slice_their_groups(spark, data_root, name):
+def test_queries_on_the_path_that_large_inputs_take(spark, no_broadcasts, data_root, name):
     data_dir = str(data_root / "sf0.01")
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(name), data_dir)

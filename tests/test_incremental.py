@@ -57,7 +57,7 @@ def test_the_latest_valid_load_replaces_a_whole_order(spark, incremental_lake):
 
 
 @pytest.mark.parametrize("interruption", ["none", "before the summary", "within a month"])
-def test_a_refresh_recomputes_only_touched_months(spark, incremental_lake, monkeypatch, interruption):
+def test_a_refresh_redoes_only_touched_months(spark, incremental_lake, monkeypatch, interruption):
     lake = incremental_lake
     rebuild(lake, frame(spark, STORED))
     untouched = {file for file in data_files(lake.root) if "year=2021" in str(file)}

@@ -52,7 +52,8 @@ def test_the_latest_accepted_upload_of_a_name_wins_on_every_run(spark, lake):
     ]
     for rows in (versions, versions[::-1]):
         stored = intake.promote_latest(lake, frame(spark, rows, schema.UPLOADS))
-        assert bag(stored, "raw_key", "content", "replaced_uploads") == {("raw/a.csv", newest, 2): 1}
+        held = bag(stored, "raw_key", "content", "replaced_uploads")
+        assert held == {("raw/a.csv", newest, 2): 1}
 
 
 def test_each_upload_is_cleaned_alone_and_gets_a_report(spark, lake):

@@ -10,7 +10,7 @@ from orderlake.sources.feed import RAW_ORDERS
 from tests import odd_rows
 from tests.builders import bag, frame, line, table_rows
 
-SPELLINGS = ["Décor", "Décor", "DÉCOR", "a b", " A  b ", "a\tb", "ﬁt", "FIT", "ΟΔΟΣ", "οδος"]
+SPELLINGS = ["Décor", "De\u0301cor", "DÉCOR", "a b", " A  b ", "a\tb", "ﬁt", "FIT", "ΟΔΟΣ", "οδος"]
 
 
 def test_variants_equal_a_count_by_hand(spark, data_root):

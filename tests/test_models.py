@@ -62,7 +62,7 @@ def test_slow_deliveries_are_predicted_better_than_by_region(processed):
     ],
     ids=["rating", "slow delivery"],
 )
-def test_outcomes_of_scored_lines_never_move_a_prediction(spark, few_rows, predict, column, outcome):
+def test_later_outcomes_never_move_a_prediction(spark, few_rows, predict, column, outcome):
     unseen = line(-1, order_date="7/1/2022", region="Atlantis", product_category="Kites")
     predictions = []
     for later in ([unseen], [unseen | outcome] * 500):
@@ -75,7 +75,8 @@ def test_outcomes_of_scored_lines_never_move_a_prediction(spark, few_rows, predi
 def test_predictions_exist_with_next_to_no_history(spark, history, rating, risk):
     rows = frame(spark, [*history, line(order_date="8/1/2022", delivery_days=9)])
     assert line_models.predict_ratings(rows, TRAINING_CUTOFF).first().predicted_rating == rating
-    assert line_models.predict_slow_deliveries(rows, TRAINING_CUTOFF).first().slow_probability == risk
+    scored = line_models.predict_slow_deliveries(rows, TRAINING_CUTOFF)
+    assert scored.first().slow_probability == risk
 
 
 def test_forecasts_beat_the_same_month_of_last_year(spark, data_root):
@@ -98,8 +99,9 @@ def test_forecasts_beat_the_same_month_of_last_year(spark, data_root):
 def test_forecasts_ignore_later_rows_and_need_no_long_history(spark, few_rows):
     history = [*few_rows, *odd_rows.WILD, line(order_date="1/1/1970", region="Long ago")]
     later = [line(order_date="10/1/2022", region=name, revenue=9e5) for name in ("North", "New")]
+    columns = "region", "year", "month", "forecast_revenue"
     forecasts = [
-        bag(forecast.forecast_revenue(enrich(frame(spark, rows)), FORECAST_START).drop("actual_revenue"))
+        bag(forecast.forecast_revenue(enrich(frame(spark, rows)), FORECAST_START), *columns)
         for rows in (history, history + later)
     ]
     assert forecasts[0] == forecasts[1]
@@ -128,7 +130,7 @@ def test_recommendations_hit_more_often_than_the_most_popular_categories(process
 
 def test_recommendations_are_all_that_is_left_and_never_come_from_later_rows(spark):
     baskets = {1: "abc", 2: "a", 3: "d", 4: "abcd"}
-    rows = [line(customer_id=n, product_category=name) for n, names in baskets.items() for name in names]
+    rows = [line(customer_id=n, product_category=name) for n in baskets for name in baskets[n]]
     rows += [line(customer_id=n, product_category="e", order_date="7/1/2022") for n in (2, 5)]
     found = recommendations.recommend_categories(enrich(frame(spark, rows)), TRAINING_CUTOFF)
     assert bag(found, "customer_id", "product_category") == {
@@ -155,7 +157,8 @@ def test_nearly_every_customer_is_nearest_to_their_own_segment(processed):
 
 @pytest.mark.parametrize("revenues", [[5.0], [1.0, 2.0, 3.0], [0.0, 0.01, 0.02, 0.03, 1e9]])
 def test_as_many_segments_are_used_as_there_are_different_customers(spark, revenues):
-    rows = [line(customer_id=n, revenue=value) for n, value in enumerate(revenues + revenues[:1] * 50)]
+    with_twins = revenues + revenues[:1] * 50
+    rows = [line(customer_id=n, revenue=value) for n, value in enumerate(with_twins)]
     found = segments.segment_customers(frame(spark, rows))
     by_revenue = [segment for _, segment in sorted(bag(found, "log_revenue", "segment"))]
     assert by_revenue == list(range(1, len(revenues) + 1))

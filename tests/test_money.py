@@ -36,7 +36,8 @@ def test_sums_and_means_equal_decimal_arithmetic(spark, partitions):
     chance = random.Random(1)
 
     def amount() -> float:
-        return round(chance.uniform(-1, 3) * 10 ** chance.choice([0, 2, 4, 13]), chance.randrange(5))
+        size = 10 ** chance.choice([0, 2, 4, 13])
+        return round(chance.uniform(-1, 3) * size, chance.randrange(5))
 
     groups = [[amount() for _ in range(chance.randrange(1, 9))] for _ in range(500)]
     groups += [[0.1, 0.2, 0.005], [0.004999999999999999], [1e15, 0.01, -1e15], [-1.0] + [0.0] * 7]

@@ -44,7 +44,8 @@ def count_nodes(plan: str, name: str) -> int:
     "name", [name for name in QUERIES if hasattr(sales, name) or hasattr(steps, name)]
 )
 def test_reports_stay_in_the_jvm_and_pair_no_rows(spark, data_dir, plan_of, name):
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(QUERIES[name](spark, data_dir)))
+    plan = plan_of(QUERIES[name](spark, data_dir))
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize(

@@ -64,10 +64,11 @@ def test_a_stage_whose_zone_was_changed_is_redone_with_all_that_follow(spark, la
 
 
 def test_rejected_and_repeated_uploads_change_nothing(spark, lake):
+    other_layout = ["note", *sorted(schema.SALES_COLUMNS)]
     uploads = [
         upload(1, csv_bytes(*LINES[:3]), "landing/a.csv"),
         upload(2, csv_bytes(*LINES[:3])),
-        upload(3, csv_bytes(*LINES[3:], columns=["note", *sorted(schema.SALES_COLUMNS)]), "landing/a.csv"),
+        upload(3, csv_bytes(*LINES[3:], columns=other_layout), "landing/a.csv"),
         upload(4, csv_bytes(line(9)), "landing/a.txt"),
     ]
     rebuild_from_uploads(lake, frame(spark, uploads, schema.UPLOADS))

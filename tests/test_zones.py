@@ -30,7 +30,8 @@ def test_the_curated_zone_is_snappy_parquet_by_month(spark, lake, caplog):
     files = data_files(lake.curated.path)
     folders = sorted(str(file.parent.relative_to(lake.curated.path)) for file in files)
     assert folders == ["year=2022/month=3", NULL_MONTH]
-    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"SNAPPY"}
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
+    assert codecs == {"SNAPPY"}
     assert "Curated 3 rows" in caplog.text and "date(2022, 3, 2)" in caplog.text
 
 
