@@ -41,9 +41,7 @@ def unchecked_values(processed: DataFrame) -> DataFrame:
         .groupBy("check_name")
         .agg(F.count("*").alias("row_count"), *measures("total_orders", "total_revenue"))
     )
-    every_check = processed.sparkSession.range(1).select(
-        F.explode(F.lit(list(checks))).alias("check_name")
-    )
+    every_check = processed.sparkSession.tvf.explode(F.lit(list(checks))).toDF("check_name")
     all_rows = processed.agg(F.count("*")).scalar()
     return (
         side_by_side(["check_name"], found, every_check)

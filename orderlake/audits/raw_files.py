@@ -13,6 +13,7 @@ from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.components import connected_components
 from orderlake.operators.joins import join_per_key
 from orderlake.schema import SALES_COLUMNS
+from orderlake.session import shuffle_partitions
 from orderlake.sources.workspace import materialize
 
 # A circle of files is paired off in tiles with about this many files along each side.
@@ -73,7 +74,7 @@ def _file_pairs(members: DataFrame, tile_files: int) -> DataFrame:
     )
     right = members.select("circle", every.alias("across"), own.alias("down"), file.alias("file_b"))
     # The join's output dwarfs its input, so the number of tasks must not follow the input's size.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(members.sparkSession)
     return (
         left.repartition(tasks, *tile)
         .join(right.repartition(tasks, *tile), tile)

@@ -57,9 +57,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         .groupBy("column_name", "value.whole", "value.real", "value.text")
         .agg(F.count("*").alias("rows"), F.count_if("_one_missing").alias("rows_missing_one"))
     )
-    every_column = rows.sparkSession.range(1).select(
-        F.explode(F.lit(rows.columns)).alias("column_name")
-    )
+    every_column = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
     size = F.coalesce(F.col("whole").cast("double"), "real", F.length("text").cast("double"))
     is_value = size.isNotNull() & ~F.isnan(size)
     finite = F.when(F.abs(size) < float("inf"), size)

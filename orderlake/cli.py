@@ -6,19 +6,21 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.dates import KNOWN_FORMATS
 from orderlake.operators.enrichment import DEFAULT_TERMS, Terms
+from orderlake.operators.summary import preview
 from orderlake.operators.validation import validate
 from orderlake.plans import incremental, sql, stages
 from orderlake.plans.rebuild import rebuild, rebuild_from_uploads
 from orderlake.queries import customers, estimates, quality, sales, steps, streams, uploads, zones
 from orderlake.session import build_session
-from orderlake.sources.csv_files import read_bucket, read_csv
+from orderlake.sources.csv_files import read_bucket, read_csv, stream_bucket
 from orderlake.sources.feed import LANDING_FILES, RAW_ORDERS, UPLOAD_EVENTS
-from orderlake.sources.lake import IncrementalLake, Lake
+from orderlake.sources.lake import IncrementalLake, Lake, open_lake
 from orderlake.streaming import orders
 from orderlake.streaming.ingest import ingest_uploads
 from orderlake.streaming.job import StreamJob
@@ -43,31 +45,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Rebuild every zone, the quality report and the tables."""
-    lake, terms = _lake(spark, options), _terms(options)
+    lake = _lake(spark, options)
+    if options.order_buckets:
+        lake = IncrementalLake(spark, options.lake, options.database, options.order_buckets)
+    run = {"run_id": options.run_id, "terms": _terms(options)}
     if options.bucket:
-        files = read_bucket(spark, options.bucket)
-        summary = rebuild_from_uploads(lake, files, run_id=options.run_id, terms=terms)
+        summary = rebuild_from_uploads(lake, read_bucket(spark, options.bucket), **run)
+    elif options.csv:
+        summary = rebuild(lake, read_csv(spark, options.csv), **run)
     else:
-        raw = read_csv(spark, options.csv) if options.csv else spark.read.parquet(options.raw)
-        summary = rebuild(lake, raw, run_id=options.run_id, terms=terms)
-    summary.show()
+        summary = rebuild(lake, spark.read.parquet(options.raw), **run)
+    preview(summary).show()
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
-    """Add new rows to an incremental lake, and refresh the months that they touch."""
-    lake = IncrementalLake(spark, options.lake, options.database)
-    raw = spark.read.parquet(options.raw)
+    """Add new rows to an incremental lake, and redo the months that they touch."""
+    lake, raw = _incremental_lake(spark, options), spark.read.parquet(options.raw)
     incremental.refresh_summary(lake, raw, options.load_id, terms=_terms(options))
 
 
 def _correct(spark: SparkSession, options: Namespace) -> None:
-    """Replace resent orders in an incremental lake, and rebuild the later zones."""
-    lake = IncrementalLake(spark, options.lake, options.database)
-    raw = spark.read.parquet(options.raw)
-    incremental.merge_corrected_orders(lake, raw, options.load_id)
-    stages.curate(lake, lake.processed.read_with_extras(), _terms(options))
-    stages.aggregate(lake, lake.curated.read())
-    stages.register_tables(lake)
+    """Replace resent orders in an incremental lake, and redo the months that they touch."""
+    lake, raw = _incremental_lake(spark, options), spark.read.parquet(options.raw)
+    incremental.propagate_corrections(lake, raw, options.load_id, terms=_terms(options))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -86,8 +86,8 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
-    """Follow a table of the feed, until caught up or for good."""
-    job = _stream_job(_lake(spark, options), options.job, options.data, _terms(options))
+    """Follow a table of the feed or a bucket, until caught up or for good."""
+    job = _stream_job(spark, options)
     if options.interval:
         job.start(options.interval).awaitTermination()
     else:
@@ -103,25 +103,36 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
-def _stream_job(lake: Lake, job: str, data_dir: str, terms: Terms) -> StreamJob:
-    spark = lake.spark
-    if job == "ingest":
+def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
+    lake, terms, data_dir = _lake(spark, options), _terms(options), options.data
+    if options.bucket:
+        if options.job != "ingest":
+            raise SystemExit("Only the ingest stream can follow a bucket")
+        return ingest_uploads(lake, stream_bucket(spark, options.bucket), terms=terms)
+    if options.job == "ingest":
         return ingest_uploads(lake, LANDING_FILES.stream(spark, data_dir), terms=terms)
-    if job == "notices":
+    if options.job == "notices":
         verdicts = lake.store("verdicts", validate(LANDING_FILES.read(spark, data_dir)))
         return upload_notices(lake, UPLOAD_EVENTS.stream(spark, data_dir), verdicts)
-    raw = RAW_ORDERS.stream(spark, data_dir)
-    return {
-        "curated": lambda: orders.curated_orders(lake, raw, terms=terms),
-        "summary": lambda: orders.sales_summary(lake, raw, terms=terms),
-        "quality": lambda: orders.daily_quality(lake, raw),
-        "trailing": lambda: orders.trailing_revenue(lake, raw),
-        "latest": lambda: orders.latest_orders(lake, raw),
-    }[job]()
+    follow = {
+        "curated": partial(orders.curated_orders, terms=terms),
+        "summary": partial(orders.sales_summary, terms=terms),
+        "quality": orders.daily_quality,
+        "trailing": orders.trailing_revenue,
+        "latest": orders.latest_orders,
+    }[options.job]
+    return follow(lake, RAW_ORDERS.stream(spark, data_dir))
 
 
 def _lake(spark: SparkSession, options: Namespace) -> Lake:
-    return (IncrementalLake if options.incremental else Lake)(spark, options.lake, options.database)
+    return open_lake(spark, options.lake, options.database)
+
+
+def _incremental_lake(spark: SparkSession, options: Namespace) -> IncrementalLake:
+    lake = _lake(spark, options)
+    if not isinstance(lake, IncrementalLake):
+        raise SystemExit(f"{lake.root} takes no loads; rebuild it with --order-buckets first")
+    return lake
 
 
 def _terms(options: Namespace, date_formats: Sequence[str] = DEFAULT_TERMS.date_formats) -> Terms:
@@ -135,11 +146,8 @@ def _parser() -> ArgumentParser:
     on_lake = ArgumentParser(add_help=False)
     on_lake.add_argument("--lake", required=True, help="root folder or URI of the zones")
     on_lake.add_argument("--database", default=Lake.database, help="database for the tables")
-    on_lake.add_argument("--incremental", action="store_true", help="the lake takes loads")
     on_lake.add_argument("--tax-rate", type=float, default=DEFAULT_TERMS.tax_rate)
     on_lake.add_argument("--date-format", action="append", help="repeat to add fallbacks")
-    on_feed = ArgumentParser(add_help=False)
-    on_feed.add_argument("--data", required=True, help="folder that holds the feed's tables")
 
     def add(command: Callable[..., None], *parents: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(command.__name__[1:], parents=parents, help=command.__doc__)
@@ -152,6 +160,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--csv", help="CSV files that need no validation")
     source.add_argument("--raw", help="Parquet table of raw rows")
     command.add_argument("--run-id", help="give the same one again to resume a stopped run")
+    command.add_argument("--order-buckets", type=int, help="lay the lake out to take loads")
 
     for loader in (_load, _correct):
         command = add(loader, on_lake)
@@ -164,11 +173,15 @@ def _parser() -> ArgumentParser:
     command.add_argument("text")
     command.add_argument("--store", metavar="NAME", help="keep the rows in results/NAME")
 
-    command = add(_stream, on_lake, on_feed)
+    command = add(_stream, on_lake)
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder that holds the feed's tables")
+    source.add_argument("--bucket", help="folder of uploads")
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
 
-    command = add(_query, on_feed)
+    command = add(_query)
+    command.add_argument("--data", required=True, help="folder that holds the feed's tables")
     command.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     command.add_argument("--output", help="new folder to write the rows to, as Parquet")
     return parser

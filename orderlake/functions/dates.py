@@ -64,3 +64,8 @@ def utc_date(instant: Column | str) -> Column:
 def month_number(year: Column | str = "year", month: Column | str = "month") -> Column:
     """Months since the start of the calendar, so that consecutive months differ by one."""
     return as_column(year) * 12 + as_column(month) - 1
+
+
+def year_and_month(number: int) -> tuple[int, int]:
+    """The inverse of ``month_number``."""
+    return number // 12, number % 12 + 1

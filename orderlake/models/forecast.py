@@ -15,8 +15,8 @@ from statistics import median
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import month_number
-from orderlake.functions.money import money_sum
+from orderlake.functions.dates import month_number, year_and_month
+from orderlake.functions.money import money_sum, to_cents
 from orderlake.sources.workspace import materialize
 
 _YEAR = 12
@@ -48,18 +48,19 @@ def forecast_revenue(curated: DataFrame, first_month: date, months: int = 3) ->
     two_years = monthly.filter(offset.between(-2 * _YEAR, -1))
     volume = dict(two_years.groupBy("offset").sum("lines").collect())
 
-    figures = (
-        F.struct(
-            F.lit((start + ahead) // _YEAR).alias("year"),
-            F.lit((start + ahead) % _YEAR + 1).alias("month"),
+    def figures(ahead: int) -> Column:
+        year, month = year_and_month(start + ahead)
+        return F.struct(
+            F.lit(year).alias("year"),
+            F.lit(month).alias("month"),
             _in_month("revenue", ahead).alias("actual_revenue"),
-            F.round(F.greatest(_forecast(volume, ahead), F.lit(0.0)), 2).alias("forecast_revenue"),
+            to_cents(F.greatest(_forecast(volume, ahead), F.lit(0.0))).alias("forecast_revenue"),
         )
-        for ahead in range(months)
-    )
+
+    every_month = F.array(*map(figures, range(months)))
     return (
         monthly.groupBy("region")
-        .agg(F.min("offset").alias("first_offset"), F.array(*figures).alias("figures"))
+        .agg(F.min("offset").alias("first_offset"), every_month.alias("figures"))
         .filter("first_offset < 0")
         .select("region", F.inline("figures"))
     )

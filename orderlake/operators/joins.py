@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import shuffle_partitions
 from orderlake.sources.workspace import materialize_with_size
 
 # The largest table, in bytes of Parquet, that is sent to every executor.
@@ -36,7 +37,7 @@ def join_per_key(
         right = F.broadcast(right)
     else:
         hot = _hot_hashes(rows, keys)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = shuffle_partitions(rows.sparkSession)
 
         def if_hot(key: Sequence[str], value: Column | int) -> Column:
             return F.when(F.xxhash64(*key).isin(hot), value).otherwise(0)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_sum, rounded_mean
-from orderlake.schema import SUMMARY_KEYS
+from orderlake.schema import SUMMARY_KEYS, SUMMARY_ORDER
 
 
 def _whole_sum(column: str) -> Column:
@@ -41,8 +41,6 @@ HEADLINE_MEASURES = (
 INVOICE_MEASURES = ("gross_sales", "total_discount", "net_sales", "total_gst", "final_sales")
 LINE_MEASURES = (*HEADLINE_MEASURES, *INVOICE_MEASURES, "average_profit_margin")
 
-SUMMARY_ORDER = ("year", "month", "region", "product_category")
-
 
 def measures(*names: str) -> list[Column]:
     """The named measures as aggregate columns."""

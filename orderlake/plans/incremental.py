@@ -11,7 +11,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import KNOWN_FORMATS, month_number, parse_date
+from orderlake import schema
+from orderlake.functions.dates import KNOWN_FORMATS, month_number, parse_date, year_and_month
 from orderlake.functions.money import money_sum
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
@@ -56,8 +57,8 @@ def merge_corrected_orders(
 ) -> None:
     """Replace each order in ``raw`` by the valid lines of its latest load there.
 
-    Invalid rows are ignored, so a correction without a valid line changes nothing. Lines may
-    vanish from any month, so the later zones have to be curated and aggregated again.
+    Invalid rows are ignored, so a correction without a valid line changes nothing. Only the
+    processed zone changes; ``propagate_corrections`` brings the later zones along.
     """
     zone = lake.processed
     zone.recover()
@@ -94,10 +95,43 @@ def refresh_summary(
     Distinct counts and means can't be patched, so those months are summarized again in full.
     """
     append_new_orders(lake, raw, load_id, rules)
-    expected = _expected_rows(lake, F.col("load_id").eqNullSafe(load_id), terms)
+    is_new = F.col("load_id").eqNullSafe(load_id)
+    expected = _dated_lines(lake.processed.read_with_extras().withColumn("_added", is_new), terms)
     months = _add_to_months(lake.curated, expected, terms)
-    lake.aggregated.replace_partitions(summarize(lake.curated.read().filter(in_months(months))))
-    stages.register_tables(lake)
+    _summarize_months(lake, months)
+    return months
+
+
+def propagate_corrections(
+    lake: IncrementalLake,
+    raw: DataFrame,
+    load_id: str,
+    rules: Sequence[Rule] = RULES,
+    terms: Terms = DEFAULT_TERMS,
+) -> list[Month]:
+    """Merge corrected orders, redo only the months that lose or gain lines, and return those.
+
+    The merge wipes out the lines that show which months lose some, so the months are recorded in
+    the lake before it starts, for a second attempt to find.
+    """
+    lake.processed.recover()
+    valid = cleaning.drop_invalid(raw.select(*SALES_COLUMNS), rules)
+    record = lake.zone("corrected_months", schema.struct(load_id=schema.STRING, month=schema.INT))
+    with materialize_scope(lake.spark):
+        affected = with_dates(stacked(lake.processed.lookup(valid), valid), terms)
+        found = affected.select(F.lit(load_id), month_number()).distinct()
+        record.append(found.toDF(*record.schema.names))
+    recorded = record.read().filter(F.col("load_id") == load_id).distinct()
+    months = [row.month for row in recorded.collect()]
+
+    merge_corrected_orders(lake, raw, load_id, rules)
+    lines = _dated_lines(lake.processed.read_with_extras(), terms).filter(in_months(months))
+    lake.curated.replace_partitions(_curated_for(lake.curated, lines, terms), arranged=True)
+    remaining = {month for (month,) in lines.select(month_number()).distinct().collect()}
+    for month in set(months) - remaining:
+        _empty_month(lake.curated, month)
+        _empty_month(lake.aggregated, month)
+    _summarize_months(lake, months)
     return months
 
 
@@ -111,7 +145,8 @@ def backfill_undated(lake: Lake, terms: Terms = Terms(date_formats=KNOWN_FORMATS
     zone = lake.curated
     before = materialize(zone.read().groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("rows_before")))
     was_undated = parse_date("order_date", terms.date_formats[:1]).isNull()
-    expected = _expected_rows(lake, was_undated, terms)
+    processed = lake.processed.read_with_extras().withColumn("_added", was_undated)
+    expected = _dated_lines(processed, terms)
 
     # Rows reach their months before they leave the null partition, so a stop loses none.
     _add_to_months(zone, expected.filter(F.isnotnull("year")), terms)
@@ -136,9 +171,7 @@ def in_months(months: Collection[Month]) -> Column:
     return F.when(F.isnull("year"), None in months).otherwise(month_number().isin(dated))
 
 
-def _expected_rows(lake: Lake, is_added: Column, terms: Terms) -> DataFrame:
-    """The processed rows with their dates, marked ``_added`` if this job is to store them."""
-    processed = lake.processed.read_with_extras().withColumn("_added", is_added)
+def _dated_lines(processed: DataFrame, terms: Terms) -> DataFrame:
     return with_dates(processed.drop(*LINEAGE_COLUMNS), terms)
 
 
@@ -170,3 +203,13 @@ def _add_to_months(zone: Zone, expected: DataFrame, terms: Terms) -> list[Month]
 
 def _curated_for(zone: Zone, expected: DataFrame, terms: Terms) -> DataFrame:
     return with_amounts(zone.arrange(expected.drop("_added")), terms)
+
+
+def _empty_month(zone: Zone, month: Month) -> None:
+    values = (None, None) if month is None else year_and_month(month)
+    zone.replace_partition(zone.read().limit(0), **dict(zip(MONTH_COLUMNS, values, strict=True)))
+
+
+def _summarize_months(lake: IncrementalLake, months: Collection[Month]) -> None:
+    lake.aggregated.replace_partitions(summarize(lake.curated.read().filter(in_months(months))))
+    stages.register_tables(lake)

@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, summary
+from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, with_amounts, with_dates
 from orderlake.operators.quarantine import with_removal_reason
+from orderlake.operators.summary import summarize
 from orderlake.schema import LINEAGE_COLUMNS, require_columns
 from orderlake.sources.lake import CURATED_TABLE, SUMMARY_TABLE, Lake
 from orderlake.sources.report_files import read_reports, write_report
@@ -31,10 +32,13 @@ def clean(lake: Lake, raw: DataFrame, rules: Sequence[Rule] = RULES) -> dict[str
     observation = Observation()
     judged = cleaning.judge(_order_lines(raw), rules)
     observed = judged.observe(observation, *cleaning.counters(rules))
-    lake.processed.replace(cleaning.survivors(observed))
-    counters = dict.fromkeys(cleaning.counter_names(rules), 0) | observation.get
+    written = lake.processed.replace(cleaning.survivors(observed))
+    counters = observation.get
+    if counters.get("rows_written") != written:
+        # Where the zone shuffles after the observation, a task that is redone is observed twice.
+        counters = judged.agg(*cleaning.counters(rules)).first().asDict()
     values = (F.lit(count).alias(name) for name, count in counters.items())
-    write_report(lake.spark.range(1).select(*values), lake.report_path)
+    write_report(lake.spark.range(1, numPartitions=1).select(*values), lake.report_path)
     log.info("Cleaned into %s: %s", lake.processed.path, counters)
     return counters
 
@@ -81,7 +85,7 @@ def register_curated(lake: Lake) -> None:
 
 def aggregate(lake: Lake, curated: DataFrame) -> int:
     """Replace the aggregated zone with the sorted summary and return its number of rows."""
-    count = lake.aggregated.replace(summary.sort_summary(summary.summarize(curated)))
+    count = lake.aggregated.replace(summarize(curated))
     log.info("Summarized into %d rows at %s", count, lake.aggregated.path)
     return count
 

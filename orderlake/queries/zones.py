@@ -111,13 +111,18 @@ def upsert_corrected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_summary_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary after a load, for which only the months marked ``refreshed`` were recomputed."""
-    lake = _incremental_lake(spark, data_dir, "refresh")
-    stages.curate(lake, lake.processed.read())
-    stages.aggregate(lake, lake.curated.read())
+    lake = _summarized_lake(spark, data_dir, "refresh")
     months = incremental.refresh_summary(lake, RAW_ORDERS.read(spark, data_dir), _LOAD_ID)
     return lake.aggregated.read().withColumn("refreshed", incremental.in_months(months))
 
 
+def propagate_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary after merging corrected orders, redone only in months marked ``refreshed``."""
+    lake = _summarized_lake(spark, data_dir, "corrections")
+    months = incremental.propagate_corrections(lake, RAW_ORDERS.read(spark, data_dir), _LOAD_ID)
+    return lake.aggregated.read().withColumn("refreshed", incremental.in_months(months))
+
+
 def backfill_undated_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each curated month before and after moving in the rows whose dates were spelt differently."""
     lake = Lake.scratch(spark, "backfill")
@@ -136,3 +141,10 @@ def _incremental_lake(spark: SparkSession, data_dir: str, purpose: str) -> Incre
     lake = IncrementalLake.scratch(spark, purpose)
     lake.processed.replace(PROCESSED_ORDERS.read(spark, data_dir))
     return lake
+
+
+def _summarized_lake(spark: SparkSession, data_dir: str, purpose: str) -> IncrementalLake:
+    lake = _incremental_lake(spark, data_dir, purpose)
+    stages.curate(lake, lake.processed.read())
+    stages.aggregate(lake, lake.curated.read())
+    return lake

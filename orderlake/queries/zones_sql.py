@@ -97,12 +97,28 @@ UNION ALL
 SELECT *, 'kept' FROM processed_orders WHERE order_id NOT IN (SELECT order_id FROM latest)
 """
 
+
+def _is_a_month_of(lines: str) -> str:
+    month = "coalesce(year * 12 + month, 0)"
+    return f"{month} IN (SELECT {month} FROM {curated(lines)})"
+
+
 REFRESH_SUMMARY_MONTHS = f"""
-SELECT *, coalesce(year * 12 + month, 0) IN (
-              SELECT coalesce(year * 12 + month, 0) FROM {curated(_NEW_ROWS)}) AS refreshed
+SELECT *, {_is_a_month_of(_NEW_ROWS)} AS refreshed
 FROM ({sales_summary(f"(FROM processed_orders UNION FROM {CLEAN_RAW})")})
 """
 
+_CORRECTED_LINES = f"""(
+    SELECT {SALES_LIST} FROM {VALID_RAW}
+    UNION ALL
+    SELECT * FROM processed_orders WHERE order_id IN (SELECT order_id FROM {VALID_RAW})
+)"""
+
+PROPAGATE_CORRECTIONS = f"""
+SELECT *, {_is_a_month_of(_CORRECTED_LINES)} AS refreshed
+FROM ({sales_summary(f"({UPSERT_CORRECTED_ORDERS})")})
+"""
+
 BACKFILL_UNDATED_PARTITION = f"""
 SELECT CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
        count(*) - count(revenue) AS rows_before, count(revenue) AS rows_after,

@@ -24,7 +24,7 @@ def sales_subtotals(curated: DataFrame) -> DataFrame:
     Distinct counts and rounded means can't be added up from the summary, so every level comes
     from the order lines. The flags tell a subtotal over all months from the undated month.
     """
-    grand_total = curated.sparkSession.range(1).select(
+    grand_total = curated.sparkSession.range(1, numPartitions=1).select(
         *(F.lit(False).alias(flag) for flag in DIMENSIONS)
     )
     subtotals = side_by_side(_GROUP, _order_counts(curated), _line_measures(curated), grand_total)

@@ -73,6 +73,7 @@ CURATED = struct(
 )
 
 SUMMARY_KEYS = ("region", "product_category", *MONTH_COLUMNS)
+SUMMARY_ORDER = (*MONTH_COLUMNS, "region", "product_category")
 
 SUMMARY = struct(
     region=STRING,

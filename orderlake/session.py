@@ -27,6 +27,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block, and leave the session as it was afterwards."""

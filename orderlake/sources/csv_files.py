@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions import csv_text
 from orderlake.operators import csv_rows
-from orderlake.schema import SALES
+from orderlake.schema import BINARY, LONG, SALES, STRING, TIMESTAMP, struct
+from orderlake.sources.feed import file_stream
 from orderlake.sources.files import Location
 from orderlake.sources.workspace import materialize
 
+# The columns of Spark's binary file source.
+_FILES = struct(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
+
+_SCHEME = "^[^:/]+:/+"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType = SALES) -> DataFrame:
     """Typed rows of any number of CSV files of any size, each with its ``source_file``.
@@ -58,24 +66,34 @@ def read_bucket(spark: SparkSession, bucket: str) -> DataFrame:
     without an ``uploaded_at``. Like every Spark file source, this one doesn't see names that
     start with ``_`` or ``.``, and a file must be under 2 GB; ``read_csv`` takes larger ones.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(bucket)
-    scanned = files.select(
-        _bare_path(_decoded(F.col("_metadata.file_path"))).alias("path"),
-        F.col("modificationTime").alias("uploaded_at"),
-        "content",
-    )
+    files = spark.read.load(bucket, "binaryFile", recursiveFileLookup=True)
+    scanned = files.withColumn("path", _plain_path("_metadata.file_path"))
     listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
     empty = (
-        listed.select(_bare_path(_decoded(F.col("uri"))).alias("path"))
+        listed.select(_plain_path("uri").alias("path"))
         .join(materialize(scanned.select("path")), "path", "left_anti")
         .withColumn("content", F.lit(b""))
     )
-    root = _bare_path(F.lit(Location(spark, bucket).qualified().rstrip("/") + "/"))
-    return scanned.unionByName(empty, allowMissingColumns=True).select(
-        F.xxhash64("path", "uploaded_at").alias("upload_id"),
+    return _as_uploads(scanned.unionByName(empty, allowMissingColumns=True), bucket)
+
+
+def stream_bucket(spark: SparkSession, bucket: str) -> DataFrame:
+    """The files below the folder ``bucket`` as a stream of uploads.
+
+    Spark's file source reports each path once and no zero-byte file. Where senders overwrite
+    their files, follow a table that has every version instead.
+    """
+    files = file_stream(spark, _FILES).load(bucket, "binaryFile", recursiveFileLookup=True)
+    return _as_uploads(files.withColumn("path", _plain_path("_metadata.file_path")), bucket)
+
+
+def _as_uploads(files: DataFrame, bucket: str) -> DataFrame:
+    root = re.sub(_SCHEME, "", Location(files.sparkSession, bucket).qualified()).rstrip("/")
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("upload_id"),
         F.lit(bucket).alias("bucket"),
-        F.substr("path", F.length(root) + 1).alias("object_key"),
-        "uploaded_at",
+        F.substr("path", F.lit(len(f"{root}/") + 1)).alias("object_key"),
+        F.col("modificationTime").alias("uploaded_at"),
         "content",
     )
 
@@ -85,6 +103,6 @@ def _decoded(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _bare_path(uri: Column) -> Column:
-    """Drop the scheme, which Spark spells with one slash here and three there."""
-    return F.regexp_replace(uri, "^[^:/]+:/+", "")
+def _plain_path(uri: str) -> Column:
+    """The path without its scheme, which Spark spells with one slash here and three there."""
+    return F.regexp_replace(_decoded(F.col(uri)), _SCHEME, "")

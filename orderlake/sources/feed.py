@@ -5,13 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderlake import schema
+from orderlake.schema import require_columns
 from orderlake.sources.files import join
 
 # A backlog is worked off in micro-batches of about this much input, so that a retry stays cheap.
-DEFAULT_BATCH_BYTES = 64 * 1024**3
+DEFAULT_BATCH_BYTES = 16 * 1024**3
 
 
 @dataclass(frozen=True)
@@ -25,8 +27,10 @@ class FeedTable:
         return join(data_dir, f"{self.name}.parquet")
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The declared columns."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        """The declared columns. One that the files lack is an error, not a column of nulls."""
+        stored = self.read_with_extras(spark, data_dir)
+        require_columns(stored, self.schema.names)
+        return stored.select(*self.schema.names)
 
     def read_with_extras(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All the columns that the files carry."""
@@ -38,9 +42,16 @@ class FeedTable:
         """The table's rows as its files appear."""
         # The file source takes a folder or a pattern; as a pattern, a single file works too.
         pattern = join(data_dir, f"{{{self.name}.parquet}}")
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
-        # By default the source ignores files a week older than the newest it has seen.
-        return reader.option("maxFileAge", "36500d").parquet(pattern)
+        return file_stream(spark, self.schema, batch_bytes).parquet(pattern)
+
+
+def file_stream(
+    spark: SparkSession, columns: StructType, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataStreamReader:
+    """A reader of new files, however old. By default Spark skips those that lag by a week."""
+    return spark.readStream.schema(columns).options(
+        maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"
+    )
 
 
 LANDING_FILES = FeedTable("landing_files", schema.UPLOADS)

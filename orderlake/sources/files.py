@@ -26,8 +26,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def has_subfolders(self) -> bool:
-        return any(child.isDirectory() for child in self._system.listStatus(self._path))
+    def first_child(self, prefix: str) -> str | None:
+        """The name of one entry of this folder that starts with ``prefix``, if there is any."""
+        found = self._system.globStatus(self._path.suffix(f"/{prefix}*"))
+        return found[0].getPath().getName() if found else None
 
     def size(self) -> int:
         """The bytes in this file or below this folder."""

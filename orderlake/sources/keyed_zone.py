@@ -16,6 +16,9 @@ from orderlake.sources.zone import Zone, write_parquet
 # While buckets are being replaced, this file names the folder that holds their new contents.
 _PENDING_MARKER = "_PENDING"
 
+# Folders are named like bucket_of_16=3, so that a zone shows how many buckets it has.
+_BUCKET_PREFIX = "bucket_of_"
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedZone(Zone):
@@ -39,7 +42,7 @@ class KeyedZone(Zone):
         """
         self.recover()
         self._require_complete()
-        if not Location(self.spark, self.path).has_subfolders():
+        if not self._has_buckets():
             self.replace_partitions(changes)
             return
         staging = TemporaryFolder(self.spark, f"{self.path.rstrip('/')}.staging")
@@ -74,10 +77,16 @@ class KeyedZone(Zone):
 
     def _read_buckets(self, buckets: Sequence[int]) -> DataFrame:
         stored = self._scan(self.stored_schema())
-        if self._bucket_column in stored.columns:
-            return stored.filter(F.col(self._bucket_column).isin(buckets)).drop(self._bucket_column)
-        if stored.isEmpty():
+        if not self._has_buckets():
             return stored
+        return stored.filter(F.col(self._bucket_column).isin(buckets)).drop(self._bucket_column)
+
+    def _has_buckets(self) -> bool:
+        """False while the zone is empty. Rows that were stored in another layout are refused."""
+        if stored_bucket_count(self) == self.buckets:
+            return True
+        if self.read().isEmpty():
+            return False
         raise ValueError(f"{self.path} was not written with {self.buckets} buckets")
 
     def _bucket(self) -> Column:
@@ -87,9 +96,14 @@ class KeyedZone(Zone):
 
     @property
     def _bucket_column(self) -> str:
-        """The name carries the count, so a zone opened with another count is refused."""
-        return f"bucket_of_{self.buckets}"
+        return f"{_BUCKET_PREFIX}{self.buckets}"
 
     @property
     def _folder_columns(self) -> tuple[str, ...]:
         return (self._bucket_column,)
+
+
+def stored_bucket_count(zone: Zone) -> int | None:
+    """The number of buckets that the zone was written with, or None if it has none."""
+    folder = Location(zone.spark, zone.path).first_child(_BUCKET_PREFIX)
+    return int(folder.removeprefix(_BUCKET_PREFIX).partition("=")[0]) if folder else None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from orderlake import schema
 from orderlake.sources import catalog
 from orderlake.sources.files import join
-from orderlake.sources.keyed_zone import KeyedZone
+from orderlake.sources.keyed_zone import KeyedZone, stored_bucket_count
 from orderlake.sources.workspace import new_folder
 from orderlake.sources.zone import Zone
 
@@ -55,7 +55,7 @@ class Lake:
 
     @property
     def aggregated(self) -> Zone:
-        return self.zone("aggregated", schema.SUMMARY)
+        return replace(self.zone("aggregated", schema.SUMMARY), order_by=schema.SUMMARY_ORDER)
 
     @property
     def report_path(self) -> str:
@@ -108,4 +108,11 @@ class IncrementalLake(Lake):
 
     @property
     def aggregated(self) -> Zone:
-        return self.zone("aggregated", schema.SUMMARY, schema.MONTH_COLUMNS)
+        return replace(super().aggregated, partition_by=schema.MONTH_COLUMNS)
+
+
+def open_lake(spark: SparkSession, root: str, database: str = Lake.database) -> Lake:
+    """The lake at ``root`` in the layout that it was built with; a new one is not incremental."""
+    lake = Lake(spark, root, database)
+    buckets = stored_bucket_count(lake.processed)
+    return IncrementalLake(spark, root, database, buckets) if buckets else lake

@@ -54,7 +54,7 @@ def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
 @contextmanager
 def materialize_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, as a long stream must."""
-    folder = _new_intermediates_folder(spark)
+    folder = TemporaryFolder(spark, _intermediates(spark))
     outer = _scope.set(folder)
     try:
         yield
@@ -64,18 +64,19 @@ def materialize_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _store(rows: DataFrame) -> str:
-    folder = _scope.get() or _application_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    folder = _scope.get() or _application_folder(spark, _intermediates(spark))
     path = join(folder.path, uuid.uuid4().hex)
     rows.write.parquet(path)
     return path
 
 
 @cache
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
-    folder = _new_intermediates_folder(spark)
+def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, parent)
     folder.remove_at_exit()
     return folder
 
 
-def _new_intermediates_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, join(shared_folder(spark), "orderlake", "intermediates"))
+def _intermediates(spark: SparkSession) -> str:
+    return join(shared_folder(spark), "orderlake", "intermediates")

@@ -33,6 +33,7 @@ class Zone:
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    order_by: tuple[str, ...] = ()
 
     def completed_at(self) -> int | None:
         """When the zone was last marked complete, or None if it isn't."""
@@ -87,11 +88,13 @@ class Zone:
         return write_parquet(rows.drop(*self.partition_by), join(self.path, *folders))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, or every task would write a file to every folder.
+        """Shuffle ``rows`` for the zone, as writes do unless told that they are ``arranged``.
 
-        Unlike ``repartition``, rebalancing splits an oversized partition over many tasks. Writes
-        do this themselves, unless they are told that their rows are already ``arranged``.
+        Each partition's rows are brought together, or every task would write a file to every
+        folder. Unlike ``repartition``, rebalancing splits an oversized partition over many tasks.
         """
+        if self.order_by:
+            return rows.orderBy(*self.order_by)
         return rows.hint("rebalance", *self._folder_columns) if self._folder_columns else rows
 
     @property

@@ -80,7 +80,8 @@ class _Ingest:
         return self.lake.zone("upload_runs", UPLOAD_RUNS, ["batch_id"])
 
     def handle(self, uploads: DataFrame, batch_id: int) -> None:
-        self.raw.replace_partition(validation.accepted(uploads, self.policy), batch_id=batch_id)
+        accepted = validation.accepted(uploads, self.policy)
+        self.raw.replace_partitions(accepted.withColumn("batch_id", F.lit(batch_id)), arranged=True)
         admitted = self.raw.read().filter(F.col("batch_id") == batch_id)
         self.runs.replace_partition(self._run_records(uploads, admitted), batch_id=batch_id)
         self._publish_if_latest(admitted)

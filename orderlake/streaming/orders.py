@@ -11,25 +11,35 @@ from orderlake.functions import fingerprint
 from orderlake.functions.dates import utc_date
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
-from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, enrich, with_dates
+from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, with_amounts, with_dates
 from orderlake.operators.summary import HEADLINE_MEASURES, measures, stacked
 from orderlake.schema import LOAD_COLUMNS, SALES, SALES_COLUMNS, SUMMARY_KEYS
+from orderlake.session import shuffle_partitions
 from orderlake.sources.lake import DEFAULT_BUCKETS, Lake
 from orderlake.sources.workspace import materialize
 from orderlake.streaming.job import StreamJob, first_sightings, for_each_batch
 
 
 def curated_orders(
-    lake: Lake, raw: DataFrame, rules: Sequence[Rule] = RULES, terms: Terms = DEFAULT_TERMS
+    lake: Lake,
+    raw: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    terms: Terms = DEFAULT_TERMS,
+    files_per_month: int = 32,
 ) -> StreamJob:
     """Add each distinct clean row to the curated zone exactly once.
 
-    The file sink's commit log hides the files of a failed batch. Readers see only the files in
-    that log, so batch jobs must not write to the curated zone of the same lake.
+    A batch adds at most ``files_per_month`` files to a month, and that many tasks share the work
+    on its largest one. The file sink's commit log hides the files of a failed batch. Readers see
+    only the files in that log, so batch jobs must not write to the curated zone of the same lake.
     """
     zone = lake.curated
     zone.create()
-    curated = enrich(first_sightings(_valid(raw, rules)), terms)
+    dated = with_dates(first_sightings(_valid(raw, rules)), terms)
+    if shuffle_partitions(lake.spark) > files_per_month:
+        salt = F.pmod(F.xxhash64(*dated.columns), F.lit(files_per_month))
+        dated = dated.repartition(*zone.partition_by, salt)
+    curated = with_amounts(dated, terms)
     writer = (
         curated.writeStream.format("parquet")
         .partitionBy(*zone.partition_by)

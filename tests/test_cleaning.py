@@ -9,6 +9,8 @@ from orderlake import schema
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.plans import stages
+from orderlake.queries.quality import clean_orders
+from orderlake.sources.feed import RAW_ORDERS
 from tests.builders import NAN, bag, frame, line, moment
 
 ROWS = [
@@ -55,6 +57,17 @@ def test_cleaning_keeps_boundary_values_and_is_idempotent(lake, raw):
     assert bag(cleaning.clean(processed)) == bag(processed)
 
 
+def test_the_report_is_right_when_no_row_reaches_a_bucketed_zone(incremental_lake, raw):
+    counters = stages.clean(incremental_lake, raw.filter("order_id > 4"))
+    assert (counters["rows_read"], counters["rows_written"]) == (8, 0)
+
+
+def test_a_feed_table_without_a_sales_column_is_refused(spark, raw, tmp_path):
+    raw.drop("discount").write.parquet(RAW_ORDERS.path(str(tmp_path)))
+    with pytest.raises(ValueError, match="discount"):
+        clean_orders(spark, str(tmp_path))
+
+
 def test_extra_columns_are_kept_and_count_like_any_other(spark, lake):
     rows = [line() | {"ship.to": place} for place in ("home", "home", "work", None)]
     columns = schema.struct(schema.SALES, **{"ship.to": schema.STRING})

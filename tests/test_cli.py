@@ -4,7 +4,7 @@ import pytest
 
 from orderlake import cli
 from orderlake.sources.feed import RAW_ORDERS
-from tests.builders import add_file, bag, csv_bytes, line, moment
+from tests.builders import add_file, bag, csv_bytes, data_files, line, moment
 
 
 @pytest.fixture
@@ -21,16 +21,16 @@ def test_a_lake_from_its_first_files_to_a_backfill(spark, lake, run, tmp_path):
     landing = tmp_path / "bucket" / "landing"
     landing.mkdir(parents=True)
     (landing / "a.csv").write_bytes(csv_bytes(line(1), line(2, order_date="2022-04-01")))
-    run("rebuild", "--incremental", "--bucket", landing.parent)
+    run("rebuild", "--order-buckets", 2, "--bucket", landing.parent)
 
     raw = RAW_ORDERS.path(str(tmp_path))
     add_file(tmp_path, RAW_ORDERS, [line(3)])
     run("load", "--raw", raw, "--load-id", "first")
     add_file(tmp_path, RAW_ORDERS, [line(1, revenue=1.0, loaded_at=moment(1))])
     run("correct", "--raw", raw, "--load-id", "second")
-    run("backfill", "--incremental")
+    run("backfill")
 
-    run("sql", "--incremental", "SELECT month, total_revenue FROM sales_summary", "--store", "out")
+    run("sql", "SELECT month, total_revenue FROM sales_summary", "--store", "out")
     assert bag(spark.read.parquet(lake.path("results", "out"))) == {(3, 19.0): 1, (4, 18.0): 1}
 
 
@@ -40,6 +40,25 @@ def test_a_stream_takes_the_terms_that_it_is_given(lake, run, tmp_path):
     assert bag(lake.curated.read(), "month", "gst") == {(2, 1.8): 1}
 
 
+def test_files_dropped_into_a_bucket_are_ingested(lake, run, tmp_path):
+    landing = tmp_path / "my bucket" / "landing"
+    landing.mkdir(parents=True)
+    (landing / "a+b é.csv").write_bytes(csv_bytes(line(1)))
+    run("stream", "ingest", "--bucket", landing.parent)
+    assert bag(lake.raw.read(), "raw_key") == {"raw/a+b é.csv": 1}
+
+    stored = data_files(lake.root) - data_files(lake.path("upload_runs"))
+    (landing / "notes.txt").write_text("not an export")
+    run("stream", "ingest", "--bucket", landing.parent)
+    assert data_files(lake.root) - data_files(lake.path("upload_runs")) == stored
+    assert bag(lake.aggregated.read(), "total_revenue") == {18.0: 1}
+
+
+def test_a_plain_lake_takes_no_loads(run):
+    with pytest.raises(SystemExit, match="--order-buckets"):
+        run("load", "--raw", "anywhere", "--load-id", "first")
+
+
 def test_a_query_prints_its_result(run, data_root, capsys):
     cli.main(["query", "delivery_performance", "--data", str(data_root / "sf0.001")])
     assert "Medium" in capsys.readouterr().out

@@ -81,6 +81,22 @@ def test_a_refresh_redoes_only_touched_months(spark, incremental_lake, monkeypat
     assert len(untouched) == 2 and untouched < data_files(lake.root)
 
 
+def test_corrections_empty_the_months_that_they_leave(spark, incremental_lake, monkeypatch):
+    lake = incremental_lake
+    rebuild(lake, frame(spark, STORED))
+    untouched = {file for file in data_files(lake.root) if "year=2021" in str(file)}
+    corrected = [line(1, order_date="1/1/2024"), line(3, order_date="1/2/2024")]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental, "with_amounts", stop)
+        incremental.propagate_corrections(lake, load(spark, *corrected), "tuesday")
+    incremental.propagate_corrections(lake, load(spark, *corrected), "tuesday")
+
+    everything = enrich(frame(spark, [STORED[2], *corrected]))
+    assert bag(lake.sql("SELECT * FROM curated_orders")) == bag(everything)
+    assert bag(lake.aggregated.read()) == bag(summarize(everything))
+    assert untouched < data_files(lake.root)
+
+
 def test_a_stopped_backfill_can_be_repeated_and_keeps_twins_apart(spark, lake, monkeypatch):
     days = ["3/14/2022", "03-14-2022", "2022-03-14", "2019-07-04", "soon"]
     rebuild(lake, frame(spark, [line(order_date=day) for day in days]))

@@ -19,7 +19,7 @@ from orderlake.streaming.ingest import ingest_uploads
 from orderlake.streaming.job import STATE_SETTINGS, StreamJob
 from orderlake.streaming.notices import upload_notices
 from tests import odd_rows
-from tests.builders import add_file, bag, csv_bytes, line, notice, upload
+from tests.builders import add_file, bag, csv_bytes, data_files, line, notice, upload
 from tests.compare import assert_matches_sql
 
 
@@ -110,6 +110,13 @@ def test_the_zones_end_with_the_latest_accepted_upload(spark, lake, tmp_path):
     assert tuple(stages.stored_report(lake).first()) == (3, 1, 1, 0, 0, 0, 0, 1)
 
 
+def test_a_batch_adds_few_files_to_a_month(spark, lake, tmp_path, many_partitions):
+    add_file(tmp_path, RAW_ORDERS, map(line, range(200)))
+    raw = RAW_ORDERS.stream(spark, str(tmp_path))
+    assert orders.curated_orders(lake, raw, files_per_month=2).catch_up().count() == 200
+    assert len(data_files(lake.curated.path)) <= 2
+
+
 def test_a_running_stream_picks_up_new_files(spark, lake, tmp_path):
     add_file(tmp_path, RAW_ORDERS, [line(1)])
     job = orders.daily_quality(lake, RAW_ORDERS.stream(spark, str(tmp_path)))
