@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import parse_date
 from orderlake.functions.money import to_cents
+from orderlake.operators.combine import side_by_side
 from orderlake.operators.enrichment import with_amounts
 from orderlake.operators.joins import join_per_key
 from orderlake.operators.quantiles import exact_percentiles
-from orderlake.operators.summary import measures, side_by_side
+from orderlake.operators.summary import measures
 
 
 def revenue_mismatches(processed: DataFrame, tolerance: float = 0.01) -> DataFrame:

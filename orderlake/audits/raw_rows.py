@@ -15,9 +15,9 @@ from orderlake.functions.dates import KNOWN_FORMATS, matching_format, parse_date
 from orderlake.functions.labels import normal_label
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
+from orderlake.operators.combine import side_by_side, stacked
 from orderlake.operators.joins import join_per_key
 from orderlake.operators.quantiles import day_histogram, percentile
-from orderlake.operators.summary import side_by_side, stacked
 from orderlake.schema import DOUBLE, LABEL_COLUMNS, SALES, SALES_COLUMNS
 from orderlake.sources.workspace import materialize
 

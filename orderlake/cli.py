@@ -20,6 +20,7 @@ from orderlake.queries import customers, estimates, quality, sales, steps, strea
 from orderlake.session import build_session
 from orderlake.sources.csv_files import read_bucket, read_csv, stream_bucket
 from orderlake.sources.feed import LANDING_FILES, RAW_ORDERS, UPLOAD_EVENTS
+from orderlake.sources.keyed_zone import Buckets
 from orderlake.sources.lake import IncrementalLake, Lake, open_lake
 from orderlake.streaming import orders
 from orderlake.streaming.ingest import ingest_uploads
@@ -47,7 +48,7 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Rebuild every zone, the quality report and the tables."""
     lake = _lake(spark, options)
     if options.order_buckets:
-        lake = IncrementalLake(spark, options.lake, options.database, options.order_buckets)
+        lake = IncrementalLake(spark, lake.root, lake.database, Buckets(*options.order_buckets))
     run = {"run_id": options.run_id, "terms": _terms(options)}
     if options.bucket:
         summary = rebuild_from_uploads(lake, read_bucket(spark, options.bucket), **run)
@@ -160,7 +161,13 @@ def _parser() -> ArgumentParser:
     source.add_argument("--csv", help="CSV files that need no validation")
     source.add_argument("--raw", help="Parquet table of raw rows")
     command.add_argument("--run-id", help="give the same one again to resume a stopped run")
-    command.add_argument("--order-buckets", type=int, help="lay the lake out to take loads")
+    command.add_argument(
+        "--order-buckets",
+        type=int,
+        nargs=2,
+        metavar=("COUNT", "SPAN"),
+        help="lay the lake out to take loads, dealing runs of SPAN order ids to COUNT folders",
+    )
 
     for loader in (_load, _correct):
         command = add(loader, on_lake)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import amounts
-from orderlake.functions.dates import EXPECTED_FORMAT, parse_date
+from orderlake.functions.dates import EXPECTED_FORMAT, KNOWN_FORMATS, parse_date
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,7 @@ class Terms:
 
 
 DEFAULT_TERMS = Terms()
+FALLBACK_TERMS = Terms(date_formats=KNOWN_FORMATS)
 
 
 def with_amounts(orders: DataFrame, terms: Terms = DEFAULT_TERMS) -> DataFrame:

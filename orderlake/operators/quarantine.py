@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from orderlake.functions import quoted
 from orderlake.operators.cleaning import DUPLICATE, RULES, Rule, first_failure
 from orderlake.schema import LINEAGE_COLUMNS, LOAD_COLUMNS
+from orderlake.session import shuffle_partitions
+
+_FINAL = -1
 
 
 def with_removal_reason(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -22,13 +25,22 @@ def with_removal_reason(raw: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     stay spread out.
     """
     values = raw.drop(*LINEAGE_COLUMNS).schema
-    heat = Window.partitionBy(*map(quoted, values.names), "_heat").orderBy(*LOAD_COLUMNS)
-    wins = F.row_number().over(heat) == 1
-    final_heat = -1
-    is_first = wins & (F.col("_heat") == final_heat)
+    heat = F.col("_heat")
+    first = _with_winners(raw.withColumn("_heat", F.spark_partition_id()), values.names)
+    entered = first.withColumn("_heat", F.when(F.col("_wins"), _FINAL).otherwise(heat))
+    is_first = F.col("_wins") & (heat == _FINAL)
+    reason = F.when(is_first, first_failure(values, rules)).otherwise(DUPLICATE)
+    return _with_winners(entered, values.names).withColumn("reason", reason).drop("_heat", "_wins")
+
+
+def _with_winners(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Mark the earliest copy of each row in each heat. A row's heats go to neighbouring tasks."""
+    names, tasks = list(map(quoted, values)), shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.hash(*names).cast("long") + F.col("_heat"), F.lit(tasks)).cast("int")
+    copies = Window.partitionBy(*names, "_heat", "_task").orderBy(*LOAD_COLUMNS)
     return (
-        raw.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(wins, final_heat).otherwise(F.col("_heat")))
-        .withColumn("reason", F.when(is_first, first_failure(values, rules)).otherwise(DUPLICATE))
-        .drop("_heat")
+        rows.withColumn("_task", task)
+        .repartitionById(tasks, "_task")
+        .withColumn("_wins", F.row_number().over(copies) == 1)
+        .drop("_task")
     )

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import shuffle_partitions
 from orderlake.sources.workspace import materialize
 
 
@@ -29,13 +30,14 @@ def with_running(
     most one row per slice to carry over from the slices before it.
     """
     sums, previous = sums or {}, previous or {}
-    within = Window.partitionBy("_group", "_slice").orderBy(*order_by)
+    within = Window.partitionBy(*partition_by, "_slice").orderBy(*order_by)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     # The cuts come from a sample and differ from run to run, so they are fixed by storing them.
     sliced = materialize(
         rows.repartitionByRange(*partition_by, *order_by)
         .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .withColumn("_group", F.struct(*partition_by, F.lit(0)))
         .select(
             "*",

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_sum, rounded_mean
+from orderlake.operators.combine import side_by_side
 from orderlake.schema import SUMMARY_KEYS, SUMMARY_ORDER
 
 
@@ -63,18 +63,6 @@ def summarize(
     return side_by_side(keys, orders, groups.agg(*measures(*line_measures)))
 
 
-def stacked(*tables: DataFrame) -> DataFrame:
-    """The rows of all ``tables``, with null in the columns that a table doesn't have."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
-
-
-def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
-    """Line up tables that have at most one row per key each; null keys match each other."""
-    rows = stacked(*tables)
-    values = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in values))
-
-
 def sort_summary(summary: DataFrame) -> DataFrame:
     """The summary by month, region and category, with the undated groups first."""
     return summary.orderBy(*SUMMARY_ORDER)

@@ -12,15 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schema
-from orderlake.functions.dates import KNOWN_FORMATS, month_number, parse_date, year_and_month
+from orderlake.functions import quoted
+from orderlake.functions.dates import month_number, parse_date, year_and_month
 from orderlake.functions.money import money_sum
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
-from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, with_amounts, with_dates
+from orderlake.operators.combine import side_by_side, stacked
+from orderlake.operators.enrichment import (
+    DEFAULT_TERMS,
+    FALLBACK_TERMS,
+    Terms,
+    with_amounts,
+    with_dates,
+)
 from orderlake.operators.joins import join_per_key
-from orderlake.operators.summary import side_by_side, stacked, summarize
+from orderlake.operators.summary import summarize
 from orderlake.plans import stages
-from orderlake.schema import LINEAGE_COLUMNS, LOAD_COLUMNS, MONTH_COLUMNS, SALES_COLUMNS
+from orderlake.schema import LINEAGE_COLUMNS, LOAD_COLUMNS, MONTH_COLUMNS, require_columns
 from orderlake.sources.lake import IncrementalLake, Lake
 from orderlake.sources.workspace import materialize, materialize_scope
 from orderlake.sources.zone import Zone
@@ -30,6 +38,8 @@ INSERTED, REPLACED = "inserted", "replaced"
 # A month as ``month_number`` counts it; None stands for the undated rows.
 Month = int | None
 
+_CORRECTED_MONTHS = schema.struct(load_id=schema.STRING, month=schema.INT)
+
 
 def append_new_orders(
     lake: IncrementalLake, raw: DataFrame, load_id: str, rules: Sequence[Rule] = RULES
@@ -37,19 +47,20 @@ def append_new_orders(
     """Add the clean rows that the processed zone doesn't hold yet, and return their number."""
     zone = lake.processed
     zone.recover()
-    arrived = cleaning.drop_invalid(raw.select(*SALES_COLUMNS), rules)
+    arrived = _valid_lines(zone, raw, rules)
+    columns = list(map(quoted, arrived.columns))
     lineage = F.lit(load_id).alias("load_id"), F.lit(INSERTED).alias("load_action")
     with materialize_scope(lake.spark):
         # Only stored rows of the same orders can be equal, so only those are compared in full,
         # in the same shuffle that removes the copies within the load.
-        stored = zone.lookup(raw).select(*SALES_COLUMNS, F.lit(True).alias("is_stored"))
+        stored = zone.lookup(raw).select(*columns, F.lit(True).alias("is_stored"))
         new = (
             stacked(arrived, stored)
-            .groupBy(*SALES_COLUMNS)
+            .groupBy(*columns)
             .agg(F.count("is_stored").alias("stored_copies"))
             .filter("stored_copies = 0")
         )
-        return zone.append(new.select(*SALES_COLUMNS, *lineage))
+        return zone.append(new.select(*columns, *lineage))
 
 
 def merge_corrected_orders(
@@ -62,7 +73,7 @@ def merge_corrected_orders(
     """
     zone = lake.processed
     zone.recover()
-    valid = cleaning.drop_invalid(raw.select(*SALES_COLUMNS, *LOAD_COLUMNS), rules)
+    valid = _valid_lines(zone, raw, rules, *LOAD_COLUMNS)
     newest = valid.groupBy("order_id").agg(F.max(F.struct(*LOAD_COLUMNS)).alias("load"))
     inserted_before_restart = F.col("load_id").eqNullSafe(load_id) & (
         F.col("load_action") == INSERTED
@@ -80,7 +91,7 @@ def merge_corrected_orders(
             .fillna({"load_action": INSERTED})
             .withColumn("load_id", F.lit(load_id))
         )
-        zone.upsert(lines.select(*zone.schema.names).distinct())
+        zone.upsert(lines.drop(*LOAD_COLUMNS).distinct())
 
 
 def refresh_summary(
@@ -109,21 +120,9 @@ def propagate_corrections(
     rules: Sequence[Rule] = RULES,
     terms: Terms = DEFAULT_TERMS,
 ) -> list[Month]:
-    """Merge corrected orders, redo only the months that lose or gain lines, and return those.
-
-    The merge wipes out the lines that show which months lose some, so the months are recorded in
-    the lake before it starts, for a second attempt to find.
-    """
+    """Merge corrected orders, redo only the months that lose or gain lines, and return those."""
     lake.processed.recover()
-    valid = cleaning.drop_invalid(raw.select(*SALES_COLUMNS), rules)
-    record = lake.zone("corrected_months", schema.struct(load_id=schema.STRING, month=schema.INT))
-    with materialize_scope(lake.spark):
-        affected = with_dates(stacked(lake.processed.lookup(valid), valid), terms)
-        found = affected.select(F.lit(load_id), month_number()).distinct()
-        record.append(found.toDF(*record.schema.names))
-    recorded = record.read().filter(F.col("load_id") == load_id).distinct()
-    months = [row.month for row in recorded.collect()]
-
+    months = _months_to_correct(lake, _valid_lines(lake.processed, raw, rules), load_id, terms)
     merge_corrected_orders(lake, raw, load_id, rules)
     lines = _dated_lines(lake.processed.read_with_extras(), terms).filter(in_months(months))
     lake.curated.replace_partitions(_curated_for(lake.curated, lines, terms), arranged=True)
@@ -135,7 +134,7 @@ def propagate_corrections(
     return months
 
 
-def backfill_undated(lake: Lake, terms: Terms = Terms(date_formats=KNOWN_FORMATS)) -> DataFrame:
+def backfill_undated(lake: Lake, terms: Terms = FALLBACK_TERMS) -> DataFrame:
     """Move undated curated rows to their months where a fallback format can read their date.
 
     The zone must have been curated under the first of the date formats of ``terms``; later loads
@@ -171,6 +170,29 @@ def in_months(months: Collection[Month]) -> Column:
     return F.when(F.isnull("year"), None in months).otherwise(month_number().isin(dated))
 
 
+def _valid_lines(zone: Zone, raw: DataFrame, rules: Sequence[Rule], *lineage: str) -> DataFrame:
+    """The valid rows of a load in the columns of ``zone``, all of which the load must have."""
+    columns = [name for name in zone.stored_schema().names if name not in LINEAGE_COLUMNS]
+    require_columns(raw, [*columns, *lineage])
+    return cleaning.drop_invalid(raw.select(*map(quoted, columns), *lineage), rules)
+
+
+def _months_to_correct(
+    lake: IncrementalLake, corrections: DataFrame, load_id: str, terms: Terms
+) -> list[Month]:
+    """The months of the old and new lines of the corrected orders.
+
+    The merge wipes out the old lines, so the months are recorded for a second attempt to find.
+    """
+    record = lake.zone("corrected_months", _CORRECTED_MONTHS)
+    with materialize_scope(lake.spark):
+        lines = with_dates(stacked(lake.processed.lookup(corrections), corrections), terms)
+        months = lines.select(F.lit(load_id).alias("load_id"), month_number().alias("month"))
+        record.append(months.distinct())
+    recorded = record.read().filter(F.col("load_id") == load_id).distinct()
+    return [row.month for row in recorded.collect()]
+
+
 def _dated_lines(processed: DataFrame, terms: Terms) -> DataFrame:
     return with_dates(processed.drop(*LINEAGE_COLUMNS), terms)
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_sum
 from orderlake.operators.cleaning import RULES, Rule
+from orderlake.operators.combine import stacked
 from orderlake.operators.csv_rows import parse_uploads
 from orderlake.operators.enrichment import DEFAULT_TERMS, Terms
-from orderlake.operators.summary import stacked
 from orderlake.operators.validation import DEFAULT_POLICY, LandingPolicy
 from orderlake.plans import intake, stages
 from orderlake.plans.run_log import RunLog, Stage

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.functions.dates import KNOWN_FORMATS
 from orderlake.operators import cleaning
-from orderlake.operators.enrichment import Terms, with_amounts, with_dates
+from orderlake.operators.enrichment import FALLBACK_TERMS, with_amounts, with_dates
 from orderlake.queries import raw_lines
 from orderlake.sources.feed import PROCESSED_ORDERS
 from orderlake.sources.report_files import report_json
@@ -40,4 +39,4 @@ def order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates_with_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each processed line with the date, year and month that any known format reads."""
-    return with_dates(PROCESSED_ORDERS.read(spark, data_dir), Terms(date_formats=KNOWN_FORMATS))
+    return with_dates(PROCESSED_ORDERS.read(spark, data_dir), FALLBACK_TERMS)

@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import join_per_key
 from orderlake.sources.workspace import materialize
 
 
@@ -20,25 +21,29 @@ def frequent_category_sets(
     ``lift`` is how many times more orders contain a set than would if its categories were bought
     independently. FP-growth mines the sets without listing the subsets of any basket.
     """
-    baskets = materialize(
-        curated.groupBy("order_id").agg(F.collect_set("product_category").alias("items"))
-    )
-    orders = max(baskets.count(), 1)
+    contents = materialize(curated.select("order_id", "product_category").distinct())
+    orders = max(contents.select("order_id").distinct().count(), 1)
     needed = max(min_orders, math.ceil(Fraction(str(min_share)) * orders))
-    # FP-growth turns its support back into a count; half an order less keeps that exact.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / orders, 1.0))
-    found = materialize(miner.fit(baskets).freqItemsets.filter(F.col("freq") >= needed))
-
-    singles = found.filter(F.size("items") == 1).select(
-        F.get("items", 0).alias("category"), (F.col("freq") / orders).alias("alone")
+    common = materialize(contents.groupBy("product_category").count().filter(f"count >= {needed}"))
+    # No other category can be in a frequent set, and few can be this common, so baskets are small.
+    baskets = materialize(
+        join_per_key(contents, common, ["product_category"], "left_semi")
+        .groupBy("order_id")
+        .agg(F.collect_list("product_category").alias("items"))
+        .filter(F.size("items") > 1)
     )
+    members = _frequent_sets(baskets, needed).withColumn("product_category", F.explode("items"))
     support = F.col("total_orders") / orders
     return (
-        found.filter(F.size("items") > 1)
-        .withColumn("category", F.explode("items"))
-        .join(singles, "category")
+        members.join(common, "product_category")
         .groupBy(F.sort_array("items").alias("categories"), F.col("freq").alias("total_orders"))
-        .agg(F.product("alone").alias("by_chance"))
+        .agg(F.product(F.col("count") / orders).alias("by_chance"))
         .withColumns({"support": support, "lift": support / F.col("by_chance")})
         .drop("by_chance")
     )
+
+
+def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    # FP-growth turns its support back into a count; half a basket less keeps that exact.
+    miner = FPGrowth(minSupport=(needed - 0.5) / max(baskets.count(), needed))
+    return miner.fit(baskets).freqItemsets.filter(f"size(items) > 1 AND freq >= {needed}")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.summary import stacked
+from orderlake.operators.combine import stacked
 from orderlake.schema import MONTH_COLUMNS, SUMMARY_KEYS
 
 # 2^14 registers give a distinct count a standard error of 0.8%, in at most 16 kB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import Total
-from orderlake.operators.summary import side_by_side
+from orderlake.operators.combine import side_by_side
 from orderlake.schema import MONTH_COLUMNS, SUMMARY_KEYS
 
 # Each dimension's flag, and the columns that are null where the flag is false.

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs one more shuffle: hot keys are the norm here.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One run compiles more classes than the default of 100, so repeated runs would start cold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per column operation triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def join(folder: str, *names: str) -> str:
+def join(folder: str | os.PathLike[str], *names: str) -> str:
     """A path or URI below ``folder``."""
-    return "/".join([folder.rstrip("/"), *names])
+    return "/".join([os.fspath(folder).rstrip("/"), *names])
 
 
 class Location:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions import quoted
 from orderlake.operators.joins import join_per_key
 from orderlake.sources.files import Location, TemporaryFolder
 from orderlake.sources.workspace import materialize, materialize_scope
@@ -16,13 +18,48 @@ from orderlake.sources.zone import Zone, write_parquet
 # While buckets are being replaced, this file names the folder that holds their new contents.
 _PENDING_MARKER = "_PENDING"
 
-# Folders are named like bucket_of_16=3, so that a zone shows how many buckets it has.
-_BUCKET_PREFIX = "bucket_of_"
+_BUCKET_PREFIX = "bucket_"
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Runs of ``span`` consecutive ids are dealt out in turn to ``count`` folders.
+
+    Ids that are issued over time thus keep recent keys together, so a load touches few folders;
+    random ids are merely spread evenly. Choose ``count * span`` near the number of ids expected.
+    """
+
+    count: int = 64
+    span: int = 16_384
+
+    @classmethod
+    def stored_in(cls, zone: Zone) -> Buckets | None:
+        """The buckets that ``zone`` was written with, or None if it has none."""
+        folder = Location(zone.spark, zone.path).first_child(_BUCKET_PREFIX)
+        if folder is None:
+            return None
+        count, span, _ = map(int, re.findall(r"\d+", folder))
+        return cls(count, span)
+
+    @property
+    def column(self) -> str:
+        """The partition column. Its name records the layout in every folder name."""
+        return f"{_BUCKET_PREFIX}{self.count}x{self.span}"
+
+    def of(self, key: str) -> Column:
+        """The bucket of an integer column; with a single bucket, the column may be of any type."""
+        if self.count == 1:
+            return F.lit(0)
+        return F.expr(f"pmod(coalesce({quoted(key)}, 0) DIV {self.span}, {self.count})")
+
+
+ONE_BUCKET = Buckets(count=1, span=1)
+DEFAULT_BUCKETS = Buckets()
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedZone(Zone):
-    """Rows are spread over ``buckets`` folders by a hash of ``key``; a key may have several rows.
+    """Rows are spread over ``buckets`` by the first column of ``key``. A key may have many rows.
 
     An upsert rewrites only the buckets that it touches. Plain Parquet can't swap folders
     atomically, so their new contents are first stored in full beside the zone. Wherever the job
@@ -30,7 +67,7 @@ class KeyedZone(Zone):
     """
 
     key: tuple[str, ...]
-    buckets: int = 1
+    buckets: Buckets
 
     def completed_at(self) -> int | None:
         return None if self._file(_PENDING_MARKER).read_text() else super().completed_at()
@@ -68,42 +105,27 @@ class KeyedZone(Zone):
             self._file(_PENDING_MARKER).write_text("")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        return super().arrange(rows.withColumn(self._bucket_column, self._bucket()))
+        return super().arrange(rows.withColumn(self.buckets.column, self.buckets.of(self.key[0])))
 
     def _join_stored(self, keys: DataFrame, how: str) -> DataFrame:
-        touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
-        wanted = keys.select(*self.key).distinct()
-        return join_per_key(self._read_buckets(touched), wanted, self.key, how)
+        touched = keys.select(self.buckets.of(self.key[0])).distinct().collect()
+        stored = self._read_buckets([bucket for (bucket,) in touched])
+        return join_per_key(stored, keys.select(*self.key).distinct(), self.key, how)
 
     def _read_buckets(self, buckets: Sequence[int]) -> DataFrame:
         stored = self._scan(self.stored_schema())
         if not self._has_buckets():
             return stored
-        return stored.filter(F.col(self._bucket_column).isin(buckets)).drop(self._bucket_column)
+        return stored.filter(F.col(self.buckets.column).isin(buckets)).drop(self.buckets.column)
 
     def _has_buckets(self) -> bool:
         """False while the zone is empty. Rows that were stored in another layout are refused."""
-        if stored_bucket_count(self) == self.buckets:
+        if Buckets.stored_in(self) == self.buckets:
             return True
         if self.read().isEmpty():
             return False
-        raise ValueError(f"{self.path} was not written with {self.buckets} buckets")
-
-    def _bucket(self) -> Column:
-        """The hash depends on the type, so a key is always hashed as it is declared."""
-        declared = (F.col(name).cast(self.schema[name].dataType) for name in self.key)
-        return F.pmod(F.xxhash64(*declared), F.lit(self.buckets))
-
-    @property
-    def _bucket_column(self) -> str:
-        return f"{_BUCKET_PREFIX}{self.buckets}"
+        raise ValueError(f"{self.path} was not written with {self.buckets}")
 
     @property
     def _folder_columns(self) -> tuple[str, ...]:
-        return (self._bucket_column,)
-
-
-def stored_bucket_count(zone: Zone) -> int | None:
-    """The number of buckets that the zone was written with, or None if it has none."""
-    folder = Location(zone.spark, zone.path).first_child(_BUCKET_PREFIX)
-    return int(folder.removeprefix(_BUCKET_PREFIX).partition("=")[0]) if folder else None
+        return (self.buckets.column,)

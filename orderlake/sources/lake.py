@@ -13,16 +13,13 @@ from pyspark.sql.types import StructType
 from orderlake import schema
 from orderlake.sources import catalog
 from orderlake.sources.files import join
-from orderlake.sources.keyed_zone import KeyedZone, stored_bucket_count
+from orderlake.sources.keyed_zone import DEFAULT_BUCKETS, ONE_BUCKET, Buckets, KeyedZone
 from orderlake.sources.workspace import new_folder
 from orderlake.sources.zone import Zone
 
 CURATED_TABLE = "curated_orders"
 SUMMARY_TABLE = "sales_summary"
 
-# Raise this for a large table with small loads, so that a load touches a small share of it.
-DEFAULT_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -68,7 +65,7 @@ class Lake:
         return Zone(self.spark, self.path(name), columns, tuple(partition_by))
 
     def keyed_zone(
-        self, name: str, columns: StructType, key: Sequence[str], buckets: int = 1
+        self, name: str, columns: StructType, key: Sequence[str], buckets: Buckets = ONE_BUCKET
     ) -> KeyedZone:
         return KeyedZone(self.spark, self.path(name), columns, key=tuple(key), buckets=buckets)
 
@@ -99,7 +96,7 @@ class IncrementalLake(Lake):
     summary is partitioned by month.
     """
 
-    order_buckets: int = DEFAULT_BUCKETS
+    order_buckets: Buckets = DEFAULT_BUCKETS
 
     @property
     def processed(self) -> KeyedZone:
@@ -114,5 +111,5 @@ class IncrementalLake(Lake):
 def open_lake(spark: SparkSession, root: str, database: str = Lake.database) -> Lake:
     """The lake at ``root`` in the layout that it was built with; a new one is not incremental."""
     lake = Lake(spark, root, database)
-    buckets = stored_bucket_count(lake.processed)
+    buckets = Buckets.stored_in(lake.processed)
     return IncrementalLake(spark, root, database, buckets) if buckets else lake

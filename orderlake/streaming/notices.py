@@ -8,7 +8,8 @@ from orderlake import schema
 from orderlake.operators.joins import join_per_key
 from orderlake.operators.notices import PLACE, first_deliveries, notice_outcomes
 from orderlake.operators.validation import DEFAULT_POLICY, LandingPolicy
-from orderlake.sources.lake import DEFAULT_BUCKETS, Lake
+from orderlake.sources.keyed_zone import DEFAULT_BUCKETS, Buckets
+from orderlake.sources.lake import Lake
 from orderlake.sources.workspace import materialize
 from orderlake.streaming.job import StreamJob, for_each_batch
 
@@ -29,7 +30,7 @@ def upload_notices(
     events: DataFrame,
     verdicts: DataFrame,
     policy: LandingPolicy = DEFAULT_POLICY,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: Buckets = DEFAULT_BUCKETS,
 ) -> StreamJob:
     """Keep one outcome per notice in ``notice_outcomes``, judged by its earliest delivery.
 

@@ -11,11 +11,13 @@ from orderlake.functions import fingerprint
 from orderlake.functions.dates import utc_date
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
+from orderlake.operators.combine import stacked
 from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, with_amounts, with_dates
-from orderlake.operators.summary import HEADLINE_MEASURES, measures, stacked
+from orderlake.operators.summary import HEADLINE_MEASURES, measures
 from orderlake.schema import LOAD_COLUMNS, SALES, SALES_COLUMNS, SUMMARY_KEYS
 from orderlake.session import shuffle_partitions
-from orderlake.sources.lake import DEFAULT_BUCKETS, Lake
+from orderlake.sources.keyed_zone import DEFAULT_BUCKETS, Buckets
+from orderlake.sources.lake import Lake
 from orderlake.sources.workspace import materialize
 from orderlake.streaming.job import StreamJob, first_sightings, for_each_batch
 
@@ -117,7 +119,7 @@ def trailing_revenue(
 
 
 def latest_orders(
-    lake: Lake, raw: DataFrame, rules: Sequence[Rule] = RULES, buckets: int = DEFAULT_BUCKETS
+    lake: Lake, raw: DataFrame, rules: Sequence[Rule] = RULES, buckets: Buckets = DEFAULT_BUCKETS
 ) -> StreamJob:
     """Keep each order's current version, the one loaded last, in ``latest_orders``.
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderlake.session import build_session, scoped_settings
+from orderlake.sources.keyed_zone import Buckets
 from orderlake.sources.lake import IncrementalLake, Lake
 
 pytest.register_assert_rewrite("tests.compare")
@@ -16,12 +17,10 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
-        "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -47,7 +46,7 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 @pytest.fixture
 def incremental_lake(lake: Lake) -> IncrementalLake:
-    return IncrementalLake(lake.spark, lake.root, lake.database, order_buckets=4)
+    return IncrementalLake(lake.spark, lake.root, lake.database, Buckets(count=4, span=1))
 
 
 @pytest.fixture

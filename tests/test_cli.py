@@ -21,7 +21,7 @@ def test_a_lake_from_its_first_files_to_a_backfill(spark, lake, run, tmp_path):
     landing = tmp_path / "bucket" / "landing"
     landing.mkdir(parents=True)
     (landing / "a.csv").write_bytes(csv_bytes(line(1), line(2, order_date="2022-04-01")))
-    run("rebuild", "--order-buckets", 2, "--bucket", landing.parent)
+    run("rebuild", "--order-buckets", 2, 1, "--bucket", landing.parent)
 
     raw = RAW_ORDERS.path(str(tmp_path))
     add_file(tmp_path, RAW_ORDERS, [line(3)])

@@ -34,6 +34,19 @@ def test_appending_leaves_stored_files_in_place_and_adds_nothing_twice(spark, in
     assert bag(zone.read(), *schema.SALES_COLUMNS) == bag(frame(spark, STORED + new))
 
 
+def test_loads_carry_the_extra_columns_of_the_zone(spark, incremental_lake):
+    def with_notes(*rows: dict):
+        return frame(spark, rows, schema.struct(schema.RAW_ORDERS, note=schema.STRING))
+
+    zone = incremental_lake.processed
+    zone.replace(with_notes(line(1, note="a"), line(2, note="a")).drop(*schema.LOAD_COLUMNS))
+    incremental.append_new_orders(incremental_lake, with_notes(line(1, note="b")), "first")
+    incremental.merge_corrected_orders(incremental_lake, with_notes(line(2, note="c")), "second")
+    assert sorted(bag(zone.read_with_extras(), "note").elements()) == ["a", "b", "c"]
+    with pytest.raises(ValueError, match="note"):
+        incremental.append_new_orders(incremental_lake, load(spark, line(3)), "third")
+
+
 def test_the_latest_valid_load_replaces_a_whole_order(spark, incremental_lake):
     zone = incremental_lake.processed
     zone.replace(frame(spark, STORED))

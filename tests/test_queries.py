@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from orderlake.cli import QUERIES
-from orderlake.queries import uploads
+from orderlake.queries import customers, estimates, sales
 from orderlake.sources.feed import LANDING_FILES, PROCESSED_ORDERS, RAW_ORDERS, UPLOAD_EVENTS
 from tests import odd_rows
 from tests.builders import add_file, table_rows
@@ -22,6 +22,13 @@ ODD_ROWS = {
 
 WITH_SQL = [name for name in QUERIES if sql_for(name)]
 
+# Between them, these go through every calculation on amounts.
+CALCULATING = [
+    *(name for group in (sales, customers, estimates) for name in QUERIES if hasattr(group, name)),
+    *("revenue_mismatches", "price_outliers"),
+    *("adhoc_sql", "monthly_growth", "stream_sales_summary"),
+]
+
 
 @pytest.fixture(scope="module")
 def mixed_feed(tmp_path_factory: pytest.TempPathFactory, data_root: Path) -> str:
@@ -62,6 +69,6 @@ def test_copes_with_empty_tables(spark, empty_feed, name):
         assert len(result.collect()) == (name == "approx_distinct_rollup")
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not hasattr(uploads, name)])
+@pytest.mark.parametrize("name", CALCULATING)
 def test_survives_infinite_and_huge_amounts(spark, wild_feed, name):
     QUERIES[name](spark, wild_feed).collect()

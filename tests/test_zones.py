@@ -13,6 +13,7 @@ from orderlake import schema
 from orderlake.plans import sql, stages
 from orderlake.session import scoped_settings
 from orderlake.sources import keyed_zone
+from orderlake.sources.keyed_zone import Buckets
 from orderlake.sources.workspace import materialize, materialize_scope, shared_folder
 from orderlake.sources.zone import IncompleteZoneError, write_parquet
 from tests.builders import bag, data_files, frame, line
@@ -109,7 +110,7 @@ def test_files_left_by_a_killed_job_are_not_committed_by_the_next(spark, lake):
 
 @pytest.fixture
 def orders(spark, lake):
-    zone = lake.keyed_zone("orders", schema.SALES, ["order_id"], buckets=4)
+    zone = lake.keyed_zone("orders", schema.SALES, ["order_id"], Buckets(count=4, span=3))
     zone.replace(frame(spark, [line(n, quantity=q) for n in (*range(20), None) for q in (1, 2)]))
     return zone
 
@@ -119,8 +120,8 @@ def test_an_upsert_replaces_whole_keys_and_rewrites_only_their_buckets(spark, or
     orders.upsert(frame(spark, []))
     assert data_files(orders.path) == before
     for _ in range(2):
-        orders.upsert(frame(spark, [line(None, quantity=9)]))
-        assert bag(orders.read(), "order_id") == {**stored, None: 1}
+        orders.upsert(frame(spark, [line(key, quantity=9) for key in (None, 0, 1, 2)]))
+        assert bag(orders.read(), "order_id") == {**stored, None: 1, 0: 1, 1: 1, 2: 1}
     assert len(before - data_files(orders.path)) == 1
     assert not data_files(f"{orders.path}.staging")
 
@@ -145,15 +146,15 @@ def test_an_upsert_that_stops_while_swapping_buckets_loses_nothing(spark, orders
 
 
 def test_a_zone_with_another_bucket_count_is_refused(spark, orders):
-    with pytest.raises(ValueError, match="8 buckets"):
-        replace(orders, buckets=8).upsert(frame(spark, [line(3)]))
+    with pytest.raises(ValueError, match="count=8"):
+        replace(orders, buckets=Buckets(count=8, span=3)).upsert(frame(spark, [line(3)]))
 
 
 def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     lasting = materialize(spark.range(3))
     with materialize_scope(spark):
         (passing,) = materialize(spark.range(3).coalesce(1)).inputFiles()
-        assert shared_folder(spark) in passing
+        assert shared_folder(spark).removeprefix("file:") in passing
     assert not Path(passing.removeprefix("file://")).exists()
     assert lasting.count() == 3
 
