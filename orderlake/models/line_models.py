@@ -23,6 +23,8 @@ from orderlake.sources.workspace import materialize, materialize_scope
 # The most common labels get a coefficient each; rarer and unseen ones get the average effect.
 _COEFFICIENTS = 256
 
+_DIGITS = 6
+
 # Delivery times outside this range are entry errors, which say nothing about the real wait.
 _PLAUSIBLE_DAYS = (1, 30)
 
@@ -111,9 +113,10 @@ class _LineModel:
                 self.estimator(rows).setWeightCol("count"),
             ]
             encoder, _, fitted = Pipeline(stages=steps).fit(examples).stages
-        features = [*encoder.vocabulary, *self.numbers]
-        effects = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-        return self.response(fitted.intercept + self._sum_of(effects))
+        # Later digits depend on the order in which tasks finish, and would differ between runs.
+        coefficients = fitted.coefficients.toArray().round(_DIGITS).tolist()
+        effects = dict(zip([*encoder.vocabulary, *self.numbers], coefficients, strict=True))
+        return self.response(round(fitted.intercept, _DIGITS) + self._sum_of(effects))
 
     def _sum_of(self, effects: Mapping[str, float]) -> Column:
         terms = [value * effects[name] for name, value in self.numbers.items()]

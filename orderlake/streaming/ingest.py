@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake import schema
 from orderlake.functions.money import money_sum
@@ -20,6 +21,7 @@ from orderlake.operators.validation import ACCEPTED, DEFAULT_POLICY, LandingPoli
 from orderlake.plans.rebuild import rebuild
 from orderlake.sources.files import Location
 from orderlake.sources.lake import Lake
+from orderlake.sources.workspace import materialize
 from orderlake.sources.zone import Zone
 from orderlake.streaming.job import StreamJob, for_each_batch
 
@@ -31,7 +33,6 @@ UPLOAD_RUNS = schema.struct(
     summary_rows=schema.LONG,
     total_revenue=schema.DOUBLE,
     final_sales=schema.DOUBLE,
-    batch_id=schema.LONG,
 )
 
 
@@ -51,9 +52,9 @@ def ingest_uploads(
 ) -> StreamJob:
     """Validate, clean, enrich and summarize each upload of the stream on its own.
 
-    The job's result is the run log, one row per upload. All uploads of a batch are worked on
-    side by side. As each would replace the zones of the one before, only the latest is stored
-    there, and only if no later upload has been seen already.
+    The job's result is the run log, one row per upload; rejections also go to ``alerts``. All
+    uploads of a batch are worked on side by side. As each would replace the zones of the one
+    before, only the latest is stored there, and only if no later upload has been seen already.
     """
     ingest = _Ingest(lake, policy, rules, terms)
     ingest.raw.create()
@@ -63,7 +64,7 @@ def ingest_uploads(
 
 @dataclass(frozen=True)
 class _Ingest:
-    """Each batch owns one partition of the raw zone and of the log, so a replay adds nothing."""
+    """Each batch owns a partition of the raw zone, alerts and log, so a replay adds nothing."""
 
     lake: Lake
     policy: LandingPolicy
@@ -72,18 +73,21 @@ class _Ingest:
 
     @property
     def raw(self) -> Zone:
-        columns = schema.struct(self.lake.raw.schema, batch_id=schema.LONG)
-        return self.lake.zone("raw", columns, ["batch_id"])
+        return self._by_batch("raw", self.lake.raw.schema)
 
     @property
     def runs(self) -> Zone:
-        return self.lake.zone("upload_runs", UPLOAD_RUNS, ["batch_id"])
+        return self._by_batch("upload_runs", UPLOAD_RUNS)
 
     def handle(self, uploads: DataFrame, batch_id: int) -> None:
         accepted = validation.accepted(uploads, self.policy)
         self.raw.replace_partitions(accepted.withColumn("batch_id", F.lit(batch_id)), arranged=True)
         admitted = self.raw.read().filter(F.col("batch_id") == batch_id)
-        self.runs.replace_partition(self._run_records(uploads, admitted), batch_id=batch_id)
+
+        verdicts = materialize(validation.validate(uploads, self.policy))
+        alerts = validation.alerts(verdicts)
+        self._by_batch("alerts", alerts.schema).replace_partition(alerts, batch_id=batch_id)
+        self.runs.replace_partition(self._run_records(verdicts, admitted), batch_id=batch_id)
         self._publish_if_latest(admitted)
 
     def run_log(self) -> DataFrame:
@@ -91,7 +95,10 @@ class _Ingest:
         is_current = F.col("upload_id") == current.upload_id if current else F.lit(False)
         return self.runs.read().drop("batch_id").withColumn("is_current", is_current)
 
-    def _run_records(self, uploads: DataFrame, admitted: DataFrame) -> DataFrame:
+    def _by_batch(self, name: str, columns: StructType) -> Zone:
+        return self.lake.zone(name, schema.struct(columns, batch_id=schema.LONG), ["batch_id"])
+
+    def _run_records(self, verdicts: DataFrame, admitted: DataFrame) -> DataFrame:
         judged = cleaning.judge(parse_uploads(admitted, keep_extras=True), self.rules)
         is_clean = F.isnull("_reason")
         figures = {
@@ -107,15 +114,9 @@ class _Ingest:
             .agg(*(figure.alias(name) for name, figure in figures.items()))
         )
         was_run = F.col("reason") == ACCEPTED
-        return (
-            validation.validate(uploads, self.policy)
-            .join(per_upload, "upload_id", "left")
-            .select(
-                "upload_id",
-                "reason",
-                *(F.when(was_run, F.coalesce(name, F.lit(0))).alias(name) for name in figures),
-            )
-        )
+        reported = (F.when(was_run, F.coalesce(name, F.lit(0))).alias(name) for name in figures)
+        runs = verdicts.join(per_upload, "upload_id", "left")
+        return runs.select("upload_id", "reason", *reported)
 
     def _publish_if_latest(self, admitted: DataFrame) -> None:
         (newest,) = admitted.agg(F.max(F.struct(F.unix_micros("uploaded_at"), "upload_id"))).first()

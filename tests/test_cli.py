@@ -47,10 +47,11 @@ def test_files_dropped_into_a_bucket_are_ingested(lake, run, tmp_path):
     run("stream", "ingest", "--bucket", landing.parent)
     assert bag(lake.raw.read(), "raw_key") == {"raw/a+b é.csv": 1}
 
-    stored = data_files(lake.root) - data_files(lake.path("upload_runs"))
+    zones = lake.raw, lake.processed, lake.curated, lake.aggregated
+    stored = [data_files(zone.path) for zone in zones]
     (landing / "notes.txt").write_text("not an export")
     run("stream", "ingest", "--bucket", landing.parent)
-    assert data_files(lake.root) - data_files(lake.path("upload_runs")) == stored
+    assert [data_files(zone.path) for zone in zones] == stored
     assert bag(lake.aggregated.read(), "total_revenue") == {18.0: 1}
 
 

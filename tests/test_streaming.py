@@ -104,6 +104,7 @@ def test_the_zones_end_with_the_latest_accepted_upload(spark, lake, tmp_path):
 
     feed_in_batches(make_job, LANDING_FILES, batches, streams_sql.INGEST_ON_ARRIVAL, tmp_path)
     assert bag(lake.raw.read(), "upload_id") == {2: 1, 3: 1, 4: 1}
+    assert bag(spark.read.parquet(lake.path("alerts")), "upload_id") == {1: 1, 5: 1}
     assert bag(lake.processed.read(), "order_id") == {7: 1}
     assert lake.sql("SELECT extras FROM curated_orders").first().extras == ["note=gift"]
     assert bag(lake.aggregated.read(), "total_revenue") == {18.0: 1}
