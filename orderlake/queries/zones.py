@@ -16,9 +16,9 @@ from orderlake.sources.lake import IncrementalLake, Lake
 # What share of each region's yearly revenue came from slow deliveries; it needs both tables.
 EXAMPLE_STATEMENT = """
 WITH slow AS (
-    SELECT region, year, count(*) AS slow_lines, sum(CAST(revenue AS DECIMAL(38, 2))) AS revenue
+    SELECT region, year, count(*) AS slow_lines, sum(try_cast(revenue AS DECIMAL(38, 2))) AS revenue
     FROM curated_orders
-    WHERE year IS NOT NULL AND delivery_category = 'Slow' AND revenue <= 1e15
+    WHERE year IS NOT NULL AND delivery_category = 'Slow'
     GROUP BY region, year
 ), whole AS (
     SELECT region, year, sum(try_cast(total_revenue AS DECIMAL(38, 2))) AS revenue
