@@ -18,7 +18,7 @@ from orderlake.plans import incremental, sql, stages
 from orderlake.plans.rebuild import rebuild, rebuild_from_uploads
 from orderlake.queries import customers, estimates, quality, sales, steps, streams, uploads, zones
 from orderlake.session import build_session
-from orderlake.sources.csv_files import read_bucket, read_csv, stream_bucket
+from orderlake.sources.csv_files import read_bucket, read_csv, read_csv_inferred, stream_bucket
 from orderlake.sources.feed import LANDING_FILES, RAW_ORDERS, UPLOAD_EVENTS
 from orderlake.sources.keyed_zone import Buckets
 from orderlake.sources.lake import IncrementalLake, Lake, open_lake
@@ -53,7 +53,8 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
     if options.bucket:
         summary = rebuild_from_uploads(lake, read_bucket(spark, options.bucket), **run)
     elif options.csv:
-        summary = rebuild(lake, read_csv(spark, options.csv), **run)
+        read = read_csv_inferred if options.infer_types else read_csv
+        summary = rebuild(lake, read(spark, options.csv), **run)
     else:
         summary = rebuild(lake, spark.read.parquet(options.raw), **run)
     preview(summary).show()
@@ -160,6 +161,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--bucket", help="folder of uploads, validated first")
     source.add_argument("--csv", help="CSV files that need no validation")
     source.add_argument("--raw", help="Parquet table of raw rows")
+    command.add_argument("--infer-types", action="store_true", help="keep all --csv columns")
     command.add_argument("--run-id", help="give the same one again to resume a stopped run")
     command.add_argument(
         "--order-buckets",

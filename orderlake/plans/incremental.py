@@ -107,7 +107,7 @@ def refresh_summary(
     """
     append_new_orders(lake, raw, load_id, rules)
     is_new = F.col("load_id").eqNullSafe(load_id)
-    expected = _dated_lines(lake.processed.read_with_extras().withColumn("_added", is_new), terms)
+    expected = _dated_lines(lake.processed.read_as_stored().withColumn("_added", is_new), terms)
     months = _add_to_months(lake.curated, expected, terms)
     _summarize_months(lake, months)
     return months
@@ -124,7 +124,7 @@ def propagate_corrections(
     lake.processed.recover()
     months = _months_to_correct(lake, _valid_lines(lake.processed, raw, rules), load_id, terms)
     merge_corrected_orders(lake, raw, load_id, rules)
-    lines = _dated_lines(lake.processed.read_with_extras(), terms).filter(in_months(months))
+    lines = _dated_lines(lake.processed.read_as_stored(), terms).filter(in_months(months))
     lake.curated.replace_partitions(_curated_for(lake.curated, lines, terms), arranged=True)
     remaining = {month for (month,) in lines.select(month_number()).distinct().collect()}
     for month in set(months) - remaining:
@@ -144,7 +144,7 @@ def backfill_undated(lake: Lake, terms: Terms = FALLBACK_TERMS) -> DataFrame:
     zone = lake.curated
     before = materialize(zone.read().groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("rows_before")))
     was_undated = parse_date("order_date", terms.date_formats[:1]).isNull()
-    processed = lake.processed.read_with_extras().withColumn("_added", was_undated)
+    processed = lake.processed.read_as_stored().withColumn("_added", was_undated)
     expected = _dated_lines(processed, terms)
 
     # Rows reach their months before they leave the null partition, so a stop loses none.
@@ -152,7 +152,7 @@ def backfill_undated(lake: Lake, terms: Terms = FALLBACK_TERMS) -> DataFrame:
     unreadable = _curated_for(zone, expected.filter(F.isnull("year")), terms)
     zone.replace_partition(unreadable, year=None, month=None)
     if lake.aggregated.completed_at():
-        stages.aggregate(lake, zone.read())
+        stages.aggregate(lake, zone.read_as_stored())
     stages.register_tables(lake)
 
     after = (
@@ -171,10 +171,11 @@ def in_months(months: Collection[Month]) -> Column:
 
 
 def _valid_lines(zone: Zone, raw: DataFrame, rules: Sequence[Rule], *lineage: str) -> DataFrame:
-    """The valid rows of a load in the columns of ``zone``, all of which the load must have."""
-    columns = [name for name in zone.stored_schema().names if name not in LINEAGE_COLUMNS]
-    require_columns(raw, [*columns, *lineage])
-    return cleaning.drop_invalid(raw.select(*map(quoted, columns), *lineage), rules)
+    """The valid rows of a load, in the columns and types of ``zone``. It must have them all."""
+    fields = [field for field in zone.stored_schema() if field.name not in LINEAGE_COLUMNS]
+    columns = schema.struct([*fields, *(schema.RAW_ORDERS[name] for name in lineage)])
+    require_columns(raw, columns.names)
+    return cleaning.drop_invalid(raw.to(columns), rules)
 
 
 def _months_to_correct(
@@ -233,5 +234,6 @@ def _empty_month(zone: Zone, month: Month) -> None:
 
 
 def _summarize_months(lake: IncrementalLake, months: Collection[Month]) -> None:
-    lake.aggregated.replace_partitions(summarize(lake.curated.read().filter(in_months(months))))
+    curated = lake.curated.read_as_stored().filter(in_months(months))
+    lake.aggregated.replace_partitions(summarize(curated))
     stages.register_tables(lake)

@@ -39,7 +39,7 @@ def promote_latest(
     are slow to list, and Spark would hide those whose names start with ``_`` or ``.``.
     """
     lake.raw.replace(validation.latest_per_raw_key(validation.accepted(uploads, policy)))
-    return lake.raw.read_with_extras()
+    return lake.raw.read_as_stored()
 
 
 def convert_uploads(lake: Lake, admitted: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def clean_uploads(lake: Lake, admitted: DataFrame, rules: Sequence[Rule] = RULES
         counted = judged.groupBy("upload_id").agg(*cleaning.counters(rules))
         reports = admitted.select("upload_id").join(counted, "upload_id", "left").fillna(0)
         write_reports(reports, lake.path(*_UPLOAD_REPORTS))
-    return lake.processed.read_with_extras()
+    return lake.processed.read_as_stored()
 
 
 def upload_reports(lake: Lake, rules: Sequence[Rule] = RULES) -> DataFrame:

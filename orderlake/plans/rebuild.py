@@ -33,7 +33,7 @@ def rebuild_stages(
         ),
         Stage(
             "enrich",
-            lambda: stages.curate(lake, lake.processed.read_with_extras(), terms),
+            lambda: stages.curate(lake, lake.processed.read_as_stored(), terms),
             lake.curated.completed_at,
         ),
         Stage(
@@ -43,7 +43,7 @@ def rebuild_stages(
         ),
         Stage(
             "summarize",
-            lambda: stages.aggregate(lake, lake.curated.read()),
+            lambda: stages.aggregate(lake, lake.curated.read_as_stored()),
             lake.aggregated.completed_at,
         ),
         Stage(
@@ -68,7 +68,7 @@ def rebuild(
     and keeps its finished stages. Without one, everything is done afresh.
     """
     RunLog(lake, run_id).run(rebuild_stages(lake, lambda: raw, rules, terms))
-    return lake.aggregated.read()
+    return lake.aggregated.read_as_stored()
 
 
 def rebuild_from_uploads(
@@ -86,7 +86,7 @@ def rebuild_from_uploads(
     )
     later = rebuild_stages(lake, lambda: parse_uploads(lake.raw.read()), rules, terms)
     RunLog(lake, run_id).run([admit, *later])
-    return lake.aggregated.read()
+    return lake.aggregated.read_as_stored()
 
 
 def reconcile(lake: Lake) -> DataFrame:

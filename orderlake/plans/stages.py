@@ -75,7 +75,7 @@ def curate(lake: Lake, processed: DataFrame, terms: Terms = DEFAULT_TERMS) -> in
 
 def curated_preview(lake: Lake, rows: int = PREVIEW_ROWS) -> DataFrame:
     """A few stored rows that have a parsed date, in no set order, to check the parsing by eye."""
-    return lake.curated.read().filter(F.isnotnull("year")).limit(rows)
+    return lake.curated.read_as_stored().filter(F.isnotnull("year")).limit(rows)
 
 
 def register_curated(lake: Lake) -> None:

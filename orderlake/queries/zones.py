@@ -35,7 +35,7 @@ _LOAD_ID = RAW_ORDERS.name
 
 def curate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated zone: processed orders with dates, amounts, tax and margin, stored by month."""
-    return _curated_lake(spark, data_dir, "curate").curated.read_with_extras()
+    return _curated_lake(spark, data_dir, "curate").curated.read_as_stored()
 
 
 def register_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def backfill_undated_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _curated_lake(spark: SparkSession, data_dir: str, purpose: str) -> Lake:
     lake = Lake.scratch(spark, purpose)
-    stages.curate(lake, PROCESSED_ORDERS.read_with_extras(spark, data_dir))
+    stages.curate(lake, PROCESSED_ORDERS.read_as_stored(spark, data_dir))
     return lake
 
 

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions import csv_text
 from orderlake.operators import csv_rows
-from orderlake.schema import BINARY, LONG, SALES, STRING, TIMESTAMP, struct
+from orderlake.operators.joins import join_per_key
+from orderlake.schema import BINARY, DATE, LONG, SALES, STRING, TIMESTAMP, struct
 from orderlake.sources.feed import file_stream
 from orderlake.sources.files import Location
 from orderlake.sources.workspace import materialize
@@ -26,8 +27,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = SALES) -> Data
 
     Spark's CSV reader matches the columns of several files by position, and so silently swaps
     values when senders order them differently. Here every file is read by its own header, while
-    large files are still split over tasks. Cells that can't be read are null, and a header
-    that is repeated further down, as in concatenated exports, is skipped.
+    large files are still split over tasks. Every file must have the columns of ``schema``, and
+    others are left out. Cells that can't be read are null, and a header that is repeated further
+    down, as in concatenated exports, is skipped.
     """
     lines = spark.read.text(path).select(
         _decoded(F.col("_metadata.file_path")).alias("source_file"),
@@ -41,8 +43,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = SALES) -> Data
         .agg(F.min_by("line_text", "sequence").alias("header_line"))
     )
     headers = materialize(csv_rows.locate_columns(first_lines, schema.names).drop("header"))
+    if unfit := headers.filter(F.array_contains("positions", -1)).first():
+        absent = (name for name, at in zip(schema.names, unfit.positions, strict=True) if at < 0)
+        raise ValueError(f"{unfit.source_file} lacks required columns: {', '.join(absent)}")
     records = (
-        lines.join(headers, "source_file")
+        join_per_key(lines, headers, ["source_file"])
         .filter("line_text NOT IN ('', header_line)")
         .withColumn("cells", csv_text.cells(F.col("line_text")))
     )
@@ -54,9 +59,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = SALES) -> Data
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """All columns of CSV files that share one header, with types inferred in an extra pass.
 
-    This is for feeds that don't fit the declared types, such as text ids or fractional quantities.
+    This is for feeds with extra columns or other types, such as text ids or fractional quantities.
     """
-    return spark.read.csv(path, header=True, inferSchema=True, escape='"', enforceSchema=False)
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+    inferred = reader.csv(path, inferSchema=True).schema
+    # Dates stay text, as enrichment alone decides which spellings count.
+    as_text = {field.name: STRING for field in inferred if field.dataType in (DATE, TIMESTAMP)}
+    return reader.csv(path, struct(inferred, **as_text))
 
 
 def read_bucket(spark: SparkSession, bucket: str) -> DataFrame:

@@ -28,11 +28,11 @@ class FeedTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The declared columns. One that the files lack is an error, not a column of nulls."""
-        stored = self.read_with_extras(spark, data_dir)
+        stored = self.read_as_stored(spark, data_dir)
         require_columns(stored, self.schema.names)
         return stored.select(*self.schema.names)
 
-    def read_with_extras(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def read_as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All the columns that the files carry."""
         return spark.read.parquet(self.path(data_dir))
 

@@ -27,9 +27,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def first_child(self, prefix: str) -> str | None:
-        """The name of one entry of this folder that starts with ``prefix``, if there is any."""
-        found = self._system.globStatus(self._path.suffix(f"/{prefix}*"))
+    def first_child(self, pattern: str) -> str | None:
+        """The name of one entry of this folder that matches the glob ``pattern``, if any does."""
+        found = self._system.globStatus(self._path.suffix(f"/{pattern}"))
         return found[0].getPath().getName() if found else None
 
     def size(self) -> int:

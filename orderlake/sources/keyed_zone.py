@@ -35,7 +35,7 @@ class Buckets:
     @classmethod
     def stored_in(cls, zone: Zone) -> Buckets | None:
         """The buckets that ``zone`` was written with, or None if it has none."""
-        folder = Location(zone.spark, zone.path).first_child(_BUCKET_PREFIX)
+        folder = Location(zone.spark, zone.path).first_child(f"{_BUCKET_PREFIX}*")
         if folder is None:
             return None
         count, span, _ = map(int, re.findall(r"\d+", folder))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions import quoted
+from orderlake.schema import struct
 from orderlake.sources.files import Location, join
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -48,22 +49,24 @@ class Zone:
         """The declared columns. Their types hold even if the zone is empty or wholly undated."""
         return self._scan(self.schema).select(*map(quoted, self.schema.names))
 
-    def read_with_extras(self) -> DataFrame:
-        """The declared columns, then any others that the stored files carry."""
+    def read_as_stored(self) -> DataFrame:
+        """The declared columns, then any others, all with the types that the files have."""
         schema = self.stored_schema()
         return self._scan(schema).select(*map(quoted, schema.names))
 
     def stored_schema(self) -> StructType:
-        """The declared schema, extended by the other columns of the stored files."""
+        """The declared schema, retyped and extended by the columns of the stored files."""
         self._require_complete()
+        if self._folder_columns and not Location(self.spark, self.path).first_child("*=*"):
+            return self.schema
         try:
             found = self.spark.read.parquet(self.path).schema
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return self.schema
-        known = {*self.schema.names, *self._folder_columns}
-        return StructType([*self.schema, *(field for field in found if field.name not in known)])
+        in_files = (field for field in found if field.name not in self._folder_columns)
+        return struct(self.schema, **{field.name: field.dataType for field in in_files})
 
     def replace(self, rows: DataFrame, *, arranged: bool = False) -> int:
         """Replace the whole zone."""

@@ -50,7 +50,7 @@ def test_the_report_is_replaced_by_one_file_with_one_json_object(lake, raw, job)
 
 def test_cleaning_keeps_boundary_values_and_is_idempotent(lake, raw):
     counters = stages.clean(lake, raw)
-    processed = lake.processed.read_with_extras()
+    processed = lake.processed.read_as_stored()
     assert list(counters.values()) == list(REPORT.values())
     assert processed.schema == schema.SALES
     assert bag(processed, "order_id") == {1: 2, 2: 1, 3: 1, 4: 1}
@@ -72,8 +72,8 @@ def test_extra_columns_are_kept_and_count_like_any_other(spark, lake):
     rows = [line() | {"ship.to": place} for place in ("home", "home", "work", None)]
     columns = schema.struct(schema.SALES, **{"ship.to": schema.STRING})
     stages.clean(lake, frame(spark, rows, columns))
-    stages.curate(lake, lake.processed.read_with_extras())
-    assert bag(lake.curated.read_with_extras(), "`ship.to`") == {"home": 1, "work": 1}
+    stages.curate(lake, lake.processed.read_as_stored())
+    assert bag(lake.curated.read_as_stored(), "`ship.to`") == {"home": 1, "work": 1}
 
 
 def test_an_added_rule_gets_its_own_counter(raw):

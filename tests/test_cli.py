@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from orderlake import cli
+from orderlake.schema import SALES_COLUMNS
 from orderlake.sources.feed import RAW_ORDERS
 from tests.builders import add_file, bag, csv_bytes, data_files, line, moment
 
@@ -34,6 +35,18 @@ def test_a_lake_from_its_first_files_to_a_backfill(spark, lake, run, tmp_path):
     assert bag(spark.read.parquet(lake.path("results", "out"))) == {(3, 19.0): 1, (4, 18.0): 1}
 
 
+def test_inferred_types_and_extra_columns_reach_the_tables(lake, run, tmp_path):
+    rows = [line(name, quantity=0.25, order_date="2022-04-01", channel="web") for name in "AB"]
+    export = tmp_path / "export.csv"
+    export.write_bytes(csv_bytes(*rows, columns=["channel", *SALES_COLUMNS]))
+    run("rebuild", "--csv", export, "--infer-types", "--date-format", "yyyy-MM-dd")
+
+    curated = lake.sql("SELECT order_id, channel, gross_amount FROM curated_orders")
+    assert bag(curated) == {("A", "web", 2.5): 1, ("B", "web", 2.5): 1}
+    summary = lake.sql("SELECT month, total_orders, total_quantity_sold FROM sales_summary")
+    assert bag(summary) == {(4, 2, 0.5): 1}
+
+
 def test_a_stream_takes_the_terms_that_it_is_given(lake, run, tmp_path):
     add_file(tmp_path, RAW_ORDERS, [line(order_date="1.2.2022")])
     run("stream", "curated", "--data", tmp_path, "--tax-rate", 0.1, "--date-format", "d.M.yyyy")

@@ -5,6 +5,7 @@ import gzip
 import io
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake import schema
@@ -113,6 +114,13 @@ def test_files_in_a_folder_are_each_read_by_their_own_header(spark, tmp_path):
         assert bag(read, "source_file")[f"file:{tmp_path}/a b+%.csv"] == 200
 
 
+def test_a_file_without_a_required_column_is_named(spark, tmp_path):
+    (tmp_path / "good.csv").write_bytes(csv_bytes(line()))
+    (tmp_path / "short.csv").write_bytes(csv_bytes(line(), columns=schema.SALES_COLUMNS[:-1]))
+    with pytest.raises(ValueError, match="short.csv lacks required columns: revenue"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_types_can_be_inferred_for_a_feed_with_other_types(spark, tmp_path):
     content = csv_bytes(line("A-1", quantity=0.5, product_category='12"'))
     (tmp_path / "a.csv").write_bytes(content)

@@ -42,7 +42,7 @@ def test_loads_carry_the_extra_columns_of_the_zone(spark, incremental_lake):
     zone.replace(with_notes(line(1, note="a"), line(2, note="a")).drop(*schema.LOAD_COLUMNS))
     incremental.append_new_orders(incremental_lake, with_notes(line(1, note="b")), "first")
     incremental.merge_corrected_orders(incremental_lake, with_notes(line(2, note="c")), "second")
-    assert sorted(bag(zone.read_with_extras(), "note").elements()) == ["a", "b", "c"]
+    assert sorted(bag(zone.read_as_stored(), "note").elements()) == ["a", "b", "c"]
     with pytest.raises(ValueError, match="note"):
         incremental.append_new_orders(incremental_lake, load(spark, line(3)), "third")
 

@@ -48,7 +48,7 @@ def test_replacing_removes_old_partitions_whatever_the_session_prefers(spark, la
 def test_types_hold_without_a_single_date(spark, lake, days):
     stages.curate(lake, dated(spark, *days))
     stages.register_curated(lake)
-    for rows in (lake.curated.read_with_extras(), lake.sql("SELECT * FROM curated_orders")):
+    for rows in (lake.curated.read_as_stored(), lake.sql("SELECT * FROM curated_orders")):
         assert (rows.schema, rows.count()) == (schema.CURATED, len(days))
 
 
@@ -96,7 +96,7 @@ def test_an_unfinished_zone_is_never_read(spark, lake):
     lake.processed.replace(dated(spark, "3/1/2022"))
     Path(lake.processed.path, "_SUCCESS").unlink()
     with pytest.raises(IncompleteZoneError):
-        lake.processed.read_with_extras()
+        lake.processed.read_as_stored()
 
 
 def test_files_left_by_a_killed_job_are_not_committed_by_the_next(spark, lake):
