@@ -9,7 +9,7 @@ import pytest
 from orderlake.cli import QUERIES
 from orderlake.queries import customers, estimates, sales
 from orderlake.sources.feed import LANDING_FILES, PROCESSED_ORDERS, RAW_ORDERS, UPLOAD_EVENTS
-from tests import odd_rows
+from tests import odd_rows, random_rows
 from tests.builders import add_file, table_rows
 from tests.compare import assert_matches_sql, sql_for
 
@@ -19,6 +19,12 @@ ODD_ROWS = {
     LANDING_FILES: odd_rows.UPLOADS,
     UPLOAD_EVENTS: odd_rows.EVENTS,
 }
+RANDOM_ROWS = {
+    PROCESSED_ORDERS: random_rows.PROCESSED,
+    RAW_ORDERS: random_rows.RAW,
+    LANDING_FILES: random_rows.UPLOADS,
+    UPLOAD_EVENTS: random_rows.EVENTS,
+}
 
 WITH_SQL = [name for name in QUERIES if sql_for(name)]
 
@@ -35,7 +41,7 @@ def mixed_feed(tmp_path_factory: pytest.TempPathFactory, data_root: Path) -> str
     folder = tmp_path_factory.mktemp("mixed")
     for table, rows in ODD_ROWS.items():
         add_file(folder, table, table_rows(data_root / "sf0.001", table))
-        add_file(folder, table, rows)
+        add_file(folder, table, rows + RANDOM_ROWS[table])
     return str(folder)
 
 
