@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
-from orderlake.functions import csv_text, quoted
+from orderlake.functions import csv_text
 from orderlake.functions.dates import ISO_FORMAT, strict_date
 from orderlake.functions.labels import fold_label
 from orderlake.operators import csv_rows, validation
@@ -60,22 +63,27 @@ def _narrowest_type(cell: Column) -> Column:
 def malformed_lines(admitted: DataFrame, schema: StructType = SALES) -> DataFrame:
     """The lines with more or fewer cells than their header, or with a number that can't be read."""
     numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
-    unreadable = {field.name: _is_unreadable(field) for field in numbers}
-    names = list(unreadable)
-    sizes = {"cell_count": F.size("cells"), "header_count": F.size("header")}
-    bad_columns = F.array_compact(F.array(*(F.when(F.col(quoted(name)), name) for name in names)))
+    unreadable = {
+        field.name: _is_unreadable(csv_rows.located_cell(index), field.dataType)
+        for index, field in enumerate(numbers)
+    }
+    bad_columns = F.array(*(F.when(is_bad, name) for name, is_bad in unreadable.items()))
     return (
-        csv_rows.named_cells(csv_rows.upload_lines(admitted, names), names)
-        .withColumns(sizes | unreadable)
-        .filter(" OR ".join(["cell_count != header_count", *map(quoted, names)]))
-        .withColumn("bad_columns", bad_columns)
-        .select("upload_id", "line_number", "line_text", *sizes, "bad_columns")
+        csv_rows.upload_lines(admitted, list(unreadable))
+        .filter(reduce(or_, unreadable.values(), F.size("cells") != F.size("header")))
+        .select(
+            "upload_id",
+            "line_number",
+            "line_text",
+            F.size("cells").alias("cell_count"),
+            F.size("header").alias("header_count"),
+            F.array_compact(bad_columns).alias("bad_columns"),
+        )
     )
 
 
-def _is_unreadable(field: StructField) -> Column:
-    cell = F.col(quoted(field.name))
-    return cell.isNotNull() & csv_text.typed(cell, field.dataType).isNull()
+def _is_unreadable(cell: Column, data_type: DataType) -> Column:
+    return (cell != "") & csv_text.typed(cell, data_type).isNull()
 
 
 def header_layouts(uploads: DataFrame, policy: LandingPolicy = DEFAULT_POLICY) -> DataFrame:

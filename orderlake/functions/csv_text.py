@@ -56,12 +56,12 @@ def filled(cell: Column) -> Column:
 
 
 def typed(cell: Column, data_type: DataType) -> Column:
-    """A filled cell as ``data_type``, or null if it doesn't hold such a value."""
+    """The cell as ``data_type``, or null if it is empty or doesn't hold such a value."""
     if isinstance(data_type, IntegralType):
         return _whole_number(cell).try_cast(data_type)
     if isinstance(data_type, FractionalType):
         return F.when(cell.rlike(DECIMAL_NUMBER), cell.try_cast(data_type))
-    return cell.try_cast(data_type)
+    return filled(cell).try_cast(data_type)
 
 
 def _whole_number(cell: Column) -> Column:

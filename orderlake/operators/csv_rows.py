@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderlake.functions import csv_text, quoted
+from orderlake.functions import csv_text
 from orderlake.schema import SALES
 
 LINES_PER_BLOCK = 2_000
@@ -56,21 +56,16 @@ def locate_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def named_cells(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add a text column for each of the located ``names``; null if its cell is empty or absent."""
-    return lines.withColumns(
-        {
-            name: csv_text.filled(F.get("cells", F.get("positions", index)))
-            for index, name in enumerate(names)
-        }
-    )
+def located_cell(index: int) -> Column:
+    """A line's cell for the located name at ``index``; null if the line is too short."""
+    return F.get("cells", F.get("positions", index))
 
 
 def typed_columns(schema: StructType) -> list[Column]:
-    """The named cells converted to the types of ``schema``; null where they can't be."""
+    """The located columns of ``schema`` in their types; null where a cell is empty or unfit."""
     return [
-        csv_text.typed(F.col(quoted(field.name)), field.dataType).alias(field.name)
-        for field in schema
+        csv_text.typed(located_cell(index), field.dataType).alias(field.name)
+        for index, field in enumerate(schema)
     ]
 
 
@@ -82,7 +77,7 @@ def parse_uploads(
     Files differ in their other columns, so ``keep_extras`` keeps those in one array, ``extras``,
     as ``name=value`` in header order. An empty or absent extra cell is a null element.
     """
-    lines = named_cells(upload_lines(uploads, schema.names), schema.names)
+    lines = upload_lines(uploads, schema.names)
     extras = [_extras().alias("extras")] if keep_extras else []
     return lines.select("upload_id", *typed_columns(schema), *extras)
 

@@ -24,9 +24,9 @@ def join_per_key(
     """Join ``per_key``, which has one row per key at most, to ``rows``. Null keys match each other.
 
     ``per_key`` is stored and measured first. If it is small it is broadcast, and ``rows`` isn't
-    shuffled at all. Otherwise the rows of the most common keys are spread over all tasks, each
-    of which gets its own copy of their ``per_key`` rows. The sample that finds those keys decides
-    only where rows go, never the result.
+    shuffled at all. Otherwise the most common keys are salted by input partition, so their rows
+    stay as spread out as they were read, and each salt gets its own copy of their ``per_key``
+    rows. The sample that finds those keys decides only where rows go, never the result.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """

@@ -51,9 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = SALES) -> Data
         .filter("line_text NOT IN ('', header_line)")
         .withColumn("cells", csv_text.cells(F.col("line_text")))
     )
-    return csv_rows.named_cells(records, schema.names).select(
-        *csv_rows.typed_columns(schema), "source_file"
-    )
+    return records.select(*csv_rows.typed_columns(schema), "source_file")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
