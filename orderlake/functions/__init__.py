@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(rows: DataFrame, purpose: str) -> str:
+    """A name for a working column that none of the columns of ``rows`` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{purpose}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def clamp(value: Column | str, low: float, high: float) -> Column:
     """``value`` limited to the range from ``low`` to ``high``."""
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))

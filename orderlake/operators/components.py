@@ -10,10 +10,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import join_per_key
 from orderlake.sources.workspace import materialize
 
-# With Spark's default Arrow batch of 10,000 rows, a task holds half a million links at a time.
+# With Spark's default size of an Arrow batch, a task holds half a million links at a time.
 BATCHES_PER_CHUNK = 50
+BATCH_ROWS = 10_000
 
 
 def connected_components(links: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
@@ -38,7 +40,7 @@ def connected_components(links: DataFrame, batches_per_chunk: int = BATCHES_PER_
     for merged in reversed(merges):
         later = components.toDF("component", "final")
         components = materialize(
-            merged.join(later, "component", "left").select(
+            join_per_key(merged, later, ["component"], "left").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
         )
@@ -70,6 +72,8 @@ def _roots_by_chunk(links: DataFrame, step: int, batches_per_chunk: int) -> Data
     return (
         links.union(links.select("b", "a"))
         .hint("rebalance", "a")
+        # Full chunks merge the most, so few links aren't spread over many tasks.
+        .coalesce(1 + 2 * links.count() // (batches_per_chunk * BATCH_ROWS))
         .sortWithinPartitions("a")
         .withColumns({f"priority_{end}": F.xxhash64(F.lit(step), end) for end in "ab"})
         .mapInPandas(find_roots, links.toDF("node", "root").schema)

@@ -6,15 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
+from orderlake.functions import quoted, spare_name
 from orderlake.session import shuffle_partitions
 from orderlake.sources.workspace import materialize_with_size
 
-# The largest table, in bytes of Parquet, that is sent to every executor.
+# The largest table, in rows and in bytes of Parquet, that is sent to every executor.
+BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 8 * 1024**2
 
-# This many of the most common keys in a sample of the rows are salted.
-HOT_KEYS = 100
+# Keys are salted if they hold more of this sample of the rows than an even task would.
 SAMPLE_FRACTION = 0.01
 
 
@@ -24,34 +26,51 @@ def join_per_key(
     """Join ``per_key``, which has one row per key at most, to ``rows``. Null keys match each other.
 
     ``per_key`` is stored and measured first. If it is small it is broadcast, and ``rows`` isn't
-    shuffled at all. Otherwise the most common keys are salted by input partition, so their rows
-    stay as spread out as they were read, and each salt gets its own copy of their ``per_key``
-    rows. The sample that finds those keys decides only where rows go, never the result.
+    shuffled at all. Otherwise the rows of every key that would overfill a task are salted, and
+    each salt gets its own copy of that key's ``per_key`` row. The sample that finds those keys
+    decides only where rows go, never the result.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    renamed = {name: f"_right_{name}" for name in keys}
+    renamed = {name: spare_name(rows, f"right_{index}") for index, name in enumerate(keys)}
+    salt = spare_name(rows, "salt")
     same_types = {name: F.col(name).cast(rows.schema[name].dataType) for name in keys}
-    right, size = materialize_with_size(per_key.withColumns(same_types).withColumnsRenamed(renamed))
-    if size <= BROADCAST_BYTES:
+    right, n_rows, n_bytes = materialize_with_size(
+        per_key.withColumns(same_types).withColumnsRenamed(renamed)
+    )
+    if n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES:
         right = F.broadcast(right)
     else:
-        hot = _hot_hashes(rows, keys)
         salts = shuffle_partitions(rows.sparkSession)
+        hot = _hot_hashes(rows, keys, salts)
 
         def if_hot(key: Sequence[str], value: Column | int) -> Column:
             return F.when(F.xxhash64(*key).isin(hot), value).otherwise(0)
 
-        # Unlike a random salt, this one is the same when a lost task runs again.
-        rows = rows.withColumn("_salt", if_hot(keys, F.spark_partition_id() % salts))
+        rows = rows.withColumn(salt, if_hot(keys, F.pmod(_row_hash(rows), salts)))
         every_salt = F.sequence(F.lit(0), if_hot(list(renamed.values()), salts - 1))
-        right = right.withColumn("_right_salt", F.explode(every_salt))
-        renamed["_salt"] = "_right_salt"
+        renamed[salt] = spare_name(rows, "right_salt")
+        right = right.withColumn(renamed[salt], F.explode(every_salt))
     matches = [F.col(left).eqNullSafe(F.col(name)) for left, name in renamed.items()]
-    return rows.join(right, matches, how).drop("_salt", *renamed.values())
+    return rows.join(right, matches, how).drop(salt, *renamed.values())
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _row_hash(rows: DataFrame) -> Column:
+    """Unlike a random number, this is the same when a lost task runs again.
+
+    The values spread rows that were read together, and the input partition spreads copies.
+    """
+    hashable = [
+        quoted(field.name)
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
+    return F.hash(F.spark_partition_id(), *hashable)
+
+
+def _hot_hashes(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
+    """Hashes of the keys that hold over one task's share of the rows; fewer than ``tasks`` can."""
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-    most_common = sample.groupBy("hash").count().orderBy(F.desc("count")).take(HOT_KEYS)
-    return [row["hash"] for row in most_common]
+    # The first row is the total.
+    largest = sample.rollup("hash").count().orderBy(F.desc("count"), "hash").take(tasks + 1)
+    return [row["hash"] for row in largest[1:] if row["count"] * tasks > largest[0]["count"]]

@@ -45,10 +45,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(_store(rows))
 
 
-def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The materialized rows and the bytes that they take on disk."""
+def materialize_with_size(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """The materialized rows, their number and the bytes that they take on disk."""
     spark, path = rows.sparkSession, _store(rows)
-    return spark.read.schema(rows.schema).parquet(path), Location(spark, path).size()
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored, stored.count(), Location(spark, path).size()
 
 
 @contextmanager
