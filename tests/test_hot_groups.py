@@ -59,7 +59,6 @@ def no_broadcasts(spark, monkeypatch):
     """Treat every table as too large to broadcast, and find the hot keys among few rows."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 0.5)
-    monkeypatch.setattr(joins, "HOT_KEYS", 2)
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -74,8 +73,9 @@ def test_a_salted_join_equals_a_plain_one(spark, no_broadcasts, how):
     assert bag(salted) == bag(plain)
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, no_broadcasts):
-    rows = frame(spark, skewed_values(300), VALUES).repartition(7, "step")
+@pytest.mark.parametrize("input_partitions", [1, 7])
+def test_a_salted_join_spreads_the_hot_key(spark, no_broadcasts, input_partitions):
+    rows = frame(spark, skewed_values(300), VALUES).repartition(input_partitions, "step")
     joined = joins.join_per_key(rows, rows.groupBy("key").count(), ["key"])
     tasks = Counter(key for key, _ in bag(joined.select("key", F.spark_partition_id())))
     assert tasks["hot"] > 2 and tasks["a"] == 1
