@@ -57,6 +57,8 @@ def add_columns(
             values = compute(*chunk.flatten())
             arrays = [pa.array(values[field.name], field.type) for field in fields]
             results.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        # Workers outlive their tasks, and would each hold on to the most that they ever needed.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results)
 
     # Filters aren't pushed through a generator, so one on the results can't repeat the work.

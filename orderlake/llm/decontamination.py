@@ -68,15 +68,15 @@ def find_contamination(
     Null and empty texts have no words, on either side. Items may repeat or share an ``item_id``,
     and an item without one hits but isn't named.
     """
-    blocks = _blocks(benchmark, search)
-    first, second = next(blocks), next(blocks, None)
-    if second is None:
-        hits = _add_hits(docs, first, search)
-    else:
-        hits = _add_hits_by_block(docs, first, chain([second], blocks), search)
-    schema = f"n_hit long, spans {_RANGES}, clean_text string"
-    return add_columns(hits, schema, _cut, "text", F.col("spans")).withColumn(
-        "item_ids", F.sort_array(F.array_distinct(F.array_compact("item_ids")))
+    blocks, other = _blocks(benchmark, search), spare_name(docs, "other_hits")
+    compute = partial(_hits_and_cuts, next(blocks))
+    rows = _with_stored_hits(docs, other, blocks, search)
+    schema, spans = f"{_HITS}, n_hit long, clean_text string", F.col(f"{other}.spans")
+    item_ids = F.coalesce(F.concat("item_ids", f"{other}.item_ids"), "item_ids")
+    return (
+        add_columns(rows, schema, compute, "text", spans, chunk_bytes=search.shard_bytes)
+        .withColumn("item_ids", F.sort_array(F.array_distinct(F.array_compact(item_ids))))
+        .drop(other)
     )
 
 
@@ -135,28 +135,28 @@ def _blocks(benchmark: DataFrame, search: Search) -> Iterator[_Windows]:
     yield _Windows.of(items, search.window_words)
 
 
-def _add_hits(docs: DataFrame, windows: _Windows, search: Search) -> DataFrame:
-    return add_columns(docs, _HITS, partial(_hits, windows), "text", chunk_bytes=search.shard_bytes)
-
-
-def _add_hits_by_block(
-    docs: DataFrame, first: _Windows, others: Iterator[_Windows], search: Search
+def _with_stored_hits(
+    docs: DataFrame, name: str, blocks: Iterator[_Windows], search: Search
 ) -> DataFrame:
-    """One pass per block. Those of ``others`` store just their hits, by a digest of the text."""
-    digest, earlier = spare_name(docs, "digest"), spare_name(docs, "earlier")
+    """Add a column with the ``item_ids`` and ``spans`` that any of ``blocks`` finds, or null.
+
+    Each block takes a pass of its own, which stores just its hits, by a digest of the text.
+    """
+    digest, lists = spare_name(docs, "digest"), ["item_ids", "spans"]
     keyed = docs.withColumn(digest, text_digest("text"))
 
     def stored_hits(windows: _Windows) -> DataFrame:
-        hits = _add_hits(keyed.select(digest, "text"), windows, search).filter(F.size("spans") > 0)
-        return materialize(hits.select(digest, "item_ids", "spans").distinct())
+        compute = partial(_hits, windows)
+        hits = add_columns(keyed, _HITS, compute, "text", chunk_bytes=search.shard_bytes)
+        return materialize(hits.filter(F.size("spans") > 0).select(digest, *lists).distinct())
 
-    lists = ["item_ids", "spans"]
-    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in lists))
-    stored = reduce(DataFrame.union, map(stored_hits, others))
-    by_text = stored.groupBy(digest).agg(gathered.alias(earlier))
-    merged = {name: F.coalesce(F.concat(name, f"{earlier}.{name}"), name) for name in lists}
-    hits = join_per_key(_add_hits(keyed, first, search), by_text, [digest], "left")
-    return hits.withColumns(merged).drop(digest, earlier)
+    stored = list(map(stored_hits, blocks))
+    if not stored:
+        nothing = F.lit(None).cast(f"struct<item_ids: array<string>, spans: {_RANGES}>")
+        return docs.withColumn(name, nothing)
+    gathered = F.struct(*(F.flatten(F.collect_list(column)).alias(column) for column in lists))
+    by_text = reduce(DataFrame.union, stored).groupBy(digest).agg(gathered.alias(name))
+    return join_per_key(keyed, by_text, [digest], "left").drop(digest)
 
 
 def _hits(windows: _Windows, texts: pa.StringArray) -> dict[str, object]:
@@ -190,17 +190,21 @@ def _merged_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.List
     return lists_by_row(text, spans.to_struct_array(), len(words.counts))
 
 
-def _cut(texts: pa.StringArray, word_spans: pa.ListArray) -> dict[str, object]:
-    """Turn spans of words, which may overlap if several blocks found them, into cuts."""
+def _hits_and_cuts(
+    windows: _Windows, texts: pa.StringArray, other_spans: pa.ListArray
+) -> dict[str, object]:
+    """Search one shard, merge in the spans that other blocks found, and turn all into cuts."""
+    hits = _hits(windows, texts)
+    found = hits["spans"], other_spans.fill_null([])
     n_hit, spans, clean = np.zeros(len(texts), np.int64), [[]] * len(texts), [None] * len(texts)
-    for row in np.flatnonzero(word_spans.value_lengths()):
+    for row in np.flatnonzero(np.add(*(lists.value_lengths() for lists in found))):
         text = texts[row].as_py()
         places = np.array([word.span() for word in WORD.finditer(text)])
         hit = np.zeros(len(places), np.int8)
-        for span in word_spans[row].as_py():
+        for span in chain.from_iterable(lists[row].as_py() for lists in found):
             hit[span["start"] : span["end"]] = 1
         first, end = np.flatnonzero(np.diff(hit, prepend=0, append=0)).reshape(-1, 2).T
         starts, ends = places[first, 0].tolist(), places[end - 1, 1].tolist()
         n_hit[row], spans[row] = hit.sum(), list(zip(starts, ends))
         clean[row] = CUT_MARK.join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
-    return {"n_hit": n_hit, "spans": spans, "clean_text": clean}
+    return hits | {"n_hit": n_hit, "spans": spans, "clean_text": clean}

@@ -27,9 +27,6 @@ from orderlake.sources.workspace import materialize
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-# Each distinct word of a chunk is tokenized once, so larger chunks save work.
-CHUNK_BYTES = 8 * 1024**2
-
 # The entropy of a text grows with its length until it amounts to about this many token types.
 SATURATION_TYPES = 256
 
@@ -103,8 +100,7 @@ def measure(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     text of that length has. A null or blank text has zeros throughout; one without letters has
     no script.
     """
-    compute = partial(_measure, vocabularies)
-    return add_columns(docs, SCHEMA, compute, "text", chunk_bytes=CHUNK_BYTES)
+    return add_columns(docs, SCHEMA, partial(_measure, vocabularies), "text")
 
 
 def fit_bands(measured: DataFrame) -> DataFrame:
