@@ -21,9 +21,9 @@ _DECIMAL = "decimal(37,19)"
 # Cents of amounts below this fit a 64-bit sum for nine trillion rows in one group.
 _SMALL_AMOUNT = 1e4
 
-# Up to the first of these a double holds every cent; at the second it is far too coarse for them.
+# Up to the first of these a double holds every cent; the second is nearly all that a decimal can.
 _LARGEST_PLAIN_TOTAL = 1e13
-_LARGEST_EXACT_TOTAL = 1e17
+_LARGEST_EXACT_TOTAL = 9.99e17
 
 
 def to_cents(amount: Column) -> Column:

@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import clamp
 from orderlake.functions.labels import fold_label
+from orderlake.operators.combine import stacked
 from orderlake.operators.joins import join_per_key
 from orderlake.sources.workspace import materialize
 
-# A category or region with fewer lines is judged by the norms of all lines.
-_MIN_PEERS = 30
+# The norms of a category or region with this many lines are half its own, and half those of all.
+_CREDIBLE_PEERS = 15
+
+# Norms come from counts of the signals' values, rounded to this many decimals.
+_DECIMALS = 2
 
 # The least standard deviation assumed, so a value that hardly ever varies doesn't swamp the rest.
 _MIN_SPREAD = 0.05
@@ -67,32 +71,42 @@ def _scaled(value: Column) -> Column:
 
 def _norms(processed: DataFrame, peers: str, signals: Mapping[str, Column]) -> DataFrame:
     """Each signal's 10th, 50th and 90th percentile per peer group, and overall under a null one."""
-    deciles = F.struct(
-        *(
-            F.percentile_approx(value, [0.1, 0.5, 0.9], 1_000).alias(name)
-            for name, value in signals.items()
-        )
+    rounded = (F.round(value, _DECIMALS).alias(name) for name, value in signals.items())
+    counts = materialize(
+        processed.select(fold_label(peers).alias("_peers"), *rounded)
+        .unpivot("_peers", list(signals), "signal", "value")
+        .groupBy("_peers", "signal", "value")
+        .count()
     )
+    overall = counts.groupBy("signal", "value").agg(F.sum("count").alias("count"))
+
+    def deciles(name: str) -> Column:
+        values = F.when(F.col("signal") == name, F.col("value"))
+        return F.percentile(values, [0.1, 0.5, 0.9], F.col("count")).alias(name)
+
+    lines = (F.sum("count") / len(signals)).alias("lines")
     return materialize(
-        processed.rollup(fold_label(peers).alias("_peers"))
-        .agg(F.count("*").alias("lines"), deciles.alias("_norms"))
-        .filter((F.col("lines") >= _MIN_PEERS) | F.isnull("_peers"))
-        .drop("lines")
+        stacked(counts.dropna(subset="_peers"), overall)
+        .groupBy("_peers")
+        .agg(F.struct(lines, *map(deciles, signals)).alias("_norms"))
     )
 
 
 def _with_deviations(
     lines: DataFrame, norms: DataFrame, peers: str, signals: Mapping[str, Column]
 ) -> DataFrame:
-    overall = norms.filter(F.isnull("_peers")).select("_norms").scalar()
+    own, found = F.col("_norms"), norms.filter(F.isnull("_peers")).select("_norms.*").first()
+    credibility = own["lines"] / (own["lines"] + _CREDIBLE_PEERS)
 
     def deviation(name: str, value: Column) -> Column:
-        low, middle, high = (F.col("_norms")[name][index] for index in range(3))
+        low, middle, high = (
+            overall + F.coalesce(credibility * (own[name][index] - overall), F.lit(0.0))
+            for index, overall in enumerate(found[name] if found else [0.0] * 3)
+        )
         return (value - middle) / F.greatest((high - low) / _DECILE_RANGE, F.lit(_MIN_SPREAD))
 
     return (
         join_per_key(lines.withColumn("_peers", fold_label(peers)), norms, ["_peers"], "left")
-        .withColumn("_norms", F.coalesce("_norms", overall))
         .withColumns({f"_{name}": deviation(name, value) for name, value in signals.items()})
         .drop("_peers", "_norms")
     )

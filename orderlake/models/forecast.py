@@ -1,20 +1,24 @@
 """Monthly revenue per region, forecast from the seasons and growth of the whole business.
 
 A few mispriced lines can double a region's revenue in a month, whereas the number of lines sold
-everywhere is steady. So the forecast is that number, projected from last year, times what the
+everywhere is steady. So the forecast is that number, projected from earlier years, times what the
 region typically earns per line sold anywhere. A region with plenty of lines in the same month
 last year is moved towards its own figure for that month, which keeps its own seasons.
+
+All history counts, older months less and less, and outlying months are damped rather than dropped.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import date
-from statistics import median
+from statistics import fmean, median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions import lookup
 from orderlake.functions.dates import month_number, year_and_month
 from orderlake.functions.money import money_sum, to_cents
 from orderlake.sources.workspace import materialize
@@ -27,9 +31,15 @@ _CREDIBLE_LINES = 2_000
 # Growth beyond this factor a year, up or down, is taken for a start-up or a gap in the feed.
 _MAX_GROWTH = 2.0
 
-# A revenue beyond this is an error and is not learned from.
+# A greater revenue is learned from as if it were this one, which keeps forecasts finite.
 _MAX_REVENUE = 1e15
 
+# What a month weighs beside the same month a year later.
+_YEARLY_DECAY = 0.2
+
+# How far a month can pull a mean, as a share of the recent median.
+_MAX_PULL = 0.25
+
 
 def forecast_revenue(curated: DataFrame, first_month: date, months: int = 3) -> DataFrame:
     """Forecast and actual revenue of each known region, for ``months`` from ``first_month``."""
@@ -37,16 +47,16 @@ def forecast_revenue(curated: DataFrame, first_month: date, months: int = 3) ->
         raise ValueError("A forecast starts on the first of a month and covers 1 to 12 months")
     start = first_month.year * _YEAR + first_month.month - 1
     offset, revenue = F.col("offset"), F.col("revenue")
+    learned = F.least(revenue, F.lit(_MAX_REVENUE))
     monthly = materialize(
         curated.withColumn("offset", month_number() - start)
         .groupBy("region", "offset")
         .agg(
             F.count("*").alias("lines"),
-            money_sum(F.when((offset >= 0) | (revenue <= _MAX_REVENUE), revenue)).alias("revenue"),
+            money_sum(F.when(offset >= 0, revenue).otherwise(learned)).alias("revenue"),
         )
     )
-    two_years = monthly.filter(offset.between(-2 * _YEAR, -1))
-    volume = dict(two_years.groupBy("offset").sum("lines").collect())
+    volume = dict(sorted(monthly.filter(offset < 0).groupBy("offset").sum("lines").collect()))
 
     def figures(ahead: int) -> Column:
         year, month = year_and_month(start + ahead)
@@ -71,15 +81,51 @@ def _forecast(volume: Mapping[int, int], ahead: int) -> Column:
     recent = {offset: lines for offset, lines in volume.items() if offset >= -_YEAR}
     if not recent:
         return F.lit(0.0)
-    ratios = [recent[month] / volume[month - _YEAR] for month in recent if month - _YEAR in volume]
-    growth = min(max(median(ratios or [1.0]), 1 / _MAX_GROWTH), _MAX_GROWTH)
-
+    growth = _growth(volume)
+    same_months = {
+        month: lines * growth ** ((ahead - month) // _YEAR)
+        for month, lines in volume.items()
+        if (ahead - month) % _YEAR == 0 and _weight(month) > 0
+    }
     last_year = ahead - _YEAR
-    lines_ahead = recent[last_year] * growth if last_year in recent else median(recent.values())
-    per_line = _median([_in_month("revenue", offset) / lines for offset, lines in recent.items()])
+    lines_ahead = _decaying_mean({last_year: median(recent.values())} | same_months)
+    shared = _revenue_per_line(volume, recent) * lines_ahead
+
     own_lines = _in_month("lines", last_year)
     weight = own_lines / (own_lines + _CREDIBLE_LINES)
-    return weight * _in_month("revenue", last_year) * growth + (1 - weight) * per_line * lines_ahead
+    return weight * _in_month("revenue", last_year) * growth + (1 - weight) * shared
+
+
+def _growth(volume: Mapping[int, int]) -> float:
+    """The yearly factor by which the lines sold everywhere grow."""
+    comparable = (month for month in volume if month - _YEAR in volume)
+    ratios = {month: volume[month] / volume[month - _YEAR] for month in comparable}
+    typical = median([ratio for month, ratio in ratios.items() if month >= -_YEAR] or [1.0])
+    pulls = {month: math.tanh((ratio / typical - 1) / _MAX_PULL) for month, ratio in ratios.items()}
+    growth = typical * (1 + _MAX_PULL * _decaying_mean({-1: 0.0} | pulls))
+    return min(max(growth, 1 / _MAX_GROWTH), _MAX_GROWTH)
+
+
+def _revenue_per_line(volume: Mapping[int, int], recent: Mapping[int, int]) -> Column:
+    """Aggregate: what a region earns per line sold anywhere, over the months in which it sold."""
+    typical = _median([_in_month("revenue", offset) / lines for offset, lines in recent.items()])
+    weights = {month: _weight(month) * lines for month, lines in volume.items()}
+    months = F.collect_list(F.when(F.col("offset") < 0, F.struct("offset", "revenue")))
+
+    def add_pull(total: Column, month: Column) -> Column:
+        ratio = F.try_divide(month["revenue"] / lookup(volume, month["offset"]), typical)
+        return total + lookup(weights, month["offset"]) * F.tanh((ratio - 1) / _MAX_PULL)
+
+    pull = F.aggregate(F.sort_array(months), F.lit(0.0), add_pull) / sum(weights.values())
+    return typical * (1 + _MAX_PULL * F.coalesce(pull, F.lit(0.0)))
+
+
+def _weight(month: int) -> float:
+    return _YEARLY_DECAY ** (-month / _YEAR)
+
+
+def _decaying_mean(by_month: Mapping[int, float]) -> float:
+    return fmean(by_month.values(), list(map(_weight, by_month)))
 
 
 def _in_month(column: str, offset: int) -> Column:

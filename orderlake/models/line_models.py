@@ -6,6 +6,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
@@ -13,15 +15,16 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import clamp, lookup
+from orderlake.functions import clamp
 from orderlake.functions.dates import parse_date
 from orderlake.functions.labels import fold_label
 from orderlake.operators.enrichment import DEFAULT_TERMS, Terms
+from orderlake.operators.joins import join_per_key
 from orderlake.schema import LABEL_COLUMNS
 from orderlake.sources.workspace import materialize, materialize_scope
 
-# The most common labels get a coefficient each; rarer and unseen ones get the average effect.
-_COEFFICIENTS = 256
+# Labels are hashed to this many cells, which bounds the model. Every cell in use gets an effect.
+_CELLS = 2**22
 
 _DIGITS = 6
 
@@ -51,8 +54,8 @@ def predict_ratings(processed: DataFrame, cutoff: date, terms: Terms = DEFAULT_T
         estimator=lambda rows: LinearRegression(regParam=10 / rows, standardization=False),
         response=lambda score: clamp(score, 0.0, 5.0),
     )
-    rating = model.learn(processed.filter(day < cutoff), default=2.5)
-    return processed.filter(day >= cutoff).withColumn("predicted_rating", rating)
+    earlier, later = processed.filter(day < cutoff), processed.filter(day >= cutoff)
+    return model.predict(earlier, later, "predicted_rating", default=2.5)
 
 
 def predict_slow_deliveries(
@@ -75,9 +78,8 @@ def predict_slow_deliveries(
         ),
         response=lambda score: 1 / (1 + F.exp(-score)),
     )
-    risk = model.learn(processed.filter(day < cutoff), default=0.5)
-    later = processed.filter(day >= cutoff)
-    return later.withColumns({"is_slow": is_slow, "slow_probability": risk})
+    later = processed.filter(day >= cutoff).withColumn("is_slow", is_slow)
+    return model.predict(processed.filter(day < cutoff), later, "slow_probability", default=0.5)
 
 
 @dataclass(frozen=True)
@@ -90,44 +92,45 @@ class _LineModel:
     estimator: Callable[[int], LinearRegression | LogisticRegression]
     response: Callable[[Column], Column]
 
-    def learn(self, lines: DataFrame, default: float) -> Column:
-        """Fit the model to ``lines`` and return its prediction as a plain column expression.
+    def predict(self, earlier: DataFrame, later: DataFrame, name: str, default: float) -> DataFrame:
+        """Fit the model to the ``earlier`` lines, and add its prediction to the ``later`` ones.
 
-        Every feature takes few values, so the lines are first counted by their combination. That
-        is the only pass over them; the estimator iterates over the weighted combinations.
+        The lines are first counted by their combination of features. That is the only pass over
+        them; the estimator iterates over the weighted combinations.
         """
-        tokens = (F.concat(F.lit(f"{name}="), f"label_{name}") for name in self.labels)
-        combinations = lines.groupBy(
+        hashes = (F.xxhash64(F.lit(key), value) for key, value in self.labels.items())
+        cells = [F.pmod(value, _CELLS) for value in hashes]
+        combinations = earlier.groupBy(
             self.target.cast("double").alias("label"),
-            *(value.alias(f"label_{name}") for name, value in self.labels.items()),
-            *(value.alias(name) for name, value in self.numbers.items()),
+            F.array(*cells).cast("array<string>").alias("cells"),
+            *(value.alias(key) for key, value in self.numbers.items()),
         ).count()
-        with materialize_scope(lines.sparkSession):
-            examples = materialize(combinations.withColumn("tokens", F.array(*tokens)))
+        with materialize_scope(earlier.sparkSession):
+            examples = materialize(combinations)
             rows, least, most = examples.agg(F.sum("count"), F.min("label"), F.max("label")).first()
             if least == most:
-                return F.lit(least if rows else default)
+                return later.withColumn(name, F.lit(least if rows else default))
             steps = [
-                CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=_COEFFICIENTS),
-                VectorAssembler(inputCols=["indicators", *self.numbers], outputCol="features"),
+                CountVectorizer(inputCol="cells", outputCol="indicators", vocabSize=_CELLS),
+                VectorAssembler(inputCols=[*self.numbers, "indicators"], outputCol="features"),
                 self.estimator(rows).setWeightCol("count"),
             ]
             encoder, _, fitted = Pipeline(stages=steps).fit(examples).stages
+
         # Later digits depend on the order in which tasks finish, and would differ between runs.
-        coefficients = fitted.coefficients.toArray().round(_DIGITS).tolist()
-        effects = dict(zip([*encoder.vocabulary, *self.numbers], coefficients, strict=True))
-        return self.response(round(fitted.intercept, _DIGITS) + self._sum_of(effects))
-
-    def _sum_of(self, effects: Mapping[str, float]) -> Column:
-        terms = [value * effects[name] for name, value in self.numbers.items()]
-        for name, value in self.labels.items():
-            by_label = {
-                token.removeprefix(f"{name}="): effect
-                for token, effect in effects.items()
-                if token.startswith(f"{name}=")
-            }
-            terms.append(F.coalesce(lookup(by_label, value), F.lit(0.0)))
-        return sum(terms)
+        coefficients = fitted.coefficients.toArray().round(_DIGITS)
+        slopes, effects = np.split(coefficients, [len(self.numbers)])
+        by_cell = pa.table({"_cell": list(map(int, encoder.vocabulary)), "_effect": effects})
+        by_cell = later.sparkSession.createDataFrame(by_cell)
+        terms = (value * slope for value, slope in zip(self.numbers.values(), slopes.tolist()))
+        scored = later.withColumn(name, round(fitted.intercept, _DIGITS) + sum(terms))
+        for cell in cells:
+            scored = (
+                join_per_key(scored.withColumn("_cell", cell), by_cell, ["_cell"], "left")
+                .withColumn(name, F.col(name) + F.coalesce("_effect", F.lit(0.0)))
+                .drop("_cell", "_effect")
+            )
+        return scored.withColumn(name, self.response(F.col(name)))
 
 
 def _log_price(step: float) -> Column:

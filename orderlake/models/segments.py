@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,8 @@ FEATURES = ("log_orders", "log_revenue", "mean_discount")
 # Just above the logarithm of the largest double: an infinite revenue is clustered as that.
 _LARGEST_FEATURE = 710.0
 
-_ATTEMPTS = 5
+# The centres have settled once none moves further than this, in standard deviations.
+_TOLERANCE = 0.005
 
 
 def customer_features(orders: DataFrame) -> DataFrame:
@@ -34,24 +37,58 @@ def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 1) -> Da
     customers = materialize(customer_features(orders))
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(1))
-    points = customers.withColumn("features", _standardized(customers))
+    points = customers.withColumn("point", _standardized(customers))
+    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=_TOLERANCE)
+    fitted = kmeans.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+    found = [centre.tolist() for centre in fitted.clusterCenters()]
+    centres, spend = _settled(points, found, segments)
+    ranking = sorted(range(len(centres)), key=spend.__getitem__)
+    segment = F.array_position(F.lit(ranking), _nearest(centres)["cluster"]).cast("int")
+    return points.select(*customers.columns, segment.alias("segment"))
+
 
-    # Seeding is random and can leave a cluster empty; each further attempt seeds more thoroughly.
-    for attempt in range(_ATTEMPTS):
-        kmeans = KMeans(
-            k=segments, seed=seed + attempt, initSteps=2 + 3 * attempt, maxIter=100, tol=0.005
+def _settled(
+    points: DataFrame, centres: list[list[float]], wanted: int
+) -> tuple[list[list[float]], list[float]]:
+    """Centres that all have members, as many as the points allow, and their mean spend.
+
+    Seeding is random and can leave a cluster empty. It then starts again from the point that lies
+    farthest from its centre, among clusters that have different points, and the centres resettle.
+    """
+    while True:
+        nearest = _nearest(centres)
+        clusters = sorted(
+            points.groupBy(nearest["cluster"].alias("cluster"))
+            .agg(
+                F.array(*(F.avg(F.col("point")[n]) for n in range(len(FEATURES)))).alias("mean"),
+                F.avg("log_revenue").alias("spend"),
+                F.max(F.struct(nearest["distance"], "point")).alias("farthest"),
+                (F.min("point") != F.max("point")).alias("divisible"),
+            )
+            .collect()
         )
-        clustered = kmeans.fit(points).transform(points)
-        spend = clustered.groupBy("prediction").agg(F.avg("log_revenue")).collect()
-        if len(spend) == segments or len(spend) == customers.select(*FEATURES).distinct().count():
-            break
-    ranking = [cluster for _, cluster in sorted((mean, cluster) for cluster, mean in spend)]
-    segment = F.array_position(F.lit(ranking), F.col("prediction")).cast("int")
-    return clustered.select(*customers.columns, segment.alias("segment"))
+        moved = max(math.dist(found.mean, centres[found.cluster]) for found in clusters)
+        seeds = [found.farthest for found in clusters if found.divisible and len(clusters) < wanted]
+        if not seeds and len(clusters) == len(centres) and moved <= _TOLERANCE:
+            return centres, [found.spend for found in clusters]
+        centres = [found.mean for found in clusters] + ([max(seeds).point] if seeds else [])
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` from ``point`` to its nearest centre, and that ``cluster``."""
+
+    def distance(centre: list[float]) -> Column:
+        return sum(F.pow(F.col("point")[n] - value, 2) for n, value in enumerate(centre))
+
+    options = (
+        F.struct(distance(centre).alias("distance"), F.lit(number).alias("cluster"))
+        for number, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*options))
 
 
 def _standardized(customers: DataFrame) -> Column:
-    """The features as a vector, each scaled to mean 0 and variance 1; a constant one becomes 0."""
+    """The features as an array, each scaled to mean 0 and variance 1; a constant one becomes 0."""
     values = [F.least(name, F.lit(_LARGEST_FEATURE)) for name in FEATURES]
     moments = customers.agg(
         *(F.struct(F.min(x) < F.max(x), F.avg(x), F.stddev_pop(x)) for x in values)
@@ -60,4 +97,5 @@ def _standardized(customers: DataFrame) -> Column:
         (value - mean) / deviation if varies and deviation else F.lit(0.0)
         for value, (varies, mean, deviation) in zip(values, moments, strict=True)
     )
-    return array_to_vector(F.array(*scaled))
+    # Points that differ only by rounding error could never be given different centres.
+    return F.array(*(F.round(value, 9) for value in scaled))

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import Total, as_decimal, money_sum
+from orderlake.functions.money import Total, money_sum
 from orderlake.operators.quantiles import exact_percentiles
 from orderlake.operators.running import with_running
 from orderlake.operators.summary import measures
@@ -21,6 +21,9 @@ from orderlake.sources.workspace import materialize
 TIERS = {"A": 80, "B": 95}
 LAST_TIER = "C"
 
+# In shares of the whole, a greater or infinite revenue counts as this one.
+_LARGEST_REVENUE = 1e25
+
 
 def top_by_region(curated: DataFrame, customers: int = 10) -> DataFrame:
     """The customers with the most revenue in each region; ties go to the least id.
@@ -130,7 +133,7 @@ def order_timeline(curated: DataFrame) -> DataFrame:
 def revenue_concentration(curated: DataFrame) -> DataFrame:
     """All customers from the most revenue down, with their cumulative share and their tier."""
     customers = materialize(curated.groupBy("customer_id").agg(*measures("total_revenue")))
-    own = F.coalesce(as_decimal("total_revenue"), F.lit(0))
+    own = F.least("total_revenue", F.lit(_LARGEST_REVENUE)).cast("decimal(28,2)")
     ranked = with_running(
         customers,
         [],

@@ -56,13 +56,16 @@ def revenue_quantiles(
     curated: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99), rank_error: float = 0.0005
 ) -> DataFrame:
     """Per category, a line revenue whose rank is within ``rank_error`` of each percentile."""
-    fractions = [percent / 100 for percent in percents]
+    fractions = F.lit([percent / 100 for percent in percents])
+    # A KLL sketch of size k is off by about 3 / k in rank, 99 times in 100; this leaves a margin.
+    size = math.ceil(8 / rank_error)
     return (
-        curated.groupBy("product_category")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.percentile_approx("revenue", fractions, math.ceil(1 / rank_error)).alias("found"),
-        )
+        curated.withColumn("_lot", F.spark_partition_id() % _MERGE_LOTS)
+        .groupBy("product_category", "_lot")
+        .agg(F.count("*").alias("rows"), F.kll_sketch_agg_double("revenue", size).alias("sketch"))
+        .groupBy("product_category")
+        .agg(F.sum("rows").alias("row_count"), F.kll_merge_agg_double("sketch", size).alias("all"))
+        .withColumn("found", F.kll_sketch_get_quantile_double("all", fractions))
         .select("*", F.posexplode("found").alias("index", "approx_revenue"))
         .withColumn("percentile", F.get(F.lit(list(percents)), F.col("index")))
         .select("product_category", "percentile", "row_count", "approx_revenue")

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeansModel
 
 from orderlake.models import anomalies, forecast, line_models, recommendations, segments
 from orderlake.operators.enrichment import enrich
@@ -183,3 +184,36 @@ def test_planted_errors_score_far_above_ordinary_lines(spark, processed):
     errors = errors.drop("ordinary")
     assert (errors.unusual_score > max(5, scored.unusual_score.quantile(0.95))).all()
     assert list(errors.main_signal) == list(errors.index)
+
+
+def test_every_label_of_a_large_catalogue_gets_its_effect(spark):
+    kinds = [line(product_category=str(n), customer_rating=1.0 + n % 2 * 4) for n in range(400)]
+    later = [row | {"order_date": "8/1/2022"} for row in kinds]
+    scored = line_models.predict_ratings(frame(spark, kinds * 30 + later), TRAINING_CUTOFF)
+    assert all(abs(row.predicted_rating - row.customer_rating) < 1 for row in scored.collect())
+
+
+def test_a_row_from_three_years_back_moves_a_forecast_a_little(spark):
+    days = [f"{month}/1/{year}" for month in range(1, 13) for year in range(2019, 2023)]
+    steady = [line(order_date=day, revenue=1e5) for day in days] * 10
+    forecasts = [
+        forecast.forecast_revenue(enrich(frame(spark, rows)), FORECAST_START, 1).first()[-1]
+        for rows in (steady, [*steady, line(order_date="6/1/2019", revenue=1e9)])
+    ]
+    assert forecasts[0] == 1e6 and 0 < abs(forecasts[1] - 1e6) < 1e3
+
+
+def test_scores_change_smoothly_with_the_number_of_peers(spark):
+    rows = [line(unit_price=10.0 + n % 20) for n in range(2000)]
+    for size in (28, 29, 30, 31):
+        rows += [line(product_category=str(size), unit_price=500.0, revenue=900.0)] * size
+    scored = anomalies.unusual_order_scores(frame(spark, rows)).filter("unit_price = 500")
+    by_size = sorted(bag(scored, "product_category", "unusual_score"))
+    scores = [score for _, score in by_size]
+    assert scores[0] > 5 and scores[1:] == pytest.approx(scores[:-1], rel=0.03)
+
+
+def test_empty_clusters_start_again_from_the_farthest_points(spark, monkeypatch):
+    monkeypatch.setattr(KMeansModel, "clusterCenters", lambda _: np.zeros((5, 3)))
+    rows = [line(customer_id=n, revenue=float(n**3)) for n in range(40)]
+    assert set(bag(segments.segment_customers(frame(spark, rows)), "segment")) == {1, 2, 3, 4, 5}
