@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import parse_date
+from orderlake.functions import lookup
+from orderlake.functions.dates import EXPECTED_FORMAT, parse_date
 from orderlake.functions.money import to_cents
 from orderlake.operators.combine import side_by_side
 from orderlake.operators.enrichment import with_amounts
 from orderlake.operators.joins import join_per_key
 from orderlake.operators.quantiles import exact_percentiles
 from orderlake.operators.summary import measures
+from orderlake.sources.workspace import materialize
 
 
 def revenue_mismatches(processed: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -61,3 +65,26 @@ def price_outliers(processed: DataFrame, factor: float = 20.0) -> DataFrame:
         .withColumn("direction", direction)
         .dropna(subset="direction")
     )
+
+
+def date_parse_examples(
+    processed: DataFrame, formats: Sequence[str] = (EXPECTED_FORMAT,), examples: int = 10
+) -> DataFrame:
+    """The commonest date texts that parse and that fail, and the rows that each outcome has."""
+    day = parse_date("date_text", formats)
+    texts = materialize(
+        processed.groupBy(F.col("order_date").alias("date_text"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("parsed_date", day)
+        .withColumn("outcome", F.when(F.isnull("parsed_date"), "failed").otherwise("parsed"))
+    )
+    totals = dict(texts.groupBy("outcome").sum("row_count").collect())
+    outcome_rows = lookup(totals, F.col("outcome")).cast("long")
+    commonest = Window.partitionBy("outcome").orderBy(F.desc("row_count"), "date_text")
+    return (
+        texts.withColumn("position", F.row_number().over(commonest))
+        .filter(F.col("position") <= examples)
+        .select("outcome", "position", "date_text", "parsed_date", "row_count")
+        .withColumn("outcome_rows", outcome_rows)
+        .withColumn("outcome_share", F.try_divide(outcome_rows, F.lit(sum(totals.values()))))
+    )

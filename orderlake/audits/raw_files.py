@@ -30,11 +30,11 @@ def overlapping_files(
     the pairs that the result has to list.
     """
     valid = cleaning.drop_invalid(raw.select(*SALES_COLUMNS, "source_file"), rules)
-    row = fingerprint(SALES_COLUMNS)
-    holdings = materialize(valid.withColumns(row).select(*row, "source_file").distinct())
+    row = fingerprint(valid.select(*SALES_COLUMNS).schema)
+    holdings = materialize(valid.select(row.alias("row"), "source_file").distinct())
     sizes = materialize(holdings.groupBy("source_file").count())
     return (
-        _file_pairs(materialize(_circle_members(holdings, list(row))), tile_files)
+        _file_pairs(materialize(_circle_members(holdings)), tile_files)
         .groupBy("file_a", "file_b")
         .agg(F.sum("rows").alias("shared_rows"))
         .join(sizes.toDF("file_a", "rows_a"), "file_a")
@@ -44,22 +44,22 @@ def overlapping_files(
     )
 
 
-def _circle_members(holdings: DataFrame, row: list[str]) -> DataFrame:
+def _circle_members(holdings: DataFrame) -> DataFrame:
     """Each ``source_file`` of each ``circle``, with the circle's ``files`` and ``rows``.
 
-    A circle is named by the XOR of its files' fingerprints, which can be aggregated in any order
+    A circle is named by sums over its files' SHA-256 digests, which can be aggregated in any order
     without gathering the files. Any one of its rows then leads back to them.
     """
-    name = F.struct(*map(F.bit_xor, fingerprint(["source_file"]).values()))
+    digest = F.sha2("source_file", 256)
+    parts = (F.conv(digest.substr(start, 8), 16, 10).cast("long") for start in range(1, 64, 8))
     circles = (
-        holdings.groupBy(*row)
-        .agg(F.count("*").alias("files"), name.alias("circle"))
+        holdings.groupBy("row")
+        .agg(F.count("*").alias("files"), F.struct(*map(F.sum, parts)).alias("circle"))
         .filter("files > 1")
         .groupBy("circle", "files")
-        .agg(F.count("*").alias("rows"), F.min(F.struct(*row)).alias("example"))
-        .select("circle", "files", "rows", "example.*")
+        .agg(F.count("*").alias("rows"), F.min("row").alias("row"))
     )
-    return join_per_key(holdings, circles, row).drop(*row)
+    return join_per_key(holdings, circles, ["row"]).drop("row")
 
 
 def _file_pairs(members: DataFrame, tile_files: int) -> DataFrame:

@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.functions.dates import KNOWN_FORMATS
 from orderlake.operators.enrichment import DEFAULT_TERMS, Terms
 from orderlake.operators.summary import preview
-from orderlake.operators.validation import validate
-from orderlake.plans import incremental, sql, stages
+from orderlake.plans import compaction, incremental, sql, stages, withdrawal
 from orderlake.plans.rebuild import rebuild, rebuild_from_uploads
 from orderlake.queries import customers, estimates, quality, sales, steps, streams, uploads, zones
 from orderlake.session import build_session
-from orderlake.sources.csv_files import read_bucket, read_csv, read_csv_inferred, stream_bucket
+from orderlake.sources.csv_files import read_csv, read_csv_inferred
 from orderlake.sources.feed import LANDING_FILES, RAW_ORDERS, UPLOAD_EVENTS
 from orderlake.sources.keyed_zone import Buckets
 from orderlake.sources.lake import IncrementalLake, Lake, open_lake
+from orderlake.sources.landing_folder import LandingFolder
 from orderlake.streaming import orders
+from orderlake.streaming.folder_watch import FolderWatch
 from orderlake.streaming.ingest import ingest_uploads
 from orderlake.streaming.job import StreamJob
 from orderlake.streaming.notices import upload_notices
@@ -51,10 +52,13 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
         lake = IncrementalLake(spark, lake.root, lake.database, Buckets(*options.order_buckets))
     run = {"run_id": options.run_id, "terms": _terms(options)}
     if options.bucket:
-        summary = rebuild_from_uploads(lake, read_bucket(spark, options.bucket), **run)
+        folder = LandingFolder(spark, options.bucket)
+        summary = rebuild_from_uploads(lake, folder, keep_extras=not options.drop_extras, **run)
+    elif options.csv and options.infer_types:
+        summary = rebuild(lake, read_csv_inferred(spark, options.csv), **run)
     elif options.csv:
-        read = read_csv_inferred if options.infer_types else read_csv
-        summary = rebuild(lake, read(spark, options.csv), **run)
+        layout = {"keep_extras": not options.drop_extras, "multiline": options.multiline}
+        summary = rebuild(lake, read_csv(spark, options.csv, **layout), **run)
     else:
         summary = rebuild(lake, spark.read.parquet(options.raw), **run)
     preview(summary).show()
@@ -77,6 +81,21 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     incremental.backfill_undated(_lake(spark, options), _terms(options, KNOWN_FORMATS)).show()
 
 
+def _withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take the loads with too many invalid rows back out of an incremental lake."""
+    lake, raw = _incremental_lake(spark, options), spark.read.parquet(options.raw)
+    loads = withdrawal.faulty_loads(raw, options.max_invalid)
+    withdrawal.withdraw_loads(lake, raw, loads, terms=_terms(options)).show()
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge small curated files, and fold corrections into the processed zone."""
+    lake = _lake(spark, options)
+    if isinstance(lake, IncrementalLake):
+        lake.processed.compact()
+    compaction.compact_curated(lake).show()
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run SQL over the tables curated_orders and sales_summary."""
     lake = _lake(spark, options)
@@ -105,17 +124,17 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
-def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob:
+def _stream_job(spark: SparkSession, options: Namespace) -> StreamJob | FolderWatch:
     lake, terms, data_dir = _lake(spark, options), _terms(options), options.data
     if options.bucket:
         if options.job != "ingest":
             raise SystemExit("Only the ingest stream can follow a bucket")
-        return ingest_uploads(lake, stream_bucket(spark, options.bucket), terms=terms)
+        return FolderWatch(lake, LandingFolder(spark, options.bucket), terms=terms)
     if options.job == "ingest":
         return ingest_uploads(lake, LANDING_FILES.stream(spark, data_dir), terms=terms)
     if options.job == "notices":
-        verdicts = lake.store("verdicts", validate(LANDING_FILES.read(spark, data_dir)))
-        return upload_notices(lake, UPLOAD_EVENTS.stream(spark, data_dir), verdicts)
+        events = UPLOAD_EVENTS.stream(spark, data_dir)
+        return upload_notices(lake, events, LANDING_FILES.stream(spark, data_dir))
     follow = {
         "curated": partial(orders.curated_orders, terms=terms),
         "summary": partial(orders.sales_summary, terms=terms),
@@ -161,7 +180,9 @@ def _parser() -> ArgumentParser:
     source.add_argument("--bucket", help="folder of uploads, validated first")
     source.add_argument("--csv", help="CSV files that need no validation")
     source.add_argument("--raw", help="Parquet table of raw rows")
-    command.add_argument("--infer-types", action="store_true", help="keep all --csv columns")
+    command.add_argument("--infer-types", action="store_true", help="take CSV types as found")
+    command.add_argument("--multiline", action="store_true", help="CSV cells may span lines")
+    command.add_argument("--drop-extras", action="store_true", help="keep only the sales columns")
     command.add_argument("--run-id", help="give the same one again to resume a stopped run")
     command.add_argument(
         "--order-buckets",
@@ -176,7 +197,12 @@ def _parser() -> ArgumentParser:
         command.add_argument("--raw", required=True, help="Parquet table of raw rows")
         command.add_argument("--load-id", required=True, help="give the same one again to retry")
 
+    command = add(_withdraw, on_lake)
+    command.add_argument("--raw", required=True, help="Parquet table of the raw rows of all loads")
+    command.add_argument("--max-invalid", type=float, default=withdrawal.MAX_INVALID_SHARE)
+
     add(_backfill, on_lake)
+    add(_compact, on_lake)
 
     command = add(_sql, on_lake)
     command.add_argument("text")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampType
 
 
 def as_column(value: Column | str) -> Column:
@@ -33,20 +34,29 @@ def clamp(value: Column | str, low: float, high: float) -> Column:
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 
-def lookup(table: Mapping[str, object], key: Column) -> Column:
+def lookup(table: Mapping[str | int, object], key: Column) -> Column:
     """The value of ``key`` in a small fixed ``table``, or null."""
     if not table:
         return F.lit(None)
     return F.create_map(*map(F.lit, chain.from_iterable(table.items())))[key]
 
 
-def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
-    """Two 64-bit hashes that stand in for the values of ``columns``, by column name.
+def fingerprint(columns: Iterable[StructField]) -> Column:
+    """A SHA-256 digest that stands in for the values of ``columns``, even against crafted text.
 
-    Equal rows get equal hashes, with null equal to null, NaN to NaN and -0.0 to 0.0. Among ten
-    trillion different rows, the chance that any two agree in both is below one in a trillion.
+    Equal rows get equal digests, with null equal to null, NaN to NaN and -0.0 to 0.0. Each text is
+    written after its length, so no two different rows are written alike.
     """
-    names = list(map(quoted, columns))
-    # The hash passes over nulls, so it has to be told where they are.
-    parts = [*names, *map(F.isnull, names)]
-    return {f"_hash{seed}": F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)}
+
+    def encoded(field: StructField) -> Column:
+        value = F.col(quoted(field.name))
+        if isinstance(field.dataType, TimestampType):
+            value = F.unix_micros(value)
+        elif isinstance(field.dataType, DoubleType | FloatType):
+            value += 0.0
+        text = value.cast("string")
+        if isinstance(field.dataType, StringType):
+            text = F.concat(F.octet_length(text).cast("string"), F.lit(":"), text)
+        return F.coalesce(text, F.lit(""))
+
+    return F.unhex(F.sha2(F.concat_ws(",", *map(encoded, columns)), 256))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,6 +62,13 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def in_utc_month(instant: Column | str, first_day: date) -> Column:
+    """Whether a timestamp is in the UTC month from ``first_day``, as a range that scans can use."""
+    start = datetime(first_day.year, first_day.month, 1, tzinfo=UTC)
+    end = (start + timedelta(days=31)).replace(day=1)
+    return (as_column(instant) >= start) & (as_column(instant) < end)
+
+
 def month_number(year: Column | str = "year", month: Column | str = "month") -> Column:
     """Months since the start of the calendar, so that consecutive months differ by one."""
     return as_column(year) * 12 + as_column(month) - 1

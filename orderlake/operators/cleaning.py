@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
 from orderlake.functions import quoted
+from orderlake.schema import OPTIONAL
 
 DUPLICATE = "duplicate"
 NULL_VALUE = "null_value"
@@ -99,8 +100,10 @@ def judge(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def survivors(judged: DataFrame) -> DataFrame:
-    """The clean rows among judged ones."""
-    return judged.filter(F.isnull("_reason")).drop("_copies", "_reason")
+    """The clean rows among judged ones, with null in the ``OPTIONAL`` columns that they lack."""
+    optional = [field.name for field in judged.schema if field.metadata == OPTIONAL]
+    kept = judged.filter(F.isnull("_reason")).drop("_copies", "_reason")
+    return kept.withColumns({name: F.nullif(quoted(name), F.lit("")) for name in optional})
 
 
 def outcomes(rules: Sequence[Rule] = RULES) -> dict[str, str | None]:

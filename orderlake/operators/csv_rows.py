@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions import csv_text
-from orderlake.schema import SALES
+from orderlake.schema import CURATED, LINEAGE_COLUMNS, OPTIONAL, SALES
 
 LINES_PER_BLOCK = 2_000
 
+# Uploads up to this size are parsed by the task that reads them.
+_SMALL_UPLOAD_BYTES = 256 * 1024
+
+# More different extra columns than this are taken for damaged headers, and stop the job.
+MAX_EXTRA_COLUMNS = 1_000
+
+# An extra column: its name in the headers, and how many equal names stand before it there.
+Extra = tuple[str, int]
+
 
 def upload_lines(
     uploads: DataFrame, names: Sequence[str] = (), *, with_header: bool = False
@@ -22,19 +31,14 @@ def upload_lines(
     The columns are ``upload_id``, ``line_number`` (from 1, counting every line), ``line_text``,
     its ``cells``, the file's ``header``, and the ``positions`` of ``names`` in that header.
 
-    Uploads differ in size a thousandfold, so they are cut into blocks of lines that are dealt out
-    over the cluster before the costly work on cells begins.
+    Uploads differ in size a thousandfold, so the large ones are cut into blocks of lines that are
+    dealt out over the cluster before the costly work on cells begins. The rest aren't shuffled.
     """
-    text = F.col("content").cast("string")
-    blocks = (
-        uploads.withColumn("header_line", csv_text.first_line(text))
-        .select(
-            "upload_id",
-            "header_line",
-            F.posexplode(csv_text.line_blocks(text, LINES_PER_BLOCK)).alias("block", "block_text"),
-        )
-        .repartition("upload_id", "block")
-    )
+    text, is_small = F.col("content").cast("string"), F.length("content") <= _SMALL_UPLOAD_BYTES
+    upload = "upload_id", csv_text.first_line(text).alias("header_line")
+    cut = F.posexplode(csv_text.line_blocks(text, LINES_PER_BLOCK)).alias("block", "block_text")
+    large = uploads.filter(~is_small).select(*upload, cut).repartition("upload_id", "block")
+    blocks = large.union(uploads.filter(is_small).select(*upload, F.lit(0), text))
     number = F.col("block").cast("long") * LINES_PER_BLOCK + F.col("offset") + 1
     return (
         locate_columns(blocks, names)
@@ -82,6 +86,49 @@ def parse_uploads(
     return lines.select("upload_id", *typed_columns(schema), *extras)
 
 
+def parse_with_extra_columns(uploads: DataFrame, schema: StructType = SALES) -> DataFrame:
+    """Like ``parse_uploads``, with a text column for each extra name in any of the headers."""
+    header = csv_text.cells(csv_text.first_line(F.col("content").cast("string")))
+    extras = find_extras(uploads.select(header.alias("header")), schema)
+    lines = upload_lines(uploads, schema.names)
+    return lines.select("upload_id", *typed_columns(schema), *extra_columns(extras))
+
+
+def find_extras(files: DataFrame, schema: StructType) -> list[Extra]:
+    """The columns beyond those of ``schema`` that the ``header`` of any of ``files`` has."""
+    name = F.col("name")
+    equals_before = F.size(F.filter(F.slice("header", 1, F.col("place")), lambda x: x == name))
+    found = (
+        files.select("header")
+        .distinct()
+        .select("header", F.posexplode("header").alias("place", "name"))
+        .select(name, equals_before.alias("repeat"))
+        .filter(~name.isin(schema.names) | (F.col("repeat") > 0))
+        .distinct()
+        .take(MAX_EXTRA_COLUMNS + 1)
+    )
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"The files have over {MAX_EXTRA_COLUMNS} different extra columns")
+    return sorted(map(tuple, found))
+
+
+def extra_columns(extras: Sequence[Extra]) -> list[Column]:
+    """Each extra as an ``OPTIONAL`` column: null for an empty cell, empty in files without it.
+
+    A name that is empty, or is taken in any letter case, gets underscores added until it is free.
+    """
+    taken, columns = {"", *CURATED.names, *LINEAGE_COLUMNS, "_copies", "_reason"}, []
+    for name, repeat in extras:
+        places = F.transform("header", lambda cell, place: F.when(cell == name, place))
+        place = F.get(F.array_compact(places), repeat)
+        value = F.when(place.isNull(), "").otherwise(csv_text.filled(F.get("cells", place)))
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(value.alias(name, metadata=OPTIONAL))
+    return columns
+
+
 def _extras() -> Column:
     def entry(position: Column) -> Column:
         value = csv_text.filled(F.get("cells", position))

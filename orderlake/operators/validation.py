@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import csv_text, lookup
+from orderlake.operators.combine import stacked
+from orderlake.operators.joins import join_per_key
 from orderlake.schema import SALES_COLUMNS
 
 ACCEPTED = "accepted"
@@ -96,6 +98,37 @@ def accepted(uploads: DataFrame, policy: LandingPolicy = DEFAULT_POLICY) -> Data
     return uploads.filter(passes).withColumn("raw_key", _raw_key(policy))
 
 
+def admitted(
+    uploads: DataFrame, verdicts: DataFrame, policy: LandingPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """What ``accepted`` gives, taken from the stored ``verdicts`` instead of checking again."""
+    refused = verdicts.filter(F.col("reason") != ACCEPTED).select("upload_id")
+    passed = join_per_key(uploads, refused, ["upload_id"], "left_anti")
+    return passed.withColumn("raw_key", _raw_key(policy))
+
+
+def validate_files(
+    files: DataFrame, pieces: DataFrame, policy: LandingPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """One verdict per listed file, given the ``pieces`` of those that have bytes and a good key.
+
+    A file is unreadable if any piece is missing or invalid; otherwise its pieces all agree.
+    """
+    unread = files.filter(~is_worth_reading(policy)).withColumn("content", F.lit(b""))
+    # This byte occurs in no valid UTF-8.
+    read = pieces.withColumn("content", F.coalesce("content", F.lit(b"\xff")))
+    by_piece = validate(stacked(unread, read), policy)
+    severity = F.array_position(F.lit(["missing_columns", "unreadable"]), F.col("reason"))
+    worst = by_piece.groupBy("upload_id").agg(F.max_by(F.struct("*"), severity).alias("verdict"))
+    verdicts = worst.select("verdict.*").drop("length")
+    return verdicts.join(files.select("upload_id", "length"), "upload_id").select(by_piece.columns)
+
+
+def is_worth_reading(policy: LandingPolicy = DEFAULT_POLICY) -> Column:
+    """Whether a listed file's key and length leave its verdict open."""
+    return key_fault(F.col("object_key"), policy).isNull() & (F.col("length") > 0)
+
+
 def alert_message() -> Column:
     """What to tell the sender about a row of verdicts; null unless it is a failure."""
     meaning = lookup({name: text for name, (_, text) in VERDICTS.items()}, F.col("reason"))
@@ -109,15 +142,15 @@ def alerts(verdicts: DataFrame) -> DataFrame:
     return verdicts.select(*columns, alert_message().alias("message")).dropna(subset="message")
 
 
-def latest_per_raw_key(admitted: DataFrame) -> DataFrame:
+def latest_per_raw_key(uploads: DataFrame) -> DataFrame:
     """The last accepted upload under each raw key, and how many others it replaces.
 
     Each task keeps only its own winner per key, so a name that is uploaded all the time costs
     the shuffle one file per task.
     """
-    upload = F.struct(*(name for name in admitted.columns if name != "raw_key"))
+    upload = F.struct(*(name for name in uploads.columns if name != "raw_key"))
     return (
-        admitted.groupBy("raw_key")
+        uploads.groupBy("raw_key")
         .agg(
             F.max_by(upload, F.struct("uploaded_at", "upload_id")).alias("latest"),
             (F.count("*") - 1).alias("replaced_uploads"),

@@ -1,12 +1,14 @@
 """Jobs that change a part of the lake and leave the rest in place.
 
-Each of them can be stopped at any point and run again, with the same ``load_id`` where it takes
-one. Lists of months are handled in Python; the calendar keeps them short.
+A load reads only the processed buckets of its own orders and the curated months that they are in.
+Each job can be stopped at any point and run again, with the same ``load_id`` where it takes one.
+Lists of months are handled in Python; the calendar keeps them short.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,16 +31,17 @@ from orderlake.operators.joins import join_per_key
 from orderlake.operators.summary import summarize
 from orderlake.plans import stages
 from orderlake.schema import LINEAGE_COLUMNS, LOAD_COLUMNS, MONTH_COLUMNS, require_columns
+from orderlake.sources.files import Location
 from orderlake.sources.lake import IncrementalLake, Lake
 from orderlake.sources.workspace import materialize, materialize_scope
-from orderlake.sources.zone import Zone
+from orderlake.sources.zone import Partition, Zone
 
 INSERTED, REPLACED = "inserted", "replaced"
 
 # A month as ``month_number`` counts it; None stands for the undated rows.
 Month = int | None
 
-_CORRECTED_MONTHS = schema.struct(load_id=schema.STRING, month=schema.INT)
+_CORRECTED_MONTHS = schema.struct(month=schema.INT)
 
 
 def append_new_orders(
@@ -47,7 +50,7 @@ def append_new_orders(
     """Add the clean rows that the processed zone doesn't hold yet, and return their number."""
     zone = lake.processed
     zone.recover()
-    arrived = _valid_lines(zone, raw, rules)
+    arrived = valid_lines(zone, raw, rules)
     columns = list(map(quoted, arrived.columns))
     lineage = F.lit(load_id).alias("load_id"), F.lit(INSERTED).alias("load_action")
     with materialize_scope(lake.spark):
@@ -66,32 +69,35 @@ def append_new_orders(
 def merge_corrected_orders(
     lake: IncrementalLake, raw: DataFrame, load_id: str, rules: Sequence[Rule] = RULES
 ) -> None:
-    """Replace each order in ``raw`` by the valid lines of its latest load there.
+    """Replace each order in ``raw`` by the valid lines of its latest load, if none later is stored.
 
+    Loads may therefore be merged in any order. Rows that no correction wrote are older than all.
     Invalid rows are ignored, so a correction without a valid line changes nothing. Only the
     processed zone changes; ``propagate_corrections`` brings the later zones along.
     """
     zone = lake.processed
     zone.recover()
-    valid = _valid_lines(zone, raw, rules, *LOAD_COLUMNS)
-    newest = valid.groupBy("order_id").agg(F.max(F.struct(*LOAD_COLUMNS)).alias("load"))
+    valid = valid_lines(zone, raw, rules, *LOAD_COLUMNS)
+    latest = F.max(F.struct(*LOAD_COLUMNS))
     inserted_before_restart = F.col("load_id").eqNullSafe(load_id) & (
         F.col("load_action") == INSERTED
     )
     with materialize_scope(lake.spark):
-        known = (
+        stored = (
             zone.lookup(raw)
-            .filter(~inserted_before_restart)
-            .select("order_id", F.lit(REPLACED).alias("load_action"))
-            .distinct()
+            .groupBy("order_id")
+            .agg(latest.alias("stored"), F.bool_or(~inserted_before_restart).alias("is_known"))
         )
-        winners = newest.select("order_id", "load.*").join(known, "order_id", "left")
-        lines = (
-            join_per_key(valid, winners, ["order_id", *LOAD_COLUMNS])
-            .fillna({"load_action": INSERTED})
-            .withColumn("load_id", F.lit(load_id))
+        action = F.when(F.col("is_known"), REPLACED).otherwise(INSERTED)
+        winners = (
+            valid.groupBy("order_id")
+            .agg(latest.alias("load"))
+            .join(stored, "order_id", "left")
+            .filter("stored IS NULL OR load >= stored")
+            .select("order_id", "load.*", action.alias("load_action"))
         )
-        zone.upsert(lines.drop(*LOAD_COLUMNS).distinct())
+        lines = join_per_key(valid, winners, ["order_id", *LOAD_COLUMNS])
+        zone.upsert(lines.withColumn("load_id", F.lit(load_id)).distinct())
 
 
 def refresh_summary(
@@ -103,12 +109,21 @@ def refresh_summary(
 ) -> list[Month]:
     """Carry a load's new rows through to the summary, and return the months that they touch.
 
-    Distinct counts and means can't be patched, so those months are summarized again in full.
+    The first attempt only adds files to the curated zone. A later one can't tell how many of them
+    arrived, so it rewrites their months.
     """
+    resume(lake, terms)
     append_new_orders(lake, raw, load_id, rules)
-    is_new = F.col("load_id").eqNullSafe(load_id)
-    expected = _dated_lines(lake.processed.read_as_stored().withColumn("_added", is_new), terms)
-    months = _add_to_months(lake.curated, expected, terms)
+    attempt = Location(lake.spark, lake.path(_record_of(load_id, "attempted")))
+    with materialize_scope(lake.spark), lake.curated.held_for(f"load {load_id}") as curated:
+        own = lake.processed.lookup(raw).filter(F.col("load_id") == load_id)
+        new = materialize(lake.without_lineage(own))
+        months = months_of(new, terms)
+        if attempt.exists():
+            _recurate_orders(lake, curated, new, months, terms)
+        else:
+            attempt.write_text("")
+            curated.append(_curated_for(curated, with_dates(new, terms), terms), arranged=True)
     _summarize_months(lake, months)
     return months
 
@@ -121,16 +136,11 @@ def propagate_corrections(
     terms: Terms = DEFAULT_TERMS,
 ) -> list[Month]:
     """Merge corrected orders, redo only the months that lose or gain lines, and return those."""
-    lake.processed.recover()
-    months = _months_to_correct(lake, _valid_lines(lake.processed, raw, rules), load_id, terms)
+    resume(lake, terms)
+    corrections = valid_lines(lake.processed, raw, rules)
+    months = _months_to_correct(lake, corrections, load_id, terms)
     merge_corrected_orders(lake, raw, load_id, rules)
-    lines = _dated_lines(lake.processed.read_as_stored(), terms).filter(in_months(months))
-    lake.curated.replace_partitions(_curated_for(lake.curated, lines, terms), arranged=True)
-    remaining = {month for (month,) in lines.select(month_number()).distinct().collect()}
-    for month in set(months) - remaining:
-        _empty_month(lake.curated, month)
-        _empty_month(lake.aggregated, month)
-    _summarize_months(lake, months)
+    carry_orders(lake, corrections, months, terms)
     return months
 
 
@@ -141,22 +151,25 @@ def backfill_undated(lake: Lake, terms: Terms = FALLBACK_TERMS) -> DataFrame:
     have to be given all of them. Curated rows no longer have their date's text, so the moved rows
     are taken from the processed zone. Returns each month's rows before and after, and its revenue.
     """
-    zone = lake.curated
-    before = materialize(zone.read().groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("rows_before")))
-    was_undated = parse_date("order_date", terms.date_formats[:1]).isNull()
-    processed = lake.processed.read_as_stored().withColumn("_added", was_undated)
-    expected = _dated_lines(processed, terms)
-
-    # Rows reach their months before they leave the null partition, so a stop loses none.
-    _add_to_months(zone, expected.filter(F.isnotnull("year")), terms)
-    unreadable = _curated_for(zone, expected.filter(F.isnull("year")), terms)
-    zone.replace_partition(unreadable, year=None, month=None)
+    stages.require_date_formats(lake, terms, or_more=True)
+    with lake.curated.held_for("the backfill") as zone:
+        stored = zone.read().groupBy(*MONTH_COLUMNS)
+        before = materialize(stored.agg(F.count("*").alias("rows_before")))
+        was_undated = parse_date("order_date", terms.date_formats[:1]).isNull()
+        processed = lake.without_lineage(lake.processed.read_as_stored())
+        expected = with_dates(processed.withColumn("_added", was_undated), terms)
+
+        # Rows reach their months before they leave the null partition, so a stop loses none.
+        _add_to_months(zone, expected.filter(F.isnotnull("year")), terms)
+        unreadable = _curated_for(zone, expected.filter(F.isnull("year")), terms)
+        zone.replace_partitions(unreadable, _partitions([None]), arranged=True)
+        stages.record_date_formats(lake, terms)
     if lake.aggregated.completed_at():
-        stages.aggregate(lake, zone.read_as_stored())
+        stages.aggregate(lake, lake.curated.read_as_stored())
     stages.register_tables(lake)
 
     after = (
-        zone.read()
+        lake.curated.read()
         .groupBy(*MONTH_COLUMNS)
         .agg(F.count("*").alias("rows_after"), money_sum("revenue").alias("revenue_after"))
     )
@@ -164,13 +177,34 @@ def backfill_undated(lake: Lake, terms: Terms = FALLBACK_TERMS) -> DataFrame:
     return counts.fillna(0, ["rows_before", "rows_after", "revenue_after"])
 
 
+def resume(lake: Lake, terms: Terms) -> None:
+    """Finish any swap that a stopped job left, and refuse terms that would misplace rows."""
+    for zone in (lake.processed, lake.curated, lake.aggregated):
+        zone.recover()
+    stages.require_date_formats(lake, terms)
+
+
+def carry_orders(
+    lake: IncrementalLake, orders: DataFrame, months: Collection[Month], terms: Terms
+) -> None:
+    """Make ``months`` of the later zones agree with what the processed zone holds of ``orders``."""
+    with materialize_scope(lake.spark):
+        _recurate_orders(lake, lake.curated, orders, months, terms)
+    _summarize_months(lake, months)
+
+
+def months_of(lines: DataFrame, terms: Terms) -> list[Month]:
+    """The months in which ``lines``, whose dates are still text, belong."""
+    return [month for (month,) in _months(lines, terms).collect()]
+
+
 def in_months(months: Collection[Month]) -> Column:
     """Whether a row belongs to one of ``months``. As a filter, it prunes partitions."""
     dated = [month for month in months if month is not None]
     return F.when(F.isnull("year"), None in months).otherwise(month_number().isin(dated))
 
 
-def _valid_lines(zone: Zone, raw: DataFrame, rules: Sequence[Rule], *lineage: str) -> DataFrame:
+def valid_lines(zone: Zone, raw: DataFrame, rules: Sequence[Rule], *lineage: str) -> DataFrame:
     """The valid rows of a load, in the columns and types of ``zone``. It must have them all."""
     fields = [field for field in zone.stored_schema() if field.name not in LINEAGE_COLUMNS]
     columns = schema.struct([*fields, *(schema.RAW_ORDERS[name] for name in lineage)])
@@ -178,6 +212,18 @@ def _valid_lines(zone: Zone, raw: DataFrame, rules: Sequence[Rule], *lineage: st
     return cleaning.drop_invalid(raw.to(columns), rules)
 
 
+def _months(lines: DataFrame, terms: Terms) -> DataFrame:
+    return with_dates(lines, terms).select(month_number().alias("month")).distinct()
+
+
+def _partitions(months: Collection[Month]) -> list[Partition]:
+    return [(None, None) if month is None else year_and_month(month) for month in months]
+
+
+def _record_of(load_id: str, name: str) -> str:
+    return f"loads/{quote(load_id, safe='')}.{name}"
+
+
 def _months_to_correct(
     lake: IncrementalLake, corrections: DataFrame, load_id: str, terms: Terms
 ) -> list[Month]:
@@ -185,55 +231,52 @@ def _months_to_correct(
 
     The merge wipes out the old lines, so the months are recorded for a second attempt to find.
     """
-    record = lake.zone("corrected_months", _CORRECTED_MONTHS)
+    record = lake.zone(_record_of(load_id, "months"), _CORRECTED_MONTHS)
     with materialize_scope(lake.spark):
-        lines = with_dates(stacked(lake.processed.lookup(corrections), corrections), terms)
-        months = lines.select(F.lit(load_id).alias("load_id"), month_number().alias("month"))
-        record.append(months.distinct())
-    recorded = record.read().filter(F.col("load_id") == load_id).distinct()
-    return [row.month for row in recorded.collect()]
+        record.append(_months(stacked(lake.processed.lookup(corrections), corrections), terms))
+    return [row.month for row in record.read().distinct().collect()]
 
 
-def _dated_lines(processed: DataFrame, terms: Terms) -> DataFrame:
-    return with_dates(processed.drop(*LINEAGE_COLUMNS), terms)
+def _recurate_orders(
+    lake: IncrementalLake, zone: Zone, lines: DataFrame, months: Collection[Month], terms: Terms
+) -> None:
+    """Rewrite ``months`` from their own rows, with the orders of ``lines`` curated afresh."""
+    orders = materialize(lines.select("order_id").distinct())
+    stored = zone.read_as_stored().filter(in_months(months))
+    current = with_dates(lake.without_lineage(lake.processed.lookup(orders)), terms)
+    rows = stacked(
+        join_per_key(stored, orders, ["order_id"], "left_anti"),
+        with_amounts(current.filter(in_months(months)), terms),
+    )
+    zone.replace_partitions(rows, _partitions(months))
 
 
-def _add_to_months(zone: Zone, expected: DataFrame, terms: Terms) -> list[Month]:
-    """Store the ``_added`` rows of ``expected`` exactly once, and return the months concerned.
+def _add_to_months(zone: Zone, expected: DataFrame, terms: Terms) -> None:
+    """Store the ``_added`` rows of ``expected`` exactly once.
 
     A month's row count tells how far an earlier attempt got. A month that lacks just the added
-    rows gets them appended, a full one is left alone, and one in between is written afresh.
+    rows gets them appended, a full one is left alone, and any other is written afresh.
     """
     stored = dict(zone.read().groupBy(month_number()).count().collect())
     tally = expected.groupBy(month_number()).agg(F.count("*"), F.count_if("_added")).collect()
-    concerned, untouched, half_done = [], [], []
+    untouched, half_done = [], []
     for month, rows, added in tally:
-        lacking = rows - stored.get(month, 0)
-        if lacking < 0:
-            raise ValueError(f"{zone.path} holds rows that the processed zone doesn't account for")
-        if lacking:
+        if lacking := rows - stored.get(month, 0):
             (untouched if lacking == added else half_done).append(month)
-        if lacking or added:
-            concerned.append(month)
     if untouched:
         additions = expected.filter(F.col("_added") & in_months(untouched))
         zone.append(_curated_for(zone, additions, terms), arranged=True)
     if half_done:
         whole_months = expected.filter(in_months(half_done))
         zone.replace_partitions(_curated_for(zone, whole_months, terms), arranged=True)
-    return concerned
-
-
-def _curated_for(zone: Zone, expected: DataFrame, terms: Terms) -> DataFrame:
-    return with_amounts(zone.arrange(expected.drop("_added")), terms)
 
 
-def _empty_month(zone: Zone, month: Month) -> None:
-    values = (None, None) if month is None else year_and_month(month)
-    zone.replace_partition(zone.read().limit(0), **dict(zip(MONTH_COLUMNS, values, strict=True)))
+def _curated_for(zone: Zone, dated: DataFrame, terms: Terms) -> DataFrame:
+    return with_amounts(zone.arrange(dated.drop("_added")), terms)
 
 
 def _summarize_months(lake: IncrementalLake, months: Collection[Month]) -> None:
+    """Distinct counts and means can't be patched, so the months are summarized again in full."""
     curated = lake.curated.read_as_stored().filter(in_months(months))
-    lake.aggregated.replace_partitions(summarize(curated))
+    lake.aggregated.replace_partitions(summarize(curated), _partitions(months))
     stages.register_tables(lake)

@@ -3,43 +3,118 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from orderlake.functions.csv_text import count_data_lines
+from orderlake.functions.dates import in_utc_month
 from orderlake.operators import cleaning, validation
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.csv_rows import parse_uploads
+from orderlake.operators.joins import join_per_key
 from orderlake.operators.validation import DEFAULT_POLICY, LandingPolicy
+from orderlake.schema import DATE, LONG, STRING, UPLOADS, struct
+from orderlake.sources.keyed_zone import KeyedZone
 from orderlake.sources.lake import Lake
+from orderlake.sources.landing_folder import LandingFolder
 from orderlake.sources.report_files import read_reports, write_reports
 from orderlake.sources.workspace import materialize, materialize_scope
 
 _UPLOAD_REPORTS = ("reports", "quality_per_upload")
 
+_RAW_HISTORY = struct(run_month=DATE, raw_key=STRING, upload_id=LONG, data_rows=LONG, action=STRING)
+
 
 def admit_uploads(
-    lake: Lake, uploads: DataFrame, policy: LandingPolicy = DEFAULT_POLICY
+    lake: Lake, uploads: DataFrame | LandingFolder, policy: LandingPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Replace the raw zone with every accepted upload, and return the stored verdicts.
 
     Each rejection also leaves a record in ``alerts``, for whatever notifies the senders.
     """
-    lake.raw.replace(validation.accepted(uploads, policy))
-    verdicts = lake.store("verdicts", validation.validate(uploads, policy))
+    with materialize_scope(lake.spark):
+        if isinstance(uploads, LandingFolder):
+            verdicts, admitted = check_files(uploads, materialize(uploads.listing()), policy)
+        else:
+            # Checking a table twice spares storing its bytes, or joining them with their verdicts.
+            verdicts = validation.validate(uploads, policy)
+            admitted = validation.accepted(uploads, policy)
+        lake.raw.replace(admitted)
+        verdicts = lake.store("verdicts", verdicts)
     lake.store("alerts", validation.alerts(verdicts))
     return verdicts
 
 
+def check_files(
+    folder: LandingFolder, files: DataFrame, policy: LandingPolicy = DEFAULT_POLICY
+) -> tuple[DataFrame, DataFrame]:
+    """The verdicts on listed ``files``, and the accepted ones as rows for the raw zone.
+
+    No file is read twice, and none at all if its key or length decides. A large file has several
+    rows, each with the header and a run of its lines.
+    """
+    pieces = materialize(folder.pieces(files.filter(validation.is_worth_reading(policy))))
+    verdicts = materialize(validation.validate_files(files, pieces, policy))
+    return verdicts, validation.admitted(pieces.select(*UPLOADS.names, "piece"), verdicts, policy)
+
+
 def promote_latest(
     lake: Lake, uploads: DataFrame, policy: LandingPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Replace the raw zone with the last accepted upload of each file name, and return it.
+    """Put the last accepted upload of each file name into the raw zone, and return the zone.
+
+    It replaces the stored file of that name, unless that is a later one. All other files stay.
 
     The zone is a table of names and bytes rather than a file per upload: millions of small files
     are slow to list, and Spark would hide those whose names start with ``_`` or ``.``.
     """
-    lake.raw.replace(validation.latest_per_raw_key(validation.accepted(uploads, policy)))
-    return lake.raw.read_as_stored()
+    zone = replace(lake.raw, schema=struct(lake.raw.schema, replaced_uploads=LONG, data_rows=LONG))
+    version = F.struct("uploaded_at", "upload_id")
+    zone.create()
+    zone.recover()
+    with materialize_scope(lake.spark):
+        winners = validation.latest_per_raw_key(validation.accepted(uploads, policy))
+        winners = winners.withColumn("data_rows", count_data_lines(F.col("content").cast("string")))
+        stored = zone.read().groupBy("raw_key").agg(F.max(version).alias("stored"))
+        is_later = F.isnull("stored") | (version > F.col("stored"))
+        compared = join_per_key(winners, stored, ["raw_key"], "left")
+        zone.upsert(compared.filter(is_later).drop("stored"))
+    return zone.read_as_stored()
+
+
+def promote_month(
+    lake: Lake, uploads: DataFrame, run_month: date, policy: LandingPolicy = DEFAULT_POLICY
+) -> None:
+    """Promote the uploads of one UTC month, and record in ``raw_history`` what the zone then holds.
+
+    Each file's ``action`` compares it with the record of the run before, so a repeat of the latest
+    run leaves both the zone and the record as they are.
+    """
+    history = raw_history(lake)
+    history.recover()
+    earlier = history.read().filter(F.col("run_month") < run_month)
+    previous = earlier.filter(F.col("run_month") == earlier.agg(F.max("run_month")).first()[0])
+    action = (
+        F.when(F.isnull("was"), "added")
+        .when(F.col("was") == F.col("upload_id"), "kept")
+        .otherwise("replaced")
+    )
+    record = (
+        promote_latest(lake, uploads.filter(in_utc_month("uploaded_at", run_month)), policy)
+        .join(previous.select("raw_key", F.col("upload_id").alias("was")), "raw_key", "left")
+        .withColumns({"run_month": F.lit(run_month), "action": action})
+    )
+    history.upsert(record.select(*_RAW_HISTORY.names))
+
+
+def raw_history(lake: Lake) -> KeyedZone:
+    """What the raw zone held after each monthly run."""
+    history = lake.keyed_zone("raw_history", _RAW_HISTORY, ["run_month"])
+    history.create()
+    return history
 
 
 def convert_uploads(lake: Lake, admitted: DataFrame) -> DataFrame:

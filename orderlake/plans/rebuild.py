@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import money_sum
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.combine import stacked
-from orderlake.operators.csv_rows import parse_uploads
+from orderlake.operators.csv_rows import parse_uploads, parse_with_extra_columns
 from orderlake.operators.enrichment import DEFAULT_TERMS, Terms
 from orderlake.operators.validation import DEFAULT_POLICY, LandingPolicy
 from orderlake.plans import intake, stages
 from orderlake.plans.run_log import RunLog, Stage
 from orderlake.sources.lake import CURATED_TABLE, SUMMARY_TABLE, Lake
+from orderlake.sources.landing_folder import LandingFolder
 
 
 def rebuild_stages(
@@ -25,17 +26,17 @@ def rebuild_stages(
     terms: Terms = DEFAULT_TERMS,
 ) -> list[Stage]:
     """The stages that lead from raw rows to the registered tables."""
+
+    def enrich() -> None:
+        stages.curate(lake, lake.without_lineage(lake.processed.read_as_stored()), terms)
+
     return [
         Stage(
             "clean",
             lambda: stages.clean(lake, read_raw(), rules),
             lake.processed.completed_at,
         ),
-        Stage(
-            "enrich",
-            lambda: stages.curate(lake, lake.processed.read_as_stored(), terms),
-            lake.curated.completed_at,
-        ),
+        Stage("enrich", enrich, lake.curated.completed_at),
         Stage(
             "register",
             lambda: stages.register_curated(lake),
@@ -73,18 +74,23 @@ def rebuild(
 
 def rebuild_from_uploads(
     lake: Lake,
-    uploads: DataFrame,
+    uploads: DataFrame | LandingFolder,
     *,
+    keep_extras: bool = False,
     run_id: str | None = None,
     policy: LandingPolicy = DEFAULT_POLICY,
     rules: Sequence[Rule] = RULES,
     terms: Terms = DEFAULT_TERMS,
 ) -> DataFrame:
-    """Validate uploaded files, then rebuild the lake from the pooled rows of the accepted ones."""
+    """Validate uploaded files, then rebuild the lake from the pooled rows of the accepted ones.
+
+    With ``keep_extras``, senders' extra columns tell rows apart and become columns of the tables.
+    """
     admit = Stage(
         "admit", lambda: intake.admit_uploads(lake, uploads, policy), lake.raw.completed_at
     )
-    later = rebuild_stages(lake, lambda: parse_uploads(lake.raw.read()), rules, terms)
+    parse = parse_with_extra_columns if keep_extras else parse_uploads
+    later = rebuild_stages(lake, lambda: parse(lake.raw.read()), rules, terms)
     RunLog(lake, run_id).run([admit, *later])
     return lake.aggregated.read_as_stored()
 

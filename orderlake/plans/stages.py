@@ -14,6 +14,7 @@ from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, with_amounts, w
 from orderlake.operators.quarantine import with_removal_reason
 from orderlake.operators.summary import summarize
 from orderlake.schema import LINEAGE_COLUMNS, require_columns
+from orderlake.sources.files import Location, join
 from orderlake.sources.lake import CURATED_TABLE, SUMMARY_TABLE, Lake
 from orderlake.sources.report_files import read_reports, write_report
 from orderlake.sources.workspace import materialize, materialize_scope
@@ -63,10 +64,15 @@ def stored_report(lake: Lake, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def curate(lake: Lake, processed: DataFrame, terms: Terms = DEFAULT_TERMS) -> int:
-    """Replace the curated zone, log a preview of it and return its number of rows."""
+    """Replace the curated zone, log a preview of it and return its number of rows.
+
+    All extra columns pass through, whatever their names.
+    """
+    require_columns(processed)
     # The amounts are added after the shuffle by month, which makes it a third smaller.
-    by_month = lake.curated.arrange(with_dates(_order_lines(processed), terms))
+    by_month = lake.curated.arrange(with_dates(processed, terms))
     count = lake.curated.replace(with_amounts(by_month, terms), arranged=True)
+    record_date_formats(lake, terms)
     if log.isEnabledFor(logging.INFO):
         sample = "\n".join(map(str, curated_preview(lake).collect()))
         log.info("Curated %d rows into %s, such as:\n%s", count, lake.curated.path, sample)
@@ -74,8 +80,22 @@ def curate(lake: Lake, processed: DataFrame, terms: Terms = DEFAULT_TERMS) -> in
 
 
 def curated_preview(lake: Lake, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """A few stored rows that have a parsed date, in no set order, to check the parsing by eye."""
-    return lake.curated.read_as_stored().filter(F.isnotnull("year")).limit(rows)
+    """A few stored rows whose date was parsed and as many whose date wasn't, to check by eye."""
+    stored, undated = lake.curated.read_as_stored(), F.isnull("year")
+    return stored.filter(~undated).limit(rows).union(stored.filter(undated).limit(rows))
+
+
+def record_date_formats(lake: Lake, terms: Terms) -> None:
+    """Note which formats decided the months of the curated rows."""
+    _date_formats_file(lake).write_text("\n".join(terms.date_formats))
+
+
+def require_date_formats(lake: Lake, terms: Terms, *, or_more: bool = False) -> None:
+    """Fail unless ``terms`` has the recorded formats; others would seek rows in wrong months."""
+    recorded = tuple(_date_formats_file(lake).read_text().splitlines())
+    given = terms.date_formats[: len(recorded) if or_more else None]
+    if recorded and given != recorded:
+        raise ValueError(f"The job doesn't account for the lake's date formats, {recorded}")
 
 
 def register_curated(lake: Lake) -> None:
@@ -106,3 +126,7 @@ def register_tables(lake: Lake) -> None:
 def _order_lines(rows: DataFrame) -> DataFrame:
     require_columns(rows)
     return rows.drop(*LINEAGE_COLUMNS)
+
+
+def _date_formats_file(lake: Lake) -> Location:
+    return Location(lake.spark, join(lake.curated.path, "_DATE_FORMATS"))

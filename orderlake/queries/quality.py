@@ -89,3 +89,8 @@ def unchecked_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines priced over twenty times above or below their category's median."""
     return processed_rows.price_outliers(PROCESSED_ORDERS.read(spark, data_dir))
+
+
+def date_parse_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten commonest order dates that enrichment can read and the ten that it can't."""
+    return processed_rows.date_parse_examples(PROCESSED_ORDERS.read(spark, data_dir))

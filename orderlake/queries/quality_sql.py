@@ -170,3 +170,17 @@ FROM (
 )
 WHERE unit_price > median_price * 20 OR unit_price < median_price / 20
 """
+
+DATE_PARSE_CHECK = f"""
+SELECT if(parsed_date IS NULL, 'failed', 'parsed') AS outcome,
+       CAST(row_number() OVER (alike ORDER BY row_count DESC, date_text) AS INTEGER) AS position, *,
+       CAST(sum(row_count) OVER alike AS BIGINT) AS outcome_rows,
+       sum(row_count) OVER alike / sum(row_count) OVER () AS outcome_share
+FROM (
+    SELECT order_date AS date_text, {SLASHED_DATE} AS parsed_date, count(*) AS row_count
+    FROM processed_orders
+    GROUP BY order_date
+)
+WINDOW alike AS (PARTITION BY parsed_date IS NULL)
+QUALIFY position <= 10
+"""

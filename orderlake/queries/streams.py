@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators.validation import validate
 from orderlake.sources.feed import LANDING_FILES, RAW_ORDERS, UPLOAD_EVENTS
 from orderlake.sources.lake import Lake
 from orderlake.streaming import orders
@@ -21,8 +20,8 @@ def ingest_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upload_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One outcome per upload notice: the verdict on the object it found, or why it found none."""
     lake = Lake.scratch(spark, "notices")
-    verdicts = lake.store("verdicts", validate(LANDING_FILES.read(spark, data_dir)))
-    outcomes = upload_notices(lake, UPLOAD_EVENTS.stream(spark, data_dir), verdicts).catch_up()
+    events, uploads = UPLOAD_EVENTS.stream(spark, data_dir), LANDING_FILES.stream(spark, data_dir)
+    outcomes = upload_notices(lake, events, uploads).catch_up()
     return outcomes.select("event_id", "received_at", "upload_id", "status_code", "reason")
 
 

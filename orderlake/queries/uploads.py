@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.audits import uploads as audits
-from orderlake.functions.csv_text import count_data_lines
+from orderlake.functions.dates import utc_date
 from orderlake.operators import validation
 from orderlake.plans import intake
 from orderlake.schema import SALES_COLUMNS
@@ -35,8 +35,16 @@ def promote_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw zone holds once later uploads have replaced earlier ones of the same name."""
     lake = Lake.scratch(spark, "promote")
     stored = intake.promote_latest(lake, LANDING_FILES.read(spark, data_dir))
-    data_rows = count_data_lines(F.col("content").cast("string")).alias("data_rows")
-    return stored.select("raw_key", "upload_id", "object_key", data_rows, "replaced_uploads")
+    return stored.select("raw_key", "upload_id", "object_key", "data_rows", "replaced_uploads")
+
+
+def accumulate_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one raw zone holds after each monthly run: every file, as added, replaced or kept."""
+    lake, uploads = Lake.scratch(spark, "accumulate"), LANDING_FILES.read(spark, data_dir)
+    months = uploads.select(F.trunc(utc_date("uploaded_at"), "month")).distinct()
+    for (first_day,) in sorted(months.collect()):
+        intake.promote_month(lake, uploads, first_day)
+    return intake.raw_history(lake).read()
 
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,3 +158,20 @@ LEFT JOIN mentions m
 WHERE upload_id NOT IN (SELECT upload_id FROM {FETCHED} WHERE upload_id IS NOT NULL)
 GROUP BY ALL
 """
+
+ACCUMULATE_RAW_ZONE = f"""
+WITH uploads AS (
+    SELECT *, CAST(date_trunc('month', {utc("uploaded_at")}) AS DATE) AS month,
+           {_RAW_KEY} AS raw_key
+    FROM {VERDICTS}
+)
+SELECT run_month, raw_key, upload_id,
+       len(list_filter(lines[2:], lambda line: line <> '')) AS data_rows,
+       CASE WHEN month < run_month THEN 'kept'
+            WHEN min(month) OVER name < run_month THEN 'replaced'
+            ELSE 'added' END AS action
+FROM (SELECT DISTINCT month AS run_month FROM uploads)
+JOIN uploads ON month <= run_month AND reason = 'accepted'
+WINDOW name AS (PARTITION BY run_month, raw_key)
+QUALIFY row_number() OVER (name ORDER BY uploaded_at DESC, upload_id DESC) = 1
+"""

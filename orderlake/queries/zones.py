@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import summary
-from orderlake.plans import incremental, sql, stages
+from orderlake.functions import quoted
+from orderlake.operators import summary, validation
+from orderlake.operators.csv_rows import parse_with_extra_columns
+from orderlake.operators.history import line_history
+from orderlake.plans import incremental, sql, stages, withdrawal
 from orderlake.plans.rebuild import rebuild, rebuild_from_uploads
 from orderlake.queries import curated_rows
-from orderlake.schema import SALES_COLUMNS
+from orderlake.schema import CURATED, SALES_COLUMNS
 from orderlake.sources.feed import LANDING_FILES, PROCESSED_ORDERS, RAW_ORDERS
-from orderlake.sources.lake import IncrementalLake, Lake
+from orderlake.sources.lake import CURATED_TABLE, IncrementalLake, Lake
 
 # What share of each region's yearly revenue came from slow deliveries; it needs both tables.
 EXAMPLE_STATEMENT = """
@@ -30,6 +33,8 @@ SELECT region, year, slow_lines, double(slow.revenue) AS slow_revenue,
 FROM slow JOIN whole USING (region, year)
 """
 
+USUAL_EXTRAS = ("channel", "line_no", "note")
+
 _LOAD_ID = RAW_ORDERS.name
 
 
@@ -131,6 +136,41 @@ def backfill_undated_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.backfill_undated(lake)
 
 
+def evolve_curated_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table after building it from all uploads with their extra columns, read by SQL.
+
+    The three usual extras are shown, and ``extra_columns`` names all that a row has.
+    """
+    lake = Lake.scratch(spark, "evolve")
+    accepted = validation.accepted(LANDING_FILES.read(spark, data_dir))
+    stages.clean(lake, parse_with_extra_columns(accepted))
+    stages.curate(lake, lake.processed.read_as_stored())
+    stages.register_curated(lake)
+
+    table = lake.sql(f"SELECT * FROM {CURATED_TABLE}")
+    extras = sorted(set(table.columns) - set(CURATED.names))
+    shown = {name: F.col(name) if name in extras else F.lit(None) for name in USUAL_EXTRAS}
+    present = F.array(*(F.when(F.isnotnull(quoted(name)), name) for name in extras))
+    return table.select(
+        *CURATED.names,
+        *(value.cast("string").alias(name) for name, value in shown.items()),
+        F.array_compact(present.cast("array<string>")).alias("extra_columns"),
+    )
+
+
+def withdraw_bad_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each curated month before and after undoing the loads that were over a quarter invalid."""
+    lake, raw = IncrementalLake.scratch(spark, "withdraw"), RAW_ORDERS.read(spark, data_dir)
+    rebuild(lake, raw)
+    return withdrawal.withdraw_loads(lake, raw, withdrawal.faulty_loads(raw))
+
+
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history: every line with the loads that made it current and that ended that."""
+    history = line_history(PROCESSED_ORDERS.read(spark, data_dir), RAW_ORDERS.read(spark, data_dir))
+    return Lake.scratch(spark, "history").store("order_line_history", history)
+
+
 def _curated_lake(spark: SparkSession, data_dir: str, purpose: str) -> Lake:
     lake = Lake.scratch(spark, purpose)
     stages.curate(lake, PROCESSED_ORDERS.read_as_stored(spark, data_dir))
@@ -145,6 +185,6 @@ def _incremental_lake(spark: SparkSession, data_dir: str, purpose: str) -> Incre
 
 def _summarized_lake(spark: SparkSession, data_dir: str, purpose: str) -> IncrementalLake:
     lake = _incremental_lake(spark, data_dir, purpose)
-    stages.curate(lake, lake.processed.read())
+    stages.curate(lake, lake.without_lineage(lake.processed.read()))
     stages.aggregate(lake, lake.curated.read())
     return lake

@@ -3,6 +3,7 @@
 from orderlake.queries.shared_sql import (
     ANY_DATE,
     CLEAN_RAW,
+    CLEAN_UPLOAD_ROWS,
     CURATED,
     DATED,
     FIRST_FAILURE,
@@ -15,7 +16,9 @@ from orderlake.queries.shared_sql import (
     curated,
     money_sum,
     sales_summary,
+    utc,
 )
+from orderlake.schema import SALES_COLUMNS
 
 CURATE_ORDERS = f"SELECT * FROM {CURATED}"
 
@@ -130,3 +133,67 @@ FROM (
 )
 GROUP BY ALL
 """
+
+# An extra name that is empty or is that of a sales column gets an underscore.
+_SORTED_EXTRAS = f"""list_sort(list_transform(
+    extras, lambda cell: regexp_replace(cell, '^({"|".join(SALES_COLUMNS)}|)=', '\\1_=')))"""
+
+
+def _extra(name: str) -> str:
+    cell = f"list_filter(extras, lambda cell: starts_with(cell, '{name}='))[1]"
+    return f"{cell}[{len(name) + 2}:] AS {name}"
+
+
+_POOLED = f"(SELECT DISTINCT {SALES_LIST}, {_SORTED_EXTRAS} AS extras FROM {CLEAN_UPLOAD_ROWS})"
+
+EVOLVE_CURATED_SCHEMA = f"""
+SELECT * EXCLUDE (extras), {", ".join(map(_extra, ["channel", "line_no", "note"]))},
+       list_sort(list_transform(extras, lambda cell: split_part(cell, '=', 1))) AS extra_columns
+FROM {curated(_POOLED)}
+"""
+
+WITHDRAW_BAD_LOADS = f"""
+WITH sent AS (
+    SELECT *, count({FIRST_FAILURE}) OVER load / count(*) OVER load > 0.25 AS withdrawn
+    FROM raw_orders
+    WINDOW load AS (PARTITION BY source_file, loaded_at)
+), stored AS (
+    SELECT {SALES_LIST}, bool_or(withdrawn) AS suspect, bool_or(NOT withdrawn) AS stays
+    FROM sent
+    WHERE {FIRST_FAILURE} IS NULL
+    GROUP BY ALL
+)
+SELECT year, month, count(*) AS rows_before, count(*) FILTER (stays) AS rows_after,
+       count(*) FILTER (suspect AND stays) AS rows_spared,
+       {money_sum("revenue")} AS revenue_before,
+       {money_sum("if(stays, revenue, NULL)")} AS revenue_after,
+       count(DISTINCT (region, product_category)) FILTER (stays) AS summary_rows
+FROM {curated("stored")}
+GROUP BY ALL
+"""
+
+ORDER_LINE_HISTORY = f"""
+WITH held AS (
+    SELECT *, dense_rank() OVER (
+        PARTITION BY order_id ORDER BY loaded_at NULLS FIRST, source_file) AS version
+    FROM (
+        SELECT {SALES_LIST}, {utc("loaded_at")} AS loaded_at, source_file FROM {VALID_RAW}
+        UNION
+        SELECT *, NULL, NULL FROM processed_orders
+    )
+), versions AS (
+    SELECT DISTINCT order_id AS id, version, loaded_at, source_file FROM held
+), runs AS (
+    SELECT {SALES_LIST}, min(version) AS opens, max(version) + 1 AS closes
+    FROM (
+        SELECT *, version - row_number() OVER (PARTITION BY {SALES_LIST} ORDER BY version) AS run
+        FROM held
+    )
+    GROUP BY {SALES_LIST}, run
+)
+SELECT {SALES_LIST}, o.loaded_at AS valid_from, o.source_file AS opened_by,
+       c.loaded_at AS valid_to, c.source_file AS closed_by
+FROM runs
+JOIN versions o ON o.id = order_id AND o.version = opens
+LEFT JOIN versions c ON c.id = order_id AND c.version = closes
+"""

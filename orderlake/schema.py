@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -20,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
-STRING, BINARY = StringType(), BinaryType()
+STRING, BINARY, BOOLEAN = StringType(), BinaryType(), BooleanType()
 DATE, TIMESTAMP = DateType(), TimestampType()
 
 
@@ -54,6 +55,10 @@ LOAD_COLUMNS = ("loaded_at", "source_file")
 # Columns that say where a row came from. They never make two order lines different.
 LINEAGE_COLUMNS = (*LOAD_COLUMNS, "upload_id", "load_id", "load_action")
 
+# The metadata of a text column that only some senders have. Until cleaning is done it is empty in
+# the rows of the others, so that only a sender's own gaps count as missing values.
+OPTIONAL = {"optional": True}
+
 RAW_ORDERS = struct(SALES, source_file=STRING, loaded_at=TIMESTAMP)
 
 MONTH_COLUMNS = ("year", "month")

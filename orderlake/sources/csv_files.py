@@ -2,62 +2,62 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions import csv_text
 from orderlake.operators import csv_rows
+from orderlake.operators.combine import stacked
 from orderlake.operators.joins import join_per_key
-from orderlake.schema import BINARY, DATE, LONG, SALES, STRING, TIMESTAMP, struct
-from orderlake.sources.feed import file_stream
-from orderlake.sources.files import Location
+from orderlake.operators.running import with_running
+from orderlake.schema import DATE, SALES, STRING, TIMESTAMP, struct
 from orderlake.sources.workspace import materialize
 
-# The columns of Spark's binary file source.
-_FILES = struct(path=STRING, modificationTime=TIMESTAMP, length=LONG, content=BINARY)
-
-_SCHEME = "^[^:/]+:/+"
 
-
-def read_csv(spark: SparkSession, path: str, schema: StructType = SALES) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType = SALES,
+    *,
+    keep_extras: bool = False,
+    multiline: bool = False,
+) -> DataFrame:
     """Typed rows of any number of CSV files of any size, each with its ``source_file``.
 
     Spark's CSV reader matches the columns of several files by position, and so silently swaps
-    values when senders order them differently. Here every file is read by its own header, while
-    large files are still split over tasks. Every file must have the columns of ``schema``, and
-    others are left out. Cells that can't be read are null, and a header that is repeated further
-    down, as in concatenated exports, is skipped.
+    values when senders order them differently. Here every file is read by its own header, its
+    first non-empty line, while large files are still split over tasks. Every file must have the
+    columns of ``schema``; others become text columns with ``keep_extras``, or are left out. Every
+    later non-empty line is a row, a repeated header too, and cells that can't be read are null.
+
+    With ``multiline``, quoted cells may hold line breaks, and quotes may occur nowhere else.
     """
-    lines = spark.read.text(path).select(
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
+    lines = spark.read.text(path, lineSep="\n" if multiline else None).select(
         _decoded(F.col("_metadata.file_path")).alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        place.alias("place"),
         F.col("value").alias("line_text"),
     )
-    first_lines = (
-        lines.filter("split_start = 0")
-        .withColumn("sequence", F.monotonically_increasing_id())
-        .groupBy("source_file")
-        .agg(F.min_by("line_text", "sequence").alias("header_line"))
-    )
-    headers = materialize(csv_rows.locate_columns(first_lines, schema.names).drop("header"))
+    lines = (_whole_records(lines) if multiline else lines).filter("line_text != ''")
+    headers = materialize(csv_rows.locate_columns(_headers(lines, schema.names[0]), schema.names))
     if unfit := headers.filter(F.array_contains("positions", -1)).first():
         absent = (name for name, at in zip(schema.names, unfit.positions, strict=True) if at < 0)
         raise ValueError(f"{unfit.source_file} lacks required columns: {', '.join(absent)}")
-    records = (
-        join_per_key(lines, headers, ["source_file"])
-        .filter("line_text NOT IN ('', header_line)")
-        .withColumn("cells", csv_text.cells(F.col("line_text")))
-    )
-    return records.select(*csv_rows.typed_columns(schema), "source_file")
+
+    located = join_per_key(lines.drop("place"), headers, ["source_file"])
+    repeats = F.explode(F.array_repeat("header_line", (F.col("copies") - 1).cast("int")))
+    records = stacked(
+        located.filter("line_text != header_line"), headers.withColumn("line_text", repeats)
+    ).withColumn("cells", csv_text.cells(F.col("line_text")))
+    extras = csv_rows.extra_columns(csv_rows.find_extras(headers, schema) if keep_extras else [])
+    return records.select(*csv_rows.typed_columns(schema), *extras, "source_file")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """All columns of CSV files that share one header, with types inferred in an extra pass.
 
-    This is for feeds with extra columns or other types, such as text ids or fractional quantities.
+    This is for feeds with other types, such as text ids or fractional quantities.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False)
     inferred = reader.csv(path, inferSchema=True).schema
@@ -66,50 +66,40 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path, struct(inferred, **as_text))
 
 
-def read_bucket(spark: SparkSession, bucket: str) -> DataFrame:
-    """The files below the folder ``bucket`` as a table of uploads, ready for validation.
-
-    Spark lists zero-byte files but scans no row for them, so they are added from the listing,
-    without an ``uploaded_at``. Like every Spark file source, this one doesn't see names that
-    start with ``_`` or ``.``, and a file must be under 2 GB; ``read_csv`` takes larger ones.
-    """
-    files = spark.read.load(bucket, "binaryFile", recursiveFileLookup=True)
-    scanned = files.withColumn("path", _plain_path("_metadata.file_path"))
-    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
-    empty = (
-        listed.select(_plain_path("uri").alias("path"))
-        .join(materialize(scanned.select("path")), "path", "left_anti")
-        .withColumn("content", F.lit(b""))
+def _headers(lines: DataFrame, required_name: str) -> DataFrame:
+    """Each file's ``header_line``, and how many ``copies`` of it the file has."""
+    text = F.col("line_text")
+    return (
+        lines.groupBy("source_file", F.when(text.contains(required_name), text))
+        .agg(F.min(F.struct("place", text)).alias("first"), F.count("*").alias("copies"))
+        .groupBy("source_file")
+        .agg(
+            F.min("first")["line_text"].alias("header_line"),
+            F.min_by("copies", "first").alias("copies"),
+        )
     )
-    return _as_uploads(scanned.unionByName(empty, allowMissingColumns=True), bucket)
-
 
-def stream_bucket(spark: SparkSession, bucket: str) -> DataFrame:
-    """The files below the folder ``bucket`` as a stream of uploads.
 
-    Spark's file source reports each path once and no zero-byte file. Where senders overwrite
-    their files, follow a table that has every version instead.
-    """
-    files = file_stream(spark, _FILES).load(bucket, "binaryFile", recursiveFileLookup=True)
-    return _as_uploads(files.withColumn("path", _plain_path("_metadata.file_path")), bucket)
-
-
-def _as_uploads(files: DataFrame, bucket: str) -> DataFrame:
-    root = re.sub(_SCHEME, "", Location(files.sparkSession, bucket).qualified()).rstrip("/")
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("upload_id"),
-        F.lit(bucket).alias("bucket"),
-        F.substr("path", F.lit(len(f"{root}/") + 1)).alias("object_key"),
-        F.col("modificationTime").alias("uploaded_at"),
-        "content",
-    )
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted cell runs over. Only files that have such lines are shuffled."""
+    quotes = F.length("line_text") - F.length(F.replace("line_text", F.lit('"')))
+    broken = materialize(lines.filter(quotes % 2 == 1).select("source_file").distinct())
+    if not broken.isEmpty():
+        in_file = ["source_file"], ["place"]
+        parts = materialize(join_per_key(lines, broken, ["source_file"], "left_semi"))
+        parts = with_running(parts, *in_file, sums={"quotes": quotes})
+        starts_record = 1 - (F.col("quotes") - quotes) % 2
+        ordered = F.sort_array(F.collect_list(F.struct("place", "line_text")))
+        joined = (
+            with_running(parts, *in_file, sums={"record": starts_record})
+            .groupBy("source_file", "record")
+            .agg(F.min("place"), F.array_join(ordered["line_text"], "\n"))
+        )
+        lines = join_per_key(lines, broken, ["source_file"], "left_anti")
+        lines = lines.union(joined.drop("record"))
+    return lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
 def _decoded(uri: Column) -> Column:
     """Undo percent escapes. In a path, a plus sign is itself and not a space."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
-def _plain_path(uri: str) -> Column:
-    """The path without its scheme, which Spark spells with one slash here and three there."""
-    return F.regexp_replace(_decoded(F.col(uri)), _SCHEME, "")

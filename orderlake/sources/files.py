@@ -27,10 +27,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def first_child(self, pattern: str) -> str | None:
-        """The name of one entry of this folder that matches the glob ``pattern``, if any does."""
+    def last_child(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches the glob ``pattern``, if any does."""
         found = self._system.globStatus(self._path.suffix(f"/{pattern}"))
-        return found[0].getPath().getName() if found else None
+        return found[len(found) - 1].getPath().getName() if found else None
 
     def size(self) -> int:
         """The bytes in this file or below this folder."""

@@ -1,4 +1,4 @@
-"""A zone whose rows can be replaced by key."""
+"""A zone whose rows can be replaced by key, at a cost that follows the size of the change."""
 
 from __future__ import annotations
 
@@ -8,34 +8,47 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlake.functions import quoted
+from orderlake.operators.combine import stacked
 from orderlake.operators.joins import join_per_key
-from orderlake.sources.files import Location, TemporaryFolder
+from orderlake.schema import BOOLEAN, LONG, struct
+from orderlake.sources.files import Location, join
 from orderlake.sources.workspace import materialize, materialize_scope
-from orderlake.sources.zone import Zone, write_parquet
-
-# While buckets are being replaced, this file names the folder that holds their new contents.
-_PENDING_MARKER = "_PENDING"
+from orderlake.sources.zone import SUCCESS_MARKER, Partition, Zone, write_no_rows, write_parquet
 
 _BUCKET_PREFIX = "bucket_"
 
+# Spark passes over this folder when it scans the zone.
+_CHANGES = "_changes"
+
+# Every eighth change takes in the seven before it, every 64th the 63 before it, and so on, so a
+# read opens few folders however many changes there were.
+_MERGE_EVERY = 8
+
+# The changes are folded into the zone once they take this share of its bytes.
+_COMPACT_AT = 1 / 3
+
+# A lookup of at most this many keys names them to Parquet, which then skips most of a bucket.
+_PUSHED_KEYS = 1_000
+
 
 @dataclass(frozen=True)
 class Buckets:
     """Runs of ``span`` consecutive ids are dealt out in turn to ``count`` folders.
 
     Ids that are issued over time thus keep recent keys together, so a load touches few folders;
-    random ids are merely spread evenly. Choose ``count * span`` near the number of ids expected.
+    random ids are merely spread evenly. By default no two runs of four billion ids share a folder.
     """
 
-    count: int = 64
-    span: int = 16_384
+    count: int = 4_096
+    span: int = 2**20
 
     @classmethod
     def stored_in(cls, zone: Zone) -> Buckets | None:
         """The buckets that ``zone`` was written with, or None if it has none."""
-        folder = Location(zone.spark, zone.path).first_child(f"{_BUCKET_PREFIX}*")
+        folder = Location(zone.spark, zone.path).last_child(f"{_BUCKET_PREFIX}*")
         if folder is None:
             return None
         count, span, _ = map(int, re.findall(r"\d+", folder))
@@ -61,65 +74,118 @@ DEFAULT_BUCKETS = Buckets()
 class KeyedZone(Zone):
     """Rows are spread over ``buckets`` by the first column of ``key``. A key may have many rows.
 
-    An upsert rewrites only the buckets that it touches. Plain Parquet can't swap folders
-    atomically, so their new contents are first stored in full beside the zone. Wherever the job
-    stops, either the zone or that copy holds every row, and ``recover`` finishes the swap.
+    An upsert leaves the stored files alone. It writes a numbered change, which holds the keys that
+    it clears and their new rows, and counts only once it is written to the end. Reads apply the
+    changes, and ``compact`` folds them in; other Parquet readers see them only after that.
     """
 
     key: tuple[str, ...]
     buckets: Buckets
 
-    def completed_at(self) -> int | None:
-        return None if self._file(_PENDING_MARKER).read_text() else super().completed_at()
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Replace all stored rows of each key in ``changes`` by its rows there.
+    def upsert(self, changes: DataFrame, removed: DataFrame | None = None) -> None:
+        """Replace the stored rows of each key in ``changes`` or ``removed`` by ``changes``.
 
         Applying the same changes again leaves the zone as it is.
         """
         self.recover()
-        self._require_complete()
-        if not self._has_buckets():
-            self.replace_partitions(changes)
-            return
-        staging = TemporaryFolder(self.spark, f"{self.path.rstrip('/')}.staging")
         with materialize_scope(self.spark):
+            if not self._has_buckets():
+                self._write(changes, arranged=False, dynamic=True)
+                return
             changes = materialize(changes)
-            kept = self._join_stored(changes, "left_anti")
-            merged = kept.unionByName(changes, allowMissingColumns=True)
-            staged_rows = write_parquet(self.arrange(merged), staging.path, self._folder_columns)
-        if staged_rows:
-            self._file(_PENDING_MARKER).write_text(staging.path)
-            self.recover()
-        staging.remove()
+            keys = changes if removed is None else stacked(changes, removed.select(*self.key))
+            if not keys.isEmpty():
+                cleared = keys.select(*self.key).distinct().withColumn("_clears", F.lit(True))
+                self._add_change(stacked(changes, cleared))
+
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> int:
+        if self._last_change():
+            return self._add_change(rows.withColumn("_clears", F.lit(None).cast(BOOLEAN)))
+        return super().append(rows, arranged=arranged)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows of the keys in ``keys``, read from their buckets only."""
-        return self._join_stored(keys, "left_semi")
+        if not self._has_buckets():
+            return self.read_as_stored()
+        first, wanted = F.col(self.key[0]), self._in(self._buckets_of(keys))
+        few = [value for (value,) in keys.select(first).distinct().take(_PUSHED_KEYS + 1)]
+        if len(few) <= _PUSHED_KEYS:
+            wanted &= first.isin(few) | first.isNull()
+        distinct = keys.select(*self.key).distinct()
+        return join_per_key(self._current(wanted), distinct, self.key, "left_semi")
+
+    def compact(self) -> None:
+        """Rewrite the buckets that have changes, so that the zone is plain Parquet again."""
+        self.recover()
+        if last := self._last_change():
+            with materialize_scope(self.spark):
+                touched = self._buckets_of(self._changes(_live(last)))
+                self.replace_partitions(self._current(self._in(touched)), touched)
 
-    def recover(self) -> None:
-        """Finish an upsert that has stored its new buckets but not yet put them all in place."""
-        if staging := self._file(_PENDING_MARKER).read_text():
-            staged = self.spark.read.parquet(staging)
-            write_parquet(staged, self.path, self._folder_columns, dynamic=True)
-            self._file(_PENDING_MARKER).write_text("")
+    def read(self) -> DataFrame:
+        return self._current(F.lit(True), self.schema)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        return super().arrange(rows.withColumn(self.buckets.column, self.buckets.of(self.key[0])))
+    def read_as_stored(self) -> DataFrame:
+        return self._current(F.lit(True))
 
-    def _join_stored(self, keys: DataFrame, how: str) -> DataFrame:
-        touched = keys.select(self.buckets.of(self.key[0])).distinct().collect()
-        stored = self._read_buckets([bucket for (bucket,) in touched])
-        return join_per_key(stored, keys.select(*self.key).distinct(), self.key, how)
-
-    def _read_buckets(self, buckets: Sequence[int]) -> DataFrame:
-        stored = self._scan(self.stored_schema())
-        if not self._has_buckets():
-            return stored
-        return stored.filter(F.col(self.buckets.column).isin(buckets)).drop(self.buckets.column)
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(self.buckets.column, self.buckets.of(self.key[0]))
+        if self.buckets == ONE_BUCKET:
+            return rows
+        return super().arrange(rows).sortWithinPartitions(self.buckets.column, self.key[0])
+
+    def _current(self, wanted: Column, schema: StructType | None = None) -> DataFrame:
+        """The ``wanted`` rows that no later change has cleared, by default with all columns."""
+        schema = schema or self.stored_schema()
+        rows = self._scan(schema).filter(wanted)
+        if last := self._last_change():
+            changes = self._changes(_live(last)).filter(wanted)
+            cleared = changes.filter("_clears").groupBy(*self.key)
+            rows = stacked(rows, changes.filter(F.isnull("_clears")))
+            rows = join_per_key(rows, cleared.agg(F.max("_change").alias("_at")), self.key, "left")
+            rows = rows.filter("_at IS NULL OR _change >= _at")
+        return rows.select(*map(quoted, schema.names))
+
+    def _add_change(self, rows: DataFrame) -> int:
+        number = self._last_change() + 1
+        rows, taken_in = rows.withColumn("_change", F.lit(number).cast(LONG)), 0
+        if earlier := set(_live(number - 1)) - set(_live(number)):
+            merged = self._changes(sorted(earlier))
+            rows, taken_in = stacked(rows, merged), merged.count()
+        written = write_parquet(self.arrange(rows), self._folder_of(number), self._folder_columns)
+        if self._file(_CHANGES).size() > _COMPACT_AT * Location(self.spark, self.path).size():
+            self.compact()
+        return written - taken_in
+
+    def _changes(self, numbers: Sequence[int]) -> DataFrame:
+        own = {"_change": LONG, "_clears": BOOLEAN, self.buckets.column: LONG}
+        reader = self.spark.read.schema(struct(self.stored_schema(), **own))
+        return stacked(*(reader.parquet(self._folder_of(number)) for number in numbers))
+
+    def _last_change(self) -> int:
+        """The number of the last change that was written to the end, or 0."""
+        name = self._file(_CHANGES).last_child("[0-9]*")
+        if name is None:
+            return 0
+        return int(name) - (not self._file(join(_CHANGES, name, SUCCESS_MARKER)).exists())
+
+    def _folder_of(self, change: int) -> str:
+        return join(self.path, _CHANGES, f"{change:012}")
+
+    def _swap_in(self, staging: str | None, emptied: Sequence[Partition]) -> None:
+        """Buckets are swapped in only with all changes applied, so the log starts afresh."""
+        super()._swap_in(staging, emptied)
+        write_no_rows(self.spark, join(self.path, _CHANGES))
+
+    def _buckets_of(self, keys: DataFrame) -> list[Partition]:
+        return keys.select(self.buckets.of(self.key[0])).distinct().collect()
+
+    def _in(self, buckets: Sequence[Partition]) -> Column:
+        return F.col(self.buckets.column).isin([bucket for (bucket,) in buckets])
 
     def _has_buckets(self) -> bool:
         """False while the zone is empty. Rows that were stored in another layout are refused."""
+        self._require_complete()
         if Buckets.stored_in(self) == self.buckets:
             return True
         if self.read().isEmpty():
@@ -129,3 +195,14 @@ class KeyedZone(Zone):
     @property
     def _folder_columns(self) -> tuple[str, ...]:
         return (self.buckets.column,)
+
+
+def _live(last: int) -> list[int]:
+    """The changes that between them hold all those up to ``last``, each once."""
+    numbers, span = [], 1
+    while last:
+        while last % (span * _MERGE_EVERY) == 0:
+            span *= _MERGE_EVERY
+        numbers.append(last)
+        last -= span
+    return numbers

@@ -39,8 +39,9 @@ class Lake:
         return cls(spark, new_folder(spark, purpose), f"orderlake_{uuid.uuid4().hex}")
 
     @property
-    def raw(self) -> Zone:
-        return self.zone("raw", schema.struct(schema.UPLOADS, raw_key=schema.STRING))
+    def raw(self) -> KeyedZone:
+        columns = schema.struct(schema.UPLOADS, raw_key=schema.STRING)
+        return self.keyed_zone("raw", columns, ["raw_key"])
 
     @property
     def processed(self) -> Zone:
@@ -58,6 +59,10 @@ class Lake:
     def report_path(self) -> str:
         return self.path("reports", "quality")
 
+    def without_lineage(self, processed: DataFrame) -> DataFrame:
+        """Rows of the processed zone without the columns that the zone itself adds to them."""
+        return processed.drop(*self.processed.schema.names[len(schema.SALES) :])
+
     def path(self, *names: str) -> str:
         return join(self.root, *names)
 
@@ -100,7 +105,7 @@ class IncrementalLake(Lake):
 
     @property
     def processed(self) -> KeyedZone:
-        columns = schema.struct(schema.SALES, load_id=schema.STRING, load_action=schema.STRING)
+        columns = schema.struct(schema.RAW_ORDERS, load_id=schema.STRING, load_action=schema.STRING)
         return self.keyed_zone("processed", columns, ["order_id"], self.order_buckets)
 
     @property

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import dataclasses
+import json
+import logging
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,8 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions import quoted
-from orderlake.schema import struct
-from orderlake.sources.files import Location, join
+from orderlake.schema import LONG, struct
+from orderlake.session import scoped_settings
+from orderlake.sources.files import Location, TemporaryFolder, join
+
+log = logging.getLogger(__name__)
 
 SUCCESS_MARKER = "_SUCCESS"
 WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -21,6 +29,21 @@ WRITE_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "tru
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# While partitions are being swapped, this file names the folder that holds their new contents.
+_PENDING_MARKER = "_PENDING"
+
+# While a job changes the zone in several steps, this file names the job.
+_HELD_MARKER = "_HELD"
+
+# Under these settings each task reads one file, so a copy has the same files as its original.
+_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+}
+
+# The values of a partition's columns.
+Partition = Sequence[int | None]
+
 
 class IncompleteZoneError(RuntimeError):
     """The zone is missing, or the job that was writing it never finished."""
@@ -35,9 +58,12 @@ class Zone:
     schema: StructType
     partition_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
+    holder: str = ""
 
     def completed_at(self) -> int | None:
         """When the zone was last marked complete, or None if it isn't."""
+        if self._file(_PENDING_MARKER).read_text() or self._other_holder():
+            return None
         return self._file(SUCCESS_MARKER).modified_at()
 
     def create(self) -> None:
@@ -57,7 +83,7 @@ class Zone:
     def stored_schema(self) -> StructType:
         """The declared schema, retyped and extended by the columns of the stored files."""
         self._require_complete()
-        if self._folder_columns and not Location(self.spark, self.path).first_child("*=*"):
+        if self._folder_columns and not Location(self.spark, self.path).last_child("*=*"):
             return self.schema
         try:
             found = self.spark.read.parquet(self.path).schema
@@ -76,19 +102,57 @@ class Zone:
         """Add files and leave the stored ones in place."""
         return self._write(rows, arranged, mode="append")
 
-    def replace_partitions(self, rows: DataFrame, *, arranged: bool = False) -> int:
-        """Replace just the partitions that ``rows`` fall in."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[Partition] = (), *, arranged: bool = False
+    ) -> int:
+        """Replace the partitions that ``rows`` fall in, and empty any others of ``partitions``.
+
+        Plain Parquet can't swap folders atomically, so the rows, which may come from the zone
+        itself, are first stored in full beside it. Wherever the job stops, the zone is either as
+        it was or refuses to be read until ``recover`` has finished the swap.
+        """
         if not self._folder_columns:
             raise ValueError(f"{self.path} is not partitioned")
-        return self._write(rows, arranged, dynamic=True)
-
-    def replace_partition(self, rows: DataFrame, **values: int | None) -> int:
-        """Replace the one partition named by ``values``, even with no rows at all."""
-        folders = (
-            f"{name}={_NULL_PARTITION if values[name] is None else values[name]}"
-            for name in self.partition_by
-        )
-        return write_parquet(rows.drop(*self.partition_by), join(self.path, *folders))
+        self._require_complete()
+        rows = rows if arranged else self.arrange(rows)
+        staging = TemporaryFolder(self.spark, f"{self.path.rstrip('/')}.staging")
+        try:
+            count = write_parquet(rows, staging.path, self._folder_columns)
+        except Exception:
+            staging.remove()
+            raise
+        emptied = [
+            partition
+            for partition in partitions
+            if not Location(self.spark, join(staging.path, self._folder(partition))).exists()
+        ]
+        swap = {"staging": staging.path if count else None, "emptied": emptied}
+        self._file(_PENDING_MARKER).write_text(json.dumps(swap))
+        self._swap_in(**swap)
+        self._file(_PENDING_MARKER).write_text("")
+        staging.remove()
+        return count
+
+    def recover(self) -> None:
+        """Finish the swap of a job that stopped after it had stored its new partitions.
+
+        That job's copy is left in place and named in the log: a run removes only what it made.
+        """
+        if pending := self._file(_PENDING_MARKER).read_text():
+            swap = json.loads(pending)
+            self._swap_in(**swap)
+            self._file(_PENDING_MARKER).write_text("")
+            log.warning("Recovered %s; the copy in %s can go", self.path, swap["staging"])
+
+    @contextmanager
+    def held_for(self, job: str) -> Iterator[Self]:
+        """The zone, for ``job`` alone. If the block fails, it stays so until that job is redone."""
+        held = dataclasses.replace(self, holder=job)
+        held.recover()
+        held._require_complete()
+        self._file(_HELD_MARKER).write_text(job)
+        yield held
+        self._file(_HELD_MARKER).write_text("")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle ``rows`` for the zone, as writes do unless told that they are ``arranged``.
@@ -114,9 +178,30 @@ class Zone:
         self._require_complete()
         return self.spark.read.schema(schema).parquet(self.path)
 
+    def _swap_in(self, staging: str | None, emptied: Sequence[Partition]) -> None:
+        if staging:
+            as_numbers = dict.fromkeys(self._folder_columns, LONG)
+            columns = struct(self.spark.read.parquet(staging).schema, **as_numbers)
+            with scoped_settings(self.spark, _FILE_PER_TASK):
+                staged = self.spark.read.schema(columns).parquet(staging)
+                write_parquet(staged, self.path, self._folder_columns, dynamic=True)
+        for partition in emptied:
+            folder = join(self.path, self._folder(partition))
+            if Location(self.spark, folder).exists():
+                write_no_rows(self.spark, folder)
+
+    def _folder(self, partition: Partition) -> str:
+        values = (_NULL_PARTITION if value is None else value for value in partition)
+        return "/".join(map("{}={}".format, self._folder_columns, values))
+
+    def _other_holder(self) -> str:
+        job = self._file(_HELD_MARKER).read_text()
+        return "" if job == self.holder else job
+
     def _require_complete(self) -> None:
         if self.completed_at() is None:
-            raise IncompleteZoneError(f"{self.path} is missing or was not written to the end")
+            advice = f"; run {job} again" if (job := self._other_holder()) else ""
+            raise IncompleteZoneError(f"{self.path} is missing or not written to the end{advice}")
 
     def _file(self, name: str) -> Location:
         return Location(self.spark, join(self.path, name))
@@ -142,3 +227,8 @@ def write_parquet(
     writer = rows.observe(written, F.count("*").alias("rows")).write.options(**options)
     writer.parquet(path, mode=mode, partitionBy=list(partition_by), compression="snappy")
     return written.get.get("rows", 0)
+
+
+def write_no_rows(spark: SparkSession, path: str) -> None:
+    """Replace a table by an empty one. It has no files, whose columns might mislead a reader."""
+    write_parquet(spark.range(0).withColumn("part", F.lit(0)), path, ["part"])

@@ -9,31 +9,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderlake import schema
-from orderlake.functions.money import money_sum
-from orderlake.operators import cleaning, validation
+from orderlake.operators import validation
 from orderlake.operators.cleaning import RULES, Rule
-from orderlake.operators.csv_rows import parse_uploads
-from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, enrich
-from orderlake.operators.validation import ACCEPTED, DEFAULT_POLICY, LandingPolicy
-from orderlake.plans.rebuild import rebuild
-from orderlake.sources.files import Location
+from orderlake.operators.enrichment import DEFAULT_TERMS, Terms
+from orderlake.operators.validation import DEFAULT_POLICY, LandingPolicy
+from orderlake.plans.upload_runs import RUN_FIGURES, publish_upload, with_run_figures
+from orderlake.sources.files import Location, join
 from orderlake.sources.lake import Lake
 from orderlake.sources.workspace import materialize
 from orderlake.sources.zone import Zone
 from orderlake.streaming.job import StreamJob, for_each_batch
 
-UPLOAD_RUNS = schema.struct(
-    upload_id=schema.LONG,
-    reason=schema.STRING,
-    rows_read=schema.LONG,
-    rows_written=schema.LONG,
-    summary_rows=schema.LONG,
-    total_revenue=schema.DOUBLE,
-    final_sales=schema.DOUBLE,
-)
+UPLOAD_RUNS = schema.struct(upload_id=schema.LONG, reason=schema.STRING, **RUN_FIGURES)
 
 
 class _Upload(NamedTuple):
@@ -57,66 +46,39 @@ def ingest_uploads(
     before, only the latest is stored there, and only if no later upload has been seen already.
     """
     ingest = _Ingest(lake, policy, rules, terms)
-    ingest.raw.create()
+    lake.raw.create()
     ingest.runs.create()
     return StreamJob(lake, "ingest", for_each_batch(uploads, ingest.handle), ingest.run_log)
 
 
 @dataclass(frozen=True)
 class _Ingest:
-    """Each batch owns a partition of the raw zone, alerts and log, so a replay adds nothing."""
+    """Each batch owns a folder of the raw zone, alerts and log, so a replay adds nothing."""
 
     lake: Lake
     policy: LandingPolicy
     rules: Sequence[Rule]
     terms: Terms
 
-    @property
-    def raw(self) -> Zone:
-        return self._by_batch("raw", self.lake.raw.schema)
-
     @property
     def runs(self) -> Zone:
-        return self._by_batch("upload_runs", UPLOAD_RUNS)
+        return self.lake.zone("upload_runs", UPLOAD_RUNS)
 
     def handle(self, uploads: DataFrame, batch_id: int) -> None:
-        accepted = validation.accepted(uploads, self.policy)
-        self.raw.replace_partitions(accepted.withColumn("batch_id", F.lit(batch_id)), arranged=True)
-        admitted = self.raw.read().filter(F.col("batch_id") == batch_id)
+        def store(name: str, rows: DataFrame) -> DataFrame:
+            return self.lake.store(join(name, f"batch_id={batch_id}"), rows)
 
         verdicts = materialize(validation.validate(uploads, self.policy))
-        alerts = validation.alerts(verdicts)
-        self._by_batch("alerts", alerts.schema).replace_partition(alerts, batch_id=batch_id)
-        self.runs.replace_partition(self._run_records(verdicts, admitted), batch_id=batch_id)
+        admitted = store("raw", validation.admitted(uploads, verdicts, self.policy))
+        store("alerts", validation.alerts(verdicts))
+        runs = with_run_figures(verdicts, admitted, self.rules, self.terms)
+        store("upload_runs", runs.select(*UPLOAD_RUNS.names))
         self._publish_if_latest(admitted)
 
     def run_log(self) -> DataFrame:
         current = self._current()
         is_current = F.col("upload_id") == current.upload_id if current else F.lit(False)
-        return self.runs.read().drop("batch_id").withColumn("is_current", is_current)
-
-    def _by_batch(self, name: str, columns: StructType) -> Zone:
-        return self.lake.zone(name, schema.struct(columns, batch_id=schema.LONG), ["batch_id"])
-
-    def _run_records(self, verdicts: DataFrame, admitted: DataFrame) -> DataFrame:
-        judged = cleaning.judge(parse_uploads(admitted, keep_extras=True), self.rules)
-        is_clean = F.isnull("_reason")
-        figures = {
-            "rows_read": F.sum("_copies"),
-            "rows_written": F.count_if(is_clean),
-            "summary_rows": F.count_distinct(F.when(is_clean, F.struct(*schema.SUMMARY_KEYS))),
-            "total_revenue": money_sum(F.when(is_clean, F.col("revenue"))),
-            "final_sales": money_sum(F.when(is_clean, F.col("final_amount"))),
-        }
-        per_upload = (
-            enrich(judged, self.terms)
-            .groupBy("upload_id")
-            .agg(*(figure.alias(name) for name, figure in figures.items()))
-        )
-        was_run = F.col("reason") == ACCEPTED
-        reported = (F.when(was_run, F.coalesce(name, F.lit(0))).alias(name) for name in figures)
-        runs = verdicts.join(per_upload, "upload_id", "left")
-        return runs.select("upload_id", "reason", *reported)
+        return self.runs.read().withColumn("is_current", is_current)
 
     def _publish_if_latest(self, admitted: DataFrame) -> None:
         (newest,) = admitted.agg(F.max(F.struct(F.unix_micros("uploaded_at"), "upload_id"))).first()
@@ -124,9 +86,7 @@ class _Ingest:
             return
         candidate, current = _Upload(*newest), self._current()
         if current is None or candidate > current:
-            upload = admitted.filter(F.col("upload_id") == candidate.upload_id)
-            rows = parse_uploads(upload, keep_extras=True)
-            rebuild(self.lake, rows, rules=self.rules, terms=self.terms)
+            publish_upload(self.lake, admitted, candidate.upload_id, self.rules, self.terms)
             # Recorded last, so a batch that stops halfway through the zones rebuilds them.
             self._current_file.write_text(json.dumps(candidate._asdict()))
 

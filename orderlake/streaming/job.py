@@ -74,19 +74,18 @@ def for_each_batch(
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of the stream once, when it first arrives.
 
-    The state keeps a row's fingerprint, a seventh of its size. Unlike its batch counterpart,
+    The state keeps a row's 32-byte fingerprint, not its values. Unlike its batch counterpart,
     streaming deduplication shuffles every copy, so each task first drops the copies that it can
     see for itself: an endlessly repeated row would otherwise swamp one state partition.
     """
 
     @F.pandas_udf("boolean")
-    def is_first_in_chunk(hashes: pd.DataFrame) -> pd.Series:
-        return ~hashes.duplicated()
+    def is_first_in_chunk(digests: pd.Series) -> pd.Series:
+        return ~digests.duplicated()
 
-    hashes = fingerprint(stream.columns)
     return (
-        stream.withColumns(hashes)
-        .filter(is_first_in_chunk.asNondeterministic()(F.struct(*hashes)))
-        .dropDuplicates(list(hashes))
-        .drop(*hashes)
+        stream.withColumn("_digest", fingerprint(stream.schema))
+        .filter(is_first_in_chunk.asNondeterministic()("_digest"))
+        .dropDuplicates(["_digest"])
+        .drop("_digest")
     )

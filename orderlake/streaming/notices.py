@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from orderlake import schema
 from orderlake.operators.joins import join_per_key
 from orderlake.operators.notices import PLACE, first_deliveries, notice_outcomes
-from orderlake.operators.validation import DEFAULT_POLICY, LandingPolicy
+from orderlake.operators.validation import DEFAULT_POLICY, LandingPolicy, validate
 from orderlake.sources.keyed_zone import DEFAULT_BUCKETS, Buckets
 from orderlake.sources.lake import Lake
 from orderlake.sources.workspace import materialize
@@ -28,23 +28,33 @@ OUTCOMES = schema.struct(
 def upload_notices(
     lake: Lake,
     events: DataFrame,
-    verdicts: DataFrame,
+    uploads: DataFrame,
     policy: LandingPolicy = DEFAULT_POLICY,
     buckets: Buckets = DEFAULT_BUCKETS,
 ) -> StreamJob:
     """Keep one outcome per notice in ``notice_outcomes``, judged by its earliest delivery.
 
-    ``verdicts`` is the stored result of validating the uploads, so no batch reads their bytes.
+    Both inputs are streams. Before each batch of notices, the uploads that have arrived since the
+    last one are validated, so a notice finds any upload made by then and no bytes are read twice.
     A failure's alert is stored in its outcome: if an earlier delivery turns up later and succeeds,
     the alert is withdrawn with it.
     """
     outcomes = lake.keyed_zone("notice_outcomes", OUTCOMES, ["event_id"], buckets)
     outcomes.create()
+    validation = _verdict_log(lake, uploads, policy)
 
     def store(batch: DataFrame, _: int) -> None:
-        notices = materialize(batch)
+        notices, verdicts = materialize(batch), validation.catch_up()
         named = join_per_key(verdicts, notices.select(*PLACE).distinct(), PLACE, "left_semi")
         outcomes.upsert(notice_outcomes(notices, named, policy))
 
     changed = first_deliveries(events).drop("records")
     return StreamJob(lake, "upload_notices", for_each_batch(changed, store), outcomes.read)
+
+
+def _verdict_log(lake: Lake, uploads: DataFrame, policy: LandingPolicy) -> StreamJob:
+    verdicts = validate(uploads, policy)
+    zone = lake.zone("verdict_log", verdicts.schema)
+    zone.create()
+    writer = verdicts.writeStream.format("parquet").option("path", zone.path)
+    return StreamJob(lake, "verdict_log", writer, zone.read)

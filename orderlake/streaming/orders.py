@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import fingerprint
-from orderlake.functions.dates import utc_date
+from orderlake.functions.dates import month_number, utc_date
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.combine import stacked
 from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, with_amounts, with_dates
 from orderlake.operators.summary import HEADLINE_MEASURES, measures
+from orderlake.plans.incremental import in_months
 from orderlake.schema import LOAD_COLUMNS, SALES, SALES_COLUMNS, SUMMARY_KEYS
 from orderlake.session import shuffle_partitions
+from orderlake.sources.files import Location
 from orderlake.sources.keyed_zone import DEFAULT_BUCKETS, Buckets
 from orderlake.sources.lake import Lake
 from orderlake.sources.workspace import materialize
@@ -32,22 +34,31 @@ def curated_orders(
     """Add each distinct clean row to the curated zone exactly once.
 
     A batch adds at most ``files_per_month`` files to a month, and that many tasks share the work
-    on its largest one. The file sink's commit log hides the files of a failed batch. Readers see
-    only the files in that log, so batch jobs must not write to the curated zone of the same lake.
+    on its largest one. Rows are stored with their ``batch_id``, by which a batch that is replayed
+    takes back what it had added. While the stream is stopped, the zone may be compacted.
     """
     zone = lake.curated
     zone.create()
+    begun = Location(lake.spark, lake.path("checkpoints", "curated_orders", "last_batch_begun"))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        zone.recover()
+        if shuffle_partitions(lake.spark) > files_per_month:
+            salt = F.pmod(F.xxhash64(*batch.columns), F.lit(files_per_month))
+            batch = batch.repartition(*zone.partition_by, salt)
+        rows = with_amounts(batch, terms).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if begun.read_text() != str(batch_id):
+            begun.write_text(str(batch_id))
+            zone.append(rows, arranged=True)
+            return
+        rows = materialize(rows)
+        months = [month for (month,) in rows.select(month_number()).distinct().collect()]
+        stored = stacked(zone.read_as_stored(), rows.limit(0)).filter(in_months(months))
+        others = stored.filter(~F.col("batch_id").eqNullSafe(batch_id))
+        zone.replace_partitions(stacked(others, rows))
+
     dated = with_dates(first_sightings(_valid(raw, rules)), terms)
-    if shuffle_partitions(lake.spark) > files_per_month:
-        salt = F.pmod(F.xxhash64(*dated.columns), F.lit(files_per_month))
-        dated = dated.repartition(*zone.partition_by, salt)
-    curated = with_amounts(dated, terms)
-    writer = (
-        curated.writeStream.format("parquet")
-        .partitionBy(*zone.partition_by)
-        .options(path=zone.path, compression="snappy")
-    )
-    return StreamJob(lake, "curated_orders", writer, zone.read)
+    return StreamJob(lake, "curated_orders", for_each_batch(dated, store), zone.read)
 
 
 def sales_summary(
@@ -127,12 +138,8 @@ def latest_orders(
     The orders that it touches are then derived afresh from the distinct lines there, so it doesn't
     matter in which order or how often lines arrive, and the stream itself needs no state.
     """
-    line = fingerprint(SALES_COLUMNS)
-    lines = (
-        _valid(raw, rules, *LOAD_COLUMNS)
-        .withColumns(line)
-        .select("order_id", *LOAD_COLUMNS, *line, "revenue")
-    )
+    line = fingerprint(raw.select(*SALES_COLUMNS).schema).alias("line")
+    lines = _valid(raw, rules, *LOAD_COLUMNS).select("order_id", *LOAD_COLUMNS, line, "revenue")
     history = lake.keyed_zone("order_history", lines.schema, ["order_id"], buckets)
     history.create()
     columns = _current_versions(history.read()).schema
@@ -141,6 +148,7 @@ def latest_orders(
 
     def store(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch.distinct())
+        history.recover()
         history.append(arrived)
         latest.upsert(_current_versions(history.lookup(arrived)))
 
@@ -168,5 +176,5 @@ def _kept_current(lake: Lake, name: str, groups: DataFrame, key: Sequence[str])
     """Upsert the groups that each batch changes into the folder ``name``."""
     table = lake.keyed_zone(name, groups.schema, key)
     table.create()
-    writer = for_each_batch(groups, lambda changed, _: table.upsert(changed))
+    writer = for_each_batch(groups, lambda changed, _: table.upsert(changed.hint("rebalance")))
     return StreamJob(lake, name, writer, table.read)

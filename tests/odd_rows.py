@@ -18,6 +18,12 @@ LABELS = [
     *("\uffff", "😀", "x" * 2000, 'a,"b"'),
 ]
 
+# Made up so that XXH64 can't tell them apart, whatever its seed.
+COLLIDING = [
+    "!!!~~~~!xxxxxxxxxxxxxxxxxxxxxxxx!!!!~!~~xxxxxxxxxxxxxxxxxxxxxxxx",
+    '5#j^"SK"xxxxxxxxxxxxxxxxxxxxxxxx!!!!81>gxxxxxxxxxxxxxxxxxxxxxxxx',
+]
+
 PROCESSED = [
     *(line(100, order_date=text) for text in DATE_TEXTS),
     *(line(101, region=label) for label in LABELS),
@@ -55,6 +61,9 @@ RAW = [
     *(line(300 + n // 2, source_file=f"raw/chain{(n + 1) // 2 * 7 % 31}.csv") for n in range(60)),
     *(line(2**63 - 1 - n, customer_id=2**53 + n) for n in range(3)),
     line(104, loaded_at=moment(days=3), quantity=5),
+    *(line(211, product_category=name) for name in COLLIDING),
+    *(line(212, product_category=name, source_file=f"raw/{name[0]}.csv") for name in COLLIDING),
+    *(line(213, loaded_at=moment(days=day), quantity=1 + day % 2) for day in (0, 1, 2, 4)),
 ]
 
 GOOD = csv_bytes(line(1), line(2))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from orderlake import schema
 from orderlake.audits.uploads import malformed_lines
 from orderlake.functions import csv_text
+from orderlake.operators import cleaning
 from orderlake.operators.csv_rows import LINES_PER_BLOCK, parse_uploads, upload_lines
-from orderlake.operators.validation import validate
 from orderlake.session import scoped_settings
-from orderlake.sources.csv_files import read_bucket, read_csv, read_csv_inferred
+from orderlake.sources.csv_files import read_csv, read_csv_inferred
 from tests.builders import HEADER, INF, bag, csv_bytes, evaluate, frame, line, upload
 
 
@@ -106,11 +106,13 @@ def test_files_in_a_folder_are_each_read_by_their_own_header(spark, tmp_path):
     (tmp_path / "a b+%.csv").write_bytes(csv_bytes(*rows[:200], columns=swapped))
     (tmp_path / "marked.csv").write_bytes(b"\xef\xbb\xbf" + csv_bytes(*rows[200:210]))
     (tmp_path / "joined.csv").write_bytes(csv_bytes(*rows[210:220]) + csv_bytes(*rows[220:230]))
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(csv_bytes(*rows[230:])))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"\n\r\n" + csv_bytes(*rows[230:])))
 
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         read = read_csv(spark, str(tmp_path))
-        assert bag(read.drop("source_file")) == bag(frame(spark, rows))
+        texts = ("order_date", *schema.LABEL_COLUMNS)
+        repeated_header = dict(zip(texts, texts))
+        assert bag(read.drop("source_file")) == bag(frame(spark, [*rows, repeated_header]))
         assert bag(read, "source_file")[f"file:{tmp_path}/a b+%.csv"] == 200
 
 
@@ -128,18 +130,20 @@ def test_types_can_be_inferred_for_a_feed_with_other_types(spark, tmp_path):
     assert (row.order_id, row.quantity, row.product_category) == ("A-1", 0.5, '12"')
 
 
-def test_a_bucket_of_real_files_can_be_validated(spark, tmp_path):
-    files = {
-        "landing/shop 1/a+b%20é.csv": (csv_bytes(line()), "accepted"),
-        "landing/no bytes+%.csv": (b"", "empty"),
-        "landing/notes.txt": (b"x", "invalid_type"),
-        "elsewhere/a.csv": (b"", "ignored"),
-    }
-    bucket = tmp_path / "my bucket"
-    for key, (content, _) in files.items():
-        (bucket / key).parent.mkdir(parents=True, exist_ok=True)
-        (bucket / key).write_bytes(content)
-    verdicts = validate(read_bucket(spark, str(bucket)))
-    assert bag(verdicts, "object_key", "reason") == {
-        (key, reason): 1 for key, (_, reason) in files.items()
-    }
+def test_extra_columns_keep_lines_apart_and_only_own_gaps_are_missing(spark, tmp_path):
+    skus = [line(sku=sku, Region="x") for sku in ("a", "b", "")]
+    layout = ["sku", *schema.SALES_COLUMNS, "Region"]
+    (tmp_path / "skus.csv").write_bytes(csv_bytes(*skus, columns=layout))
+    (tmp_path / "plain.csv").write_bytes(csv_bytes(line()))
+    clean = cleaning.survivors(cleaning.judge(read_csv(spark, str(tmp_path), keep_extras=True)))
+    assert bag(clean, "sku", "Region_") == {("a", "x"): 1, ("b", "x"): 1, (None, None): 1}
+
+
+def test_quoted_cells_may_span_lines_and_splits(spark, tmp_path, many_partitions):
+    regions = ["a\nb", '"\r\n\r\n"', "plain", "c\rd", "\n"]
+    rows = [line(n, region=regions[n % 5]) for n in range(100)]
+    (tmp_path / "a.csv").write_bytes(csv_bytes(*rows, lineterminator="\r\n"))
+    (tmp_path / "b.csv").write_bytes(csv_bytes(line(100)))
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        read = read_csv(spark, str(tmp_path), multiline=True)
+        assert bag(read.drop("source_file")) == bag(frame(spark, [*rows, line(100)]))

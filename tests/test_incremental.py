@@ -7,8 +7,9 @@ from orderlake.operators.enrichment import enrich
 from orderlake.operators.summary import summarize
 from orderlake.plans import incremental
 from orderlake.plans.rebuild import rebuild
-from orderlake.sources.zone import Zone
+from orderlake.sources.zone import IncompleteZoneError
 from tests.builders import bag, data_files, frame, line, moment
+from tests.stops import stop, stopped_while_swapping
 
 STORED = [line(1), line(1, quantity=3), line(2, order_date="5/5/2021"), line(3, order_date="soon")]
 
@@ -17,10 +18,6 @@ def load(spark, *rows: dict):
     return frame(spark, rows, schema.RAW_ORDERS)
 
 
-def stop(*_, **__):
-    raise InterruptedError
-
-
 def test_appending_leaves_stored_files_in_place_and_adds_nothing_twice(spark, incremental_lake):
     zone = incremental_lake.processed
     zone.replace(frame(spark, STORED))
@@ -69,6 +66,36 @@ def test_the_latest_valid_load_replaces_a_whole_order(spark, incremental_lake):
         }
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_loads_merged_in_any_order_leave_the_latest_versions(spark, incremental_lake, order):
+    loads = [
+        [line(1, quantity=5), line(2, quantity=5), line(4, quantity=5)],
+        [line(1, quantity=7, source_file="raw/b"), line(4, quantity=7, source_file="raw/b")],
+        [line(1, quantity=9, loaded_at=moment(1))],
+    ]
+    incremental_lake.processed.replace(frame(spark, STORED))
+    for number in order:
+        raw = load(spark, *loads[number])
+        incremental.merge_corrected_orders(incremental_lake, raw, str(number))
+    merged = bag(incremental_lake.processed.read(), "order_id", "quantity")
+    assert merged == {(1, 9): 1, (2, 5): 1, (3, 2): 1, (4, 7): 1}
+
+
+@pytest.mark.parametrize("job", [incremental.refresh_summary, incremental.propagate_corrections])
+def test_a_load_reads_no_rows_of_other_months_or_buckets(spark, incremental_lake, job):
+    lake = incremental_lake
+    rebuild(lake, frame(spark, STORED))
+    for file in data_files(lake.processed.path) | data_files(lake.curated.path):
+        if file.parent.name not in ("month=3", f"{lake.order_buckets.column}=1"):
+            # The rows are damaged on purpose. The footer stays, for any file may give the schema.
+            content = file.read_bytes()
+            footer = int.from_bytes(content[-8:-4], "little") + 8
+            file.write_bytes(b"\xff" * (len(content) - footer) + content[-footer:])
+            file.with_name(f".{file.name}.crc").unlink()
+    assert job(lake, load(spark, line(5)), "tuesday") == [2022 * 12 + 2]
+    assert bag(lake.aggregated.read().filter("month = 3"), "total_orders") == {2: 1}
+
+
 @pytest.mark.parametrize("interruption", ["none", "before the summary", "within a month"])
 def test_a_refresh_redoes_only_touched_months(spark, incremental_lake, monkeypatch, interruption):
     lake = incremental_lake
@@ -82,7 +109,11 @@ def test_a_refresh_redoes_only_touched_months(spark, incremental_lake, monkeypat
             patch.setattr(incremental, "summarize", stop)
             incremental.refresh_summary(lake, raw, "tuesday")
     if interruption == "within a month":
-        incremental.append_new_orders(lake, raw, "tuesday")
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(incremental, "with_amounts", stop)
+            incremental.refresh_summary(lake, raw, "tuesday")
+        with pytest.raises(IncompleteZoneError, match="tuesday"):
+            lake.curated.read()
         lake.curated.append(enrich(frame(spark, new[:1])))
 
     months = incremental.refresh_summary(lake, raw, "tuesday")
@@ -110,12 +141,13 @@ def test_corrections_empty_the_months_that_they_leave(spark, incremental_lake, m
     assert untouched < data_files(lake.root)
 
 
-def test_a_stopped_backfill_can_be_repeated_and_keeps_twins_apart(spark, lake, monkeypatch):
+def test_a_stopped_backfill_can_be_repeated_and_keeps_twins_apart(spark, lake):
     days = ["3/14/2022", "03-14-2022", "2022-03-14", "2019-07-04", "soon"]
     rebuild(lake, frame(spark, [line(order_date=day) for day in days]))
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Zone, "replace_partition", stop)
+    with stopped_while_swapping(lake.curated):
         incremental.backfill_undated(lake)
+    with pytest.raises(IncompleteZoneError):
+        lake.curated.read()
     incremental.backfill_undated(lake)
 
     settled = bag(incremental.backfill_undated(lake), "month", "rows_before", "rows_after")

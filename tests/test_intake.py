@@ -3,7 +3,7 @@ from __future__ import annotations
 from orderlake import schema
 from orderlake.operators.validation import LandingPolicy, accepted, validate
 from orderlake.plans import intake
-from tests.builders import HEADER, bag, csv_bytes, frame, line, upload
+from tests.builders import HEADER, bag, csv_bytes, frame, line, moment, upload
 
 GOOD = csv_bytes(line())
 
@@ -74,3 +74,17 @@ def test_each_upload_is_cleaned_alone_and_gets_a_report(spark, lake):
         (3, 1, 0, 0, 0, 0, 0, 0, 1),
         (4, 0, 0, 0, 0, 0, 0, 0, 0),
     ]
+
+
+def test_the_raw_zone_keeps_other_names_and_later_files(spark, lake):
+    runs = [[upload(1, GOOD, at=5)], [upload(2, GOOD), upload(3, GOOD, "landing/file1.csv")]]
+    for rows in runs:
+        stored = intake.promote_latest(lake, frame(spark, rows, schema.UPLOADS))
+    assert bag(stored, "raw_key", "upload_id") == {("raw/file1.csv", 1): 1, ("raw/file2.csv", 2): 1}
+
+
+def test_repeating_a_monthly_run_changes_nothing(spark, lake):
+    for _ in range(2):
+        intake.promote_month(lake, frame(spark, [upload(1, GOOD)], schema.UPLOADS), moment().date())
+    assert bag(intake.raw_history(lake).read(), "upload_id", "action") == {(1, "added"): 1}
+    assert bag(lake.raw.read(), "upload_id") == {1: 1}

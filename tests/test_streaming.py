@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from orderlake import schema
-from orderlake.operators.validation import validate
 from orderlake.plans import stages
+from orderlake.plans.compaction import compact_curated
 from orderlake.queries import streams_sql
 from orderlake.sources.feed import LANDING_FILES, RAW_ORDERS, UPLOAD_EVENTS, FeedTable
 from orderlake.streaming import orders
@@ -72,16 +72,34 @@ def test_order_streams(spark, lake, tmp_path, job, sql):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def notices_job(lake, folder: Path) -> StreamJob:
+    streams = (table.stream(lake.spark, str(folder)) for table in (UPLOAD_EVENTS, LANDING_FILES))
+    return upload_notices(lake, *streams)
+
+
+def test_a_running_stream_of_notices_finds_later_uploads(lake, tmp_path):
+    job, query = notices_job(lake, tmp_path), None
+    try:
+        for number in (1, 2):
+            sent = upload(number, odd_rows.GOOD)
+            add_file(tmp_path, LANDING_FILES, [sent])
+            add_file(tmp_path, UPLOAD_EVENTS, [notice(number, 5, sent)])
+            query = query or job.start("100 milliseconds")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.result(), "upload_id", "reason") == {(1, "accepted"): 1, (2, "accepted"): 1}
+
+
 def test_an_earlier_delivery_that_arrives_late_overrules_a_notice(spark, lake, tmp_path):
     good, emptied = upload(1, odd_rows.GOOD), upload(2, b"", "landing/file1.csv", at=50)
     add_file(tmp_path, LANDING_FILES, [*odd_rows.UPLOADS, good, emptied])
-    verdicts = lake.store("verdicts", validate(LANDING_FILES.read(spark, str(tmp_path))))
     batches = dealt(odd_rows.EVENTS)
     for batch, received in zip(batches, (60, 5, 70), strict=True):
         batch.append(notice(1, received, good))
 
     def make_job() -> StreamJob:
-        return upload_notices(lake, UPLOAD_EVENTS.stream(spark, str(tmp_path)), verdicts)
+        return notices_job(lake, tmp_path)
 
     sql, details = streams_sql.STREAM_UPLOAD_NOTICES, ["bucket", "object_key", "alert"]
     outcomes = feed_in_batches(make_job, UPLOAD_EVENTS, batches, sql, tmp_path, details)
@@ -106,7 +124,7 @@ def test_the_zones_end_with_the_latest_accepted_upload(spark, lake, tmp_path):
     assert bag(lake.raw.read(), "upload_id") == {2: 1, 3: 1, 4: 1}
     assert bag(spark.read.parquet(lake.path("alerts")), "upload_id") == {1: 1, 5: 1}
     assert bag(lake.processed.read(), "order_id") == {7: 1}
-    assert lake.sql("SELECT extras FROM curated_orders").first().extras == ["note=gift"]
+    assert lake.sql("SELECT note FROM curated_orders").first().note == "gift"
     assert bag(lake.aggregated.read(), "total_revenue") == {18.0: 1}
     assert tuple(stages.stored_report(lake).first()) == (3, 1, 1, 0, 0, 0, 0, 1)
 
@@ -118,6 +136,16 @@ def test_a_batch_adds_few_files_to_a_month(spark, lake, tmp_path, many_partition
     assert len(data_files(lake.curated.path)) <= 2
 
 
+def test_a_stream_goes_on_after_its_zone_was_compacted(spark, lake, tmp_path):
+    job = orders.curated_orders(lake, RAW_ORDERS.stream(spark, str(tmp_path)))
+    add_file(tmp_path, RAW_ORDERS, map(line, range(20)))
+    job.catch_up()
+    assert bag(compact_curated(lake), "files_before", "files_after") == {(3, 1): 1}
+    forget_last_commit(job)
+    add_file(tmp_path, RAW_ORDERS, map(line, range(10, 30)))
+    assert bag(job.catch_up(), "order_id") == dict.fromkeys(range(30), 1)
+
+
 def test_a_running_stream_picks_up_new_files(spark, lake, tmp_path):
     add_file(tmp_path, RAW_ORDERS, [line(1)])
     job = orders.daily_quality(lake, RAW_ORDERS.stream(spark, str(tmp_path)))

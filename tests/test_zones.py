@@ -8,15 +8,16 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake import schema
 from orderlake.plans import sql, stages
 from orderlake.session import scoped_settings
-from orderlake.sources import keyed_zone
 from orderlake.sources.keyed_zone import Buckets
 from orderlake.sources.workspace import materialize, materialize_scope, shared_folder
-from orderlake.sources.zone import IncompleteZoneError, write_parquet
+from orderlake.sources.zone import IncompleteZoneError
 from tests.builders import bag, data_files, frame, line
+from tests.stops import stopped_while_swapping
 
 NULL_MONTH = "year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__"
 
@@ -34,6 +35,13 @@ def test_the_curated_zone_is_snappy_parquet_by_month(spark, lake, caplog):
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
     assert codecs == {"SNAPPY"}
     assert "Curated 3 rows" in caplog.text and "date(2022, 3, 2)" in caplog.text
+    assert "order_date=None" in caplog.text
+
+
+def test_curating_passes_on_extra_columns_of_any_name(spark, lake):
+    extras = {name: F.lit(name) for name in ("note", *schema.LINEAGE_COLUMNS)}
+    stages.curate(lake, dated(spark, "3/1/2022").withColumns(extras))
+    assert bag(lake.curated.read_as_stored(), *extras) == {tuple(extras): 1}
 
 
 def test_replacing_removes_old_partitions_whatever_the_session_prefers(spark, lake):
@@ -122,29 +130,62 @@ def test_an_upsert_replaces_whole_keys_and_rewrites_only_their_buckets(spark, or
     for _ in range(2):
         orders.upsert(frame(spark, [line(key, quantity=9) for key in (None, 0, 1, 2)]))
         assert bag(orders.read(), "order_id") == {**stored, None: 1, 0: 1, 1: 1, 2: 1}
-    assert len(before - data_files(orders.path)) == 1
+    orders.compact()
+    assert bag(spark.read.parquet(orders.path), "order_id") == bag(orders.read(), "order_id")
+    assert len(before - data_files(orders.path)) == len(data_files(orders.path) - before) == 1
     assert not data_files(f"{orders.path}.staging")
 
 
 def test_an_upsert_that_stops_while_swapping_buckets_loses_nothing(spark, orders, monkeypatch):
     stored = bag(orders.read(), "order_id")
-
-    def lose_buckets_and_stop(rows, path, partition_by, **options):
-        if path != orders.path:
-            return write_parquet(rows, path, partition_by, **options)
-        for bucket in bag(rows, *partition_by):
-            shutil.rmtree(Path(path, f"{partition_by[0]}={bucket}"))
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(keyed_zone, "write_parquet", lose_buckets_and_stop)
+    with stopped_while_swapping(orders):
         orders.upsert(frame(spark, [line(3)]))
+        orders.compact()
     with pytest.raises(IncompleteZoneError):
         orders.read()
     orders.upsert(frame(spark, [line(99)]))
     assert bag(orders.read(), "order_id") == {**stored, 3: 1, 99: 1}
 
 
+@pytest.fixture
+def large(spark, lake):
+    """A million rows whose ids are scattered over a billion."""
+    rows = spark.range(0, 10**9, 1000).withColumn("value", F.xxhash64("id"))
+    zone = lake.keyed_zone("large", schema.struct(rows.schema), ["id"], Buckets(16, 2**26))
+    zone.replace(rows)
+    return zone
+
+
+def test_scattered_corrections_write_a_small_share_of_the_zone(spark, large):
+    def size(files):
+        return sum(file.stat().st_size for file in files)
+
+    before = data_files(large.path)
+    large.upsert(spark.range(0, 9 * 10**8, 3 * 10**6).withColumn("value", F.col("id")))
+    assert before < data_files(large.path)
+    assert size(data_files(large.path) - before) < 0.01 * size(before)
+    assert large.read().selectExpr("count(*)", "count_if(id = value)").first() == (10**6, 300)
+
+
+def test_changes_apply_in_order_and_an_unfinished_one_not_at_all(spark, large):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), large.schema)
+
+    for step in range(7):
+        large.upsert(rows((1, step), (2 + step % 2, step)))
+    assert large.append(rows((1, 7), (1000, 7))) == 2
+    large.upsert(rows((4, 8)), removed=rows((0, 0), (2, 0)))
+    large.upsert(rows((1, 99)))
+    max(Path(large.path).glob("_changes/*/_SUCCESS")).unlink()
+    large.upsert(rows((5, 9)))
+
+    expected = dict.fromkeys([(1, 6), (1, 7), (3, 5), (4, 8), (5, 9)], 1)
+    assert bag(large.lookup(spark.range(10))) == expected
+    assert large.lookup(rows((1000, 0))).count() == 2
+    large.compact()
+    assert bag(large.read().filter("id < 10")) == expected
+
+
 def test_a_zone_with_another_bucket_count_is_refused(spark, orders):
     with pytest.raises(ValueError, match="count=8"):
         replace(orders, buckets=Buckets(count=8, span=3)).upsert(frame(spark, [line(3)]))
