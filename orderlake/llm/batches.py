@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions import quoted
 
-CHUNK_BYTES = 4 * 1024**2
+# The arrays made from a chunk take some thirty times its size.
+CHUNK_BYTES = 2 * 1024**2
 
 
 def whole_text(name: str) -> Column:

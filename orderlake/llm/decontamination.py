@@ -19,14 +19,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.functions import spare_name
-from orderlake.llm.batches import (
-    CHUNK_BYTES,
-    add_columns,
-    lists_by_row,
-    ranges,
-    text_digest,
-    whole_text,
-)
+from orderlake.llm.batches import add_columns, lists_by_row, ranges, text_digest, whole_text
 from orderlake.llm.fm_index import PADDING, FmIndex
 from orderlake.llm.words import ALPHANUMERIC, Words, tally
 from orderlake.operators.joins import join_per_key
@@ -50,7 +43,7 @@ class Search:
     """
 
     window_words: int = 10
-    shard_bytes: int = CHUNK_BYTES
+    shard_bytes: int = 1024**2
     block_chars: int = 2_000_000
 
 
