@@ -34,7 +34,8 @@ def clean(lake: Lake, raw: DataFrame, rules: Sequence[Rule] = RULES) -> dict[str
     judged = cleaning.judge(_order_lines(raw), rules)
     observed = judged.observe(observation, *cleaning.counters(rules))
     written = lake.processed.replace(cleaning.survivors(observed))
-    counters = observation.get
+    # Spark may drop the observation from a plan that turns out to yield no rows.
+    counters = observation.get if written else {}
     if counters.get("rows_written") != written:
         # Where the zone shuffles after the observation, a task that is redone is observed twice.
         counters = judged.agg(*cleaning.counters(rules)).first().asDict()
