@@ -1,3 +1,3 @@
 """Turn uploaded order files into clean, curated and summarized sales tables on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
