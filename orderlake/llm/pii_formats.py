@@ -17,10 +17,31 @@ from orderlake.llm.feistel import Permutation
 MONTHS = """
     January February March April May June July August September October November December
 """.split()
+MONTH_NUMBERS = {name[:end]: n for n, name in enumerate(MONTHS, 1) for end in (None, 3)}
+ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 # The parts of a US social security number that can be issued.
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
+# Countries by the length of their account numbers, which tells a number from the words after it.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
 # The bytes of an IP address, by their number of digits.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # A character of a secret stays in its class, so hexadecimal stays hexadecimal.
@@ -31,11 +52,11 @@ PIECE_CHARS = 64
 
 
 def card(text: str, permute: Permutation) -> str | None:
-    """A number that passes the Luhn check. It keeps its first digit, which names the network."""
+    """A number that passes the Luhn check. It keeps the two digits that name the network."""
     number = _digits(text)
     if number[-1] != _luhn_digit(number[:-1]):
         return None
-    body = number[0] + _within_classes(f"card {number[0]}", number[1:-1], [digits], permute)
+    body = number[:2] + _within_classes(f"card {number[:2]}", number[2:-1], [digits], permute)
     return _with_digits(text, body + _luhn_digit(body))
 
 
@@ -76,14 +97,28 @@ def ip_address(text: str, permute: Permutation) -> str | None:
     return ".".join(map(str, permute.fields("ip", values, choices)))
 
 
+def hexadecimal_address(text: str, permute: Permutation) -> str | None:
+    """An IPv6 or a hardware address, unless it has too few digits to tell hosts apart.
+
+    Zeros stay where they are, so spellings that leave them out stay linked.
+    """
+    significant = re.sub("[^1-9a-fA-F]", "", text)
+    if len(significant) < 4 or not _digits(text):
+        return None
+    image = _within_classes("address", significant.lower(), [digits[1:], "abcdef"], permute)
+    cased = (new.upper() if old.isupper() else new for old, new in zip(significant, image))
+    return _replaced("[1-9a-fA-F]", text, cased)
+
+
 def calendar_day(text: str, permute: Permutation) -> str | None:
     """A real day from 1900 to 2099. Its month and day keep their numbers of digits.
 
     Dotted dates have the day first. Other numeric ones have the month first unless it can't be one.
     """
-    parts = re.findall(r"\w+", text)
-    numbers = [MONTHS.index(part) + 1 if part in MONTHS else int(part) for part in parts]
-    day_first = "." in text or parts[1] in MONTHS or numbers[0] > 12
+    parts = re.findall(_DATE_PART, text)
+    numbers = [MONTH_NUMBERS.get(part) or int(_digits(part)) for part in parts]
+    dotted = "." in text and parts[0].isdigit()
+    day_first = dotted or parts[1] in MONTH_NUMBERS or numbers[0] > 12
     order = ["day", "month", "year"] if day_first else ["month", "day", "year"]
     order = ["year", "month", "day"] if len(parts[2]) < 4 else order
     try:
@@ -94,7 +129,8 @@ def calendar_day(text: str, permute: Permutation) -> str | None:
         return None
 
     def shape(of: date) -> tuple[bool, ...]:
-        return of.month > 9, of.day > 9, of.day > 12
+        # "May" doesn't show whether names are abbreviated, so no other month can be mapped to it.
+        return of.month > 9, of.month == 5, of.day > 9, of.day > 12
 
     def following(of: date) -> date:
         place = permute.number("date", of.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1)
@@ -103,11 +139,8 @@ def calendar_day(text: str, permute: Permutation) -> str | None:
     image = following(day)
     while shape(image) != shape(day):
         image = following(image)
-    spelled = (
-        MONTHS[image.month - 1] if part in MONTHS else f"{getattr(image, name):0{len(part)}}"
-        for part, name in zip(parts, order)
-    )
-    return _replaced(r"\w+", text, spelled)
+    spelled = (_spelled_like(part, getattr(image, name)) for part, name in zip(parts, order))
+    return _replaced(_DATE_PART, text, spelled)
 
 
 def email(text: str, permute: Permutation) -> str:
@@ -130,22 +163,34 @@ def secret(text: str, permute: Permutation) -> str | None:
 
 # A number doesn't start or end inside a word, or inside a longer dotted number.
 _START, _END = r"(?<![0-9A-Za-z_])(?<![0-9]\.)", r"(?![0-9A-Za-z_]|\.[0-9])"
-_MONTH = f"(?:{'|'.join(MONTHS)})"
+_MONTH = rf"(?:{'|'.join(MONTHS)}|(?:{'|'.join(name[:3] for name in MONTHS)})\.?)"
+_DAY, _DATE_PART = r"\d\d?(?:st|nd|rd|th)?", r"[0-9A-Z]\w*"
+_BYTE, _HEXTET = "[0-9A-Fa-f]{2}", "[0-9A-Fa-f]{1,4}+"
+_IBAN_OF_KNOWN_LENGTH = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()
+)
+_NOT_A_YEAR_BEFORE_A_CARD = r"(?!(?:19|20)\d\d(?:[ -]\d{4}){4})"
 _SECRET_LEAD = (
     r"""(?i:token|secret|password|passwd|(?:api|access|secret)[_-]?key)["']? ?[:=] ?["']?"""
     r"|\b(?:AKIA|gh[opsu]_|sk_live_|xox[abp]-)"
 )
 _NUMBERS = {
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
+    "iban": rf"(?=[A-Z][A-Z]\d\d)(?:{_IBAN_OF_KNOWN_LENGTH}"
+    r"|\w{4}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?))",
+    "card": r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+    rf"|{_NOT_A_YEAR_BEFORE_A_CARD}\d{{4}}(?:[ -]\d{{4}}){{3}}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ip_address": r"\d{1,3}(?:\.\d{1,3}){3}",
+    "ipv6_address": rf"{_HEXTET}:(?=:?{_HEXTET}::?{_HEXTET})"
+    rf"(?:(?:{_HEXTET}:){{6}}|(?:{_HEXTET}:){{0,5}}:(?:{_HEXTET}:){{0,5}}){_HEXTET}",
+    "mac_address": rf"{_BYTE}(?:(?::{_BYTE}){{5}}|(?:-{_BYTE}){{5}})",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|\+\d(?:[ ()-]{0,2}\d){7,14}",
+    r"|\+\d(?:[ ()-]{0,2}\d){7,14}|\+\d{1,3}(?:\.\d{1,4}){4,6}",
 }
 _DATE = (
     r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?/\d\d?/\d{4}|\d\d?-\d\d?-\d{4}|\d\d?\.\d\d?\.\d{4}"
-    rf"|{_MONTH} \d\d?, \d{{4}}|\d\d? {_MONTH} \d{{4}}"
+    rf"|{_MONTH} {_DAY},? \d{{4}}|{_DAY} (?:of )?{_MONTH},? \d{{4}}|\d\d?-{_MONTH}-\d{{4}}"
 )
 
 # Each named group is a value of the kind that it is named for.
@@ -164,6 +209,8 @@ KINDS: dict[str, Callable[[str, Permutation], str | None]] = {
     "card": card,
     "ssn": ssn,
     "ip_address": ip_address,
+    "ipv6_address": hexadecimal_address,
+    "mac_address": hexadecimal_address,
     "phone": phone,
     "date": calendar_day,
 }
@@ -179,6 +226,14 @@ def _within_classes(tweak: str, text: str, classes: Sequence[str], permute: Perm
     return "".join(map("".join, pieces))
 
 
+def _spelled_like(part: str, number: int) -> str:
+    """``number`` as the kind of month name, ordinal or padded number that ``part`` of a date is."""
+    if part in MONTH_NUMBERS:
+        return MONTHS[number - 1][: None if part in MONTHS else 3]
+    ending = "" if part.isdigit() else ORDINAL_ENDINGS.get(number, "th")
+    return f"{number:0{len(_digits(part))}}{ending}"
+
+
 def _digits(text: str) -> str:
     return re.sub(r"[^0-9]", "", text)
 

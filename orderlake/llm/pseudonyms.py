@@ -27,7 +27,7 @@ MIN_KEY_BYTES = 16
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal data in ``text``, and add the kinds of the values ``replaced``, in order.
 
-    Card, account, social security and phone numbers, IPv4 addresses, dates, e-mail addresses and
+    Card, account, social security and phone numbers, dates, IP, hardware and e-mail addresses, and
     access tokens are replaced. What only looks like one, such as a number with a wrong check digit,
     stays. Null and empty texts stay as they are, with nothing replaced.
 
