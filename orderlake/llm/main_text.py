@@ -9,6 +9,8 @@ decides what beside the article belongs to it, and which link lists inside it do
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,16 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" and "tag-social" describe the content rather than name the element.
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
+# Headings that open what readers wrote, or what else the site offers, after an article.
+AFTERWORD = re.compile(
+    r"(?:\d+ |no |readers?'?s? |user )?(?:comments?|kommentare?|commentaires?|comentarios?)"
+    r"(?: \(?\d+\)?)?:?|\d+ (?:replies|reply|responses?|thoughts?)(?: (?:on|to) [“\"].*)?"
+    r"|(?:add|leave|post) a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+# Blocks that are running text themselves rather than a part of the layout.
+PROSE_TAGS = {"blockquote", "p", "pre"}
+
 # The formula compares an element's links with the page's, so a page counts as having some.
 MIN_PAGE_LINK_SHARE = 0.1
 # How much more the density sum of the headline's own container counts.
@@ -110,6 +122,8 @@ class _Page:
         parts = np.zeros(len(self.elements), bool)
         for number in self.elements[article.parent].children:
             parts[number] = self._continues(article, self.elements[number], threshold)
+        if not declared:
+            parts[self._under_same_headline(article, threshold)] = True
         parts[article.number] = True
         inside = self._within(parts)
         link_lists = (
@@ -141,10 +155,50 @@ class _Page:
         weighty |= 2 * self.sums[number] >= self.sums[article.number]
         return alike and weighty and self.density[number] >= threshold
 
+    def _under_same_headline(self, article: Element, threshold: float) -> list[int]:
+        """The headline that leads straight to an article without one, and the prose around it."""
+        titles = self._tagged({"h1"}) & (self.chars > self.link_chars)
+        if article.parent == 0 or titles[article.number : article.end].any():
+            return []
+        siblings = [n for n in self.elements[article.parent].children if self.chars[n]]
+        is_prose = self._tagged(PROSE_TAGS)
+        before = [n for n in siblings if n < article.number and not is_prose[n]]
+        title_chars = self._totals(titles * self.chars)
+        if not before or title_chars[before[-1]] < self.chars[before[-1]]:
+            return []
+        later = (n for n in siblings if n > before[-1] and n != article.number)
+        prose = takewhile(lambda number: is_prose[number], later)
+        return [before[-1], *(n for n in prose if self.density[n] >= threshold)]
+
+    def _afterwords(self) -> np.ndarray:
+        """Comments that no name gives away: nested articles, and what follows a telling heading.
+
+        Such a heading is the article's own if an ordinary one of its rank comes after it.
+        """
+        articles, titled = self._tagged({"article"}), self._totals(self._tagged({"h1"})) > 0
+        marked = articles & ~titled & self._within(articles & titled)[self.parents]
+
+        headings = self._tagged(HEADINGS)
+        last_heading = np.maximum.accumulate(np.arange(len(headings)) * headings)
+        in_heading, wording = self._within(headings), defaultdict(list)
+        for owner, text in self.texts:
+            if in_heading[owner]:
+                wording[last_heading[owner]].append(text)
+        openers: dict[int, Element] = {}
+        for number, texts in wording.items():
+            heading = self.elements[number]
+            if heading.tag != "h1" and AFTERWORD.fullmatch(" ".join("".join(texts).split())):
+                openers.setdefault(heading.parent, heading)
+            elif heading.parent in openers and heading.tag <= openers[heading.parent].tag:
+                del openers[heading.parent]
+        for parent, heading in openers.items():
+            marked[heading.number : self.ends[parent]] = True
+        return marked
+
     def _furniture(self, prose: np.ndarray) -> np.ndarray:
         """What the page declares not to be content, given each element's unlinked characters."""
         names = [_furniture_names(element) for element in self.elements]
-        declared = np.array([bool(found) for found in names])
+        declared = np.array([bool(found) for found in names]) | self._afterwords()
         # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
         wrapper = (self._totals(self._tagged({"h1", "main"})) > 0) & (2 * prose > prose[0])
         # An article's own header holds its headline beside bylines and buttons.

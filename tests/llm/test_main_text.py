@@ -38,6 +38,12 @@ LAYOUTS = {
     "two parts": "{links}<div><div class=x>{title}{first}</div><div class=y>{links}</div>"
     "<div class=x>{second}</div></div>",
     "all in a form": "<form><nav>{links}</nav><div>{title}{first}{second}</div></form>",
+    "comments inside": "{links}<article>{title}{first}{second}<section><h2><b>3</b> Comments</h2>"
+    "{talk}</section></article>",
+    "nested comments": "{links}<article>{title}{first}{second}<div>{long_talk}</div></article>",
+    "longer comments": "{links}<div>{title}{first}{second}</div><div><h3>Kommentare (5)</h3>"
+    "{long_talk}</div>",
+    "wrapped title": "{links}<div><div class=t>{title}</div><div>{first}{second}</div></div>",
 }
 
 
@@ -47,6 +53,21 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page) == " ".join([TITLE, *BLOCKS])
 
 
+def test_a_lead_and_a_closing_quote_belong_to_the_body_between_them():
+    lead, quote, body = prose(5, 40), prose(6, 40), [prose(n, 80) for n in range(7, 13)]
+    page = (
+        f"{PARTS['links']}<main><header>{PARTS['title']}</header><p>{lead}</p>"
+        f"<div><p>{'<p>'.join(body)}</div><blockquote>{quote}</blockquote>"
+        f"<div>{PARTS['links']}</div><p>{PARTS['note']}</main>"
+    )
+    assert main_text(page) == " ".join([TITLE, lead, *body, quote])
+
+
+def test_an_article_may_have_a_section_about_comments():
+    page = "<div>{title}<h2>Comments</h2>{first}<h2>Loops</h2>{second}</div>".format(**PARTS)
+    assert main_text(page) == " ".join([TITLE, "Comments", *BLOCKS[:2], "Loops", *BLOCKS[2:]])
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
