@@ -8,10 +8,10 @@ on how often a passage occurs.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import spare_name
 from orderlake.llm.batches import add_columns, lists_by_row, ranges, text_digest, whole_text
-from orderlake.llm.fm_index import PADDING, FmIndex
+from orderlake.llm.fm_index import ABSENT, PADDING, FmIndex
 from orderlake.llm.words import ALPHANUMERIC, Words, tally
 from orderlake.operators.joins import join_per_key
 from orderlake.sources.workspace import materialize
@@ -39,12 +39,15 @@ _HITS = f"n_words long, item_ids array<string>, spans {_RANGES}"
 class Search:
     """The words in a window, and how much text is indexed, and searched for, at a time.
 
-    The two sizes bound memory and never change a result. Each is exceeded by one text at most.
+    A shard's index is built once for ``blocks_per_pass`` blocks of the benchmark; any further ones
+    take further passes over the documents. The sizes bound memory and never change a result. A
+    shard or a block exceeds its size by one text at most.
     """
 
     window_words: int = 10
     shard_bytes: int = 1024**2
     block_chars: int = 2_000_000
+    blocks_per_pass: int = 8
 
 
 def find_contamination(
@@ -61,9 +64,9 @@ def find_contamination(
     Null and empty texts have no words, on either side. Items may repeat or share an ``item_id``,
     and an item without one hits but isn't named.
     """
-    blocks, other = _blocks(benchmark, search), spare_name(docs, "other_hits")
-    compute = partial(_hits_and_cuts, next(blocks))
-    rows = _with_stored_hits(docs, other, blocks, search)
+    passes = batched(_blocks(benchmark, search), search.blocks_per_pass)
+    compute, other = partial(_hits_and_cuts, next(passes)), spare_name(docs, "other_hits")
+    rows = _with_stored_hits(docs, other, passes, search)
     schema, spans = f"{_HITS}, n_hit long, clean_text string", F.col(f"{other}.spans")
     item_ids = F.coalesce(F.concat("item_ids", f"{other}.item_ids"), "item_ids")
     return (
@@ -90,13 +93,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, search: Search = Search
 
 @dataclass(frozen=True)
 class _Windows:
-    """The distinct ``phrases`` of some items, as rows of places in ``vocabulary``.
+    """The distinct windows of some items, as ranges from ``starts`` to ``ends`` of their words.
 
-    ``owners`` lists for each phrase the places in ``item_ids`` of the items that have it.
+    ``ids`` gives those words as places in ``vocabulary``, and ``owners`` lists for each window the
+    places in ``item_ids`` of the items that have it.
     """
 
     vocabulary: pa.StringArray
-    phrases: np.ndarray
+    ids: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     owners: pa.ListArray
     item_ids: pa.StringArray
 
@@ -107,12 +113,32 @@ class _Windows:
         lengths = np.minimum(words.counts, width)
         starts = ranges(words.offsets[:-1], np.where(lengths > 0, words.counts - lengths + 1, 0))
         item = words.text_of[starts]
-        places = (starts + lengths[item])[:, None] + np.arange(-width, 0)
-        windows = np.where(places >= starts[:, None], words.ids[np.maximum(places, 0)], PADDING)
-        phrases, phrase_of = np.unique(windows, axis=0, return_inverse=True)
-        phrase, owner, _ = tally(phrase_of, item)
-        owners = lists_by_row(phrase, pa.array(owner), len(phrases))
-        return cls(words.vocabulary, phrases, owners, item_ids)
+        bounds = np.stack([starts, starts + lengths[item]]).astype(np.int32)
+        phrases = _phrases(words.ids, *bounds)
+        _, first, window_of = np.unique(phrases, axis=0, return_index=True, return_inverse=True)
+        window, owner, _ = tally(window_of, item)
+        owners = lists_by_row(window, pa.array(owner, pa.int32()), len(first))
+        return cls(words.vocabulary, words.ids, *bounds[:, first], owners, item_ids)
+
+    def find(self, words: Words, index: FmIndex) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+        """The starts and ends of all occurrences in a shard, and each ``text``'s ``item_id``s."""
+        ids = words.ids_of(self.vocabulary)[self.ids]
+        absent_before = np.append(0, np.cumsum(ids == ABSENT))
+        possible = np.flatnonzero(absent_before[self.starts] == absent_before[self.ends])
+        first, times = index.search(_phrases(ids, self.starts[possible], self.ends[possible]))
+        window, starts = np.repeat(possible, times), index.locate(ranges(first, times))
+
+        text, distinct_window, _ = tally(words.text_of[starts], window)
+        owners = self.owners.take(distinct_window)
+        text, item, _ = tally(np.repeat(text, owners.value_lengths()), owners.flatten().to_numpy())
+        named = pa.table({"text": text, "item_id": self.item_ids.take(item)})
+        return starts, starts + self.ends[window] - self.starts[window], named
+
+
+def _phrases(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The given ranges of ``ids`` as rows, with padding before the shorter ones."""
+    places = ends[:, None] + np.arange(-(ends - starts).max(initial=1), 0, dtype=np.int32)
+    return np.where(places >= starts[:, None], ids[np.maximum(places, 0)], PADDING)
 
 
 def _blocks(benchmark: DataFrame, search: Search) -> Iterator[_Windows]:
@@ -129,21 +155,21 @@ def _blocks(benchmark: DataFrame, search: Search) -> Iterator[_Windows]:
 
 
 def _with_stored_hits(
-    docs: DataFrame, name: str, blocks: Iterator[_Windows], search: Search
+    docs: DataFrame, name: str, passes: Iterator[Sequence[_Windows]], search: Search
 ) -> DataFrame:
-    """Add a column with the ``item_ids`` and ``spans`` that any of ``blocks`` finds, or null.
+    """Add a column with the ``item_ids`` and ``spans`` that any of ``passes`` finds, or null.
 
-    Each block takes a pass of its own, which stores just its hits, by a digest of the text.
+    Each pass stores just its hits, by a digest of the text.
     """
     digest, lists = spare_name(docs, "digest"), ["item_ids", "spans"]
     keyed = docs.withColumn(digest, text_digest("text"))
 
-    def stored_hits(windows: _Windows) -> DataFrame:
-        compute = partial(_hits, windows)
+    def stored_hits(blocks: Sequence[_Windows]) -> DataFrame:
+        compute = partial(_hits, blocks)
         hits = add_columns(keyed, _HITS, compute, "text", chunk_bytes=search.shard_bytes)
         return materialize(hits.filter(F.size("spans") > 0).select(digest, *lists).distinct())
 
-    stored = list(map(stored_hits, blocks))
+    stored = list(map(stored_hits, passes))
     if not stored:
         nothing = F.lit(None).cast(f"struct<item_ids: array<string>, spans: {_RANGES}>")
         return docs.withColumn(name, nothing)
@@ -152,23 +178,16 @@ def _with_stored_hits(
     return join_per_key(keyed, by_text, [digest], "left").drop(digest)
 
 
-def _hits(windows: _Windows, texts: pa.StringArray) -> dict[str, object]:
+def _hits(blocks: Sequence[_Windows], texts: pa.StringArray) -> dict[str, object]:
     """Search one shard. The spans count words; those that overlap or touch are merged."""
     words = Words.split(texts, ALPHANUMERIC)
     index = FmIndex(words)
-    is_word = windows.phrases != PADDING
-    local_ids = words.ids_of(windows.vocabulary)[windows.phrases * is_word]
-    first, times = index.search(np.where(is_word, local_ids, PADDING))
-    phrase = np.repeat(np.arange(len(times)), times)
-    starts = index.locate(ranges(first, times))
-
-    text, distinct_phrase, _ = tally(words.text_of[starts], phrase)
-    owners = windows.owners.take(distinct_phrase)
-    text, item, _ = tally(np.repeat(text, owners.value_lengths()), owners.flatten().to_numpy())
+    starts, ends, named = zip(*(block.find(words, index) for block in blocks))
+    text, item_ids = pa.concat_tables(named).sort_by("text").columns
     return {
         "n_words": words.counts,
-        "item_ids": lists_by_row(text, windows.item_ids.take(item), len(texts)),
-        "spans": _merged_spans(words, starts, starts + is_word.sum(axis=1)[phrase]),
+        "item_ids": lists_by_row(text.to_numpy(), item_ids.combine_chunks(), len(texts)),
+        "spans": _merged_spans(words, np.concatenate(starts), np.concatenate(ends)),
     }
 
 
@@ -184,10 +203,10 @@ def _merged_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.List
 
 
 def _hits_and_cuts(
-    windows: _Windows, texts: pa.StringArray, other_spans: pa.ListArray
+    blocks: Sequence[_Windows], texts: pa.StringArray, other_spans: pa.ListArray
 ) -> dict[str, object]:
-    """Search one shard, merge in the spans that other blocks found, and turn all into cuts."""
-    hits = _hits(windows, texts)
+    """Search one shard, merge in the spans that other passes found, and turn all into cuts."""
+    hits = _hits(blocks, texts)
     found = hits["spans"], other_spans.fill_null([])
     n_hit, spans, clean = np.zeros(len(texts), np.int64), [[]] * len(texts), [None] * len(texts)
     for row in np.flatnonzero(np.add(*(lists.value_lengths() for lists in found))):

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -70,11 +71,14 @@ def test_contamination_matches_sql(spark, data_root, tmp_path):
     assert_starts_like_sql(result, queries_sql.BENCHMARK_CONTAMINATION, tmp_path)
 
 
-def test_shards_and_blocks_never_change_the_result(spark):
+@pytest.mark.parametrize("blocks_per_pass", [1, 2, 8])
+def test_shards_blocks_and_passes_never_change_the_result(spark, blocks_per_pass):
     docs = documents(spark, [*two_letter_texts(3, 15, 60) * 2, None])
     benchmark = frame(spark, items(two_letter_texts(4, 10, 16)), BENCHMARK)
     whole = find_contamination(docs, benchmark)
-    pieced = find_contamination(docs, benchmark, Search(shard_bytes=200, block_chars=70))
+    search = Search(shard_bytes=200, block_chars=70, blocks_per_pass=blocks_per_pass)
+    pieced = find_contamination(docs, benchmark, search)
+    assert bool(pieced.inputFiles()) == (blocks_per_pass < 8)
     assert pieced.columns == whole.columns
     assert sorted(pieced.collect()) == sorted(whole.collect())
 
