@@ -127,8 +127,8 @@ def draw(rows: DataFrame, name: str, size: SampleSize) -> DataFrame:
     return drawn.filter(F.col("ticket") <= (lowest[fitting - 1]["ticket"] if fitting else -1))
 
 
-def collect_features(sample: DataFrame, featurize: Featurizer) -> tuple[Features, pa.Table]:
-    """The features of a bounded sample, and its columns other than ``text``, in the same order."""
+def add_features(docs: DataFrame, featurize: Featurizer) -> DataFrame:
+    """Add the ``columns`` that each ``text`` has, and their ``values``."""
 
     def compute(texts: pa.StringArray) -> dict[str, pa.Array]:
         made = featurize(texts)
@@ -137,8 +137,12 @@ def collect_features(sample: DataFrame, featurize: Featurizer) -> tuple[Features
             "values": lists_by_row(made.row, pa.array(made.value, pa.float32()), made.n_rows),
         }
 
-    schema = "columns array<int>, values array<float>"
-    table = add_columns(sample, schema, compute, "text").drop("text").toArrow().sort_by("ticket")
+    return add_columns(docs, "columns array<int>, values array<float>", compute, "text")
+
+
+def collect_features(sample: DataFrame, featurize: Featurizer) -> tuple[Features, pa.Table]:
+    """The features of a bounded sample, and its columns other than ``text``, in the same order."""
+    table = add_features(sample, featurize).drop("text").toArrow().sort_by("ticket")
     column, value = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
     lengths = pc.list_value_length(table["columns"]).to_numpy()
     row = np.repeat(np.arange(len(table), dtype=np.int32), lengths)

@@ -13,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.llm import linear
 from orderlake.llm.linear import Features, LinearModel, SampleSize, hashed
 from orderlake.llm.words import ALPHANUMERIC, Words, tally
 
-# Beside each word, its first letters are a feature, which inflected forms share.
-STEM_LETTERS = 5
+# Beside each word, its beginnings of these lengths are features, which inflected forms share.
+STEM_LETTERS = (3, 4, 5, 7)
 
 # A feature is used if its excess among toxic texts has at least this log likelihood ratio, and at
 # least about this share of the texts that have it are toxic.
@@ -39,14 +40,15 @@ def train_toxicity(
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
-    positive, mixed = (
-        linear.collect_features(linear.draw(rows, "text", size), toxicity_features)[0]
-        for rows in (toxic, unlabelled)
-    )
-    columns = _telling_columns(positive, mixed, prior)
+    samples = [linear.draw(rows, "text", size) for rows in (toxic, unlabelled)]
+    columns = _telling_columns(*samples, prior)
+
+    def telling_features(texts: pa.StringArray) -> Features:
+        return toxicity_features(texts).restricted(columns)
+
     weights = np.append(np.zeros(len(columns)), np.log(prior / (1 - prior)))
     if len(columns):
-        positive, mixed = positive.restricted(columns), mixed.restricted(columns)
+        positive, mixed = (linear.collect_features(rows, telling_features)[0] for rows in samples)
         weights = linear.descend(
             lambda at: risk_gradient(at, positive, mixed, prior), weights, STEPS, RATE
         )
@@ -57,15 +59,16 @@ def toxicity_features(texts: pa.StringArray) -> Features:
     """Which words and stems a text has, with repeats counting less and less."""
     words = Words.split(texts, ALPHANUMERIC)
     folded = pc.utf8_lower(words.vocabulary)
-    stems = pc.utf8_slice_codeunits(folded, 0, STEM_LETTERS)
     text, word, times = tally(words.text_of, words.ids)
-    features = Features.summed(
-        len(texts),
-        *(
-            (text, hashed(names.to_numpy(zero_copy_only=False), family)[word], times)
-            for family, names in enumerate([folded, stems])
-        ),
-    )
+
+    def entries(names: pa.StringArray, letters: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        coded = names.dictionary_encode()
+        columns = hashed(coded.dictionary.to_numpy(zero_copy_only=False), letters)
+        has = (words.lengths >= letters)[word]
+        return text[has], columns[coded.indices.to_numpy()][word[has]], times[has]
+
+    stems = (entries(pc.utf8_slice_codeunits(folded, 0, n), n) for n in STEM_LETTERS)
+    features = Features.summed(len(texts), entries(folded, 0), *stems)
     return replace(features, value=np.sqrt(features.value))
 
 
@@ -89,13 +92,20 @@ def risk_gradient(
     return gradient
 
 
-def _telling_columns(positive: Features, mixed: Features, prior: float) -> np.ndarray:
-    """The features that clearly more toxic texts have than chance would give them."""
-    if not mixed.n_rows:
+def _telling_columns(positive: DataFrame, mixed: DataFrame, prior: float) -> np.ndarray:
+    """The features that clearly more of the sampled toxic texts have than chance would give."""
+    n_positive, n_mixed = positive.count(), mixed.count()
+    if not (n_positive and n_mixed):
         return np.empty(0, np.int32)
-    columns, seen = np.unique(positive.column, return_counts=True)
-    overall = np.bincount(mixed.restricted(columns).column, minlength=len(columns))
-    expected = positive.n_rows * (overall + 1) / (mixed.n_rows + 1)
-    evidence = seen * np.log(seen / expected) - seen + expected
+    texts = positive.withColumn("toxic", F.lit(True)).union(mixed.withColumn("toxic", F.lit(False)))
+    seen, expected = F.col("seen"), (F.col("overall") + 1) * n_positive / (n_mixed + 1)
+    evidence = seen * F.log(seen / expected) - seen + expected
     precise = (seen > expected) & (prior * seen >= MIN_PRECISION * expected)
-    return columns[precise & (evidence >= MIN_EVIDENCE)]
+    telling = (
+        linear.add_features(texts, toxicity_features)
+        .select("toxic", F.explode("columns").alias("column"))
+        .groupBy("column")
+        .agg(F.count_if("toxic").alias("seen"), F.count_if(~F.col("toxic")).alias("overall"))
+        .filter(precise & (evidence >= MIN_EVIDENCE))
+    )
+    return np.sort(telling.toArrow()["column"].to_numpy())

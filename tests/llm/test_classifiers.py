@@ -89,6 +89,17 @@ def test_toxic_texts_among_the_unlabelled_are_found(spark):
     assert column(model.score(unlabelled), "predicted") == [1] * 40 + [0] * 160
 
 
+def test_unseen_forms_of_a_short_insult_are_found(spark):
+    def inflected(seed):
+        return f"{prose(seed, 40)} You oaf{seed}! {prose(-seed, 40)}"
+
+    unlabelled = documents(spark, [*map(inflected, range(100, 140)), *map(prose, range(160))])
+    toxic = documents(spark, map(inflected, range(200, 980, 13)))
+    model = toxicity.train_toxicity(toxic, unlabelled, 0.2)
+    scores = column(model.score(unlabelled), "score")
+    assert np.median(scores[:40]) > np.quantile(scores[40:], 0.95)
+
+
 def test_without_examples_every_text_scores_the_prior(spark):
     docs = documents(spark, [rude(1), None])
     for toxic, unlabelled in [(docs.limit(0), docs), (docs, docs.limit(0))]:
