@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,8 +13,13 @@ from orderlake.operators.combine import stacked
 from orderlake.operators.joins import join_per_key
 from orderlake.operators.running import with_running
 from orderlake.schema import DATE, SALES, STRING, TIMESTAMP, struct
+from orderlake.sources.files import Location
+from orderlake.sources.landing_folder import LandingFolder
 from orderlake.sources.workspace import materialize
 
+# Spark's readers take these files for their own markers and checksums, and pass over them.
+_HIDDEN_CSV = "[_.]*.[cC][sS][vV]"
+
 
 def read_csv(
     spark: SparkSession,
@@ -30,6 +36,7 @@ def read_csv(
     first non-empty line, while large files are still split over tasks. Every file must have the
     columns of ``schema``; others become text columns with ``keep_extras``, or are left out. Every
     later non-empty line is a row, a repeated header too, and cells that can't be read are null.
+    A name that starts with ``_`` or ``.`` is taken for a marker, unless it ends in ``.csv``.
 
     With ``multiline``, quoted cells may hold line breaks, and quotes may occur nowhere else.
     """
@@ -39,6 +46,9 @@ def read_csv(
         place.alias("place"),
         F.col("value").alias("line_text"),
     )
+    location = Location(spark, path)
+    if hidden := location.files_named(_HIDDEN_CSV):
+        lines = lines.union(_hidden_lines(LandingFolder(spark, location.root()), hidden, multiline))
     lines = (_whole_records(lines) if multiline else lines).filter("line_text != ''")
     headers = materialize(csv_rows.locate_columns(_headers(lines, schema.names[0]), schema.names))
     if unfit := headers.filter(F.array_contains("positions", -1)).first():
@@ -59,6 +69,8 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     This is for feeds with other types, such as text ids or fractional quantities.
     """
+    if hidden := Location(spark, path).files_named(_HIDDEN_CSV):
+        raise ValueError(f"Types can't be inferred from {min(hidden)}, whose name hides it")
     reader = spark.read.options(header=True, escape='"', enforceSchema=False)
     inferred = reader.csv(path, inferSchema=True).schema
     # Dates stay text, as enrichment alone decides which spellings count.
@@ -66,6 +78,22 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return reader.csv(path, struct(inferred, **as_text))
 
 
+def _hidden_lines(folder: LandingFolder, lengths: dict[str, int], multiline: bool) -> DataFrame:
+    """The lines of files below ``folder`` as Spark's text source would give them."""
+    paths = [name.removeprefix(folder.path) for name in lengths]
+    files = pa.table({"source_file": list(lengths), "path": paths, "length": [*lengths.values()]})
+    unreadable = F.raise_error(F.concat("source_file", F.lit(" can't be read")))
+    text = F.coalesce(F.col("content").cast("string"), unreadable)
+    # Later pieces repeat the header, and the first may have a byte-order mark.
+    lead = F.when(F.col("piece") > 0, r"\A[^\n]*\n|\n\z").otherwise(r"\A\x{FEFF}|\n\z")
+    lines = F.split(F.regexp_replace(text, lead, F.lit("")), r"\n" if multiline else r"\r\n?|\n")
+    return (
+        folder.pieces(folder.spark.createDataFrame(files))
+        .select("source_file", "piece", F.posexplode(lines).alias("number", "line_text"))
+        .select("source_file", F.struct("piece", F.col("number").cast("long")), "line_text")
+    )
+
+
 def _headers(lines: DataFrame, required_name: str) -> DataFrame:
     """Each file's ``header_line``, and how many ``copies`` of it the file has."""
     text = F.col("line_text")

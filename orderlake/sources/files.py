@@ -17,7 +17,8 @@ class Location:
     """One path on a Hadoop file system. It is meant for a few small files, never for data."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def qualified(self) -> str:
@@ -32,6 +33,20 @@ class Location:
         found = self._system.globStatus(self._path.suffix(f"/{pattern}"))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def root(self) -> str:
+        """The top folder of this path's file system, with its scheme."""
+        return self._system.makeQualified(self._hadoop.Path("/")).toString()
+
+    def files_named(self, pattern: str) -> dict[str, int]:
+        """The paths and lengths of the files with such names at, or directly below, this glob."""
+        named = self._hadoop.GlobFilter(pattern)
+        return {
+            found.getPath().toString(): found.getLen()
+            for glob in (self._path, self._path.suffix(f"/{pattern}"))
+            for found in self._system.globStatus(glob, named) or []
+            if found.isFile()
+        }
+
     def size(self) -> int:
         """The bytes in this file or below this folder."""
         return self._system.getContentSummary(self._path).getLength()

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from orderlake.functions import csv_text
 from orderlake.operators import cleaning
 from orderlake.operators.csv_rows import LINES_PER_BLOCK, parse_uploads, upload_lines
 from orderlake.session import scoped_settings
+from orderlake.sources import csv_files
 from orderlake.sources.csv_files import read_csv, read_csv_inferred
+from orderlake.sources.landing_folder import LandingFolder
 from tests.builders import HEADER, INF, bag, csv_bytes, evaluate, frame, line, upload
 
 
@@ -116,6 +119,22 @@ def test_files_in_a_folder_are_each_read_by_their_own_header(spark, tmp_path):
         assert bag(read, "source_file")[f"file:{tmp_path}/a b+%.csv"] == 200
 
 
+@pytest.mark.parametrize(("glob", "multiline"), [("", False), ("*", True)])
+def test_csv_files_with_hidden_names_are_read(spark, tmp_path, monkeypatch, glob, multiline):
+    monkeypatch.setattr(csv_files, "LandingFolder", partial(LandingFolder, piece_bytes=1024))
+    rows = [line(n, region="a\nb" if multiline else "é") for n in range(90)]
+    (tmp_path / "a.csv").write_bytes(csv_bytes(*rows[:10]))
+    (tmp_path / "_b +%.csv").write_bytes(b"\xef\xbb\xbf" + csv_bytes(*rows[10:50]))
+    (tmp_path / ".c.CSV").write_bytes(csv_bytes(*rows[50:], lineterminator="\r\n"))
+    (tmp_path / "_empty.csv").touch()
+    (tmp_path / "_SUCCESS").write_text("not data")
+    read = read_csv(spark, str(tmp_path / glob), multiline=multiline)
+    assert bag(read.drop("source_file")) == bag(frame(spark, rows))
+    assert bag(read, "source_file")[f"file:{tmp_path}/_b +%.csv"] == 40
+    with pytest.raises(ValueError, match="whose name hides it"):
+        read_csv_inferred(spark, str(tmp_path / glob))
+
+
 def test_a_file_without_a_required_column_is_named(spark, tmp_path):
     (tmp_path / "good.csv").write_bytes(csv_bytes(line()))
     (tmp_path / "short.csv").write_bytes(csv_bytes(line(), columns=schema.SALES_COLUMNS[:-1]))
