@@ -31,6 +31,10 @@ FURNITURE_WORDS = set(
     """.split()
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words that tell even where a name is run together, as in "commentlist" and "topnav".
+FURNITURE_STEM = re.compile(
+    r"adsby|breadcrumb|comment(?!ar[iy]|ator|ed)|cookie|footer|newsletter|sidebar|menu\b|nav\b"
+)
 # Classes such as "has-sidebar" and "tag-social" describe the content rather than name the element.
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
@@ -41,6 +45,13 @@ AFTERWORD = re.compile(
     r"|(?:add|leave|post) a (?:comment|reply)|related (?:articles|posts|stories)",
     re.IGNORECASE,
 )
+# The whole text of the link under a reader's comment, and of the label over an advert.
+REPLY_LINKS = {"reply", "antworten", "répondre", "responder"}
+ADVERT_LABELS = {"advertisement", "sponsored", "anzeige", "werbung", "publicité", "publicidad"}
+# Beginnings of the small print that may stand beside an article.
+SMALL_PRINT = re.compile(
+    r"(?i)©|\(c\) \d|copyright (?:©|\(c\)|\d)|(?:we use|this (?:web)?site uses) cookies"
+)
 # Blocks that are running text themselves rather than a part of the layout.
 PROSE_TAGS = {"blockquote", "p", "pre"}
 
@@ -48,6 +59,8 @@ PROSE_TAGS = {"blockquote", "p", "pre"}
 MIN_PAGE_LINK_SHARE = 0.1
 # How much more the density sum of the headline's own container counts.
 HEADLINE_BONUS = 2.0
+# A box with this many times the text under the headline is too long to be a mere notice.
+NOTICE_RATIO = 4
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -91,16 +104,26 @@ class _Page:
         self.elements, self.texts = tree.elements, tree.texts
         self.ends = np.array([element.end for element in self.elements])
         self.parents = np.array([element.parent for element in self.elements])
+        self.tags: dict[str, int] = {}
+        self.tag_of = np.array([self.tags.setdefault(e.tag, len(self.tags)) for e in self.elements])
         n = len(self.elements)
         own = np.zeros(n)
+        self.openings: dict[int, str] = {}
         for owner, text in self.texts:
-            own[owner] += len(text.strip())
+            if text := text.strip():
+                own[owner] += len(text)
+                # The body is its own parent.
+                while owner not in self.openings:
+                    self.openings[owner] = text
+                    owner = self.elements[owner].parent
 
         is_link = self._tagged({"a"})
         linked = self._within(is_link)
         self.furniture = self._furniture(self._totals(own * ~linked))
         own[self.furniture] = 0
         self.chars, self.link_chars = self._totals(own), self._totals(own * linked)
+        self.headlines = self._tagged({"h1"}) & (self.chars > self.link_chars)
+        self.headed = self._totals(self._tagged(HEADINGS)) > 0
         share = max(self.link_chars[0] / max(self.chars[0], 1), MIN_PAGE_LINK_SHARE)
         tags = self.ends - np.arange(n) - 1
         self.density = composite_density(
@@ -140,44 +163,77 @@ class _Page:
         if declared.any():
             candidates &= declared
         sums = np.where(candidates, self.sums, -1.0)
-        headlines = self._tagged({"h1"}) & (self.chars > self.link_chars)
-        sums[self.parents[headlines & (self.parents > 0)]] *= HEADLINE_BONUS
+        sums[self.parents[self.headlines & (self.parents > 0)]] *= HEADLINE_BONUS
         return len(sums) - 1 - int(np.argmax(sums[::-1]))
 
     def _continues(self, article: Element, sibling: Element, threshold: float) -> bool:
         """Whether ``sibling`` is the article's headline, or a further part of it."""
         number = sibling.number
         if sibling.tag == "h1":
-            return number < article.number and self.chars[number] > self.link_chars[number]
+            return number < article.number and self.headlines[number]
         style = article.attributes.get("class")
         alike = sibling.tag == article.tag and sibling.attributes.get("class") == style
         weighty = bool(style) or article.tag == "section"
         weighty |= 2 * self.sums[number] >= self.sums[article.number]
+        # Text without any heading has begun earlier in its wrapper, however briefly.
+        weighty |= 0 < article.parent < number < article.number and not self.headed[article.number]
         return alike and weighty and self.density[number] >= threshold
 
     def _under_same_headline(self, article: Element, threshold: float) -> list[int]:
         """The headline that leads straight to an article without one, and the prose around it."""
-        titles = self._tagged({"h1"}) & (self.chars > self.link_chars)
-        if article.parent == 0 or titles[article.number : article.end].any():
+        if article.parent == 0 or self.headlines[article.number : article.end].any():
             return []
         siblings = [n for n in self.elements[article.parent].children if self.chars[n]]
         is_prose = self._tagged(PROSE_TAGS)
         before = [n for n in siblings if n < article.number and not is_prose[n]]
-        title_chars = self._totals(titles * self.chars)
+        title_chars = self._totals(self.headlines * self.chars)
         if not before or title_chars[before[-1]] < self.chars[before[-1]]:
             return []
         later = (n for n in siblings if n > before[-1] and n != article.number)
         prose = takewhile(lambda number: is_prose[number], later)
         return [before[-1], *(n for n in prose if self.density[n] >= threshold)]
 
+    def _lesser_articles(self, prose: np.ndarray, titled: np.ndarray) -> np.ndarray:
+        """Comments and teasers: untitled articles in or after one with both headline and text."""
+        articles = self._tagged({"article"})
+        has_text = prose > self._totals(self._tagged({"h1"}) * prose)
+        return articles & ~titled & (np.cumsum(articles & titled & has_text) > 0)
+
+    def _notices(self, prose: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        """Of the ``boxes`` outside the headline's own, the short ones above it and small print."""
+        marked = np.zeros(len(self.elements), bool)
+        for headline in np.flatnonzero(self._tagged({"h1"}) & (prose > 0))[:1]:
+            home = self.parents[headline]
+            marked[:home] = prose[:home] < NOTICE_RATIO * (prose[home] - prose[headline])
+            marked &= ~self._within(boxes & ~marked)
+            for number, opening in self.openings.items():
+                if not home <= number < self.ends[home] and SMALL_PRINT.match(opening):
+                    marked[number] = len(opening) * 2 > prose[number]
+        return marked & boxes & ~self._within(self._tagged({"article", "main"}))
+
+    def _labelled_boxes(self, prose: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        """The ``boxes`` that begin with an advert's label, and rows of them with reply links."""
+        marked = np.zeros(len(self.elements), bool)
+        answered, climbed = defaultdict(set), {0}
+        for number, opening in self.openings.items():
+            label = opening.lower().rstrip(":")
+            if label in ADVERT_LABELS and boxes[number]:
+                marked[number] = 2 * prose[number] < prose[self.parents[number]]
+            elif label in REPLY_LINKS and self.elements[number].tag == "a":
+                while number not in climbed and not (boxes[number] and prose[number]):
+                    climbed.add(number)
+                    number = self.parents[number]
+                if boxes[number] and prose[number]:
+                    answered[self.parents[number]].add(number)
+        marked[[number for row in answered.values() if len(row) > 1 for number in row]] = True
+        return marked
+
     def _afterwords(self) -> np.ndarray:
-        """Comments that no name gives away: nested articles, and what follows a telling heading.
+        """What follows a heading that opens comments or other offers.
 
         Such a heading is the article's own if an ordinary one of its rank comes after it.
         """
-        articles, titled = self._tagged({"article"}), self._totals(self._tagged({"h1"})) > 0
-        marked = articles & ~titled & self._within(articles & titled)[self.parents]
-
+        marked = np.zeros(len(self.elements), bool)
         headings = self._tagged(HEADINGS)
         last_heading = np.maximum.accumulate(np.arange(len(headings)) * headings)
         in_heading, wording = self._within(headings), defaultdict(list)
@@ -199,6 +255,10 @@ class _Page:
         """What the page declares not to be content, given each element's unlinked characters."""
         names = [_furniture_names(element) for element in self.elements]
         declared = np.array([bool(found) for found in names]) | self._afterwords()
+        titled = self._totals(self._tagged({"h1"})) > 0
+        boxes = self._tagged(CONTAINERS | {"li"}) & ~titled
+        declared |= self._lesser_articles(prose, titled)
+        declared |= self._notices(prose, boxes) | self._labelled_boxes(prose, boxes)
         # Some sites wrap the whole page in a form, or name the wrapper after its sidebar.
         wrapper = (self._totals(self._tagged({"h1", "main"})) > 0) & (2 * prose > prose[0])
         # An article's own header holds its headline beside bylines and buttons.
@@ -209,7 +269,7 @@ class _Page:
         )
 
     def _tagged(self, tags: set[str] | frozenset[str]) -> np.ndarray:
-        return np.array([element.tag in tags for element in self.elements])
+        return np.array([tag in tags for tag in self.tags])[self.tag_of]
 
     def _totals(self, values: np.ndarray) -> np.ndarray:
         """The sum of ``values`` over each element and its descendants."""
@@ -227,6 +287,6 @@ def _furniture_names(element: Element) -> set[str]:
     # The ids of headings repeat their words, as in "related-work".
     if element.attributes and element.tag not in HEADINGS:
         names = " ".join(element.attributes.get(key, "") for key in ("class", "id", "role"))
-        words = NAME_WORD.findall(DESCRIBING_CLASS.sub("", names))
-        found |= FURNITURE_WORDS.intersection(map(str.lower, words))
+        words = " ".join(NAME_WORD.findall(DESCRIBING_CLASS.sub("", names))).lower()
+        found |= FURNITURE_WORDS.intersection(words.split()) | {*FURNITURE_STEM.findall(words)}
     return found

@@ -44,6 +44,13 @@ LAYOUTS = {
     "longer comments": "{links}<div>{title}{first}{second}</div><div><h3>Kommentare (5)</h3>"
     "{long_talk}</div>",
     "wrapped title": "{links}<div><div class=t>{title}</div><div>{first}{second}</div></div>",
+    "unnamed comments inside": "{links}<div>{title}{first}{second}<div>{talk}</div></div>",
+    "comment articles beside": "<article>{title}{first}{second}</article><div>{long_talk}</div>",
+    "run-together names": "<div id=content><div class=topnav>{note}</div>{title}{first}"
+    "<ins class=adsbysomeone>{note}</ins>{second}<ol class=commentlist><li>{note}</ol></div>",
+    "commentary": "{links}<div>{title}<div class=commentary>{first}{second}</div></div>",
+    "labelled advert": "{links}<div>{title}{first}<div><small>Advertisement</small>{note}</div>"
+    "{second}</div>",
 }
 
 
@@ -63,6 +70,27 @@ def test_a_lead_and_a_closing_quote_belong_to_the_body_between_them():
     assert main_text(page) == " ".join([TITLE, lead, *body, quote])
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><p>{note} {note}</div>{links}<div>{title}<p>{note}</div>",
+        "{links}<div>{title}<p>{note}</div><div><p>© 2020 {note}</div>",
+    ],
+)
+def test_unnamed_notices_do_not_continue_a_short_article(page):
+    assert main_text(page.format(**PARTS)) == f"{TITLE} {PARTS['note']}"
+
+
+def test_a_long_article_above_a_stray_headline_is_no_notice():
+    page = "<div><div>{first}</div><div>{second}</div></div><div><h1>Us</h1><p>Hello.</div>"
+    assert main_text(page.format(**PARTS)) == " ".join(BLOCKS)
+
+
+def test_an_article_may_begin_like_an_advert_and_offer_a_reply():
+    page = "{links}<div><p>Sponsored</p>{first}{second}</p><a>Reply</a></div>".format(**PARTS)
+    assert main_text(page) == " ".join(["Sponsored", *BLOCKS, "Reply"])
+
+
 def test_an_article_may_have_a_section_about_comments():
     page = "<div>{title}<h2>Comments</h2>{first}<h2>Loops</h2>{second}</div>".format(**PARTS)
     assert main_text(page) == " ".join([TITLE, "Comments", *BLOCKS[:2], "Loops", *BLOCKS[2:]])
@@ -87,6 +115,7 @@ def test_markup_is_read_like_a_browser_does(page, text):
 
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 50_000 + "deep") == "deep"
+    assert main_text("<p>text</p>" + "<div><a>Reply</a>" * 20_000) == "text"
     assert main_text("<p>word " * 50_000) == " ".join(["word"] * 50_000)
 
 
