@@ -18,6 +18,15 @@ MONTHS = """
     January February March April May June July August September October November December
 """.split()
 MONTH_NUMBERS = {name[:end]: n for n, name in enumerate(MONTHS, 1) for end in (None, 3)}
+# How German, French and Spanish write a day, and their names of the months.
+FOREIGN_DATES = {
+    "{day}. {month} {year}": "Januar Februar März April Mai Juni Juli August September Oktober"
+    " November Dezember",
+    "{day} {month} {year}": "janvier février mars avril mai juin juillet août septembre octobre"
+    " novembre décembre",
+    "{day} de {month} de {year}": "enero febrero marzo abril mayo junio julio agosto septiembre"
+    " octubre noviembre diciembre",
+}
 ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
@@ -72,20 +81,27 @@ def iban(text: str, permute: Permutation) -> str | None:
 
 def ssn(text: str, permute: Permutation) -> str | None:
     """A US social security number that could be issued."""
-    parts = list(map(int, text.split("-")))
+    number = _digits(text)
+    parts = [int(number[:3]), int(number[3:5]), int(number[5:])]
     if not all(part in options for part, options in zip(parts, SSN_PARTS)):
         return None
-    return "{:03}-{:02}-{:04}".format(*permute.fields("ssn", parts, SSN_PARTS))
+    return _with_digits(text, "{:03}{:02}{:04}".format(*permute.fields("ssn", parts, SSN_PARTS)))
 
 
 def phone(text: str, permute: Permutation) -> str:
-    """A North American or an international number. It keeps the start of its country code."""
+    """A national or an international number. It keeps its trunk zero or country code.
+
+    The rest is permuted alike in both spellings. Of a longer code, two digits are kept.
+    """
     number = _digits(text)
-    abroad = text.startswith("+") and (number[0] != "1" or len(number) != 11)
-    kept = 2 if abroad else len(number) - 10
-    tweak = f"phone {number[:kept] if abroad else 1}"
-    image = _within_classes(tweak, number[kept:], [digits], permute)
-    return _with_digits(text, number[:kept] + image)
+    if text.startswith("+") and (number[0] != "1" or len(number) != 11):
+        kept = 3 if number[2] == "0" else 2
+    else:
+        kept = 1 if number[0] == "0" else max(len(number) - 10, 0)
+    first, *others = rest = number[kept:]
+    # A leading zero would be read as a prefix, so none comes or goes.
+    choices = ["0" if first == "0" else digits[1:], *(digits for _ in others)]
+    return _with_digits(text, number[:kept] + "".join(permute.fields("phone", rest, choices)))
 
 
 def ip_address(text: str, permute: Permutation) -> str | None:
@@ -121,8 +137,28 @@ def calendar_day(text: str, permute: Permutation) -> str | None:
     day_first = dotted or parts[1] in MONTH_NUMBERS or numbers[0] > 12
     order = ["day", "month", "year"] if day_first else ["month", "day", "year"]
     order = ["year", "month", "day"] if len(parts[2]) < 4 else order
+    image = _other_day(permute, **dict(zip(order, numbers)))
+    if image is None:
+        return None
+    spelled = (_spelled_like(part, getattr(image, name)) for part, name in zip(parts, order))
+    return _replaced(_DATE_PART, text, spelled)
+
+
+def foreign_day(text: str, permute: Permutation) -> str | None:
+    """A day in one of ``FOREIGN_DATES``. It gets the same pseudonym as in any other spelling."""
+    day, name, year = re.findall(r"\d+|\w{3,}", text)
+    layout = _replaced(r"\d+|\w{3,}", text, ["{day}", "{month}", "{year}"])
+    names = FOREIGN_DATES[layout].split()
+    image = _other_day(permute, year=int(year), month=names.index(name) + 1, day=int(day))
+    if image is None:
+        return None
+    day, name = _spelled_like(day, image.day), names[image.month - 1]
+    return layout.format(day=day, month=name, year=image.year)
+
+
+def _other_day(permute: Permutation, **parts: int) -> date | None:
     try:
-        day = date(**dict(zip(order, numbers)))
+        day = date(**parts)
     except ValueError:
         return None
     if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
@@ -139,8 +175,7 @@ def calendar_day(text: str, permute: Permutation) -> str | None:
     image = following(day)
     while shape(image) != shape(day):
         image = following(image)
-    spelled = (_spelled_like(part, getattr(image, name)) for part, name in zip(parts, order))
-    return _replaced(_DATE_PART, text, spelled)
+    return image
 
 
 def email(text: str, permute: Permutation) -> str:
@@ -170,16 +205,29 @@ _IBAN_OF_KNOWN_LENGTH = "|".join(
     rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in IBAN_LENGTHS.items()
 )
-_NOT_A_YEAR_BEFORE_A_CARD = r"(?!(?:19|20)\d\d(?:[ -]\d{4}){4})"
+# Of five groups, the first isn't the card's if it is a year or names no major network.
+_NOT_BEFORE_A_CARD = r"(?!(?:[01789]\d|20)\d\d(?:[ -]\d{4}){4})"
 _SECRET_LEAD = (
     r"""(?i:token|secret|password|passwd|(?:api|access|secret)[_-]?key)["']? ?[:=] ?["']?"""
-    r"|\b(?:AKIA|gh[opsu]_|sk_live_|xox[abp]-)"
+    r"|\b(?:AKIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|sk_live_|xox[abp]-"
+    r"|(?:Bearer |sk-)(?=[A-Za-z0-9_+/.-]{20}))"
+)
+_SECRET_PART = "[A-Za-z0-9_+/-]{8,}+"
+# Bare digits could be anything, so they count only after a word that says what they are.
+_LABELLED = (
+    r"(?i:ssn|social security (?:number|no\.?)):? ?#?(?a:(?P<ssn__labelled>\d{3} ?\d\d ?\d{4}))"
+    r"|(?i:(?:t[eé]l[eé])?phone|t[eé]l|tel[eé]fono?|fax|mobile)\.? ?:? ?"
+    r"(?a:(?P<phone__labelled>\d{7,12}|\d{3}-\d{4}|\d{3} \d{3} \d{3}|\d{3}(?: \d\d){3}))"
+)
+_NATIONAL_PHONE = (
+    r"0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4})"
+    r"|(?:0[1-9]\d{1,3}[ /-]|\(0[1-9]\d{0,3}\) ?)(?:\d{6,8}|\d{3,4} \d{4}(?![ -]\d{4}))"
 )
 _NUMBERS = {
     "iban": rf"(?=[A-Z][A-Z]\d\d)(?:{_IBAN_OF_KNOWN_LENGTH}"
     r"|\w{4}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?))",
     "card": r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}"
-    rf"|{_NOT_A_YEAR_BEFORE_A_CARD}\d{{4}}(?:[ -]\d{{4}}){{3}}",
+    rf"|{_NOT_BEFORE_A_CARD}\d{{4}}(?:[ -]\d{{4}}){{3}}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ip_address": r"\d{1,3}(?:\.\d{1,3}){3}",
     "ipv6_address": rf"{_HEXTET}:(?=:?{_HEXTET}::?{_HEXTET})"
@@ -192,27 +240,39 @@ _DATE = (
     r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?/\d\d?/\d{4}|\d\d?-\d\d?-\d{4}|\d\d?\.\d\d?\.\d{4}"
     rf"|{_MONTH} {_DAY},? \d{{4}}|{_DAY} (?:of )?{_MONTH},? \d{{4}}|\d\d?-{_MONTH}-\d{{4}}"
 )
+_FOREIGN_DATE = "|".join(
+    layout.replace(".", r"\.").format(
+        day=r"\d\d?", month=f"(?:{names.replace(' ', '|')})", year=r"\d{4}"
+    )
+    for layout, names in FOREIGN_DATES.items()
+)
 
-# Each named group is a value of the kind that it is named for.
+# Each named group is a value of the kind that it is named for; a spelling may follow after "__".
 PATTERN = re.compile(
     r"(?<![\w.%+-])(?P<email>[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,})"
-    rf"|(?:{_SECRET_LEAD})(?P<secret>[A-Za-z0-9_+/-]{{8,}}+)(?!@)"
+    rf"|(?:{_SECRET_LEAD})(?P<secret>{_SECRET_PART}(?:\.{_SECRET_PART})*+)(?!@)"
     rf"|{_START}(?a:{'|'.join(f'(?P<{kind}>{shape})' for kind, shape in _NUMBERS.items())}){_END}"
     rf"|{_START}(?a:(?P<date>{_DATE}))(?:(?=T[0-9])|{_END})"
+    rf"|{_START}(?:{_LABELLED}|(?a:(?P<date__foreign>{_FOREIGN_DATE})"
+    rf"|(?P<phone__national>{_NATIONAL_PHONE}))){_END}"
 )
 # No match is without one of these or spans lines, so most text needs no closer look.
-CLUE = re.compile("[0-9@:=_]|AKIA|xox")
+CLUE = re.compile("[0-9@:=_]|AKIA|AIza|eyJ|glpat-|xox|Bearer|sk-")
 KINDS: dict[str, Callable[[str, Permutation], str | None]] = {
     "email": email,
     "secret": secret,
     "iban": iban,
     "card": card,
     "ssn": ssn,
+    "ssn__labelled": ssn,
     "ip_address": ip_address,
     "ipv6_address": hexadecimal_address,
     "mac_address": hexadecimal_address,
     "phone": phone,
+    "phone__labelled": phone,
+    "phone__national": phone,
     "date": calendar_day,
+    "date__foreign": foreign_day,
 }
 
 

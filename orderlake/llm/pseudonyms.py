@@ -47,12 +47,12 @@ def permute_text(text: str, permute: Permutation) -> tuple[str, list[str]]:
     kinds = []
 
     def replace(match: re.Match[str]) -> str:
-        kind = match.lastgroup
-        image = KINDS[kind](match[kind], permute)
+        group = match.lastgroup
+        image = KINDS[group](match[group], permute)
         if image is None:
             return match[0]
-        kinds.append(kind)
-        return match[0].removesuffix(match[kind]) + image
+        kinds.append(group.partition("__")[0])
+        return match[0].removesuffix(match[group]) + image
 
     lines = [PATTERN.sub(replace, line) if CLUE.search(line) else line for line in text.split("\n")]
     return "\n".join(lines), kinds
