@@ -8,25 +8,22 @@ slots, every source has then had w * t blocks, give or take less than one.
 
 from __future__ import annotations
 
-import heapq
 import math
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import lookup
+from orderlake.llm.pfair import serve, timetable
 from orderlake.operators.joins import join_per_key
 from orderlake.session import shuffle_partitions
 from orderlake.sources.workspace import materialize
 
 BLOCK_DOCS = 8
 
-# Weights are whole blocks of a cycle of at most this many slots, which all small numbers divide.
-MAX_CYCLE = 126_000
-
 # The key of the weight that all sources without one of their own share, a null source among them.
 OTHERS = None
 
@@ -51,7 +48,7 @@ def mix_sources(
         raise ValueError("Blocks can't be empty, nor weights negative or infinite")
     sources = sorted((s for s in weights if weights[s] > 0), key=lambda s: (s is OTHERS, s))
     quotas = _quotas([weights[source] for source in sources])
-    cycle, period = pfair_cycle(quotas), sum(quotas)
+    period = sum(quotas)
 
     lanes = {source: -1 for source in weights} | {source: n for n, source in enumerate(sources)}
     named = {source: lane for source, lane in lanes.items() if source is not OTHERS}
@@ -62,32 +59,30 @@ def mix_sources(
     blocks = [-(-sizes.get(lane, 0) // block_docs) for lane in range(len(sources))]
     end = min((n * period // quota for n, quota in zip(blocks, quotas)), default=0)
 
-    # One row per slot of the cycle, so at most MAX_CYCLE and one for each weight.
-    turns = [
-        {"of_lane": lane, "turn": turn, "offset": offset}
-        for lane, offsets in enumerate(cycle)
-        for turn, offset in enumerate(offsets)
-    ]
-    layout = pa.schema([(name, pa.int64()) for name in ("of_lane", "turn", "offset")])
-    timetable = docs.sparkSession.createDataFrame(pa.Table.from_pylist(turns, layout))
+    # The schedule repeats after one cycle, and the blocks may run out before even that ends.
+    turns = [min(n, quota) for n, quota in zip(blocks, quotas)]
+    n_slots = max((-(-n * period // quota) for n, quota in zip(turns, quotas)), default=0)
+    first_cycle = timetable(docs.sparkSession, quotas, turns, n_slots)
+    queued = (
+        ranked.withColumn("turns", F.get(F.lit(turns).cast("array<long>"), F.col("lane")))
+        .withColumn("block", F.expr(f"rank div {block_docs}"))
+        .withColumn("turn", F.col("block") % F.col("turns"))
+    )
+    shares = F.lit([quota / period for quota in quotas]).cast("array<double>")
+    cycle_start = F.expr(f"block div turns * {n_slots}")
+    slot = cycle_start + F.col("slot")
     added = {
-        "target_share": F.try_divide("quota", F.lit(period)),
-        "block": F.when(F.col("quota").isNotNull(), F.col("block")),
-        "release": F.expr(f"block * {period} div quota"),
-        "deadline": F.expr(f"((block + 1) * {period} + quota - 1) div quota"),
-        "slot": F.col("slot"),
-        "position": F.col("slot") * block_docs + F.col("rank") % block_docs,
-        "in_mix": F.coalesce(F.col("slot") < end, F.lit(False)),
+        "target_share": F.get(shares, F.col("lane")),
+        "block": F.when(F.col("turns").isNotNull(), F.col("block")),
+        "release": cycle_start + F.col("release"),
+        "deadline": cycle_start + F.col("deadline"),
+        "slot": slot,
+        "position": slot * block_docs + F.col("rank") % block_docs,
+        "in_mix": F.coalesce(slot < end, F.lit(False)),
     }
-    return (
-        ranked.withColumn("quota", F.get(F.lit(quotas).cast("array<long>"), F.col("lane")))
-        .withColumn("block", F.expr(f"rank div {block_docs}"))
-        .join(F.broadcast(timetable), F.expr("lane = of_lane AND block % quota = turn"), "left")
-        .withColumn("slot", F.expr(f"block div quota * {period} + offset"))
-        .select(
-            *(F.col("row")[name].alias(name) for name in docs.drop(*added).columns),
-            *(value.alias(name) for name, value in added.items()),
-        )
+    return join_per_key(queued, first_cycle, ["lane", "turn"], "left").select(
+        *(F.col("row")[name].alias(name) for name in docs.drop(*added).columns),
+        *(value.alias(name) for name, value in added.items()),
     )
 
 
@@ -119,25 +114,17 @@ def pfair_cycle(quotas: Sequence[int]) -> list[list[int]]:
 
     Of blocks with the same deadline, that of the earlier source goes first.
     """
-    period = sum(quotas)
     slots: list[list[int]] = [[] for _ in quotas]
-    by_release, by_deadline = [(0, source) for source in range(len(quotas))], []
-    for slot in range(period):
-        while by_release and by_release[0][0] <= slot:
-            _, source = heapq.heappop(by_release)
-            deadline = -(-(len(slots[source]) + 1) * period // quotas[source])
-            heapq.heappush(by_deadline, (deadline, source))
-        _, source = heapq.heappop(by_deadline)
+    for slot, _, source, _ in serve(quotas, range(sum(quotas)), []):
         slots[source].append(slot)
-        heapq.heappush(by_release, (len(slots[source]) * period // quotas[source], source))
     return slots
 
 
 def _quotas(weights: Sequence[float]) -> list[int]:
-    """Whole blocks per cycle in the proportions of ``weights``; small integers are kept exactly."""
-    total = sum(weights)
-    exact = total <= MAX_CYCLE and all(float(weight).is_integer() for weight in weights)
-    quotas = [max(round(weight * (1 if exact else MAX_CYCLE / total)), 1) for weight in weights]
+    """Whole blocks per cycle in exactly the proportions of ``weights``, as they are written."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    quotas = [int(weight * scale) for weight in exact]
     common = math.gcd(*quotas)
     return [quota // common for quota in quotas]
 

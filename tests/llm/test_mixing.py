@@ -83,3 +83,27 @@ def test_a_cap_trims_only_the_source_that_is_over_it(spark):
     mixed = bag(mix_sources(docs, weights, block_docs=1).filter("in_mix"), "source")
     assert weights[OTHERS] == 2
     assert mixed == small | {"hot": sum(small.values()) // 9}
+
+
+def test_a_one_row_source_does_not_end_a_long_mix_early(spark):
+    source = "CASE WHEN id < 200000 THEN concat('s', id % 20) WHEN id < 300000 THEN 'hot' END"
+    docs = spark.range(300_001).selectExpr("id AS doc_id", f"{source} AS source")
+    weights = capped_weights(docs, max_share=0.1, block_docs=1)
+    mix = mix_sources(docs, weights, block_docs=1).filter("in_mix").toArrow().sort_by("slot")
+    assert len(mix) == 222_223
+    assert mix["slot"].to_pylist() == list(range(222_223))
+    sizes = {"hot": 22_222} | dict.fromkeys(sorted(f"s{n}" for n in range(20)), 10_000) | {None: 1}
+    cycle = zip(sizes, pfair_cycle(list(sizes.values())))
+    source_of = {slot: name for name, slots in cycle for slot in slots}
+    assert dict(enumerate(mix["source"].to_pylist())) == source_of
+
+
+def test_fractional_weights_are_not_rounded(spark):
+    weights = {"a": 1 / 3, "b": math.pi, "c": 0.011}
+    exact = [Fraction(str(weight)) for weight in weights.values()]
+    rows = mix_sources(corpus(spark, {"a": 30, "b": 200, "c": 2}), weights, block_docs=1).collect()
+    order = earliest_deadline_first(exact, 700)
+    assert len({row.slot for row in rows}) == 232
+    for row in rows:
+        assert row.source == "abc"[order[row.slot]]
+        assert row.target_share == float(exact[order[row.slot]] / sum(exact))
