@@ -12,6 +12,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from types import EllipsisType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,10 +25,10 @@ from orderlake.sources.workspace import materialize
 
 BLOCK_DOCS = 8
 
-# The key of the weight that all sources without one of their own share, a null source among them.
-OTHERS = None
+# The key of the weight that all sources without one of their own share. None is the null source.
+OTHERS = ...
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None | EllipsisType, float]
 
 
 def mix_sources(
@@ -42,19 +43,29 @@ def mix_sources(
 
     A row whose source has no positive weight has null in the new columns and isn't in the mix. The
     order within a source follows a hash of ``doc_id`` and ``seed``, so it doesn't depend on
-    partitioning. Rows with equal or null ids stand next to each other. Texts aren't looked at.
+    partitioning. Rows with equal or null ids follow each other in it. Texts aren't looked at.
+
+    The sources that share the weight of ``OTHERS`` also share their blocks and ``target_share``,
+    and each of them is spread evenly over those blocks.
     """
     if block_docs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Blocks can't be empty, nor weights negative or infinite")
-    sources = sorted((s for s in weights if weights[s] > 0), key=lambda s: (s is OTHERS, s))
+    weighted = (source for source in weights if weights[source] > 0)
+    sources = sorted(weighted, key=lambda source: (source is OTHERS, source is None, source))
     quotas = _quotas([weights[source] for source in sources])
     period = sum(quotas)
 
     lanes = {source: -1 for source in weights} | {source: n for n, source in enumerate(sources)}
-    named = {source: lane for source, lane in lanes.items() if source is not OTHERS}
-    lane = F.coalesce(lookup(named, F.col("source")), F.lit(lanes.get(OTHERS, -1)))
-    rows = docs.select(F.struct("*").alias("row"), lane.alias("lane"))
-    ranked, sizes = _ranked(rows, F.xxhash64(F.lit(seed), "row.doc_id"))
+    pool = lanes.pop(OTHERS, -1)
+    of_null = F.when(F.col("source").isNull(), lanes.pop(None, pool))
+    lane = F.coalesce(of_null, lookup(lanes, F.col("source")), F.lit(pool))
+    ticket = F.xxhash64(F.lit(seed), "doc_id").alias("ticket")
+    rows = docs.select(F.struct("*").alias("row"), "source", lane.alias("lane"), ticket)
+    if pool >= 0:
+        pooled = F.col("lane") == pool
+        rows = rows.filter(~pooled).union(_interleaved(rows.filter(pooled), seed))
+    ranked, counts = _ranked(rows, "lane")
+    sizes = dict(counts.collect())
 
     blocks = [-(-sizes.get(lane, 0) // block_docs) for lane in range(len(sources))]
     end = min((n * period // quota for n, quota in zip(blocks, quotas)), default=0)
@@ -88,25 +99,33 @@ def mix_sources(
 
 def capped_weights(
     docs: DataFrame, max_share: float, block_docs: int = BLOCK_DOCS, min_share: float = 0.001
-) -> dict[str | None, int]:
+) -> Weights:
     """Weights under which the mix is as long as it can be with no source above ``max_share``.
 
-    Smaller sources keep their proportions and are used up together. The cap is never below twice
-    an even share. Sources with under ``min_share`` of the rows, and the null source, are pooled as
-    ``OTHERS``, which bounds the number of weights.
+    The cap is a share of the mix's rows and holds for each source, the null source too. It is never
+    below twice an even share or one block. Smaller sources stay whole and are used up together.
+    Those of them with under ``min_share`` of the rows, or with a null name, are pooled as
+    ``OTHERS``. That bounds the number of weights and loses no row, since the pool has no cap.
     """
-    total = docs.count()
-    counts = docs.groupBy("source").count()
-    sizes = dict(counts.dropna().filter(F.col("count") >= min_share * total).collect())
-    sizes[OTHERS] = total - sum(sizes.values())
-    blocks = {source: -(-size // block_docs) for source, size in sizes.items() if size}
-    share = max(max_share, 2 / max(len(blocks), 1))
+    counts = materialize(docs.groupBy("source").count())
+    # However many sources n rows have, these come in fewer than sqrt(2n) different sizes.
+    sizes = dict(counts.groupBy(F.col("count").alias("size")).count().collect())
+    largest = max(sizes, default=0)
+    share = max(Fraction(str(max_share)), Fraction(2, max(sum(sizes.values()), 1)))
+
+    def rows_within(limit: int) -> int:
+        return sum(min(size, limit) * n_sources for size, n_sources in sizes.items())
 
-    def too_high(cap: int) -> bool:
-        return cap > share * sum(min(n, cap) for n in blocks.values())
+    def too_high(limit: int) -> bool:
+        return min(limit, largest) > share * rows_within(limit)
 
-    cap = bisect_left(range(max(blocks.values(), default=0) + 1), True, key=too_high) - 1
-    return {source: min(n, cap) for source, n in blocks.items()}
+    limits = range(block_docs, largest + block_docs, block_docs)
+    cap, total = max(bisect_left(limits, True, key=too_high), 1) * block_docs, rows_within(largest)
+    common = F.col("source").isNotNull() & (F.col("count") >= min_share * total)
+    own = dict(counts.filter(common | (F.col("count") > cap)).collect())
+    kept = {source: min(size, cap) for source, size in own.items()}
+    kept[OTHERS] = total - sum(own.values())
+    return {source: -(-size // block_docs) for source, size in kept.items() if size}
 
 
 def pfair_cycle(quotas: Sequence[int]) -> list[list[int]]:
@@ -129,18 +148,30 @@ def _quotas(weights: Sequence[float]) -> list[int]:
     return [quota // common for quota in quotas]
 
 
-def _ranked(rows: DataFrame, ticket: Column) -> tuple[DataFrame, dict[int, int]]:
-    """``rows`` with their ``rank`` from 0 by the hash ``ticket`` in each ``lane``, and lane sizes.
+def _interleaved(rows: DataFrame, seed: int) -> DataFrame:
+    """``rows`` with a new ``ticket``, in whose order every ``source`` advances at its own pace.
+
+    Row k of a source's n is released at k / n of the way and due by (k + 1) / n. Where it stands
+    between the two follows a hash of the source, so that sources of one size don't bunch up.
+    """
+    phase = F.xxhash64(F.lit(seed), "source") / 2.0**64 + 0.5
+    progress = (F.col("rank") + phase) / F.col("size")
+    ranked, _ = _ranked(rows, "source")
+    return ranked.withColumn("ticket", F.floor((progress - 0.5) * 2.0**63)).select(rows.columns)
+
+
+def _ranked(rows: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their ``group``'s ``size`` and their ``rank`` in it from 0, and group sizes.
 
-    A lane is cut into buckets by the hash's leading bits, so a huge source is ranked by all tasks.
-    A row's rank is its number in its bucket, after the rows of the buckets before.
+    A group is cut into buckets by the ticket's leading bits, so a huge one is ranked by all tasks.
+    A row's rank is its number by ``ticket`` in its bucket, after the rows of the buckets before.
     """
     leading_bits = shuffle_partitions(rows.sparkSession).bit_length() + 2
-    key = ["lane", "bucket"]
-    rows = rows.withColumns({"ticket": ticket, "bucket": F.shiftright(ticket, 64 - leading_bits)})
+    key, whole = [group, "bucket"], Window.partitionBy(group)
+    rows = rows.withColumn("bucket", F.shiftright("ticket", 64 - leading_bits))
     counts = materialize(rows.groupBy(*key).count())
-    through = F.sum("count").over(Window.partitionBy("lane").orderBy("bucket"))
-    offsets = counts.select(*key, (through - F.col("count")).alias("before"))
-    number = F.row_number().over(Window.partitionBy(*key).orderBy("ticket"))
+    before = F.sum("count").over(whole.orderBy("bucket")) - F.col("count")
+    offsets = counts.select(*key, before.alias("before"), F.sum("count").over(whole).alias("size"))
+    number = F.row_number().over(Window.partitionBy(*key).orderBy("ticket", "source"))
     ranked = join_per_key(rows, offsets, key).withColumn("rank", F.col("before") + number - 1)
-    return ranked, dict(counts.groupBy("lane").sum("count").collect())
+    return ranked, counts.groupBy(group).sum("count")

@@ -107,3 +107,33 @@ def test_fractional_weights_are_not_rounded(spark):
     for row in rows:
         assert row.source == "abc"[order[row.slot]]
         assert row.target_share == float(exact[order[row.slot]] / sum(exact))
+
+
+def capped_mix(spark, sizes):
+    docs = corpus(spark, sizes)
+    return mix_sources(docs, capped_weights(docs, max_share=0.1)).filter("in_mix")
+
+
+@pytest.mark.parametrize("n_middling", [0, 20])
+def test_a_long_tail_stays_whole_and_the_hot_source_is_trimmed(spark, n_middling):
+    kept = {f"t{n}": 10 for n in range(1000)} | {f"m{n}": 500 for n in range(n_middling)}
+    mixed = bag(capped_mix(spark, kept | {"hot": 10_000}), "source")
+    cap = sum(kept.values()) // 9 // 8 * 8
+    assert (sum(mixed[f"t{n}"] for n in range(1000)), mixed["hot"]) == (10_000, cap)
+    assert mixed == kept | {"hot": cap}
+
+
+def test_the_cap_holds_for_the_null_source_and_for_a_rare_one(spark):
+    tail = {f"t{n}": 1 for n in range(64)}
+    mixed = bag(capped_mix(spark, tail | {None: 30_000, "rare": 25}), "source")
+    assert mixed == tail | {None: 8, "rare": 8}
+
+
+def test_pooled_sources_are_each_spread_over_the_whole_mix(spark, large_tables):
+    sizes = {f"s{n}": 100 for n in range(10)} | {f"t{n}": 1 for n in range(300)} | {None: 50}
+    rows = mix_sources(corpus(spark, sizes), {OTHERS: 1}).orderBy("position").collect()
+    assert [row.position for row in rows] == list(range(1350))
+    had = Counter()
+    for count, row in enumerate(rows, 1):
+        had[row.source] += 1
+        assert all(abs(had[name] - count * size / 1350) < 2 for name, size in sizes.items())
