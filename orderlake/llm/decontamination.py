@@ -2,20 +2,23 @@
 
 Each task builds an FM-index over one shard of its documents at a time and searches it for every
 window of the benchmark's words. Documents aren't shuffled, and the cost of a search doesn't depend
-on how often a passage occurs.
+on how often a passage occurs. Tasks also build the windows, which are kept in the shared folder.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import batched, chain
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import spare_name
@@ -23,6 +26,8 @@ from orderlake.llm.batches import add_columns, lists_by_row, ranges, text_digest
 from orderlake.llm.fm_index import ABSENT, PADDING, FmIndex
 from orderlake.llm.words import ALPHANUMERIC, Words, tally
 from orderlake.operators.joins import join_per_key
+from orderlake.session import scoped_settings
+from orderlake.sources.object_store import open_store
 from orderlake.sources.workspace import materialize
 
 # The words of the ALPHANUMERIC reading, as they are written.
@@ -33,6 +38,10 @@ CUT_MARK = "[…]"
 
 _RANGES = "array<struct<start: long, end: long>>"
 _HITS = f"n_words long, item_ids array<string>, spans {_RANGES}"
+_BLOCK = (
+    "vocabulary array<string>, ids array<int>, starts array<int>, ends array<int>, "
+    "owners array<array<int>>, item_ids array<string>"
+)
 
 
 @dataclass(frozen=True)
@@ -64,8 +73,8 @@ def find_contamination(
     Null and empty texts have no words, on either side. Items may repeat or share an ``item_id``,
     and an item without one hits but isn't named.
     """
-    passes = batched(_blocks(benchmark, search), search.blocks_per_pass)
-    compute, other = partial(_hits_and_cuts, next(passes)), spare_name(docs, "other_hits")
+    first, *passes = _passes(benchmark, search)
+    compute, other = partial(_hits_and_cuts, first), spare_name(docs, "other_hits")
     rows = _with_stored_hits(docs, other, passes, search)
     schema, spans = f"{_HITS}, n_hit long, clean_text string", F.col(f"{other}.spans")
     item_ids = F.coalesce(F.concat("item_ids", f"{other}.item_ids"), "item_ids")
@@ -107,7 +116,7 @@ class _Windows:
     item_ids: pa.StringArray
 
     @classmethod
-    def of(cls, items: list[Row], width: int) -> _Windows:
+    def of(cls, items: list[tuple[str | None, str]], width: int) -> _Windows:
         item_ids, texts = (pa.array([item[n] for item in items], pa.string()) for n in (0, 1))
         words = Words.split(texts, ALPHANUMERIC)
         lengths = np.minimum(words.counts, width)
@@ -120,6 +129,16 @@ class _Windows:
         owners = lists_by_row(window, pa.array(owner, pa.int32()), len(first))
         return cls(words.vocabulary, words.ids, *bounds[:, first], owners, item_ids)
 
+    @classmethod
+    def from_row(cls, row: pa.RecordBatch) -> _Windows:
+        vocabulary, *numbers, owners, item_ids = (column.flatten() for column in row.columns)
+        return cls(vocabulary, *(array.to_numpy() for array in numbers), owners, item_ids)
+
+    def as_row(self) -> pa.RecordBatch:
+        """One row with each of the arrays as a list."""
+        arrays = vars(self).items()
+        return pa.record_batch({n: pa.ListArray.from_arrays([0, len(a)], a) for n, a in arrays})
+
     def find(self, words: Words, index: FmIndex) -> tuple[np.ndarray, np.ndarray, pa.Table]:
         """The starts and ends of all occurrences in a shard, and each ``text``'s ``item_id``s."""
         ids = words.ids_of(self.vocabulary)[self.ids]
@@ -135,27 +154,80 @@ class _Windows:
         return starts, starts + self.ends[window] - self.starts[window], named
 
 
+@dataclass(frozen=True)
+class _StoredBlocks:
+    """The blocks of one pass; at least one. A task reads them once, for its first shard."""
+
+    uris: Sequence[str]
+    open_file: Callable[[str], pa.NativeFile]
+
+    def __iter__(self) -> Iterator[_Windows]:
+        return iter(self._blocks)
+
+    @cached_property
+    def _blocks(self) -> list[_Windows]:
+        rows = []
+        for uri in self.uris:
+            with self.open_file(uri) as file:
+                rows += pq.ParquetFile(file).iter_batches(batch_size=1, use_threads=False)
+        return list(map(_Windows.from_row, rows)) or [_Windows.of([], 1)]
+
+
 def _phrases(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The given ranges of ``ids`` as rows, with padding before the shorter ones."""
     places = ends[:, None] + np.arange(-(ends - starts).max(initial=1), 0, dtype=np.int32)
     return np.where(places >= starts[:, None], ids[np.maximum(places, 0)], PADDING)
 
 
-def _blocks(benchmark: DataFrame, search: Search) -> Iterator[_Windows]:
-    """The benchmark's windows, read one partition at a time; at least one block."""
+def _passes(benchmark: DataFrame, search: Search) -> list[_StoredBlocks]:
+    """Store the benchmark's windows, one block to a file, and deal them into one pass or more."""
+    spark = benchmark.sparkSession
+    named = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text"))
+    # A task gets about one pass of text, so that many small partitions don't add passes.
+    chars = named.agg(F.sum(F.length("text") + 1)).first()[0] or 1
+    tasks = -(-chars // (search.block_chars * search.blocks_per_pass))
+    blocks = named.repartition(tasks).mapInArrow(partial(_block_rows, search), _BLOCK)
+    with scoped_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        uris = sorted(materialize(blocks).inputFiles())
+    open_file, passes = _opener(spark, uris), list(batched(uris, search.blocks_per_pass))
+    return [_StoredBlocks(some, open_file) for some in passes or [()]]
+
+
+def _block_rows(search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The windows of one partition's items, a block at a time."""
     items, chars = [], 0
-    named = benchmark.select(F.col("item_id").cast("string"), whole_text("text"))
-    for item in named.toLocalIterator():
+    for item in chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches):
         if chars >= search.block_chars:
-            yield _Windows.of(items, search.window_words)
+            yield _Windows.of(items, search.window_words).as_row()
             items, chars = [], 0
         items.append(item)
         chars += len(item[1]) + 1
-    yield _Windows.of(items, search.window_words)
+    yield _Windows.of(items, search.window_words).as_row()
+
+
+def _opener(spark: SparkSession, uris: Sequence[str]) -> Callable[[str], pa.NativeFile]:
+    """How a task opens ``uris``: in place, or as Spark's copies if Arrow can't reach the store."""
+
+    def in_place(uri: str) -> pa.NativeFile:
+        store, path = open_store(unquote(uri))
+        return store.open_input_file(path)
+
+    def reachable(uri: str) -> bool:
+        try:
+            in_place(uri).close()
+        except (OSError, pa.ArrowException):
+            return False
+        return True
+
+    if all(spark.sparkContext.parallelize(uris[:1], 1).map(reachable).collect()):
+        return in_place
+    for uri in uris:
+        spark.sparkContext.addFile(uri)
+    return lambda uri: pa.OSFile(SparkFiles.get(uri.rpartition("/")[2]))
 
 
 def _with_stored_hits(
-    docs: DataFrame, name: str, passes: Iterator[Sequence[_Windows]], search: Search
+    docs: DataFrame, name: str, passes: Sequence[_StoredBlocks], search: Search
 ) -> DataFrame:
     """Add a column with the ``item_ids`` and ``spans`` that any of ``passes`` finds, or null.
 
@@ -164,7 +236,7 @@ def _with_stored_hits(
     digest, lists = spare_name(docs, "digest"), ["item_ids", "spans"]
     keyed = docs.withColumn(digest, text_digest("text"))
 
-    def stored_hits(blocks: Sequence[_Windows]) -> DataFrame:
+    def stored_hits(blocks: Iterable[_Windows]) -> DataFrame:
         compute = partial(_hits, blocks)
         hits = add_columns(keyed, _HITS, compute, "text", chunk_bytes=search.shard_bytes)
         return materialize(hits.filter(F.size("spans") > 0).select(digest, *lists).distinct())
@@ -178,7 +250,7 @@ def _with_stored_hits(
     return join_per_key(keyed, by_text, [digest], "left").drop(digest)
 
 
-def _hits(blocks: Sequence[_Windows], texts: pa.StringArray) -> dict[str, object]:
+def _hits(blocks: Iterable[_Windows], texts: pa.StringArray) -> dict[str, object]:
     """Search one shard. The spans count words; those that overlap or touch are merged."""
     words = Words.split(texts, ALPHANUMERIC)
     index = FmIndex(words)
@@ -203,7 +275,7 @@ def _merged_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.List
 
 
 def _hits_and_cuts(
-    blocks: Sequence[_Windows], texts: pa.StringArray, other_spans: pa.ListArray
+    blocks: Iterable[_Windows], texts: pa.StringArray, other_spans: pa.ListArray
 ) -> dict[str, object]:
     """Search one shard, merge in the spans that other passes found, and turn all into cuts."""
     hits = _hits(blocks, texts)

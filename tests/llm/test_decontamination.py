@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +14,8 @@ from orderlake.llm import queries, queries_sql
 from orderlake.llm.decontamination import CUT_MARK, Search, decontaminate, find_contamination
 from orderlake.llm.fm_index import PADDING, FmIndex, suffix_array
 from orderlake.llm.words import Words
+from orderlake.session import scoped_settings
+from orderlake.sources import workspace
 from tests.builders import frame
 from tests.llm.builders import (
     AWKWARD_TEXTS,
@@ -98,3 +102,31 @@ def test_a_cut_does_not_join_a_new_passage(spark):
     benchmark = frame(spark, items(["a b c d", "x y"]), BENCHMARK)
     cleaned = decontaminate(documents(spark, ["a b x y c d"]), benchmark)
     assert column(find_contamination(cleaned, benchmark), "n_hit") == [0]
+
+
+def test_only_tasks_split_the_benchmark_into_words(spark, monkeypatch):
+    own_process, split = os.getpid(), Words.split.__func__
+
+    def split_in_a_task(cls, *arguments):
+        if os.getpid() == own_process:
+            raise AssertionError("Words were split outside a task")
+        return split(cls, *arguments)
+
+    monkeypatch.setattr(Words, "split", classmethod(split_in_a_task))
+    benchmark = frame(spark, items([f"a b {n}" for n in range(40)]), BENCHMARK).repartition(20)
+    found = find_contamination(documents(spark, ["x a b 7", "a b"]), benchmark)
+    assert column(found, "n_hit") == [3, 0]
+    # The many partitions take no second pass, which would store its hits.
+    assert not found.inputFiles()
+
+
+@pytest.mark.parametrize("folder", ["{}/it's 100% shared", "viewfs://mounted/shared"])
+def test_tasks_read_the_windows_from_any_store_that_spark_can(spark, tmp_path, monkeypatch, folder):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: folder.format(tmp_path))
+    benchmark = frame(spark, items(["a b c", "x y"]), BENCHMARK)
+    docs = documents(spark, ["a b c d x y", "a b"])
+    with scoped_settings(spark, {"fs.viewfs.mounttable.mounted.link./shared": tmp_path.as_uri()}):
+        found = find_contamination(docs, benchmark, Search(block_chars=1))
+        assert column(found, "n_hit") == [5, 0]
+    rows = [row for file in tmp_path.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+    assert sorted(word for row in rows for word in row["vocabulary"]) == list("abcxy")
