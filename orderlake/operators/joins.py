@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from orderlake.functions import quoted, spare_name
+from orderlake.operators.combine import stacked
 from orderlake.session import shuffle_partitions
-from orderlake.sources.workspace import materialize_with_size
+from orderlake.sources.workspace import materialize, materialize_with_size
 
 # The largest table, in rows and in bytes of Parquet, that is sent to every executor.
 BROADCAST_ROWS = 500_000
@@ -19,9 +20,20 @@ BROADCAST_BYTES = 8 * 1024**2
 # Keys are salted if they hold more of this sample of the rows than an even task would.
 SAMPLE_FRACTION = 0.01
 
+# The largest Bloom filter, in words of 64 bits. Past four keys a word, it lets more rows through.
+FILTER_WORDS = 2**20
+
+Arrange = Callable[[DataFrame], DataFrame]
+
 
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    sparse: bool = False,
+    arrange: Arrange | None = None,
 ) -> DataFrame:
     """Join ``per_key``, which has one row per key at most, to ``rows``. Null keys match each other.
 
@@ -31,6 +43,10 @@ def join_per_key(
     decides only where rows go, never the result.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    ``sparse`` suits a join that few rows match: those that a Bloom filter rules out bypass the
+    shuffle. ``rows`` is then read twice, and must be the same both times. ``arrange`` is applied
+    to the rows that were shuffled, to restore a layout that the others never lost.
     """
     renamed = {name: spare_name(rows, f"right_{index}") for index, name in enumerate(keys)}
     salt = spare_name(rows, "salt")
@@ -38,9 +54,12 @@ def join_per_key(
     right, n_rows, n_bytes = materialize_with_size(
         per_key.withColumns(same_types).withColumnsRenamed(renamed)
     )
-    if n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES:
+    is_small, unmatched = n_rows <= BROADCAST_ROWS and n_bytes <= BROADCAST_BYTES, None
+    if is_small:
         right = F.broadcast(right)
     else:
+        if sparse:
+            rows, unmatched = _sift(rows, keys, right.select(*renamed.values()), n_rows)
         salts = shuffle_partitions(rows.sparkSession)
         hot = _hot_hashes(rows, keys, salts)
 
@@ -52,7 +71,70 @@ def join_per_key(
         renamed[salt] = spare_name(rows, "right_salt")
         right = right.withColumn(renamed[salt], F.explode(every_salt))
     matches = [F.col(left).eqNullSafe(F.col(name)) for left, name in renamed.items()]
-    return rows.join(right, matches, how).drop(salt, *renamed.values())
+    joined = rows.join(right, matches, how).drop(salt, *renamed.values())
+    if arrange and not is_small:
+        joined = arrange(joined)
+    if unmatched is not None and how in ("left", "left_anti"):
+        return stacked(joined, unmatched)
+    return joined
+
+
+def split_by_few_keys(
+    rows: DataFrame, few: DataFrame, keys: Sequence[str], arrange: Arrange | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among the distinct keys ``few``, and the others, by a sparse join."""
+    flag = spare_name(rows, "listed")
+    flags = few.select(*keys, F.lit(True).alias(flag))
+    marked = join_per_key(rows, flags, keys, "left", sparse=True, arrange=arrange)
+    return marked.filter(F.isnotnull(flag)).drop(flag), marked.filter(F.isnull(flag)).drop(flag)
+
+
+def split_by_keys(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], arrange: Arrange | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key occurs in ``listed``, and the others. Null keys match each other.
+
+    A long list is first compared with the keys of ``rows`` alone. Whole rows are then shuffled
+    only for the side that has fewer keys.
+    """
+    listed = listed.select(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+    if listed.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0] <= BROADCAST_ROWS:
+        return split_by_few_keys(rows, listed.distinct(), keys, arrange)
+    side = spare_name(rows, "side")
+    both = stacked(rows.select(*keys, F.lit(1).alias(side)), listed.withColumn(side, F.lit(2)))
+    sides, n_keys, _ = materialize_with_size(
+        both.groupBy(*keys).agg(F.bit_or(side).alias(side)).filter(F.col(side) != 2)
+    )
+    unlisted = sides.filter(F.col(side) == 1)
+    if 2 * unlisted.count() < n_keys:
+        return split_by_few_keys(rows, unlisted, keys, arrange)[::-1]
+    return split_by_few_keys(rows, sides.filter(F.col(side) != 1), keys, arrange)
+
+
+def _sift(
+    rows: DataFrame, keys: Sequence[str], listed: DataFrame, n_keys: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be ``listed``, and those whose key surely isn't.
+
+    Each key sets three bits of one word, and the words are a table that is small enough to send.
+    """
+    word, bits = spare_name(rows, "word"), spare_name(rows, "bits")
+    n_words = min(n_keys // 4 + 1, FILTER_WORDS)
+
+    def place(names: Sequence[str]) -> tuple[Column, Column]:
+        code, mask, one = F.xxhash64(*names), F.lit(0), F.lit(1).cast("long")
+        for shift in (0, 6, 12):
+            position = F.shiftright(code, shift).bitwiseAND(63).cast("int")
+            mask = mask.bitwiseOR(F.call_function("shiftleft", one, position))
+        return F.pmod(F.shiftright(code, 18), n_words), mask
+
+    index, mask = place(listed.columns)
+    words = listed.groupBy(index.alias(word)).agg(F.bit_or(mask).alias(bits))
+    index, mask = place(keys)
+    probed = rows.join(F.broadcast(materialize(words)), index == F.col(word), "left")
+    may_match = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    candidates = materialize(probed.filter(may_match).drop(word, bits))
+    return candidates, probed.filter(~may_match).drop(word, bits)
 
 
 def _row_hash(rows: DataFrame) -> Column:

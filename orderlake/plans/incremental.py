@@ -20,6 +20,7 @@ from orderlake.functions.money import money_sum
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.combine import side_by_side, stacked
+from orderlake.operators.copies import without_copies
 from orderlake.operators.enrichment import (
     DEFAULT_TERMS,
     FALLBACK_TERMS,
@@ -27,7 +28,7 @@ from orderlake.operators.enrichment import (
     with_amounts,
     with_dates,
 )
-from orderlake.operators.joins import join_per_key
+from orderlake.operators.joins import join_per_key, split_by_keys
 from orderlake.operators.summary import summarize
 from orderlake.plans import stages
 from orderlake.schema import LINEAGE_COLUMNS, LOAD_COLUMNS, MONTH_COLUMNS, require_columns
@@ -78,7 +79,8 @@ def merge_corrected_orders(
     zone = lake.processed
     zone.recover()
     valid = valid_lines(zone, raw, rules, *LOAD_COLUMNS)
-    latest = F.max(F.struct(*LOAD_COLUMNS))
+    load = F.struct(*LOAD_COLUMNS)
+    latest = F.max(load)
     inserted_before_restart = F.col("load_id").eqNullSafe(load_id) & (
         F.col("load_action") == INSERTED
     )
@@ -88,16 +90,21 @@ def merge_corrected_orders(
             .groupBy("order_id")
             .agg(latest.alias("stored"), F.bool_or(~inserted_before_restart).alias("is_known"))
         )
-        action = F.when(F.col("is_known"), REPLACED).otherwise(INSERTED)
-        winners = (
+        action = F.when(F.col("is_known"), REPLACED).otherwise(INSERTED).alias("_action")
+        # An order that is new and came in one load is simply inserted, so it needs no verdict.
+        verdicts = (
             valid.groupBy("order_id")
-            .agg(latest.alias("load"))
+            .agg(latest.alias("load"), F.min(load).alias("earliest"))
             .join(stored, "order_id", "left")
-            .filter("stored IS NULL OR load >= stored")
-            .select("order_id", "load.*", action.alias("load_action"))
+            .filter("stored IS NOT NULL OR earliest < load")
+            .select("order_id", F.greatest("load", "stored").alias("_wins"), action)
         )
-        lines = join_per_key(valid, winners, ["order_id", *LOAD_COLUMNS])
-        zone.upsert(lines.withColumn("load_id", F.lit(load_id)).distinct())
+        lines = (
+            join_per_key(without_copies(valid), verdicts, ["order_id"], "left", sparse=True)
+            .filter(F.isnull("_wins") | (load == F.col("_wins")))
+            .withColumn("load_action", F.coalesce("_action", F.lit(INSERTED)))
+        )
+        zone.upsert(lines.drop("_wins", "_action").withColumn("load_id", F.lit(load_id)))
 
 
 def refresh_summary(
@@ -140,7 +147,7 @@ def propagate_corrections(
     corrections = valid_lines(lake.processed, raw, rules)
     months = _months_to_correct(lake, corrections, load_id, terms)
     merge_corrected_orders(lake, raw, load_id, rules)
-    carry_orders(lake, corrections, months, terms)
+    carry_orders(lake, corrections, months, terms, load_id)
     return months
 
 
@@ -185,11 +192,18 @@ def resume(lake: Lake, terms: Terms) -> None:
 
 
 def carry_orders(
-    lake: IncrementalLake, orders: DataFrame, months: Collection[Month], terms: Terms
+    lake: IncrementalLake,
+    orders: DataFrame,
+    months: Collection[Month],
+    terms: Terms,
+    load_id: str | None = None,
 ) -> None:
-    """Make ``months`` of the later zones agree with what the processed zone holds of ``orders``."""
+    """Make ``months`` of the later zones agree with what the processed zone holds of ``orders``.
+
+    Naming the load that wrote most of their rows saves shuffling those, and changes no result.
+    """
     with materialize_scope(lake.spark):
-        _recurate_orders(lake, lake.curated, orders, months, terms)
+        _recurate_orders(lake, lake.curated, orders, months, terms, load_id)
     _summarize_months(lake, months)
 
 
@@ -213,7 +227,8 @@ def valid_lines(zone: Zone, raw: DataFrame, rules: Sequence[Rule], *lineage: str
 
 
 def _months(lines: DataFrame, terms: Terms) -> DataFrame:
-    return with_dates(lines, terms).select(month_number().alias("month")).distinct()
+    days = with_dates(lines.select("order_date").distinct(), terms)
+    return days.select(month_number().alias("month")).distinct()
 
 
 def _partitions(months: Collection[Month]) -> list[Partition]:
@@ -233,22 +248,38 @@ def _months_to_correct(
     """
     record = lake.zone(_record_of(load_id, "months"), _CORRECTED_MONTHS)
     with materialize_scope(lake.spark):
-        record.append(_months(stacked(lake.processed.lookup(corrections), corrections), terms))
+        new = materialize(corrections.select("order_id", "order_date"))
+        record.append(_months(stacked(lake.processed.lookup(new), new), terms))
     return [row.month for row in record.read().distinct().collect()]
 
 
 def _recurate_orders(
-    lake: IncrementalLake, zone: Zone, lines: DataFrame, months: Collection[Month], terms: Terms
+    lake: IncrementalLake,
+    zone: Zone,
+    lines: DataFrame,
+    months: Collection[Month],
+    terms: Terms,
+    load_id: str | None = None,
 ) -> None:
-    """Rewrite ``months`` from their own rows, with the orders of ``lines`` curated afresh."""
-    orders = materialize(lines.select("order_id").distinct())
+    """Rewrite ``months`` from their own rows, with the orders of ``lines`` curated afresh.
+
+    The rows that stay are in their months already, so they are written back as they are read.
+    """
+    orders = materialize(lines.select("order_id"))
     stored = zone.read_as_stored().filter(in_months(months))
-    current = with_dates(lake.without_lineage(lake.processed.lookup(orders)), terms)
-    rows = stacked(
-        join_per_key(stored, orders, ["order_id"], "left_anti"),
-        with_amounts(current.filter(in_months(months)), terms),
+    _, staying = split_by_keys(stored, orders, ["order_id"], zone.arrange)
+    is_own = F.col("load_id").eqNullSafe(load_id)
+    parts = [None] if load_id is None else [is_own, ~is_own]
+    found = stacked(*(lake.processed.lookup(orders, part) for part in parts))
+    # Spark would push a plain filter below the lookups, and parse every stored date for it.
+    current = (
+        with_dates(lake.without_lineage(found), terms)
+        .withColumn("_is_wanted", F.explode(F.array(in_months(months))))
+        .filter("_is_wanted")
+        .drop("_is_wanted")
     )
-    zone.replace_partitions(rows, _partitions(months))
+    rows = stacked(staying, with_amounts(zone.arrange(current), terms))
+    zone.replace_partitions(rows, _partitions(months), arranged=True)
 
 
 def _add_to_months(zone: Zone, expected: DataFrame, terms: Terms) -> None:

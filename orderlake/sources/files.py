@@ -57,6 +57,11 @@ class Location:
             return None
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def move_to(self, target: Location) -> None:
+        """Give this file another path on the same file system."""
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.qualified()} to {target.qualified()}")
+
     def read_text(self) -> str:
         """The file's text; empty if there is no such file."""
         if not self.exists():

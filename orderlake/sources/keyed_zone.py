@@ -12,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from orderlake.functions import quoted
 from orderlake.operators.combine import stacked
-from orderlake.operators.joins import join_per_key
+from orderlake.operators.joins import Arrange, join_per_key, split_by_keys
 from orderlake.schema import BOOLEAN, LONG, struct
 from orderlake.sources.files import Location, join
-from orderlake.sources.workspace import materialize, materialize_scope
+from orderlake.sources.workspace import materialize_scope, materialize_with_size
 from orderlake.sources.zone import SUCCESS_MARKER, Partition, Zone, write_no_rows, write_parquet
 
 _BUCKET_PREFIX = "bucket_"
@@ -30,6 +30,12 @@ _MERGE_EVERY = 8
 # The changes are folded into the zone once they take this share of its bytes.
 _COMPACT_AT = 1 / 3
 
+# A change of this many bytes that would be folded in at once isn't written to the log first.
+FOLD_BYTES = 8 * 1024**2
+
+# A file with this many rows per bucket gives files of a fair size without being shuffled.
+CLUSTERED_ROWS = 20_000
+
 # A lookup of at most this many keys names them to Parquet, which then skips most of a bucket.
 _PUSHED_KEYS = 1_000
 
@@ -92,9 +98,11 @@ class KeyedZone(Zone):
             if not self._has_buckets():
                 self._write(changes, arranged=False, dynamic=True)
                 return
-            changes = materialize(changes)
+            changes, _, size = materialize_with_size(changes)
             keys = changes if removed is None else stacked(changes, removed.select(*self.key))
-            if not keys.isEmpty():
+            if size >= FOLD_BYTES and self._is_due(size):
+                self._fold_in(changes, keys)
+            elif not keys.isEmpty():
                 cleared = keys.select(*self.key).distinct().withColumn("_clears", F.lit(True))
                 self._add_change(stacked(changes, cleared))
 
@@ -103,16 +111,32 @@ class KeyedZone(Zone):
             return self._add_change(rows.withColumn("_clears", F.lit(None).cast(BOOLEAN)))
         return super().append(rows, arranged=arranged)
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of the keys in ``keys``, read from their buckets only."""
+    def replace_from(self, table: DataFrame) -> int:
+        """Like ``replace``, with less shuffling, for a ``table`` read straight from files."""
+        with self._sortable_scans():
+            return self.replace(self._in_order(self._placed(table)), arranged=True)
+
+    def append_from(self, table: DataFrame) -> int:
+        """Like ``append``, with less shuffling, for a ``table`` read straight from files."""
+        if self._last_change():
+            return self.append(table)
+        with self._sortable_scans():
+            return self.append(self._in_order(self._placed(table)), arranged=True)
+
+    def lookup(self, keys: DataFrame, where: Column | None = None) -> DataFrame:
+        """The stored rows of the keys in ``keys`` that meet ``where``, from their buckets only."""
+        where = F.lit(True) if where is None else where
         if not self._has_buckets():
-            return self.read_as_stored()
-        first, wanted = F.col(self.key[0]), self._in(self._buckets_of(keys))
-        few = [value for (value,) in keys.select(first).distinct().take(_PUSHED_KEYS + 1)]
-        if len(few) <= _PUSHED_KEYS:
-            wanted &= first.isin(few) | first.isNull()
-        distinct = keys.select(*self.key).distinct()
-        return join_per_key(self._current(wanted), distinct, self.key, "left_semi")
+            return self.read_as_stored().filter(where)
+        first, bucket = F.col(self.key[0]), self.buckets.of(self.key[0])
+        buckets, about = keys.agg(F.collect_set(bucket), F.approx_count_distinct(first)).first()
+        wanted = F.col(self.buckets.column).isin(buckets)
+        if about <= 2 * _PUSHED_KEYS:
+            few = [value for (value,) in keys.select(first).distinct().take(_PUSHED_KEYS + 1)]
+            if len(few) <= _PUSHED_KEYS:
+                wanted &= first.isin(few) | first.isNull()
+        found, _ = split_by_keys(self._current(wanted).filter(where), keys, self.key)
+        return found
 
     def compact(self) -> None:
         """Rewrite the buckets that have changes, so that the zone is plain Parquet again."""
@@ -129,12 +153,34 @@ class KeyedZone(Zone):
         return self._current(F.lit(True))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn(self.buckets.column, self.buckets.of(self.key[0]))
         if self.buckets == ONE_BUCKET:
-            return rows
-        return super().arrange(rows).sortWithinPartitions(self.buckets.column, self.key[0])
-
-    def _current(self, wanted: Column, schema: StructType | None = None) -> DataFrame:
+            return self._with_bucket(rows)
+        return self._in_order(self._by_bucket(rows))
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.buckets.column, self.buckets.of(self.key[0]))
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        return super().arrange(self._with_bucket(rows))
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.buckets.column, self.key[0])
+
+    def _placed(self, table: DataFrame) -> DataFrame:
+        """Shuffle by bucket only the files whose rows are thinly spread over their buckets."""
+        file = table.metadataColumn("_metadata")["file_path"]
+        per_bucket = F.count("*") / F.count_distinct(self.buckets.of(self.key[0]))
+        files = table.groupBy(file).agg(per_bucket).collect()
+        clustered = [path for path, rows in files if rows >= CLUSTERED_ROWS]
+        if not clustered:
+            return self._by_bucket(table)
+        stays = file.isin(clustered)
+        scattered = self._by_bucket(table.filter(~stays))
+        return stacked(self._with_bucket(table.filter(stays)), scattered)
+
+    def _current(
+        self, wanted: Column, schema: StructType | None = None, arrange: Arrange | None = None
+    ) -> DataFrame:
         """The ``wanted`` rows that no later change has cleared, by default with all columns."""
         schema = schema or self.stored_schema()
         rows = self._scan(schema).filter(wanted)
@@ -142,7 +188,8 @@ class KeyedZone(Zone):
             changes = self._changes(_live(last)).filter(wanted)
             cleared = changes.filter("_clears").groupBy(*self.key)
             rows = stacked(rows, changes.filter(F.isnull("_clears")))
-            rows = join_per_key(rows, cleared.agg(F.max("_change").alias("_at")), self.key, "left")
+            last_cleared = cleared.agg(F.max("_change").alias("_at"))
+            rows = join_per_key(rows, last_cleared, self.key, "left", sparse=True, arrange=arrange)
             rows = rows.filter("_at IS NULL OR _change >= _at")
         return rows.select(*map(quoted, schema.names))
 
@@ -153,10 +200,24 @@ class KeyedZone(Zone):
             merged = self._changes(sorted(earlier))
             rows, taken_in = stacked(rows, merged), merged.count()
         written = write_parquet(self.arrange(rows), self._folder_of(number), self._folder_columns)
-        if self._file(_CHANGES).size() > _COMPACT_AT * Location(self.spark, self.path).size():
+        if self._is_due():
             self.compact()
         return written - taken_in
 
+    def _is_due(self, added: int = 0) -> bool:
+        """Whether the changes are to be folded in, once they have grown by ``added`` bytes."""
+        logged = self._file(_CHANGES).size() if self._file(_CHANGES).exists() else 0
+        return logged + added > _COMPACT_AT * (Location(self.spark, self.path).size() + added)
+
+    def _fold_in(self, changes: DataFrame, keys: DataFrame) -> None:
+        """Rewrite the changed buckets. The rows that stay are in their buckets already."""
+        logged = [self._changes(_live(last))] if (last := self._last_change()) else []
+        touched = self._buckets_of(stacked(keys.select(*self.key), *logged))
+        stored = self._with_bucket(self._current(self._in(touched), arrange=self._by_bucket))
+        _, staying = split_by_keys(stored, keys, self.key, self._by_bucket)
+        rows = stacked(staying, self._placed(changes)).to(struct(stored.schema))
+        self.replace_partitions(self._in_order(rows), touched, arranged=True)
+
     def _changes(self, numbers: Sequence[int]) -> DataFrame:
         own = {"_change": LONG, "_clears": BOOLEAN, self.buckets.column: LONG}
         reader = self.spark.read.schema(struct(self.stored_schema(), **own))

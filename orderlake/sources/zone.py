@@ -6,8 +6,9 @@ import dataclasses
 import json
 import logging
 import secrets
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -35,12 +36,21 @@ _PENDING_MARKER = "_PENDING"
 # While a job changes the zone in several steps, this file names the job.
 _HELD_MARKER = "_HELD"
 
+# In a staging folder, this file says that the zone's old rows are gone and files may move in.
+_MOVING_MARKER = "_MOVING"
+
+# Moving a staged partition takes a job of its own, so smaller ones are copied, all in one job.
+MOVE_BYTES = 1024**2
+
 # Under these settings each task reads one file, so a copy has the same files as its original.
 _FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
 }
 
+# A task sorts what it writes, in about ten times the bytes that the rows take as Parquet.
+_SORTABLE_BYTES = 32 * 1024**2
+
 # The values of a partition's columns.
 Partition = Sequence[int | None]
 
@@ -117,7 +127,8 @@ class Zone:
         rows = rows if arranged else self.arrange(rows)
         staging = TemporaryFolder(self.spark, f"{self.path.rstrip('/')}.staging")
         try:
-            count = write_parquet(rows, staging.path, self._folder_columns)
+            with self._sortable_scans():
+                count = write_parquet(rows, staging.path, self._folder_columns)
         except Exception:
             staging.remove()
             raise
@@ -174,22 +185,59 @@ class Zone:
         rows = rows if arranged else self.arrange(rows)
         return write_parquet(rows, self.path, self._folder_columns, mode=mode, dynamic=dynamic)
 
+    def _sortable_scans(self) -> AbstractContextManager[None]:
+        """Keep tasks that write what they read small enough to sort it without spilling."""
+        usual = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        limit = {"spark.sql.files.maxPartitionBytes": str(min(usual, _SORTABLE_BYTES))}
+        return scoped_settings(self.spark, limit)
+
     def _scan(self, schema: StructType) -> DataFrame:
         self._require_complete()
         return self.spark.read.schema(schema).parquet(self.path)
 
     def _swap_in(self, staging: str | None, emptied: Sequence[Partition]) -> None:
         if staging:
-            as_numbers = dict.fromkeys(self._folder_columns, LONG)
-            columns = struct(self.spark.read.parquet(staging).schema, **as_numbers)
-            with scoped_settings(self.spark, _FILE_PER_TASK):
-                staged = self.spark.read.schema(columns).parquet(staging)
-                write_parquet(staged, self.path, self._folder_columns, dynamic=True)
+            self._take_staged(staging)
         for partition in emptied:
             folder = join(self.path, self._folder(partition))
             if Location(self.spark, folder).exists():
                 write_no_rows(self.spark, folder)
 
+    def _take_staged(self, staging: str) -> None:
+        """No file moves before all old rows are gone, so a second attempt overwrites none."""
+        staged = self._staged_files(staging)
+        moving = Location(self.spark, join(staging, _MOVING_MARKER))
+        if not moving.read_text().endswith("]"):
+            large = [name for name, files in staged.items() if sum(files.values()) >= MOVE_BYTES]
+            if small := [join(staging, name) for name in staged.keys() - large]:
+                self._copy_in(staging, small if large else [staging])
+            for name in large:
+                write_no_rows(self.spark, join(self.path, name))
+            moving.write_text(json.dumps(large))
+        for name in json.loads(moving.read_text()):
+            for file in staged[name]:
+                target = self._file(join(name, file))
+                if not target.exists():
+                    Location(self.spark, join(staging, name, file)).move_to(target)
+        self._file(SUCCESS_MARKER).write_text("")
+        self.spark.catalog.refreshByPath(self.path)
+
+    def _staged_files(self, staging: str) -> dict[str, dict[str, int]]:
+        """The names and lengths of the files in each partition's folder."""
+        depth, folders = len(self._folder_columns), defaultdict(dict)
+        partitions = Location(self.spark, join(staging, *["*=*"] * depth))
+        for path, length in partitions.files_named("*.parquet").items():
+            *folder, name = path.split("/")[-depth - 1 :]
+            folders["/".join(folder)][name] = length
+        return folders
+
+    def _copy_in(self, staging: str, folders: Sequence[str]) -> None:
+        as_numbers = dict.fromkeys(self._folder_columns, LONG)
+        columns = struct(self.spark.read.parquet(folders[0]).schema, **as_numbers)
+        with scoped_settings(self.spark, _FILE_PER_TASK):
+            staged = self.spark.read.schema(columns).option("basePath", staging).parquet(*folders)
+            write_parquet(staged, self.path, self._folder_columns, dynamic=True)
+
     def _folder(self, partition: Partition) -> str:
         values = (_NULL_PARTITION if value is None else value for value in partition)
         return "/".join(map("{}={}".format, self._folder_columns, values))

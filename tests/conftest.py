@@ -8,7 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from orderlake.operators import joins
 from orderlake.session import build_session, scoped_settings
+from orderlake.sources import keyed_zone, zone
 from orderlake.sources.keyed_zone import Buckets
 from orderlake.sources.lake import IncrementalLake, Lake
 
@@ -60,3 +62,18 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     }
     with scoped_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def large_files(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat every staged partition and every change as a large one."""
+    monkeypatch.setattr(zone, "MOVE_BYTES", 0)
+    monkeypatch.setattr(keyed_zone, "FOLD_BYTES", 0)
+
+
+@pytest.fixture
+def many_keys(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Treat every list of keys as too long to broadcast."""
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
