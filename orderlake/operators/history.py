@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.combine import stacked
-from orderlake.operators.joins import join_per_key
+from orderlake.operators.copies import without_copies
+from orderlake.operators.joins import join_per_key, split_by_few_keys
 from orderlake.operators.running import with_running
 from orderlake.schema import LOAD_COLUMNS, SALES_COLUMNS
 from orderlake.sources.workspace import materialize
@@ -24,7 +25,19 @@ def line_history(processed: DataFrame, raw: DataFrame, rules: Sequence[Rule] = R
     processed rows; ``valid_to`` and ``closed_by`` the load that ends it, null for current lines.
     """
     valid = cleaning.drop_invalid(raw.select(*SALES_COLUMNS, *LOAD_COLUMNS), rules)
-    held = materialize(stacked(processed.select(*SALES_COLUMNS), valid).distinct())
+    sent, load = stacked(processed.select(*SALES_COLUMNS), valid), F.struct(*LOAD_COLUMNS)
+    orders = sent.groupBy("order_id").agg((F.min(load) < F.max(load)).alias("is_resent"))
+    resent, sent_once = split_by_few_keys(sent, orders.filter("is_resent"), ["order_id"])
+    # The lines of an order's only version are all current, so they need no sorting.
+    current = without_copies(sent_once).select(*SALES_COLUMNS, *LOAD_COLUMNS)
+    return stacked(
+        _runs(materialize(resent.distinct())),
+        current.toDF(*SALES_COLUMNS, "valid_from", "opened_by"),
+    )
+
+
+def _runs(held: DataFrame) -> DataFrame:
+    """The history of the orders in ``held``, which has the distinct lines of all their versions."""
     version, load = ["order_id", *LOAD_COLUMNS], F.struct(*LOAD_COLUMNS)
     versions = with_running(
         held.select(*version).distinct(),
