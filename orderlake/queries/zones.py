@@ -179,7 +179,7 @@ def _curated_lake(spark: SparkSession, data_dir: str, purpose: str) -> Lake:
 
 def _incremental_lake(spark: SparkSession, data_dir: str, purpose: str) -> IncrementalLake:
     lake = IncrementalLake.scratch(spark, purpose)
-    lake.processed.replace(PROCESSED_ORDERS.read(spark, data_dir))
+    lake.processed.replace_from(PROCESSED_ORDERS.read(spark, data_dir))
     return lake
 
 
