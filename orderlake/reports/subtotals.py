@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import Total
 from orderlake.operators.combine import side_by_side
 from orderlake.schema import MONTH_COLUMNS, SUMMARY_KEYS
+from orderlake.session import shuffle_partitions
 
 # Each dimension's flag, and the columns that are null where the flag is false.
 DIMENSIONS = {
@@ -17,6 +18,9 @@ DIMENSIONS = {
 }
 _GROUP = (*DIMENSIONS, *SUMMARY_KEYS)
 
+# Every subset of the dimensions, by their positions, is the beginning of one of these.
+_SORT_ORDERS = ((0, 1, 2), (1, 2), (2, 0))
+
 
 def sales_subtotals(curated: DataFrame) -> DataFrame:
     """One row per group of each subset of the dimensions, down to the grand total.
@@ -32,13 +36,31 @@ def sales_subtotals(curated: DataFrame) -> DataFrame:
 
 
 def _order_counts(curated: DataFrame) -> DataFrame:
-    """A cube would shuffle each order once per level. Here the levels unfold after the shuffle."""
-    appearances = curated.select(*SUMMARY_KEYS, "order_id").distinct().repartition("order_id")
+    """An order counts where it first appears in a group, and those counts do add up.
+
+    Sorting shows the first appearances, so no task has to hold every order once per level.
+    """
+    appearances = curated.select(*SUMMARY_KEYS, "order_id").dropna(subset="order_id").distinct()
+    rows = appearances.repartition(shuffle_partitions(curated.sparkSession), "order_id")
+    columns, flags = list(DIMENSIONS.values()), {}
+    for order in _SORT_ORDERS:
+        window = Window.partitionBy("order_id").orderBy(*(n for i in order for n in columns[i]))
+        firsts = {}
+        for depth in range(len(order) + 1):
+            subset = sum(2**i for i in order[:depth])
+            if subset not in flags:
+                is_repeat = F.lag("order_id").over(window).isNotNull()
+                for name in (n for i in order[:depth] for n in columns[i]):
+                    is_repeat &= F.lag(name).over(window).eqNullSafe(F.col(name))
+                flags[subset] = f"_first_{subset}"
+                firsts[flags[subset]] = ~is_repeat
+        rows = rows.withColumns(firsts)
+    counts = F.array(*(F.count_if(flags[subset]) for subset in sorted(flags)))
+    level = sum(F.col(flag).cast("int") * 2**i for i, flag in enumerate(DIMENSIONS))
     return (
-        _at_every_level(appearances)
-        .distinct()
+        _at_every_level(rows.groupBy(*SUMMARY_KEYS).agg(counts.alias("firsts")))
         .groupBy(*_GROUP)
-        .agg(F.count("order_id").alias("total_orders"))
+        .agg(F.sum(F.get("firsts", level)).alias("total_orders"))
     )
 
 
