@@ -2,22 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_number
-from orderlake.operators.combine import side_by_side
+from orderlake.operators.combine import side_by_side, stacked
 from orderlake.operators.joins import join_per_key
 from orderlake.operators.summary import summarize
 from orderlake.plans import stages
 from orderlake.plans.incremental import in_months
 from orderlake.schema import MONTH_COLUMNS
+from orderlake.session import scoped_settings
 from orderlake.sources.lake import Lake
 from orderlake.sources.workspace import materialize, materialize_scope
 from orderlake.sources.zone import Zone
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
+# The largest months, if they have this many bytes, get a scan of their own and need no shuffle.
+# The others share one shuffle, which keeps the plan small however many months there are.
+OWN_SCAN_BYTES = 1024**2
+OWN_SCANS = 240
+
+_MONTH_PER_TASK = {
+    # Spark would otherwise give one task all the months that need one file each.
+    "spark.sql.unionOutputPartitioning": "false",
+    # A task that writes a single month has no need to sort its rows by month first.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
+
 
 def compact_curated(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each curated month that has more files than its bytes need, and no other.
@@ -31,9 +44,9 @@ def compact_curated(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFr
     before = materialize(side_by_side(MONTH_COLUMNS, rows_before, _files(zone, "before")))
     needed = F.ceil(F.col("bytes_before") / target_bytes)
     crowded = before.filter(F.col("files_before") > needed)
-    if plan := crowded.select(*MONTH_COLUMNS, month_number(), needed).collect():
-        with materialize_scope(lake.spark):
-            zone.replace_partitions(_one_task_per_file(zone, plan), arranged=True)
+    if plan := crowded.select(*MONTH_COLUMNS, month_number(), needed, "bytes_before").collect():
+        with materialize_scope(lake.spark), scoped_settings(lake.spark, _MONTH_PER_TASK):
+            zone.replace_partitions(_merged(zone, plan), arranged=True)
     stages.register_tables(lake)
 
     totals = summarize(zone.read(), MONTH_COLUMNS, ["row_count", "total_revenue", "final_sales"])
@@ -49,6 +62,19 @@ def compact_curated(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFr
     )
 
 
+def _merged(zone: Zone, plan: list[Row]) -> DataFrame:
+    """The rows of the planned months, each month in no more tasks than it needs files."""
+    plan = sorted(plan, key=lambda month: -month.bytes_before)
+    large = sum(month.bytes_before >= OWN_SCAN_BYTES for month in plan[:OWN_SCANS])
+    stored = zone.read_as_stored()
+    parts = [
+        stored.filter(in_months([number])).coalesce(files) for *_, number, files, _ in plan[:large]
+    ]
+    if small := [month[:-1] for month in plan[large:]]:
+        parts.append(_one_task_per_file(zone, small))
+    return stacked(*parts)
+
+
 def _one_task_per_file(zone: Zone, plan: list[tuple[int, int, int, int]]) -> DataFrame:
     """Deal the rows of each planned month in turn to as many tasks of its own as it needs files."""
     shares, tasks = [], 0
