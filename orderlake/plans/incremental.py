@@ -20,7 +20,7 @@ from orderlake.functions.money import money_sum
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.combine import side_by_side, stacked
-from orderlake.operators.copies import without_copies
+from orderlake.operators.copies import split_copies, without_copies
 from orderlake.operators.enrichment import (
     DEFAULT_TERMS,
     FALLBACK_TERMS,
@@ -55,16 +55,17 @@ def append_new_orders(
     columns = list(map(quoted, arrived.columns))
     lineage = F.lit(load_id).alias("load_id"), F.lit(INSERTED).alias("load_action")
     with materialize_scope(lake.spark):
-        # Only stored rows of the same orders can be equal, so only those are compared in full,
-        # in the same shuffle that removes the copies within the load.
+        # Only stored rows of the same orders can be equal. Those with a hash that repeats are
+        # compared in full, in the same shuffle that removes the copies within the load.
         stored = zone.lookup(raw).select(*columns, F.lit(True).alias("is_stored"))
-        new = (
-            stacked(arrived, stored)
-            .groupBy(*columns)
+        alike, single = split_copies(stacked(arrived, materialize(stored)), arrived.columns)
+        unseen = (
+            alike.groupBy(*columns)
             .agg(F.count("is_stored").alias("stored_copies"))
             .filter("stored_copies = 0")
         )
-        return zone.append(new.select(*columns, *lineage))
+        new = stacked(single.filter(F.isnull("is_stored")), unseen)
+        return zone.append_from(materialize(new.select(*columns, *lineage)))
 
 
 def merge_corrected_orders(
@@ -123,8 +124,7 @@ def refresh_summary(
     append_new_orders(lake, raw, load_id, rules)
     attempt = Location(lake.spark, lake.path(_record_of(load_id, "attempted")))
     with materialize_scope(lake.spark), lake.curated.held_for(f"load {load_id}") as curated:
-        own = lake.processed.lookup(raw).filter(F.col("load_id") == load_id)
-        new = materialize(lake.without_lineage(own))
+        new = lake.without_lineage(lake.processed.lookup(raw, F.col("load_id") == load_id))
         months = months_of(new, terms)
         if attempt.exists():
             _recurate_orders(lake, curated, new, months, terms)
