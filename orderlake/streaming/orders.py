@@ -12,6 +12,7 @@ from orderlake.functions.dates import month_number, utc_date
 from orderlake.operators import cleaning
 from orderlake.operators.cleaning import RULES, Rule
 from orderlake.operators.combine import stacked
+from orderlake.operators.copies import without_copies
 from orderlake.operators.enrichment import DEFAULT_TERMS, Terms, with_amounts, with_dates
 from orderlake.operators.summary import HEADLINE_MEASURES, measures
 from orderlake.plans.incremental import in_months
@@ -147,19 +148,19 @@ def latest_orders(
     latest.create()
 
     def store(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch.distinct())
+        touched = materialize(batch.select("order_id").distinct())
         history.recover()
-        history.append(arrived)
-        latest.upsert(_current_versions(history.lookup(arrived)))
+        history.append(batch)
+        latest.upsert(_current_versions(without_copies(history.lookup(touched))))
 
     return StreamJob(lake, "latest_orders", for_each_batch(lines, store), latest.read)
 
 
 def _current_versions(lines: DataFrame) -> DataFrame:
+    """Each order's last version, from the distinct ``lines`` of all its versions."""
     version = F.struct(*LOAD_COLUMNS, "line_count", "total_revenue")
     return (
-        lines.distinct()
-        .groupBy("order_id", *LOAD_COLUMNS)
+        lines.groupBy("order_id", *LOAD_COLUMNS)
         .agg(F.count("*").alias("line_count"), *measures("total_revenue"))
         .groupBy("order_id")
         .agg(F.max(version).alias("current"), F.count("*").alias("versions"))
