@@ -58,14 +58,14 @@ def withdraw_loads(
     sent = join_per_key(valid, record.read().withColumn("_out", F.lit(True)), LOAD_COLUMNS, "left")
     suspects = sent.filter("_out").select("order_id").distinct()
     lines = materialize(
-        join_per_key(sent, suspects, ["order_id"], "left_semi")
+        join_per_key(sent, suspects, ["order_id"], "left_semi", sparse=True)
         .groupBy(*map(quoted, line.names))
         .agg(F.bool_or("_out").alias("_out"), F.bool_or(F.isnull("_out")).alias("_spared"))
         .filter("_out")
     )
     leaving, digest = lines.filter("NOT _spared"), fingerprint(line).alias("_line")
     with materialize_scope(lake.spark):
-        stored = lake.processed.lookup(leaving).select("*", digest)
+        stored = materialize(lake.processed.lookup(leaving)).select("*", digest)
         staying = join_per_key(stored, leaving.select(digest), ["_line"], "left_anti")
         lake.processed.upsert(staying.drop("_line"), removed=leaving)
     incremental.carry_orders(lake, leaving, incremental.months_of(leaving, terms), terms)
